@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from wardstar.schema import SCHEMAS
+from wardstar.schema import FIELD_NAMES, HEADERS, SCHEMAS
+
+# Under these settings small tables are treated as large ones are: never broadcast, and kept in several tasks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
 
 
 def duck_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -42,3 +55,94 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def assert_matches_sql(actual: DataFrame, data_dir: str | Path, statement: str) -> None:
+    with duck_over(data_dir) as duck:
+        expected = duck.sql(statement)
+        assert actual.columns == expected.columns
+        assert_same_rows(actual, expected.fetchall())
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
+    """Rows of one of the library's tables; the columns that a row does not name are null."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
+
+
+def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
+def add_file(data_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
+    """Add a Parquet file to a table that is a folder."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+def write_tables(data_dir: Path, tables: Mapping[str, Sequence[Mapping]], files: int = 1) -> str:
+    """A folder with every table of the library; those that are not given are empty."""
+    for name in SCHEMAS:
+        for part in range(files):
+            add_file(data_dir, name, tables.get(name, [])[part::files])
+    return str(data_dir)
+
+
+def staged(**changes: object) -> dict:
+    """A sound, cleaned admission. All people and places in it are made up for the tests."""
+    return {
+        "patient_name": "Velmo Brask",
+        "age": 40,
+        "gender": "Female",
+        "blood_type": "A+",
+        "medical_condition": "Yapuritis",
+        "date_of_admission": date(2024, 3, 1),
+        "doctor": "Tuvin Sold",
+        "hospital": "Kelwick Clinic",
+        "insurance_provider": "Gwet Mutual",
+        "billing_amount": 100.0,
+        "room_number": 12,
+        "admission_type": "Planned",
+        "discharge_date": date(2024, 3, 5),
+        "medication": "Drunavol",
+        "test_results": "Normal",
+    } | changes
+
+
+def raw(row_no: int, **changes: object) -> dict:
+    """The same admission as a raw row."""
+    dates = {"date_of_admission": "2024-03-01", "discharge_date": "2024-03-05"}
+    return {"row_no": row_no, "batch_id": 1, "received_at": datetime(2025, 1, 1)} | staged(**dates) | changes
+
+
+def csv_file(rows: Iterable[Mapping], columns: Sequence[str] = FIELD_NAMES, **dialect: object) -> str:
+    """Admissions as the text of a CSV file with the given columns."""
+    text = io.StringIO()
+    writer = csv.writer(text, **dialect)
+    writer.writerow(HEADERS.get(name, name) for name in columns)
+    writer.writerows([row.get(name) for name in columns] for row in rows)
+    return text.getvalue()
+
+
+def upload(upload_id: int, text: str, **changes: object) -> dict:
+    received_at = datetime(2025, 1, 1) + timedelta(hours=upload_id)
+    return {"upload_id": upload_id, "file_name": "ward.csv", "received_at": received_at, "csv_text": text} | changes

@@ -7,7 +7,6 @@ repetitions are possessive, which keeps the time linear and the stack flat on te
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -43,7 +42,7 @@ INTEGER = r"\A[+-]?[0-9]++\z"
 DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 NUMBER_SHAPES = {INT: INTEGER, DOUBLE: DECIMAL}
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A quote is special only at the start of a field, and a carriage return only before a line feed.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -78,8 +77,8 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
 
 
-def null_if_missing(field: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    return F.when(~field.isin(*tokens), field)
+def null_if_missing(field: Column) -> Column:
+    return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
 def missing_headers(header: Column | str) -> Column:
@@ -87,9 +86,14 @@ def missing_headers(header: Column | str) -> Column:
     return F.array_except(F.lit(list(HEADERS.values())), header)
 
 
-def field_positions(header: Column | str) -> Column:
-    """For each of the 15 fields, the zero-based position of its first column in a header."""
-    return F.array(*((F.array_position(header, name) - 1).cast(INT) for name in HEADERS.values()))
+def column_positions(header: str) -> Column:
+    """The zero-based positions of a complete header's columns: the 15 fields, then the others by name.
+
+    Of a name that is repeated, the first column is the field and the rest count as others.
+    """
+    fields = F.transform(F.lit(list(HEADERS.values())), lambda name: (F.array_position(header, name) - 1).cast(INT))
+    by_name = F.sort_array(F.transform(header, lambda name, position: F.struct(name, position.alias("position"))))
+    return F.array_union(fields, by_name["position"])
 
 
 def field_texts(values: str, positions: str) -> dict[str, Column]:
@@ -97,6 +101,13 @@ def field_texts(values: str, positions: str) -> dict[str, Column]:
     return {name: F.get(values, F.col(positions)[index]) for index, name in enumerate(FIELD_NAMES)}
 
 
+def extra_texts(values: str, positions: str) -> Column:
+    """The values of the other columns; null if the file has none."""
+    extras = F.array_size(positions) - len(FIELD_NAMES)
+    others = F.slice(positions, len(FIELD_NAMES) + 1, extras)
+    return F.when(extras > 0, F.transform(others, lambda position: F.get(values, position)))
+
+
 def typed_number(column: str) -> Column:
     """A numeric field converted from its text; null unless all of the text is a number of that type."""
     data_type = RAW_TYPES[column]

@@ -27,6 +27,17 @@ def date_id(day: Column | str) -> Column:
     return F.year(day).cast(ID) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def calendar_fields(day: Column | str) -> dict[str, Column]:
+    """The columns of the calendar that follow from a date."""
+    return {
+        "date_id": date_id(day),
+        "cal_year": F.year(day),
+        "cal_month": F.month(day),
+        "cal_day": F.dayofmonth(day),
+        "cal_quarter": F.quarter(day),
+    }
+
+
 def month_label(year: Column | str = "cal_year", month: Column | str = "cal_month") -> Column:
     """A month as yyyy-MM; null without a year."""
     return F.when(F.isnotnull(year), F.format_string("%04d-%02d", year, month))

@@ -30,16 +30,35 @@ def title_case(text: Column | str) -> Column:
     return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 
+def drop_title(name: Column | str) -> Column:
+    """Remove one known title at the very start."""
+    return F.regexp_replace(name, FLAGS + KNOWN_TITLE, "")
+
+
+def drop_suffixes(name: Column | str) -> Column:
+    """Remove every suffix that follows white space. A final "Jr." stays: no word ends after its dot."""
+    return F.regexp_replace(name, FLAGS + r"\s+" + SUFFIX, "")
+
+
 def clean_person_name(name: Column | str) -> Column:
-    """Drop one opening title and every suffix after white space, then trim and apply title case."""
-    untitled = F.regexp_replace(name, FLAGS + KNOWN_TITLE, "")
-    return title_case(strip(F.regexp_replace(untitled, FLAGS + r"\s+" + SUFFIX, "")))
+    return title_case(strip(drop_suffixes(drop_title(name))))
+
+
+def drop_commas(text: Column | str) -> Column:
+    return F.replace(text, F.lit(","))
+
+
+def drop_edge_and(name: Column | str) -> Column:
+    return F.regexp_replace(name, FLAGS + EDGE_AND, "")
+
+
+def collapse_spaces(text: Column | str) -> Column:
+    """One plain space for each run of white space, and none at the ends."""
+    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
 def clean_hospital_name(name: Column | str) -> Column:
-    """Drop commas, then an "and" at either end, then surplus white space. Case is kept."""
-    bare = F.regexp_replace(F.replace(name, F.lit(",")), FLAGS + EDGE_AND, "")
-    return F.trim(F.regexp_replace(bare, r"(?U)\s+", " "))
+    return collapse_spaces(drop_edge_and(drop_commas(name)))
 
 
 def opening_titles(name: Column | str) -> Column:

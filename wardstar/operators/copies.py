@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.joins import lookup
+from wardstar.operators.joins import lookup, measured
 
 
 def with_original(rows: DataFrame, columns: Sequence[str], id_column: str, name: str) -> DataFrame:
@@ -22,5 +22,5 @@ def with_original(rows: DataFrame, columns: Sequence[str], id_column: str, name:
         .where(F.col("_copies") > 1)
         .drop("_copies")
     )
-    marked = lookup(rows, originals, columns, nulls_match=True)
+    marked = lookup(rows, measured(originals), columns, nulls_match=True)
     return marked.withColumn(name, F.nullif(name, id_column))

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.sources.scratch import materialize
+
 # Hot keys are looked for in a sample. It decides only how rows are spread, never which rows are returned.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -32,6 +34,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """A derived table with a size that a lookup can rely on.
+
+    Spark's estimate for an aggregate or a join is about its input's size or more. Unless that already fits
+    a broadcast, the table is written down, so that a result that proves small spares the other side a shuffle.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def join_on(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = True
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.amounts import nan_to_null, zero_if_null
 from wardstar.functions.fingerprints import admission_fingerprint
 from wardstar.operators.copies import with_original
-from wardstar.operators.joins import lookup
+from wardstar.operators.joins import lookup, measured
 from wardstar.operators.ordering import number_in_order
 from wardstar.plans.cleaning.steps import standardise_hospital, standardise_people
 from wardstar.schema import FIELD_NAMES
@@ -65,7 +65,7 @@ def repeats_across_batches(raw: DataFrame) -> DataFrame:
         .where(F.col("batches") > 1)
     )
     return (
-        lookup(sightings, travelled, ["record"], "inner")
+        lookup(sightings, measured(travelled), ["record"], "inner")
         .where(F.col("batch_id") != F.col("first_batch_id"))
         .groupBy("batch_id", "first_batch_id")
         .agg(F.count("*").alias("records"), zero_if_null(F.sum(F.abs("billing_amount"))).alias("billing_at_risk"))

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.amounts import money_sum, percent, ratio
-from wardstar.operators.joins import lookup
+from wardstar.operators.joins import lookup, measured
 from wardstar.operators.ordering import number_in_order
 from wardstar.operators.quantiles import exact_quantiles
 from wardstar.plans.reports.headline import is_abnormal
 from wardstar.plans.reports.rankings import regroup
 from wardstar.plans.warehouse.facts import with_stay
 from wardstar.schema import CALENDAR, CONDITION, FACTS
-from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import Tables
 
 
@@ -64,7 +63,7 @@ def outlying_bills(facts: DataFrame, spreads: int = 3) -> DataFrame:
     """Bills that exceed their condition's upper quartile by more than so many interquartile ranges."""
     quartiles = exact_quantiles(facts, ["condition_id"], "billing_amount", {"q1": 0.25, "q3": 0.75})
     fence = F.col("q3") + spreads * (F.col("q3") - F.col("q1"))
-    fences = materialize(quartiles.select("condition_id", fence.alias("upper_fence")))
+    fences = measured(quartiles.select("condition_id", fence.alias("upper_fence")))
     return (
         lookup(facts, fences, ["condition_id"], "inner", nulls_match=True)
         .where(F.col("billing_amount") > F.col("upper_fence"))

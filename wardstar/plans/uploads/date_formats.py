@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.amounts import zero_if_null
 from wardstar.functions.names import strip
 from wardstar.operators.frames import named
-from wardstar.operators.joins import lookup
+from wardstar.operators.joins import lookup, measured
 from wardstar.schema import DATE_FIELDS
 from wardstar.sources.scratch import materialize
 
@@ -108,7 +108,7 @@ def convert_with_inferred_formats(parsed: DataFrame, formats: Sequence[str] = DA
         .when(F.concat(*texts.values()).isNull(), "missing")
         .otherwise("ok")
     )
-    return lookup(readings, materialize(_best_formats(readings)), ["upload_id"]).select(
+    return lookup(readings, measured(_best_formats(readings)), ["upload_id"]).select(
         "upload_id",
         "record_no",
         *named({name: converted(name) for name in DATE_FIELDS}),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.csv_text import first_record, missing_headers, split_fields
 from wardstar.functions.fingerprints import text_fingerprint
-from wardstar.operators.joins import lookup
+from wardstar.operators.joins import lookup, measured
 from wardstar.operators.ordering import number_in_order
 from wardstar.sources.scratch import materialize
 
@@ -46,7 +46,8 @@ def find_resent(uploads: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(*ARRIVAL_ORDER, "file_name")).alias("first"), F.count("*").alias("uploads"))
         .where(F.col("uploads") > 1)
     )
-    numbered = number_in_order(lookup(texts, firsts, ["text"], "inner"), ARRIVAL_ORDER, "copy_no", ["text"])
+    resent = lookup(texts, measured(firsts), ["text"], "inner")
+    numbered = number_in_order(resent, ARRIVAL_ORDER, "copy_no", ["text"])
     return numbered.where(F.col("copy_no") > 1).select(
         "upload_id",
         F.col("first.upload_id").alias("first_upload_id"),

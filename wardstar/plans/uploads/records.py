@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from wardstar.functions import csv_text
 from wardstar.functions.rules import LOAD_RULES
-from wardstar.operators.frames import named
 from wardstar.plans.cleaning.steps import convert_dates, standardise_hospital, standardise_people
 from wardstar.plans.uploads.headers import accepted_uploads
-from wardstar.schema import FIELD_NAMES, HEADERS, NUMERIC_FIELDS
+from wardstar.schema import HEADERS
+from wardstar.sources.csv_files import typed_records
 
 MALFORMED_RECORDS = "malformed_records"
 
@@ -25,46 +25,28 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
     the header or a quote that is never closed. The one shuffle both drops redeliveries and deals the
     records of a large file out to many tasks, before the costly work on fields begins.
     """
-    records = accepted_uploads(uploads).select(
+    files = accepted_uploads(uploads).select(
         "upload_id",
-        F.array_size("header").alias("width"),
-        csv_text.field_positions("header").alias("positions"),
+        csv_text.column_positions("header").alias("positions"),
         csv_text.split_records("csv_text").alias("records"),
     )
     text = F.col("record_text")
     return (
-        records.select("upload_id", "width", "positions", F.posexplode_outer("records").alias("record_no", "record_text"))
+        files.select("upload_id", "positions", F.posexplode_outer("records").alias("record_no", "record_text"))
         .distinct()
         .withColumn("fields", csv_text.split_fields(text))
         .withColumns(
             {
-                "values": F.transform("fields", lambda field: csv_text.null_if_missing(field)),
-                "broken": (F.array_size("fields") > F.col("width")) | csv_text.has_open_quote(text),
+                "values": F.transform("fields", csv_text.null_if_missing),
+                "broken": (F.array_size("fields") > F.array_size("positions")) | csv_text.has_open_quote(text),
             }
         )
     )
 
 
-def _extra_values() -> Column:
-    """The values of the columns other than the 15 fields, in header order."""
-    others = F.array_except(F.sequence(F.lit(0), F.col("width") - 1), "positions")
-    extras = F.transform(others, lambda position: F.get("values", position))
-    return F.when(F.col("width") > len(FIELD_NAMES), extras)
-
-
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """One typed row per record. A malformed record has null fields and keeps its `malformed_text`."""
-    texts = split_uploads(uploads).where(F.col("record_no") > 0).withColumns(csv_text.field_texts("values", "positions"))
-    sound = ~F.col("malformed")
-    typed = {name: csv_text.typed_number(name) if name in NUMERIC_FIELDS else F.col(name) for name in FIELD_NAMES}
-    return texts.withColumn("malformed", F.col("broken") | csv_text.has_bad_number()).select(
-        "upload_id",
-        "record_no",
-        "malformed",
-        *named({name: F.when(sound, value) for name, value in typed.items()}),
-        _extra_values().alias("extra_values"),
-        F.when(~sound, F.col("record_text")).alias("malformed_text"),
-    )
+    """One row of `typed_records` for each record of an accepted upload, numbered from 1."""
+    return typed_records(split_uploads(uploads).where(F.col("record_no") > 0), "upload_id", "record_no")
 
 
 def fault() -> Column:

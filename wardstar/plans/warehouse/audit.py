@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.errors import IntegrityError
 from wardstar.functions.amounts import money_sum, zero_if_null
+from wardstar.functions.dates import calendar_fields
+from wardstar.functions.rules import MAX_LENGTHS
 from wardstar.operators.frames import as_rows, union_all
-from wardstar.schema import FACTS, FOREIGN_KEYS, ID_COLUMNS, TOTAL
+from wardstar.operators.joins import narrowed
+from wardstar.schema import CALENDAR, DIMENSIONS, FACTS, FOREIGN_KEYS, ID_COLUMNS, TOTAL
 from wardstar.session import run_together
 from wardstar.sources.store import Draft
 from wardstar.sources.tables import Tables, literal_rows
@@ -91,20 +94,67 @@ def audit_foreign_keys(facts: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def _row_rules(table: str) -> dict[tuple[str, str], Column]:
+    """For each rule and column of a table that a single row can break: whether it does."""
+    required = [ID_COLUMNS[table]]
+    rules = {}
+    if table == FACTS:
+        required.append("billing_amount")
+    elif table == CALENDAR:
+        required.append("full_date")
+        derived = calendar_fields("full_date")
+        rules = {("matches_date", name): ~F.col(name).eqNullSafe(value) for name, value in derived.items()}
+    else:
+        (dimension,) = (each for each in DIMENSIONS if each.table == table)
+        required.append(dimension.name_column)
+        limits = {column: MAX_LENGTHS[field] for field, column in dimension.columns.items() if field in MAX_LENGTHS}
+        rules = {("too_long", column): F.length(column) > limit for column, limit in limits.items()}
+    return {("not_null", name): F.isnull(name) for name in required} | rules
+
+
+def audit_constraints(tables: Tables) -> DataFrame:
+    """Count what a database would have refused, since files enforce nothing; zeros are included.
+
+    For ids and natural keys, the violations are the rows beyond the first with each value.
+    """
+
+    def counted(table: str, rows: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
+        return rows.select(
+            as_rows(
+                {"table_name": table, "rule_name": rule, "column_name": column, "violations": violations}
+                for (rule, column), violations in counts.items()
+            )
+        )
+
+    keys = [(table, [id_column]) for table, id_column in ID_COLUMNS.items()]
+    keys += [(each.table, list(each.columns.values())) for each in DIMENSIONS]
+    surplus = zero_if_null(F.sum(F.col("count") - 1))
+    uniqueness = [
+        counted(table, tables[table].groupBy(*key).count(), {("unique", ",".join(key)): surplus}) for table, key in keys
+    ]
+    row_by_row = [
+        counted(table, tables[table], {rule: F.count_if(broken) for rule, broken in _row_rules(table).items()})
+        for table in ID_COLUMNS
+    ]
+    return union_all(uniqueness + row_by_row)
+
+
 def verify_additions(draft: Draft) -> None:
-    """Raise `IntegrityError` if an id occurs twice or a new fact names a member that is not there.
+    """Raise `IntegrityError` unless each id in the new facts, their own too, belongs to exactly one row.
 
     It reads what was really written. Old facts are not read: new fact ids begin above theirs.
     """
     new_facts = draft.added(FACTS)
+
+    def members(table: str) -> DataFrame:
+        columns = [column for column, target in FOREIGN_KEYS.items() if target == table]
+        used = new_facts.select(F.explode(F.array(*columns)).alias("id"))
+        ids = narrowed(draft[table].select(F.col(ID_COLUMNS[table]).alias("id")), used)
+        return ids.withColumns({"table_name": F.lit(table), "owned": F.lit(1)})
+
     uses = [{"table_name": table, "id": F.col(column), "owned": 0} for column, table in FOREIGN_KEYS.items()]
-    fact_ids = new_facts.select(as_rows([{"table_name": FACTS, "id": F.col("admission_id"), "owned": 1}, *uses]))
-    member_ids = [
-        draft[table].select(as_rows([{"table_name": table, "id": F.col(id_column), "owned": 1}]))
-        for table, id_column in ID_COLUMNS.items()
-        if table != FACTS
-    ]
-    owners = union_all([fact_ids, *member_ids]).dropna().groupBy("table_name", "id").agg(F.sum("owned").alias("rows"))
-    fault = owners.where(F.col("rows") != 1).first()
+    in_facts = new_facts.select(as_rows([{"table_name": FACTS, "id": F.col("admission_id"), "owned": 1}, *uses]))
+    ids = union_all([in_facts, *map(members, dict.fromkeys(FOREIGN_KEYS.values()))]).dropna()
+    fault = ids.groupBy("table_name", "id").agg(F.sum("owned").alias("rows")).where(F.col("rows") != 1).first()
     if fault:
         raise IntegrityError(f"id {fault.id} belongs to {fault.rows} rows of {fault.table_name} instead of one")

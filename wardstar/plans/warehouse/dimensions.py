@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.dates import date_id
+from wardstar.functions.dates import calendar_fields
 from wardstar.functions.rules import MAX_LENGTHS, Rule, breaks_any
 from wardstar.operators.frames import union_all
 from wardstar.operators.joins import narrowed
@@ -64,12 +64,5 @@ def merge_members(draft: Draft, dimension: Dimension, staged: DataFrame) -> Data
 def merge_days(draft: Draft, staged: DataFrame) -> None:
     """Add the staged admission and discharge days that the calendar lacks, from one scan."""
     days = staged.select(F.explode(F.array(*DATE_FIELDS)).alias("full_date")).dropna().distinct()
-    calendar = days.select(
-        date_id("full_date").alias("date_id"),
-        "full_date",
-        F.year("full_date").alias("cal_year"),
-        F.month("full_date").alias("cal_month"),
-        F.dayofmonth("full_date").alias("cal_day"),
-        F.quarter("full_date").alias("cal_quarter"),
-    )
+    calendar = days.withColumns(calendar_fields("full_date"))
     draft.append(CALENDAR, calendar.join(draft[CALENDAR], "date_id", "anti"))

@@ -25,7 +25,7 @@ from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import Tables
 
 
-def with_fact_values(admissions: DataFrame) -> DataFrame:
+def _with_fact_values(admissions: DataFrame) -> DataFrame:
     """Turn both dates into calendar ids and the amount into whole cents."""
     values = {id_column: date_id(field) for field, id_column in DATE_IDS.items()}
     return admissions.withColumns(values | {"billing_amount": to_cents("billing_amount")}).drop(*DATE_IDS)
@@ -38,7 +38,7 @@ def to_facts(admissions: DataFrame, ids: Mapping[str, DataFrame]) -> DataFrame:
         return Lookup(ids[dimension.table], dimension.fields, nulls_match=len(dimension.fields) > 1)
 
     # Patients come last: theirs is the lookup most likely to shuffle, and by then the other names are gone.
-    keyed = lookup_all(with_fact_values(admissions), [key_lookup(dimension) for dimension in reversed(DIMENSIONS)])
+    keyed = lookup_all(_with_fact_values(admissions), [key_lookup(dimension) for dimension in reversed(DIMENSIONS)])
     own_id = [name for name in admissions.columns if name == "admission_id"]
     return keyed.select(*own_id, *FOREIGN_KEYS, *FACT_FIELDS)
 

@@ -16,13 +16,12 @@ from wardstar.errors import BrokenRulesError
 from wardstar.functions.dates import stay_days
 from wardstar.functions.rules import FIRST_LOAD_RULES, breaks_any
 from wardstar.operators.frames import named, union_all
-from wardstar.plans.cleaning.steps import clean
 from wardstar.plans.reports.hospitals import hospital_months
 from wardstar.plans.warehouse import audit, maintenance
 from wardstar.plans.warehouse.backfill import Backfill
 from wardstar.plans.warehouse.dimensions import ids_by_key, merge_days, merge_members
 from wardstar.plans.warehouse.facts import to_admissions, to_facts
-from wardstar.plans.warehouse.load import LoadMode, load_staging, stage_and_load
+from wardstar.plans.warehouse.load import LoadMode, load_raw, load_staging
 from wardstar.plans.warehouse.tables import open_warehouse
 from wardstar.schema import CALENDAR, DIMENSIONS, FACTS, NAME_DIMENSIONS, PATIENT, RAW, STAGING
 from wardstar.session import run_together
@@ -37,7 +36,7 @@ WIDE_ADMISSIONS = "admissions_wide"
 def end_to_end_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean, stage and load all raw rows; returns the resulting warehouse by hospital and month."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    stage_and_load(warehouse, clean(TableFolder(spark, data_dir)[RAW]))
+    load_raw(TableFolder(spark, data_dir)[RAW], warehouse.location)
     return hospital_months(warehouse.snapshot())
 
 
@@ -183,6 +182,11 @@ def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_foreign_keys(tables[FACTS], tables)
 
 
+def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that break a key, uniqueness, not-null, length or calendar rule, per table and rule."""
+    return audit.audit_constraints(TableFolder(spark, data_dir))
+
+
 def repeated_facts_purge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop the facts that were loaded more than once; returns each with the id that stays."""
     return maintenance.purge_repeated_facts(open_warehouse(spark, data_dir, output_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import StrEnum
 from functools import partial
 
@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 
 from wardstar.functions.rules import LOAD_RULES, Rule
 from wardstar.plans.cleaning.staging import Screened, screen, stage
+from wardstar.plans.cleaning.steps import clean
 from wardstar.plans.warehouse.audit import verify_additions
 from wardstar.plans.warehouse.dimensions import merge_days, merge_members
 from wardstar.plans.warehouse.facts import not_yet_loaded, to_facts
 from wardstar.plans.warehouse.tables import create_missing_tables, with_new_ids
 from wardstar.schema import DIMENSIONS, FACTS
 from wardstar.session import run_together
+from wardstar.sources.csv_files import RECORD_DETAILS, read_csv_files
 from wardstar.sources.scratch import materialize, scratch_scope
 from wardstar.sources.store import Draft, TableStore
 
@@ -72,9 +74,31 @@ def load_staging(
     return _load_screened(draft, screen(draft, staged, rules), mode, strict)
 
 
-def stage_and_load(
-    warehouse: TableStore, cleaned: DataFrame, mode: LoadMode = LoadMode.APPEND, strict: bool = False
+def load_raw(
+    raw: DataFrame,
+    location: str,
+    mode: LoadMode = LoadMode.APPEND,
+    strict: bool = False,
+    cleaning: Callable[[DataFrame], DataFrame] = clean,
 ) -> DataFrame:
-    """Like `load_staging` for the result of `clean`; the staging table and its CSV copy are published too."""
-    draft = warehouse.draft()
-    return _load_screened(draft, stage(draft, cleaned), mode, strict)
+    """The whole way in one call: clean raw admissions, stage them and load the warehouse at `location`.
+
+    The staging table and its CSV copy are published together with the warehouse, so a failure in any step
+    is raised to the caller with nothing changed. Otherwise it works like `load_staging`.
+    """
+    draft = TableStore(raw.sparkSession, location).draft()
+    return _load_screened(draft, stage(draft, cleaning(raw)), mode, strict)
+
+
+def load_csv_files(
+    spark: SparkSession,
+    source: str,
+    location: str,
+    mode: LoadMode = LoadMode.APPEND,
+    strict: bool = False,
+    date_format: str | None = None,
+) -> DataFrame:
+    """`load_raw` for a CSV file or a folder of them. Extra columns count when repeats are judged."""
+    cleaning = partial(clean, position=None, within=RECORD_DETAILS, date_format=date_format)
+    with scratch_scope():
+        return load_raw(read_csv_files(spark, source), location, mode, strict, cleaning)

@@ -1,6 +1,7 @@
 """The warehouse jobs' results stated in DuckDB's SQL. New ids are left out where any assignment is right."""
 
 from wardstar.functions import sql
+from wardstar.functions.rules import MAX_LENGTHS
 from wardstar.functions.sql import BREAKS_A_RULE, CENTS, FIELD_LIST, TOTAL_BILLING, WIDE_FACTS
 from wardstar.plans.cleaning.sql import cleaned
 from wardstar.schema import CALENDAR, DIMENSIONS, FACTS, FOREIGN_KEYS, ID_COLUMNS, NAME_DIMENSIONS, WAREHOUSE_SCHEMAS
@@ -159,3 +160,29 @@ SELECT patient_id, min(patient_id) OVER (PARTITION BY {_PATIENT_KEY}) AS kept_id
        (SELECT count(*) FROM fact_admission f WHERE f.patient_id = p.patient_id) AS facts_moved
 FROM dim_patient p QUALIFY patient_id > kept_id
 """
+
+_DERIVED_FROM_DATE = {
+    "date_id": sql.date_id("full_date"),
+    **{f"cal_{part}": f"{part}(full_date)" for part in ("year", "month", "day", "quarter")},
+}
+_REQUIRED_COLUMNS = [*ID_COLUMNS.items(), (FACTS, "billing_amount"), (CALENDAR, "full_date")]
+_REQUIRED_COLUMNS += [(each.table, each.name_column) for each in DIMENSIONS]
+_UNIQUE_KEYS = [*ID_COLUMNS.items(), *((each.table, ",".join(each.columns.values())) for each in DIMENSIONS)]
+_CONSTRAINTS = [
+    *((table, "unique", key, f"count(*) - count(DISTINCT row({key}))") for table, key in _UNIQUE_KEYS),
+    *((table, "not_null", column, f"count(*) - count({column})") for table, column in _REQUIRED_COLUMNS),
+    *(
+        (each.table, "too_long", column, f"count(*) FILTER (length({column}) > {MAX_LENGTHS[field]})")
+        for each in DIMENSIONS
+        for field, column in each.columns.items()
+        if field in MAX_LENGTHS
+    ),
+    *(
+        (CALENDAR, "matches_date", column, f"count(*) FILTER ({column} IS DISTINCT FROM {value})")
+        for column, value in _DERIVED_FROM_DATE.items()
+    ),
+]
+CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{rule}' AS rule_name, '{column}' AS column_name, {n} AS violations FROM {table}"
+    for table, rule, column, n in _CONSTRAINTS
+)

@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.schema import HEADERS
+from wardstar.errors import MissingColumnsError, NoDataError
+from wardstar.functions import csv_text
+from wardstar.operators.frames import named
+from wardstar.operators.joins import lookup
+from wardstar.schema import FIELD_NAMES, HEADERS, MOMENT, NUMERIC_FIELDS, TEXT, struct_of
+from wardstar.sources.scratch import materialize
+
+# A file that is moved into a watched folder keeps its timestamp; by default Spark skips week-old files.
+ANY_FILE_AGE = "36500d"
+
+# What tells two parsed records apart besides their 15 fields.
+RECORD_DETAILS = ("malformed", "malformed_text", "extra_values")
+
+_FILE = "_metadata.file_path"
 
 
 def with_csv_headers(rows: DataFrame, *extra_columns: str) -> DataFrame:
@@ -15,3 +31,110 @@ def with_csv_headers(rows: DataFrame, *extra_columns: str) -> DataFrame:
 
 def without_csv_headers(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({header: name for name, header in HEADERS.items()})
+
+
+def typed_records(records: DataFrame, *kept: str) -> DataFrame:
+    """Turn records, given as `values` and the `positions` to find the fields at, into raw admissions.
+
+    A record is `malformed` if it came `broken` or holds a bad number. Its fields are then null and its
+    `record_text` is kept as `malformed_text`. Other columns than the 15 fields become `extra_values`.
+    """
+    sound = ~F.col("malformed")
+    typed = {name: csv_text.typed_number(name) if name in NUMERIC_FIELDS else F.col(name) for name in FIELD_NAMES}
+    return (
+        records.withColumns(csv_text.field_texts("values", "positions"))
+        .withColumn("malformed", F.col("broken") | csv_text.has_bad_number())
+        .select(
+            *kept,
+            "malformed",
+            *named({name: F.when(sound, value) for name, value in typed.items()}),
+            csv_text.extra_texts("values", "positions").alias("extra_values"),
+            F.when(~sound, F.col("record_text")).alias("malformed_text"),
+        )
+    )
+
+
+def inspect_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Per `.csv` file at a path: its `size`, its `header`, the required names `missing` from it, and
+    whether any quoted value `spans_lines`. Lines are only looked at, not parsed.
+    """
+    line = F.col("value")
+    names_a_column = reduce(or_, (line.contains(header) for header in HEADERS.values()))
+    lines = spark.read.option("pathGlobFilter", "*.csv").text(path).select(
+        F.col(_FILE).alias("source_file"),
+        F.col("_metadata.file_size").alias("size"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("position"),
+        line,
+    )
+    # Lines that cannot be a header fall into one group per file, so next to nothing is shuffled or sorted.
+    return (
+        lines.where(line != "")
+        .groupBy("source_file", "size", F.when(names_a_column, line).otherwise("").alias("line"))
+        .agg(F.min("position").alias("position"), F.bool_or(csv_text.has_open_quote(line)).alias("spans_lines"))
+        .groupBy("source_file", "size")
+        .agg(F.min_by("line", "position").alias("header"), F.bool_or("spans_lines").alias("spans_lines"))
+        .withColumn("header", csv_text.split_fields(F.col("header")))
+        .withColumn("missing", csv_text.missing_headers("header"))
+    )
+
+
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The raw admissions in a `.csv` file or a folder of them, in the layout of `typed_records`.
+
+    Each file is read by its own header, so columns may come in any order and there may be extra ones.
+    `MissingColumnsError` is raised before any record is parsed. Spark can split a file among tasks only
+    if no value spans lines; every file larger than the largest one with such values is split.
+    """
+    files = materialize(inspect_csv_files(spark, path))
+    width, unsplittable_size, rejected = files.agg(
+        F.max(F.array_size("header")),
+        F.max(F.when(F.col("spans_lines"), F.col("size")).otherwise(0)),
+        F.min(F.when(F.array_size("missing") > 0, F.struct("source_file", "missing"))),
+    ).first()
+    if width is None:
+        raise NoDataError(f"there is no .csv file with any content at {path}")
+    if rejected:
+        raise MissingColumnsError(rejected.source_file, rejected.missing)
+
+    # Spark applies a schema by position. So cells are read as plain text and put in order per file.
+    cells = [f"cell_{position}" for position in range(width)]
+
+    def scan(spans_lines: bool) -> DataFrame:
+        reader = spark.read.schema(struct_of(**dict.fromkeys(cells, TEXT), other_width=TEXT))
+        rows = reader.csv(
+            path,
+            header=True,
+            escape='"',
+            multiLine=spans_lines,
+            columnNameOfCorruptRecord="other_width",
+            pathGlobFilter="*.csv",
+        )
+        is_small = F.col("_metadata.file_size") <= unsplittable_size
+        return rows.where(is_small if spans_lines else ~is_small).select("*", F.col(_FILE).alias("source_file"))
+
+    layouts = files.select("source_file", csv_text.column_positions("header").alias("positions"))
+    cell_count = F.coalesce(F.array_size(csv_text.split_fields(F.col("other_width"))), F.lit(width))
+    records = lookup(scan(True).union(scan(False)), layouts, ["source_file"]).withColumns(
+        {
+            "values": F.array(*(csv_text.null_if_missing(F.col(cell)) for cell in cells)),
+            "broken": cell_count > F.array_size("positions"),
+            "record_text": F.coalesce("other_width", F.to_csv(F.struct(*cells), {"escape": '"'})),
+        }
+    )
+    return typed_records(records, "source_file")
+
+
+def stream_files_as_uploads(spark: SparkSession, landing: str, max_files_per_batch: int = 10_000) -> DataFrame:
+    """The files that appear in a folder, of any type, as a stream in the layout of `upload_files`."""
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .load(landing)
+    )
+    return files.select(
+        F.xxhash64("path").alias("upload_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").cast(MOMENT).alias("received_at"),
+        F.make_valid_utf8(F.col("content").cast(TEXT)).alias("csv_text"),
+    )

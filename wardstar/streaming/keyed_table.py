@@ -51,20 +51,27 @@ class KeyedTable:
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         layer = F.lit(draft.version).cast("long")
         draft.append(self.name, rows.withColumn("_layer", layer))
-        if len(draft.stored[self.name].folders) > self.max_layers:
+        draft.notes[self._layers] += 1
+        if draft.notes[self._layers] > self.max_layers:
             draft.replace(self.name, self.read(draft).withColumn("_layer", layer))
+            draft.notes[self._layers] = 1
 
     def read(self, version: Snapshot) -> DataFrame:
         """The latest row of every key."""
         layers = version[self.name]
         columns = [name for name in layers.columns if name != "_layer"]
-        if len(version.stored[self.name].folders) > 1:
+        if version.notes[self._layers] > 1:
             values = F.struct(*(name for name in columns if name not in self.keys))
             layers = layers.groupBy(*self.keys).agg(F.max_by(values, "_layer").alias("latest")).select(*self.keys, "latest.*")
         return layers.select(*columns)
 
+    @property
+    def _layers(self) -> str:
+        return f"layers.{self.name}"
+
     def _create_if_missing(self, schema: StructType) -> None:
         draft = self.store.draft()
         if self.name not in draft:
             draft.replace(self.name, StoredRows(schema))
+            draft.notes[self._layers] = 0
             draft.publish()

@@ -12,7 +12,7 @@ from wardstar.functions.amounts import nan_to_null
 from wardstar.functions.fingerprints import admission_fingerprint
 from wardstar.plans.cleaning.steps import standardise_people
 from wardstar.schema import FIELD_NAMES, HEADERS, RAW_TYPES, struct_of
-from wardstar.sources.csv_files import without_csv_headers
+from wardstar.sources.csv_files import ANY_FILE_AGE, without_csv_headers
 from wardstar.sources.stored_rows import CSV_OPTIONS
 from wardstar.streaming.running import catch_up, large_state
 
@@ -42,8 +42,7 @@ def ingest_landing_folder(
         mode="FAILFAST",
         pathGlobFilter="*.csv",
         maxFilesPerTrigger=max_files_per_batch,
-        # A file that is moved in keeps its old timestamp; by default Spark would skip it after a week.
-        maxFileAge="36500d",
+        maxFileAge=ANY_FILE_AGE,
     )
     return _append_to(without_csv_headers(files.csv(landing)).select(*extras, *FIELD_NAMES), target)
 

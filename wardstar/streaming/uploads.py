@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardstar.functions.amounts import zero_if_null
+from wardstar.functions.amounts import to_cents, zero_if_null
+from wardstar.functions.dates import stay_days
 from wardstar.operators.frames import named
 from wardstar.operators.joins import lookup
 from wardstar.operators.ordering import running_totals
@@ -22,11 +23,11 @@ from wardstar.plans.cleaning.steps import clean
 from wardstar.plans.reports.headline import KPI_TOTALS, kpi_totals, kpis_from_totals, warehouse_totals
 from wardstar.plans.uploads.headers import ACCEPTED, ARRIVAL_ORDER, check_headers
 from wardstar.plans.uploads.records import fault, parse_uploads
-from wardstar.plans.warehouse.facts import with_fact_values, with_stay
 from wardstar.plans.warehouse.load import add_admissions
 from wardstar.plans.warehouse.tables import create_missing_tables
 from wardstar.schema import CALENDAR, FACTS, FIELD_NAMES, STAGING, TOTAL
 from wardstar.session import run_together
+from wardstar.sources.csv_files import RECORD_DETAILS
 from wardstar.sources.scratch import materialize, scratch_scope
 from wardstar.sources.store import Draft, TableStore
 from wardstar.sources.stored_rows import StoredRows
@@ -69,7 +70,7 @@ def _load_batch(warehouse: TableStore, deliveries: DataFrame, _batch_id: int) ->
     spark = draft.spark
     with scratch_scope():
         new = lookup(deliveries, draft[UPLOAD_LOG].select("upload_id"), ["upload_id"], "anti")
-        records = clean(parse_uploads(new), "record_no", ["upload_id", "malformed", "malformed_text", "extra_values"])
+        records = clean(parse_uploads(new), "record_no", ["upload_id", *RECORD_DETAILS])
         verdicts, records = run_together(
             spark,
             [
@@ -83,9 +84,12 @@ def _load_batch(warehouse: TableStore, deliveries: DataFrame, _batch_id: int) ->
         sound_files = lookup(records, failures, ["upload_id"], "anti").select("upload_id", "record_no", *FIELD_NAMES)
         staged = draft.replace(STAGING, sound_files).read(spark)
 
-        run_together(spark, [partial(add_admissions, draft, staged), partial(export_csv, draft, staged)])
-        run_together(spark, [partial(_log, draft, verdicts, failures), partial(_total_other_facts, draft)])
-        draft.replace(UPLOAD_REPORTS, _reports(draft))
+        def report() -> None:
+            run_together(spark, [partial(_log, draft, verdicts, failures), partial(_total_other_facts, draft)])
+            draft.replace(UPLOAD_REPORTS, _reports(draft))
+
+        run_together(spark, [partial(add_admissions, draft, staged), partial(export_csv, draft, staged), report])
+    draft.notes[_TOTALLED_FACTS] = list(draft.stored[FACTS].folders)
     draft.publish()
 
 
@@ -99,7 +103,8 @@ def _set_faults_aside(draft: Draft, records: DataFrame) -> DataFrame:
 def _log(draft: Draft, verdicts: DataFrame, failures: DataFrame) -> None:
     """Log each upload's outcome, and what it added to the totals behind the headline figures."""
     added = (
-        with_stay(with_fact_values(draft[STAGING]), draft[CALENDAR])
+        draft[STAGING]
+        .withColumns({"stay_days": stay_days(), "billing_amount": to_cents("billing_amount")})
         .groupBy("upload_id")
         .agg(F.count("*").alias("rows_loaded"), *kpi_totals())
     )
@@ -117,11 +122,10 @@ def _total_other_facts(draft: Draft) -> None:
     """Keep the totals of the facts that no upload brought; they are rescanned only if another job changed them."""
     before = draft.base
     if draft.notes.get(_TOTALLED_FACTS) != list(before.stored[FACTS].folders):
-        everything = warehouse_totals({FACTS: before[FACTS], CALENDAR: draft[CALENDAR]})
+        everything = warehouse_totals(before)
         uploaded = before[UPLOAD_LOG].select(*named({name: -F.col(name) for name in KPI_TOTALS}))
         difference = everything.unionByName(uploaded).agg(*named({name: F.sum(name) for name in KPI_TOTALS}))
         draft.replace(OTHER_TOTALS, difference.withColumn("dated_billing", F.col("dated_billing").cast(TOTAL)))
-    draft.notes[_TOTALLED_FACTS] = list(draft.stored[FACTS].folders)
 
 
 def _reports(draft: Draft) -> DataFrame:
