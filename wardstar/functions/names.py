@@ -15,10 +15,19 @@ EDGE_AND = r"^and\s+|\s+and$"
 # Ignore case, take letters and white space from Unicode, and let only a line feed end a line.
 FLAGS = "(?iUd)"
 
+# The characters that Unicode counts as white space.
+WHITE_SPACE = "\t\n\v\f\r" + "".join(filter(str.isspace, map(chr, range(0x20, 0x3001))))
+
+# Names of these shapes have nothing to clean. Most names are like that, and one test is far cheaper than
+# the replacements: for a person, capitalised words too long to be a suffix; for a hospital, single spaces
+# between words, with no comma and no "and" at an end.
+_TIDY_PERSON = r"\A[A-Z]\p{Ll}{3,}+(?:[ -][A-Z]\p{Ll}{3,}+)*+\z"
+_TIDY_HOSPITAL = r"(?U)\A(?!(?i:and) )[^\s,]++(?: [^\s,]++)*+\z(?<! (?i:and))"
+
 
 def strip(text: Column | str) -> Column:
-    """Trim all Unicode white space; Spark's `trim` knows only the plain space."""
-    return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
+    """Trim all Unicode white space; by itself Spark trims only the plain space."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def title_case(text: Column | str) -> Column:
@@ -30,18 +39,12 @@ def title_case(text: Column | str) -> Column:
     return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 
-def drop_title(name: Column | str) -> Column:
-    """Remove one known title at the very start."""
-    return F.regexp_replace(name, FLAGS + KNOWN_TITLE, "")
-
-
-def drop_suffixes(name: Column | str) -> Column:
-    """Remove every suffix that follows white space. A final "Jr." stays: no word ends after its dot."""
-    return F.regexp_replace(name, FLAGS + r"\s+" + SUFFIX, "")
-
+def drop_title_and_suffixes(name: Column | str) -> Column:
+    """Remove one known title at the very start, and every suffix that follows white space.
 
-def clean_person_name(name: Column | str) -> Column:
-    return title_case(strip(drop_suffixes(drop_title(name))))
+    A final "Jr." stays, because no word ends after its dot.
+    """
+    return F.regexp_replace(name, rf"{FLAGS}{KNOWN_TITLE}|\s+{SUFFIX}", "")
 
 
 def drop_commas(text: Column | str) -> Column:
@@ -57,13 +60,25 @@ def collapse_spaces(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
-def clean_hospital_name(name: Column | str) -> Column:
-    return collapse_spaces(drop_edge_and(drop_commas(name)))
+def clean_person_name(column: str) -> Column:
+    """A patient's or doctor's name without title and suffixes, trimmed and in title case."""
+    name = F.col(column)
+    return F.when(name.rlike(_TIDY_PERSON), name).otherwise(title_case(strip(drop_title_and_suffixes(name))))
+
+
+def clean_hospital_name(column: str) -> Column:
+    """A hospital's name without commas, a stray "and" or surplus white space. Its case is kept."""
+    name = F.col(column)
+    return F.when(name.rlike(_TIDY_HOSPITAL), name).otherwise(collapse_spaces(drop_edge_and(drop_commas(name))))
+
+
+def has_title(name: Column | str) -> Column:
+    return F.contains(name, F.lit(".")) & F.rlike(name, F.lit(FLAGS + ANY_TITLE))
 
 
 def opening_titles(name: Column | str) -> Column:
-    """The abbreviated word that opens a name, as written: an array of one, or of none."""
-    return F.regexp_extract_all(name, F.lit(FLAGS + ANY_TITLE), 1)
+    """The abbreviated word that opens a name, as written: an array of one, or null."""
+    return F.when(has_title(name), F.array(F.regexp_extract(name, FLAGS + ANY_TITLE, 1)))
 
 
 def suffixes(name: Column | str) -> Column:

@@ -4,16 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardstar.functions.amounts import nan_to_null
-from wardstar.schema import DATE_FIELDS, FIELDS, NAME_DIMENSIONS
-
-MAX_LENGTHS = {field.name: field.max_length for field in FIELDS if field.max_length}
+from wardstar.schema import DATE_FIELDS, MAX_LENGTHS, NAME_DIMENSIONS
 
 # The smallest amount that, taken to whole cents, no longer fits twelve digits.
 TOO_LARGE_AMOUNT = 9_999_999_999.995
@@ -21,46 +16,53 @@ TOO_LARGE_AMOUNT = 9_999_999_999.995
 
 @dataclass(frozen=True)
 class Rule:
+    """A check on one column. `broken_if` is a Spark SQL condition that is true or false, never null."""
+
     name: str
     column: str
+    broken_if: str
 
     @property
     def is_broken(self) -> Column:
-        """True or false, never null."""
-        value = nan_to_null(self.column) if self.column == "billing_amount" else F.col(self.column)
-        match self.name:
-            case "not_null":
-                return value.isNull()
-            case "too_long":
-                return value.isNotNull() & (F.length(value) > MAX_LENGTHS[self.column])
-            case "out_of_range":
-                return value.isNotNull() & (F.abs(value) >= TOO_LARGE_AMOUNT)
-        raise ValueError(f"unknown kind of rule: {self.name}")
+        return F.expr(self.broken_if)
+
+
+def required(column: str) -> Rule:
+    return Rule("not_null", column, f"{column} IS NULL")
 
 
+def length_limit(column: str) -> Rule:
+    # The size in bytes is known, whereas characters have to be counted; so that is done only for long texts.
+    limit = MAX_LENGTHS[column]
+    return Rule("too_long", column, f"(octet_length({column}) > {limit} AND length({column}) > {limit}) IS TRUE")
+
+
+REQUIRED_VALUES = (
+    required("patient_name"),
+    Rule("not_null", "billing_amount", "billing_amount IS NULL OR isnan(billing_amount)"),
+)
 LOAD_RULES = (
-    Rule("not_null", "patient_name"),
-    Rule("not_null", "billing_amount"),
-    *(Rule("too_long", column) for column in MAX_LENGTHS),
-    Rule("out_of_range", "billing_amount"),
+    *REQUIRED_VALUES,
+    *map(length_limit, MAX_LENGTHS),
+    Rule("out_of_range", "billing_amount", f"(abs(nanvl(billing_amount, 0)) >= {TOO_LARGE_AMOUNT}D) IS TRUE"),
 )
 
 # A warehouse starts from complete rows: its first facts all name a member of every dimension.
 FIRST_LOAD_RULES = (
     *LOAD_RULES,
-    *(Rule("not_null", dimension.fields[0]) for dimension in NAME_DIMENSIONS),
-    *(Rule("not_null", column) for column in DATE_FIELDS),
+    *(required(dimension.name_field) for dimension in NAME_DIMENSIONS),
+    *map(required, DATE_FIELDS),
 )
 
 
 def breaks_any(rules: Sequence[Rule] = LOAD_RULES) -> Column:
-    return reduce(or_, (rule.is_broken for rule in rules))
+    return F.expr(" OR ".join(f"({rule.broken_if})" for rule in rules))
 
 
 def broken_rules(rules: Sequence[Rule] = LOAD_RULES) -> Column:
     """The (rule_name, column_name) of each rule that a row breaks, in the order given; null if none."""
     verdicts = [
-        F.when(rule.is_broken, F.struct(F.lit(rule.name).alias("rule_name"), F.lit(rule.column).alias("column_name")))
+        F.expr(f"if({rule.broken_if}, struct('{rule.name}' AS rule_name, '{rule.column}' AS column_name), NULL)")
         for rule in rules
     ]
     return F.when(breaks_any(rules), F.array_compact(F.array(*verdicts)))

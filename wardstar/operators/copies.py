@@ -1,4 +1,4 @@
-"""Telling the first of a set of equal rows from its copies."""
+"""Finding equal rows, and telling the first of them from its copies."""
 
 from __future__ import annotations
 
@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from wardstar.operators.joins import lookup, measured
 
 
+def possible_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows that equal another in `columns`, and rarely one that only shares another's hash.
+
+    Copies are few. Finding them by one number per row leaves little for an exact comparison to shuffle.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    return lookup(hashed, measured(repeated), ["_hash"], "semi").drop("_hash")
+
+
 def with_original(rows: DataFrame, columns: Sequence[str], id_column: str, name: str) -> DataFrame:
     """Add `name`: for a row that copies one with a smaller id, the smallest such id; otherwise null.
 

@@ -1,4 +1,9 @@
-"""Many-to-one joins that neither broadcast something large nor send a hot key to a single task."""
+"""Many-to-one joins that neither broadcast something large nor send a hot key to a single task.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing after
+the join relies on its partitioning. Lookups in an aggregate, or followed by one, meet neither condition,
+so hot keys are salted here.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +20,9 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 1_000
 
+# Filtering a table by broadcast keys pays off once the table is this many times larger than the keys.
+NARROWING_GAIN = 10
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -26,12 +34,14 @@ class Lookup:
     nulls_match: bool = False
 
 
+def _size(rows: DataFrame) -> int:
+    """Spark's own figure in bytes, as `explain("cost")` prints it. PySpark has no accessor for it."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size for `rows` is within `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
-    if rows.isStreaming:
-        return False
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return not rows.isStreaming and _size(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -48,10 +58,8 @@ def join_on(
 ) -> DataFrame:
     """Like `rows.join(table, keys, how)`, but null keys can match and `rows` keep their column order."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [
-        F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
-        for key, other in renamed.items()
-    ]
+    equals = "<=>" if nulls_match else "="
+    matches = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -63,11 +71,10 @@ def lookup(
 
 
 def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Apply left, inner, semi or anti lookups in turn, each in the cheapest way that its sizes allow.
+    """Apply left, inner, semi or anti lookups in turn. Keys must have the same types on both sides.
 
     A small table is broadcast. A large table met by few rows is first cut down to their keys, so a small
-    load never shuffles a whole dimension. If both sides are large they are shuffled, with hot keys salted;
-    a stream cannot be sampled, so all its keys count as hot.
+    load never shuffles a whole dimension. If both sides are large they are shuffled, with hot keys salted.
     """
     result = rows
     for each in lookups:
@@ -75,36 +82,44 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
             result = join_on(result, F.broadcast(each.table), each.keys, each.how, each.nulls_match)
         elif fits_broadcast(keys := rows.select(*each.keys)):
             result = join_on(result, narrowed(each.table, keys), each.keys, each.how, each.nulls_match)
-        elif rows.isStreaming:
-            result = _salted_join(result, each, F.lit(True))
-        elif hot_hashes := _hot_key_hashes(keys):
-            result = _salted_join(result, each, F.xxhash64(*each.keys).isin(*hot_hashes))
         else:
-            result = join_on(result, each.table, each.keys, each.how, each.nulls_match)
+            result = _salted_join(result, each, _is_hot(keys))
     return result
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """A large table cut down to a few keys as it is scanned. With any other sizes, the table as it is."""
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    if fits_broadcast(table) or not fits_broadcast(keys) or _size(table) < NARROWING_GAIN * _size(keys):
         return table
     return join_on(table, F.broadcast(keys.distinct()), keys.columns, "semi")
 
 
-def _hot_key_hashes(keys: DataFrame) -> list[int]:
-    """Hashes of the most frequent keys. Any other key holds less than about 1 / MAX_HOT_KEYS of the rows."""
-    counts = keys.sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys.columns).alias("key")).count()
+def _is_hot(keys: DataFrame) -> Column:
+    """Whether a key is among the most frequent; any other holds under about 1 / MAX_HOT_KEYS of the rows.
+
+    A stream cannot be sampled, so all its keys count as hot.
+    """
+    if keys.isStreaming:
+        return F.lit(True)
+    key = F.xxhash64(*keys.columns)
+    counts = keys.sample(SAMPLE_FRACTION, seed=0).groupBy(key.alias("key")).count()
     hottest = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.key for row in hottest.collect()]
+    return key.isin([row.key for row in hottest.collect()])
 
 
 def _salted_join(rows: DataFrame, each: Lookup, is_hot: Column) -> DataFrame:
+    """Deal the rows of each hot key out to all tasks, and give each task a copy of that key's table row.
+
+    The salt is mixed into a hash of the key and joined on first, so the join sorts by one number.
+    """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = F.xxhash64(*each.keys, "_salt")
     # The input partition is a salt that also spreads exact copies, and that a retried task reproduces.
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = each.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return join_on(spread, copied, [*each.keys, "_salt"], each.how, each.nulls_match).drop("_salt")
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    spread = rows.withColumn("_salt", own_salt).withColumn("_salt", salted)
+    copied = each.table.withColumn("_salt", every_salt).withColumn("_salt", salted)
+    return join_on(spread, copied, ["_salt", *each.keys], each.how, each.nulls_match).drop("_salt")
 
 
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:

@@ -24,18 +24,19 @@ def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
 
 
 def number_stored_rows(stored: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
-    """Number the rows of a Parquet scan from `after + 1` without gaps, and say how many there are.
+    """Number the rows of an unfiltered Parquet scan from `after + 1` without gaps; also says how many they are.
 
     A row's number is its position in its file plus the rows of the files before it. That needs no sort,
     and a retried task gives out the same numbers again. Only one count per file is collected.
     """
-    located = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    files = sorted(located.groupBy("_file").count().collect())
-    counts = [count for _, count in files]
-    firsts = [(file, first) for (file, _), first in zip(files, accumulate(counts, initial=after + 1))]
+    file, position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    if len(stored.inputFiles()) <= 1:
+        return stored.select((position + (after + 1)).alias(name), "*"), stored.count()
+    counts = dict(sorted(stored.groupBy(file).count().collect()))
+    firsts = list(zip(counts, accumulate(counts.values(), initial=after + 1)))
     offsets = literal_rows(stored.sparkSession, firsts, "_file string, _first long")
-    number = (F.col("_first") + F.col("_row")).alias(name)
-    return lookup(located, offsets, ["_file"]).select(number, *stored.columns), sum(counts)
+    located = lookup(stored.select("*", file.alias("_file"), position.alias("_row")), offsets, ["_file"])
+    return located.select((F.col("_first") + F.col("_row")).alias(name), *stored.columns), sum(counts.values())
 
 
 def _sliced(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:

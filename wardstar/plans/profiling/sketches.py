@@ -47,7 +47,7 @@ def estimate_percentiles(
 def _member_hash(dimension: Dimension) -> Column:
     # The hash skips nulls, so it is also told which parts of the key are null.
     parts = [part for name in dimension.fields for part in (F.col(name), F.isnull(name))]
-    return F.when(F.isnotnull(dimension.fields[0]), F.xxhash64(*parts))
+    return F.when(F.isnotnull(dimension.name_field), F.xxhash64(*parts))
 
 
 def estimate_dimension_sizes(raw: DataFrame) -> DataFrame:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from wardstar.errors import IntegrityError
 from wardstar.functions.amounts import money_sum, zero_if_null
 from wardstar.functions.dates import calendar_fields
-from wardstar.functions.rules import MAX_LENGTHS
 from wardstar.operators.frames import as_rows, union_all
 from wardstar.operators.joins import narrowed
-from wardstar.schema import CALENDAR, DIMENSIONS, FACTS, FOREIGN_KEYS, ID_COLUMNS, TOTAL
+from wardstar.schema import CALENDAR, DIMENSIONS, FACTS, FOREIGN_KEYS, ID_COLUMNS, MAX_LENGTHS, TOTAL
 from wardstar.session import run_together
 from wardstar.sources.store import Draft
 from wardstar.sources.tables import Tables, literal_rows

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import calendar_fields
-from wardstar.functions.rules import MAX_LENGTHS, Rule, breaks_any
+from wardstar.functions.rules import breaks_any, length_limit, required
 from wardstar.operators.frames import union_all
 from wardstar.operators.joins import narrowed
 from wardstar.plans.warehouse.tables import with_new_ids
-from wardstar.schema import CALENDAR, DATE_FIELDS, Dimension
+from wardstar.schema import CALENDAR, DATE_FIELDS, MAX_LENGTHS, Dimension
 from wardstar.sources.scratch import materialize_apart
 from wardstar.sources.store import Draft
 
@@ -50,8 +50,7 @@ def merge_members(draft: Draft, dimension: Dimension, staged: DataFrame) -> Data
 
     Returns the id of every staged key: all that the facts need, and often far less than the dimension.
     """
-    rules = [Rule("not_null", dimension.fields[0])]
-    rules += [Rule("too_long", field) for field in dimension.fields if field in MAX_LENGTHS]
+    rules = [required(dimension.name_field), *(length_limit(name) for name in dimension.fields if name in MAX_LENGTHS)]
     keys = staged.select(*dimension.fields).where(~breaks_any(rules))
     known, unknown = match_keys(dimension, keys, draft[dimension.table])
     if not unknown.inputFiles():

@@ -1,10 +1,18 @@
 """The warehouse jobs' results stated in DuckDB's SQL. New ids are left out where any assignment is right."""
 
 from wardstar.functions import sql
-from wardstar.functions.rules import MAX_LENGTHS
 from wardstar.functions.sql import BREAKS_A_RULE, CENTS, FIELD_LIST, TOTAL_BILLING, WIDE_FACTS
 from wardstar.plans.cleaning.sql import cleaned
-from wardstar.schema import CALENDAR, DIMENSIONS, FACTS, FOREIGN_KEYS, ID_COLUMNS, NAME_DIMENSIONS, WAREHOUSE_SCHEMAS
+from wardstar.schema import (
+    CALENDAR,
+    DIMENSIONS,
+    FACTS,
+    FOREIGN_KEYS,
+    ID_COLUMNS,
+    MAX_LENGTHS,
+    NAME_DIMENSIONS,
+    WAREHOUSE_SCHEMAS,
+)
 
 _PATIENT_KEY = "patient_name, age, gender, blood_type"
 
@@ -28,7 +36,7 @@ def _days(rows: str) -> str:
 # Per dimension: the keys that the rows named `accepted` hold, and those that the dimension holds.
 _KEYS = {
     each.table: (
-        f"SELECT DISTINCT {', '.join(each.fields)} FROM accepted WHERE {each.fields[0]} IS NOT NULL",
+        f"SELECT DISTINCT {', '.join(each.fields)} FROM accepted WHERE {each.name_field} IS NOT NULL",
         f"SELECT {', '.join(each.columns.values())} FROM {each.table}",
     )
     for each in DIMENSIONS
@@ -110,8 +118,8 @@ UNION ALL SELECT NULL, *, true FROM (
 MERGED_NAMES = " UNION ALL ".join(
     f"""SELECT '{each.table}' AS table_name, {each.name_column} AS member_name, {each.id_column} AS member_id,
         false AS is_new FROM {each.table}
-    UNION ALL SELECT DISTINCT '{each.table}', {each.fields[0]}, NULL, true FROM stg_admissions
-    WHERE length({each.fields[0]}) <= 100 AND {each.fields[0]} NOT IN (SELECT {each.name_column} FROM {each.table})"""
+    UNION ALL SELECT DISTINCT '{each.table}', {each.name_field}, NULL, true FROM stg_admissions
+    WHERE length({each.name_field}) <= 100 AND {each.name_field} NOT IN (SELECT {each.name_column} FROM {each.table})"""
     for each in NAME_DIMENSIONS
 )
 

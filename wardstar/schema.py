@@ -49,6 +49,7 @@ FIELDS = (
 )
 FIELD_NAMES = tuple(field.name for field in FIELDS)
 HEADERS = {field.name: field.header for field in FIELDS}
+MAX_LENGTHS = {field.name: field.max_length for field in FIELDS if field.max_length}
 PERSON_FIELDS = ("patient_name", "doctor")
 DATE_FIELDS = ("date_of_admission", "discharge_date")
 NUMERIC_FIELDS = ("age", "billing_amount", "room_number")
@@ -76,9 +77,13 @@ class Dimension:
     def fields(self) -> list[str]:
         return list(self.columns)
 
+    @property
+    def name_field(self) -> str:
+        return self.fields[0]
+
     @property
     def name_column(self) -> str:
-        return self.columns[self.fields[0]]
+        return self.columns[self.name_field]
 
     @property
     def schema(self) -> T.StructType:
@@ -118,9 +123,7 @@ WAREHOUSE_SCHEMAS = {
         billing_amount=AMOUNT,
     ),
     **{dimension.table: dimension.schema for dimension in DIMENSIONS},
-    CALENDAR: struct_of(
-        date_id=ID, full_date=DATE, cal_year=INT, cal_month=INT, cal_day=INT, cal_quarter=INT
-    ),
+    CALENDAR: struct_of(date_id=ID, full_date=DATE, cal_year=INT, cal_month=INT, cal_day=INT, cal_quarter=INT),
 }
 ID_COLUMNS = {table: schema.names[0] for table, schema in WAREHOUSE_SCHEMAS.items()}
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.amounts import nan_to_null
 from wardstar.functions.dates import is_unreadable_date, iso_date
-from wardstar.functions.rules import LOAD_RULES, breaks_any
+from wardstar.functions.rules import REQUIRED_VALUES, breaks_any
 from wardstar.plans.reports.headline import KPI_TOTALS, kpi_totals, kpis_from_totals
 from wardstar.plans.warehouse.facts import with_stay
 from wardstar.schema import CALENDAR, HOSPITAL
@@ -30,12 +30,11 @@ def track_monthly_admissions(raw: DataFrame, store: TableStore, late_after_days:
 
 def track_daily_quality(raw: DataFrame, store: TableStore, alert_pct: int = 5) -> DataFrame:
     """Problems per day of receipt, with an alert where over `alert_pct` percent of amounts are negative."""
-    lacks_required = breaks_any([rule for rule in LOAD_RULES if rule.name == "not_null"])
     unreadable = is_unreadable_date("date_of_admission") | is_unreadable_date("discharge_date")
     days = raw.groupBy(F.to_date("received_at").alias("received_day")).agg(
         F.count("*").alias("records"),
         F.count_if(nan_to_null("billing_amount") < 0).alias("negative_amounts"),
-        F.count_if(lacks_required).alias("missing_required"),
+        F.count_if(breaks_any(REQUIRED_VALUES)).alias("missing_required"),
         F.count_if(F.col("hospital").contains(",")).alias("comma_hospitals"),
         F.count_if(unreadable).alias("unreadable_dates"),
     )
