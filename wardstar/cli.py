@@ -8,6 +8,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.errors import ConfigurationError, WardstarError
@@ -19,7 +20,8 @@ from wardstar.session import build_session
 from wardstar.sources.csv_files import read_csv_files, stream_files_as_uploads
 from wardstar.sources.scratch import materialize
 from wardstar.sources.store import TableStore
-from wardstar.sources.tables import literal_rows
+from wardstar.sources.stored_rows import write_rows
+from wardstar.sources.tables import TableFolder, create_views, literal_rows
 from wardstar.streaming.uploads import load_uploads
 
 JOB_MODULES = (
@@ -59,9 +61,9 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    """Clean CSV files, load them into the warehouse and show the executive report."""
-    load_csv_files(spark, options.source, options.warehouse, options.mode, options.strict, options.date_format)
-    return [headline.executive_summary(TableStore(spark, options.warehouse).snapshot())]
+    """Clean and load CSV files; show what became of their rows, and the executive report."""
+    load = load_csv_files(spark, options.source, options.warehouse, options.mode, options.strict, options.date_format)
+    return [load.summary(), headline.executive_summary(TableFolder(spark, options.warehouse))]
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
@@ -71,12 +73,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Show one report of the menu."""
-    return [catalog.run_report(TableStore(spark, options.warehouse).snapshot(), options.name).orderBy("place")]
+    return [catalog.run_report(TableFolder(spark, options.warehouse), options.name).orderBy("place")]
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Show the size of each warehouse table."""
-    return [audit.status(spark, TableStore(spark, options.warehouse).snapshot())]
+    return [audit.status(spark, TableFolder(spark, options.warehouse))]
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
@@ -86,14 +88,23 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame
     return [literal_rows(spark, [(folder,) for folder in warehouse.unused_folders()], "unused_folder string")]
 
 
+def _saved(result: DataFrame, folder: str | None) -> DataFrame:
+    return write_rows(result, folder).read(result.sparkSession) if folder else result
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    """Query the warehouse, its staging table, its logs and its quarantine with Spark SQL."""
+    create_views(TableFolder(spark, options.warehouse))
+    return [_saved(spark.sql(options.statement), options.save)]
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    """Run any job on a folder of tables."""
+    """Run any job on a warehouse or on a folder of tables."""
     job = all_jobs()[options.job]
-    if not options.output:
-        return [job(spark, options.tables)]
-    if "output_dir" not in inspect.signature(job).parameters:
-        raise ConfigurationError(f"{options.job} writes nothing, so it takes no --output")
-    return [job(spark, options.tables, output_dir=options.output)]
+    target = {"output_dir": options.output} if options.output else {}
+    if not target.keys() <= inspect.signature(job).parameters.keys():
+        raise ConfigurationError(f"{options.job} publishes no tables, so it takes no --output")
+    return [_saved(job(spark, options.tables, **target), options.save)]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -104,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         added.add_argument("--rows", type=int, default=100, help="most rows to print of each result")
+        added.add_argument("--log-level", choices=("INFO", "WARN", "ERROR"), default="ERROR", help="of Spark's log")
         if uses_warehouse:
             added.add_argument("--warehouse", required=True, help="the warehouse's folder")
         return added
@@ -118,19 +130,25 @@ def _parser() -> argparse.ArgumentParser:
     command(_report).add_argument("name", help=", ".join(catalog.REPORTS))
     command(_status)
     command(_compact)
+    sql = command(_sql)
+    sql.add_argument("statement")
     run = command(_run, uses_warehouse=False)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="one of: %(choices)s")
-    run.add_argument("tables", help="the folder that holds the tables")
+    run.add_argument("tables", help="a warehouse, or a folder of tables named <table>.parquet")
     run.add_argument("--output", help="where the job publishes its tables")
+    for each in (sql, run):
+        each.add_argument("--save", help="a new folder to write the whole result to, as Parquet")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
+    spark = build_session()
+    spark.sparkContext.setLogLevel(options.log_level)
     try:
-        for result in options.action(build_session(), options):
+        for result in options.action(spark, options):
             result.show(options.rows, truncate=False)
-    except WardstarError as error:
+    except (WardstarError, AnalysisException) as error:
         print(f"wardstar: {error}", file=sys.stderr)
         return 1
     return 0

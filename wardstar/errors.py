@@ -22,6 +22,10 @@ class MissingColumnsError(WardstarError):
         self.columns = list(columns)
 
 
+class EncodingError(WardstarError):
+    """A CSV file is not UTF-8, so its names would be loaded garbled."""
+
+
 class BrokenRulesError(WardstarError):
     """A strict job met rows that the warehouse cannot take, and published nothing."""
 

@@ -1,8 +1,8 @@
 """Cutting CSV text held in a column into records and typed fields.
 
 `from_csv` needs one schema for the whole column, whereas every upload brings its own column order and
-width, and it cannot say why a record is bad. So the cutting is done with regular expressions. All their
-repetitions are possessive, which keeps the time linear and the stack flat on texts of any length.
+width, and it cannot say why a record is bad. So the cutting is done with regular expressions. Their
+repeated groups are possessive, which keeps the time linear and the stack flat on texts of any length.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ NUMBER_SHAPES = {INT: INTEGER, DOUBLE: DECIMAL}
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A quote is special only at the start of a field, and a carriage return only before a line feed.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_UNQUOTED = r"(?:[^,\r\n]+|\r(?!\n))*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_UNQUOTED}'
 _NEXT_RECORD = rf"\G(?:\A{BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"

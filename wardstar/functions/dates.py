@@ -43,6 +43,15 @@ def month_label(year: Column | str = "cal_year", month: Column | str = "cal_mont
     return F.when(F.isnotnull(year), F.format_string("%04d-%02d", year, month))
 
 
+def arrival_order() -> Column:
+    """One number that orders raw rows by `received_at` and then by `row_no`.
+
+    Spark aggregates numbers in a hash table, whereas the earliest or latest of a struct costs a sort.
+    """
+    microseconds = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)"
+    return F.expr(f"CAST({microseconds} AS DECIMAL(18)) * {2**64} + row_no")
+
+
 def stay_days() -> Column:
     """Days from admission to discharge: negative if they are reversed, null without both."""
     return F.datediff("discharge_date", "date_of_admission")

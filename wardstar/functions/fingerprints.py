@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardstar.schema import FIELD_NAMES
 
+FINGERPRINT = ("hash_forwards", "hash_backwards")
+
 
 def text_fingerprint(text: Column | str) -> Column:
     """The 32 bytes of a text's SHA-256, on which different texts do not collide in practice."""
     return F.unhex(F.sha2(text, 256))
 
 
-def admission_fingerprint() -> Column:
-    """Equal for rows that are equal in all 15 fields, nulls being equal to each other."""
-    # Adding zero turns -0.0 into 0.0: the two compare as equal but print differently.
-    fields = [(F.col(name) + 0.0).alias(name) if name == "billing_amount" else name for name in FIELD_NAMES]
-    return text_fingerprint(F.to_json(F.struct(*fields)))
+def row_hash(columns: Sequence[str]) -> Column:
+    """64 bits that are equal for rows that are equal in `columns`, nulls being equal to each other.
+
+    Spark's hash skips nulls, so it is also told which of the columns are null.
+    """
+    return F.expr(f"xxhash64({', '.join(f'`{name}`, `{name}` IS NULL' for name in columns)})")
+
+
+def admission_fingerprint() -> list[Column]:
+    """The `FINGERPRINT` columns: 128 bits that stand for the 15 fields, hashed forwards and backwards.
+
+    Among a trillion different admissions, the chance that any two share them is about one in a trillion.
+    """
+    return [row_hash(fields).alias(name) for name, fields in zip(FINGERPRINT, (FIELD_NAMES, FIELD_NAMES[::-1]))]

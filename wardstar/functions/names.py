@@ -21,8 +21,8 @@ WHITE_SPACE = "\t\n\v\f\r" + "".join(filter(str.isspace, map(chr, range(0x20, 0x
 # Names of these shapes have nothing to clean. Most names are like that, and one test is far cheaper than
 # the replacements: for a person, capitalised words too long to be a suffix; for a hospital, single spaces
 # between words, with no comma and no "and" at an end.
-_TIDY_PERSON = r"\A[A-Z]\p{Ll}{3,}+(?:[ -][A-Z]\p{Ll}{3,}+)*+\z"
-_TIDY_HOSPITAL = r"(?U)\A(?!(?i:and) )[^\s,]++(?: [^\s,]++)*+\z(?<! (?i:and))"
+_TIDY_PERSON = r"\A(?>[A-Z]\p{Ll}{3,})(?:[ -][A-Z]\p{Ll}{3,})*+\z"
+_TIDY_HOSPITAL = r"(?U)\A(?!(?i:and) )(?>[^\s,]+)(?: [^\s,]+)*+\z(?<! (?i:and))"
 
 
 def strip(text: Column | str) -> Column:
@@ -33,10 +33,10 @@ def strip(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of letters, so that "o'brask-tuvin" becomes "O'Brask-Tuvin".
 
-    `initcap` starts a word only after a space, so each non-letter is lent one for the duration.
+    `initcap` starts a word only after a space, so every other non-letter is lent one for the duration.
     """
-    spaced = F.regexp_replace(text, r"\P{L}", "$0 ")
-    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    spaced = F.regexp_replace(text, r"[^ \p{L}]", "$0 ")
+    return F.regexp_replace(F.initcap(spaced), r"([^ \p{L}]) ", "$1")
 
 
 def drop_title_and_suffixes(name: Column | str) -> Column:

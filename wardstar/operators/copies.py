@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.fingerprints import row_hash
 from wardstar.operators.joins import lookup, measured
 
 
 def possible_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All rows that equal another in `columns`, and rarely one that only shares another's hash.
 
-    Copies are few. Finding them by one number per row leaves little for an exact comparison to shuffle.
+    Finding them by one number per row leaves little for an exact comparison to shuffle.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    hashed = rows.withColumn("_hash", row_hash(columns))
     repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
-    return lookup(hashed, measured(repeated), ["_hash"], "semi").drop("_hash")
+    return lookup(hashed, measured(repeated), ["_hash"], "inner").drop("_hash")
 
 
 def with_original(rows: DataFrame, columns: Sequence[str], id_column: str, name: str) -> DataFrame:
@@ -34,3 +37,20 @@ def with_original(rows: DataFrame, columns: Sequence[str], id_column: str, name:
     )
     marked = lookup(rows, measured(originals), columns, nulls_match=True)
     return marked.withColumn(name, F.nullif(name, id_column))
+
+
+def thin_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop each row that equals, in `columns`, another among the few thousand rows read with it.
+
+    This takes no shuffle and no state. It is the map-side combine that streaming deduplication lacks:
+    of a row that fills a third of the stream, only one copy per Arrow batch goes on to its task.
+    """
+    keys = list(columns)
+
+    def first_of_each(batches):
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each, rows.schema)

@@ -60,7 +60,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     roots = materialize(_local_roots(both_ways.repartitionByRange(math.ceil(2 * count / edges_per_task), "src", "dst")))
     chosen = materialize(roots.groupBy("node").agg(F.min("root").alias("chosen")))
     ties = roots.join(chosen, "node").where(F.col("root") != F.col("chosen"))
-    merged = connected_components(ties.select(F.col("root").alias("src"), F.col("chosen").alias("dst")).distinct(), edges_per_task)
+    merged = connected_components(ties.select("root", "chosen").distinct().toDF("src", "dst"), edges_per_task)
     labelled = lookup(chosen, merged.withColumnRenamed("node", "chosen"), ["chosen"])
     return materialize(labelled.select("node", F.coalesce("component", "chosen").alias("component")))
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.amounts import zero_if_null
 from wardstar.operators.frames import named
 from wardstar.operators.joins import join_on, lookup
 from wardstar.sources.scratch import materialize
+from wardstar.sources.stored_rows import StoredRows
 from wardstar.sources.tables import literal_rows
 
 Order = Sequence[Column | str]
@@ -23,20 +24,36 @@ def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def number_stored_rows(stored: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
-    """Number the rows of an unfiltered Parquet scan from `after + 1` without gaps; also says how many they are.
+def number_stored_rows(spark: SparkSession, stored: StoredRows, name: str, after: int = 0) -> tuple[DataFrame, int]:
+    """Number rows stored as Parquet from `after + 1` without gaps; also gives the last number used.
 
     A row's number is its position in its file plus the rows of the files before it. That needs no sort,
     and a retried task gives out the same numbers again. Only one count per file is collected.
     """
+    rows = stored.read(spark)
+    if not stored.folders:
+        return rows.select(F.lit(None).cast("long").alias(name), "*"), after
     file, position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    if len(stored.inputFiles()) <= 1:
-        return stored.select((position + (after + 1)).alias(name), "*"), stored.count()
-    counts = dict(sorted(stored.groupBy(file).count().collect()))
+    counts = dict(sorted(rows.groupBy(file).count().collect()))
+    last = after + sum(counts.values())
+    if len(counts) <= 1:
+        return rows.select((position + (after + 1)).alias(name), "*"), last
     firsts = list(zip(counts, accumulate(counts.values(), initial=after + 1)))
-    offsets = literal_rows(stored.sparkSession, firsts, "_file string, _first long")
-    located = lookup(stored.select("*", file.alias("_file"), position.alias("_row")), offsets, ["_file"])
-    return located.select((F.col("_first") + F.col("_row")).alias(name), *stored.columns), sum(counts.values())
+    offsets = literal_rows(spark, firsts, "_file string, _first long")
+    located = lookup(rows.select("*", file.alias("_file"), position.alias("_row")), offsets, ["_file"])
+    return located.select((F.col("_first") + F.col("_row")).alias(name), *rows.columns), last
+
+
+def number_in_order(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 1 along a unique `order`, for the price of one distributed sort.
+
+    Each task counts through its own slice, and is then shifted by the rows of the slices before it.
+    """
+    serials = {"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ordered = materialize(rows.orderBy(*order).withColumns(serials))
+    rows_so_far = F.sum(F.count("*")).over(Window.orderBy("_slice"))
+    shifts = ordered.groupBy("_slice").agg((rows_so_far - F.max(name)).alias("_shift"))
+    return _with_carry(ordered, shifts, []).withColumn(name, F.col(name) + F.col("_shift")).drop("_slice", "_shift")
 
 
 def _sliced(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
@@ -81,11 +98,6 @@ def running_totals(
     return _with_carry(sliced, carried, groups).withColumns(sums).drop("_slice", *carries.values())
 
 
-def number_in_order(rows: DataFrame, order: Order, name: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 1 along a unique `order`."""
-    return running_totals(rows, order, {name: F.lit(1)}, groups)
-
-
 def with_previous(
     rows: DataFrame, order: Sequence[str], columns: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:

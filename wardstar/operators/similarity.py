@@ -4,31 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pattern() -> Column:
-    """What is left and right of a `gap` in `text`: even gaps lie between characters, odd ones cover one."""
-    before = F.shiftright("gap", 1)
-    return F.struct(F.left("text", before).alias("before"), F.substr("text", before + F.col("gap") % 2 + 1).alias("after"))
-
-
 def one_edit_families(texts: DataFrame) -> DataFrame:
-    """Repeat each of the distinct (`text_id`, `text`) rows once per `family` that it shares with another.
+    """Repeat each of the distinct (`text_id`, `text`) rows for every `family` that it may share with another.
 
     A family is a pattern with one gap that holds any one character, or none. So all its members are at
     most one edit apart, and every two texts that are one edit apart share a family. It cannot have more
-    members than there are characters. Patterns are first matched by hash, which keeps the large shuffle
-    narrow; only those found twice are spelt out, so a collision can never link anything.
+    members than there are characters.
+
+    The members of a family leave the same text when the gap is closed. Those remainders are first matched
+    by hash, which keeps the large shuffle narrow. Only the ones found twice are spelt out as families, so
+    a collision can never link anything.
     """
-    gaps = texts.withColumn("gap", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))))
+    length = F.length("text")
+    # Cutting just behind the last character leaves the whole text.
+    every_position = F.sequence(F.lit(1), length + 1)
+    remainder = F.overlay("text", F.lit(""), "cut", 1)
     shared = (
-        gaps.select("text_id", "gap", F.xxhash64(_pattern()).alias("hash"))
+        texts.withColumn("cut", F.explode(every_position))
+        .select("text_id", "cut", F.xxhash64(remainder).alias("hash"))
         .withColumn("texts", F.count("*").over(Window.partitionBy("hash")))
         .where(F.col("texts") > 1)
     )
-    return shared.join(texts, "text_id").select(_pattern().alias("family"), "text_id", "text")
+    gaps = F.when(F.col("cut") > length, every_position).otherwise(F.array("cut"))
+    return (
+        shared.join(texts, "text_id")
+        .withColumn("gap", F.explode(gaps))
+        .select(F.struct(remainder.alias("remainder"), "gap").alias("family"), "text_id", "text")
+    )
 
 
 def chain_edges(members: DataFrame, groups: Sequence[str], node: str, near: str | None = None) -> DataFrame:

@@ -35,6 +35,7 @@ def clean_admissions(spark: SparkSession, data_dir: str, output_dir: str | None
     draft = output_store(spark, output_dir).draft()
     screened = staging.stage(draft, steps.clean(TableFolder(spark, data_dir)[RAW]))
     draft.replace(staging.UNREADABLE_DATES, screened.unreadable)
+    staging.export_csv(draft, draft[STAGING])
     return draft.publish()[STAGING].select("row_no", *FIELD_NAMES)
 
 

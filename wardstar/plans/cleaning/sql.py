@@ -43,11 +43,11 @@ FROM (
 CLEANED_ADMISSIONS = f"SELECT row_no, {FIELD_LIST} FROM {cleaned('admissions_raw', 'row_no')} WHERE NOT bad_date"
 
 _EMPTY_AS_NULL = ", ".join(f"nullif({each.name}, '') AS {each.name}" for each in FIELDS if each.data_type == TEXT)
-AS_READ_FROM_CSV = f"REPLACE ({_EMPTY_AS_NULL}, {AMOUNT} AS billing_amount)"
-STAGING_AFTER_CSV = f"SELECT * {AS_READ_FROM_CSV} FROM stg_admissions"
+STAGING_AFTER_CSV = f"SELECT * REPLACE ({_EMPTY_AS_NULL}, {AMOUNT} AS billing_amount) FROM stg_admissions"
 
 RULE_VIOLATIONS = " UNION ALL ".join(
-    f"SELECT '{rule}' AS rule_name, '{column}' AS column_name, count(*) AS violations FROM stg_admissions WHERE {broken}"
+    f"""SELECT '{rule}' AS rule_name, '{column}' AS column_name, count(*) AS violations
+    FROM stg_admissions WHERE {broken}"""
     for (rule, column), broken in (BROKEN_RULES | {("any", "all"): BREAKS_A_RULE}).items()
 )
 

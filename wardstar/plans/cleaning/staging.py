@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.errors import BrokenRulesError
+from wardstar.functions.amounts import money_sum, to_cents, zero_if_null
 from wardstar.functions.rules import LOAD_RULES, Rule, breaks_any, broken_rules
 from wardstar.operators.frames import as_rows
 from wardstar.schema import DATE_FIELDS, STAGING
@@ -23,6 +24,11 @@ UNREADABLE_DATES = "unreadable_dates"
 _BOOKKEEPING = ("copies", "unreadable_dates", "broken_rules")
 
 
+def _outcome(judged: DataFrame) -> Column:
+    unreadable = F.isnotnull("unreadable_dates") if "unreadable_dates" in judged.columns else F.lit(False)
+    return F.when(unreadable, "unreadable").when(F.isnotnull("broken_rules"), "refused").otherwise("accepted")
+
+
 @dataclass(frozen=True)
 class Screened:
     """Cleaned rows, stored apart by what a load will do with them."""
@@ -37,6 +43,20 @@ class Screened:
         put(REFUSED_ROWS, self.refused)
         put(UNREADABLE_DATES, self.unreadable)
 
+    def tally(self, spark: SparkSession, *keys: str) -> DataFrame:
+        """Account for every raw row as a repeat, a bad date, a refusal or an accepted row; overall or by `keys`."""
+        rows = (self.accepted + self.refused + self.unreadable).read(spark)
+        copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
+        outcome = _outcome(rows)
+        return rows.groupBy(*keys).agg(
+            zero_if_null(F.sum(copies)).alias("raw_rows"),
+            zero_if_null(F.sum(copies - 1)).alias("repeats"),
+            F.count_if(outcome == "unreadable").alias("bad_dates"),
+            F.count_if(outcome == "refused").alias("refused"),
+            F.count_if(outcome == "accepted").alias("accepted"),
+            zero_if_null(money_sum(F.when(outcome == "accepted", to_cents("billing_amount")))).alias("billing"),
+        )
+
     def require_all_accepted(self, spark: SparkSession) -> None:
         """Raise `BrokenRulesError`, with a count per rule, if any row cannot be loaded."""
         violations = {}
@@ -56,18 +76,15 @@ def screen(draft: Draft, cleaned: DataFrame, rules: Sequence[Rule] = LOAD_RULES)
 
     Every later step reads these files, so it sees the same rows and only the columns that it needs.
     """
-    unreadable = F.isnotnull("unreadable_dates") if "unreadable_dates" in cleaned.columns else F.lit(False)
-    outcome = F.when(unreadable, "unreadable").when(F.isnotnull("broken_rules"), "refused").otherwise("accepted")
     judged = cleaned.withColumn("broken_rules", broken_rules(rules))
-    return Screened(*draft.split("screened", judged, outcome, ("accepted", "refused", "unreadable")))
+    return Screened(*draft.split("screened", judged, _outcome(judged), ("accepted", "refused", "unreadable")))
 
 
 def stage(draft: Draft, cleaned: DataFrame) -> Screened:
-    """Replace the staging table and its CSV copy with the cleaned rows whose dates could be read."""
+    """Replace the staging table with the cleaned rows whose dates could be read."""
     screened = screen(draft, cleaned)
     columns = [name for name in cleaned.columns if name not in _BOOKKEEPING]
     draft.replace(STAGING, (screened.accepted + screened.refused).keeping(columns))
-    export_csv(draft, draft[STAGING])
     return screened
 
 

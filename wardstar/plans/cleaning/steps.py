@@ -21,14 +21,18 @@ def standardise_hospital(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hospital", clean_hospital_name("hospital"))
 
 
+def nan_as_missing(rows: DataFrame) -> DataFrame:
+    """An amount of NaN is a missing one, and equal to a null when rows are compared."""
+    return rows.withColumn("billing_amount", nan_to_null("billing_amount"))
+
+
 def drop_repeats(rows: DataFrame, position: str | None = "row_no", within: Sequence[str] = ()) -> DataFrame:
     """One row for each set that is equal in the 15 fields and the `within` columns.
 
     It keeps the set's first `position`, if the rows have one, and counts the set in `copies`.
     """
     first = [F.min(position).alias(position)] if position else []
-    comparable = rows.withColumn("billing_amount", nan_to_null("billing_amount"))
-    return comparable.groupBy(*within, *FIELD_NAMES).agg(*first, F.count("*").alias("copies"))
+    return nan_as_missing(rows).groupBy(*within, *FIELD_NAMES).agg(*first, F.count("*").alias("copies"))
 
 
 def correct_negative_billing(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Predicting an admission's test result, stay and bill.
 
 All three are regularised linear models on hashed features. Hashing needs no vocabulary, so it costs no
-extra pass, and a hospital or medication that is missing or new simply contributes nothing.
+extra pass, and a hospital or medication that is missing or new simply contributes nothing. Admissions with
+equal inputs are merged into one weighted row first, so the solver's iterations never touch the facts.
 """
 
 from __future__ import annotations
@@ -24,12 +25,13 @@ from wardstar.plans.reports.headline import is_abnormal
 from wardstar.plans.stays.timelines import dated_stays
 from wardstar.plans.warehouse.facts import with_period
 from wardstar.schema import CALENDAR, FACTS, PATIENT, PLAUSIBLE_AGES
+from wardstar.sources.scratch import materialize
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-HASH_SLOTS = 2**15
+HASH_SLOTS = 2**12
 MAX_ITERATIONS = 30
 TOLERANCE = 1e-4
 
@@ -85,10 +87,9 @@ EXPECTED_BILLING = Task(
 )
 
 
-def examples(task: Task, tables: Tables) -> DataFrame:
-    """The task's facts with their year of admission, outcome and inputs."""
-    rows = with_period(task.facts(tables), tables[CALENDAR])
-    rows = rows.withColumn("admission_kind", F.lower(F.trim("admission_type")))
+def examples(task: Task, facts: DataFrame, tables: Tables) -> DataFrame:
+    """The outcome and the inputs of each of `facts`, which are some or all of the task's."""
+    rows = facts.withColumn("admission_kind", F.lower(F.trim("admission_type")))
     if "age_band" in task.inputs:
         ages = tables[PATIENT.table].select("patient_id", "age").where(F.col("age").between(*PLAUSIBLE_AGES))
         # Counting from middle age makes an unknown age, which adds nothing, behave like a typical one.
@@ -98,23 +99,32 @@ def examples(task: Task, tables: Tables) -> DataFrame:
     if "log_days" in task.inputs:
         log_days = F.log1p("stay_days")
         rows = rows.withColumns({"log_days": log_days, "stay_band": F.floor(2 * log_days)})
-    return rows.select("admission_id", "cal_year", task.outcome, *task.inputs)
+    return rows.select("admission_id", task.outcome, *task.inputs)
 
 
-def train(task: Task, rows: DataFrame, row_count: int) -> PipelineModel:
-    """Fit a model. Stays and bills are fitted as logarithms, so that extreme ones barely move it."""
-    if row_count == 0:
-        raise NoDataError(f"there are no admissions to learn {task.name} from")
-    settings = {"regParam": PENALTY_ROWS / row_count, "maxIter": MAX_ITERATIONS, "tol": TOLERANCE}
-    outcome = F.col(task.outcome).cast("double")
+def _weighted(task: Task, rows: DataFrame) -> DataFrame:
+    """One row with a `label` and a `weight` per combination of inputs; it gives the same fit as all rows.
+
+    Stays and bills are fitted as logarithms, so that extreme ones barely move the model.
+    """
+    outcome, weight = F.col(task.outcome).cast("double"), F.count("*").alias("weight")
     if task.is_yes_or_no:
-        learner, label = LogisticRegression(family="binomial", **settings), outcome
-    else:
-        learner, label = LinearRegression(solver="l-bfgs", **settings), F.log1p(F.abs(outcome))
+        return rows.groupBy(*task.inputs, outcome.alias("label")).agg(weight)
+    return rows.groupBy(*task.inputs).agg(F.avg(F.log1p(F.abs(outcome))).alias("label"), weight)
+
+
+def train(task: Task, rows: DataFrame) -> PipelineModel:
+    """Fit a model to `examples`."""
+    weighted = materialize(_weighted(task, rows))
+    admissions = weighted.agg(F.sum("weight")).first()[0]
+    if not admissions:
+        raise NoDataError(f"there are no admissions to learn {task.name} from")
     hasher = FeatureHasher(
         inputCols=task.inputs, categoricalCols=list(task.categories), numFeatures=HASH_SLOTS, outputCol="features"
     )
-    return Pipeline(stages=[hasher, learner]).fit(rows.withColumn("label", label))
+    learner = LogisticRegression(family="binomial") if task.is_yes_or_no else LinearRegression(solver="l-bfgs")
+    learner.setParams(weightCol="weight", regParam=PENALTY_ROWS / admissions, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    return Pipeline(stages=[hasher, learner]).fit(weighted)
 
 
 def score(task: Task, model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -128,14 +138,13 @@ def score(task: Task, model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def publish_model(store: TableStore, task: Task, model: PipelineModel) -> None:
     draft = store.draft()
-    folder = draft.own_folder(f"{task.name}_model")
-    model.save(folder)
+    model.save(draft.attach(f"{task.name}_model"))
     draft.publish()
 
 
 def load_model(store: TableStore, task: Task) -> PipelineModel:
     """The model last published for a task, to `score` the `examples` of later loads with."""
-    return PipelineModel.load(store.snapshot().notes[f"folder.{task.name}_model"])
+    return PipelineModel.load(store.snapshot().attachments[f"{task.name}_model"])
 
 
 def train_and_score_latest_year(task: Task, tables: Tables, store: TableStore) -> DataFrame:
@@ -143,13 +152,11 @@ def train_and_score_latest_year(task: Task, tables: Tables, store: TableStore) -
 
     With a single year there is nothing to learn from: no model is published and all predictions are neutral.
     """
-    rows = examples(task, tables)
-    by_year = with_period(task.facts(tables), tables[CALENDAR]).groupBy("cal_year").count()
-    sizes = dict(by_year.collect())
-    latest_year = max(sizes, default=0)
-    held_out = rows.where(F.col("cal_year") == latest_year)
+    facts = with_period(task.facts(tables), tables[CALENDAR])
+    is_latest = F.col("cal_year") == F.lit(facts.agg(F.max("cal_year")).first()[0])
+    held_out = examples(task, facts.where(is_latest), tables)
     try:
-        model = train(task, rows.where(F.col("cal_year") < latest_year), sum(sizes.values()) - sizes.get(latest_year, 0))
+        model = train(task, examples(task, facts.where(~is_latest), tables))
     except NoDataError as error:
         logger.warning("%s", error)
         neutral = F.lit(0.5 if task.is_yes_or_no else 0.0)

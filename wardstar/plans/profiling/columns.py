@@ -19,8 +19,12 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def preview(raw: DataFrame, limit: int = 25, columns: Sequence[str] = FIELD_NAMES) -> DataFrame:
-    """The first records by position, as they came."""
-    return raw.select("row_no", *columns).orderBy("row_no").limit(limit)
+    """The first records by position, as they came.
+
+    The last of their positions is found from that one column; the others are read only where those rows lie.
+    """
+    last = raw.select("row_no").orderBy("row_no").limit(limit).select(F.max("row_no")).scalar()
+    return raw.where(F.col("row_no") <= last).select("row_no", *columns).orderBy("row_no").limit(limit)
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str] = FIELD_NAMES) -> DataFrame:

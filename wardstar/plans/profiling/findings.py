@@ -7,20 +7,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.amounts import nan_to_null, zero_if_null
+from wardstar.functions.amounts import zero_if_null
 from wardstar.functions.dates import is_unreadable_date
-from wardstar.functions.names import has_edge_and, opening_titles, suffixes
+from wardstar.functions.fingerprints import admission_fingerprint
+from wardstar.functions.names import has_edge_and, has_title, opening_titles, suffixes
 from wardstar.operators.frames import as_rows
 from wardstar.operators.joins import with_group_figures
+from wardstar.plans.cleaning.steps import nan_as_missing
 from wardstar.schema import DATE_FIELDS, FIELD_NAMES, PERSON_FIELDS
 
 
 def _problems() -> dict[tuple[str, str], Column]:
-    """For each finding and column: whether one row shows it, or how many times."""
+    """For each finding and column: whether a row shows it."""
     return {
         **{("missing", name): F.isnull(name) for name in FIELD_NAMES},
-        **{("title_prefix", name): F.array_size(opening_titles(name)) for name in PERSON_FIELDS},
-        **{("suffix", name): F.array_size(suffixes(name)) for name in PERSON_FIELDS},
+        **{("title_prefix", name): has_title(name) for name in PERSON_FIELDS},
         ("negative", "billing_amount"): F.col("billing_amount") < 0,
         ("comma", "hospital"): F.col("hospital").contains(","),
         ("edge_and", "hospital"): has_edge_and("hospital"),
@@ -29,15 +30,22 @@ def _problems() -> dict[tuple[str, str], Column]:
 
 
 def quality_report(raw: DataFrame) -> DataFrame:
-    """One count per finding and column, zeros included.
+    """One count per finding and column, zeros included, from one scan.
 
-    Counting duplicates means grouping equal rows anyway, so every other finding is taken from those
-    groups, weighted by their size, and the table is read once.
+    Counting duplicates takes a shuffle. All that a row takes into it is its fingerprint, one bit per
+    problem and the number of its suffixes.
     """
-    records = raw.withColumn("billing_amount", nan_to_null("billing_amount")).groupBy(*FIELD_NAMES).count()
+    problems = _problems()
+    bits = sum(F.when(shown, 1 << bit).otherwise(0) for bit, shown in enumerate(problems.values()))
+    suffix_counts = [F.array_size(suffixes(name)).alias(name) for name in PERSON_FIELDS]
+    records = nan_as_missing(raw).groupBy(*admission_fingerprint(), bits.alias("problems"), *suffix_counts).count()
     copies = F.col("count")
-    counted = {("row_count", "all"): copies, ("duplicate", "all"): copies - 1}
-    counted |= {key: copies * shown.cast("long") for key, shown in _problems().items()}
+    counted = {
+        ("row_count", "all"): copies,
+        ("duplicate", "all"): copies - 1,
+        **{problem: copies * F.getbit("problems", F.lit(bit)) for bit, problem in enumerate(problems)},
+        **{("suffix", name): copies * F.col(name) for name in PERSON_FIELDS},
+    }
     return records.select(
         as_rows(
             {"finding": finding, "column_name": column, "n": zero_if_null(F.sum(n))}

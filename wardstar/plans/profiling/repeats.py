@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.amounts import nan_to_null, zero_if_null
-from wardstar.functions.fingerprints import admission_fingerprint
-from wardstar.operators.copies import with_original
+from wardstar.functions.amounts import zero_if_null
+from wardstar.functions.dates import arrival_order
+from wardstar.functions.fingerprints import FINGERPRINT, admission_fingerprint
+from wardstar.operators.copies import possible_copies, with_original
 from wardstar.operators.joins import lookup, measured
 from wardstar.operators.ordering import number_in_order
-from wardstar.plans.cleaning.steps import standardise_hospital, standardise_people
+from wardstar.plans.cleaning.steps import nan_as_missing, standardise_hospital, standardise_people
 from wardstar.schema import FIELD_NAMES
 from wardstar.sources.scratch import materialize
 
@@ -19,8 +20,10 @@ ADMISSION_KEY = ("patient_name", "hospital", "date_of_admission")
 
 def extra_copies(raw: DataFrame) -> DataFrame:
     """Every exact copy of an earlier record, numbered in name order with missing names last."""
-    records = raw.select("row_no", *FIELD_NAMES).withColumn("billing_amount", nan_to_null("billing_amount"))
-    copies = with_original(records, FIELD_NAMES, "row_no", "first_row_no").where(F.isnotnull("first_row_no"))
+    records = nan_as_missing(raw).select("row_no", *FIELD_NAMES, *admission_fingerprint())
+    marked = with_original(records, FINGERPRINT, "row_no", "first_row_no")
+    # A sort reads its input twice, so the few copies are first taken out of the table.
+    copies = materialize(marked.where(F.isnotnull("first_row_no")).drop(*FINGERPRINT))
     placed = number_in_order(copies, [F.asc_nulls_last("patient_name"), "row_no"], "place")
     return placed.select("row_no", "first_row_no", "place", *FIELD_NAMES)
 
@@ -31,13 +34,18 @@ def _varies(column: str) -> Column:
 
 
 def conflicting_versions(raw: DataFrame) -> DataFrame:
-    """Admissions (one patient, hospital and day) whose rows disagree, and the fields they disagree in."""
+    """Admissions (one patient, hospital and day) whose rows disagree, and the fields they disagree in.
+
+    Only the rows that share their patient and day with another are cleaned in full and compared.
+    """
     details = [name for name in FIELD_NAMES if name not in ADMISSION_KEY]
     versions = (
         raw.dropna(subset=ADMISSION_KEY)
-        .transform(standardise_people)
+        .transform(standardise_people, ["patient_name"])
+        .transform(possible_copies, ["patient_name", "date_of_admission"])
+        .transform(standardise_people, ["doctor"])
         .transform(standardise_hospital)
-        .withColumn("billing_amount", nan_to_null("billing_amount"))
+        .transform(nan_as_missing)
         .groupBy(*FIELD_NAMES)
         .agg(F.min("row_no").alias("row_no"), F.count("*").alias("copies"))
     )
@@ -54,18 +62,17 @@ def repeats_across_batches(raw: DataFrame) -> DataFrame:
     """Per batch and earlier batch: the records sent again, and the billing they would count twice."""
     # Only a fingerprint and the amount are shuffled, not the 15 fields.
     sightings = materialize(
-        standardise_people(raw)
-        .withColumn("billing_amount", nan_to_null("billing_amount"))
-        .groupBy(admission_fingerprint().alias("record"), "billing_amount", "batch_id")
-        .agg(F.min(F.struct("received_at", "row_no")).alias("arrival"))
+        nan_as_missing(standardise_people(raw))
+        .groupBy(*admission_fingerprint(), "billing_amount", "batch_id")
+        .agg(F.min(arrival_order()).alias("arrival"))
     )
     travelled = (
-        sightings.groupBy("record")
+        sightings.groupBy(*FINGERPRINT)
         .agg(F.min_by("batch_id", "arrival").alias("first_batch_id"), F.count("*").alias("batches"))
         .where(F.col("batches") > 1)
     )
     return (
-        lookup(sightings, measured(travelled), ["record"], "inner")
+        lookup(sightings, measured(travelled), FINGERPRINT, "inner")
         .where(F.col("batch_id") != F.col("first_batch_id"))
         .groupBy("batch_id", "first_batch_id")
         .agg(F.count("*").alias("records"), zero_if_null(F.sum(F.abs("billing_amount"))).alias("billing_at_risk"))

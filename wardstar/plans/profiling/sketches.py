@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import iso_date
+from wardstar.functions.fingerprints import row_hash
 from wardstar.operators.frames import as_rows, named
 from wardstar.plans.cleaning.steps import standardise_hospital, standardise_people
 from wardstar.plans.profiling.columns import numeric_value
@@ -45,9 +46,7 @@ def estimate_percentiles(
 
 
 def _member_hash(dimension: Dimension) -> Column:
-    # The hash skips nulls, so it is also told which parts of the key are null.
-    parts = [part for name in dimension.fields for part in (F.col(name), F.isnull(name))]
-    return F.when(F.isnotnull(dimension.name_field), F.xxhash64(*parts))
+    return F.when(F.isnotnull(dimension.name_field), row_hash(dimension.fields))
 
 
 def estimate_dimension_sizes(raw: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ UNPIVOT (
            count(DISTINCT doctor) AS dim_doctor, count(DISTINCT {sql.hospital_name("hospital")}) AS dim_hospital,
            count(DISTINCT insurance_provider) AS dim_insurance, count(DISTINCT medical_condition) AS dim_condition,
            count(DISTINCT medication) AS dim_medication,
-           list_unique(flatten(list([{", ".join(map(sql.iso_date, DATE_FIELDS))}])))::BIGINT AS dim_date
+           coalesce(list_unique(flatten(list([{", ".join(map(sql.iso_date, DATE_FIELDS))}]))), 0)::BIGINT AS dim_date
     FROM {NAMED_RAW}
 ) ON * INTO NAME table_name VALUE members
 """

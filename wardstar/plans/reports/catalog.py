@@ -39,26 +39,31 @@ REPORTS = {
 }
 
 
-def run_report(tables: Tables, name: str) -> DataFrame:
-    """The named report. Raises `NoDataError` if there are no facts, else `UnknownReportError` if need be."""
-    if not has_facts(tables):
+def _look_up(name: str, has_data: bool) -> Report:
+    if not has_data:
         raise NoDataError("the warehouse holds no admissions yet; load a file first")
     if name not in REPORTS:
         raise UnknownReportError(f"there is no report {name!r}; choose from {', '.join(REPORTS)}")
-    return REPORTS[name].compute(tables)
+    return REPORTS[name]
+
+
+def run_report(tables: Tables, name: str) -> DataFrame:
+    """The named report. Raises `NoDataError` if there are no facts, else `UnknownReportError` if need be."""
+    return _look_up(name, has_facts(tables)).compute(tables)
 
 
 def answer_requests(spark: SparkSession, tables: Tables, names: Sequence[str]) -> DataFrame:
     """The answers to several requests in one layout. A refused request gives one row that says why."""
+    has_data = has_facts(tables)
     answers, refusals = [], []
     for name in names:
         try:
-            rows = run_report(tables, name)
+            report = _look_up(name, has_data)
         except NoDataError:
             refusals.append((name, 0, "no_data", None, None, None))
         except UnknownReportError:
             refusals.append((name, 0, "unsupported", None, None, None))
         else:
-            shown = {column: F.col(source) for column, source in REPORTS[name].answer_columns.items()}
-            answers.append(rows.select("place", *named({"report": name, "status": "ok"} | shown)))
+            shown = {column: F.col(source) for column, source in report.answer_columns.items()}
+            answers.append(report.compute(tables).select("place", *named({"report": name, "status": "ok"} | shown)))
     return union_all([literal_rows(spark, refusals, ANSWER_SCHEMA), *answers])

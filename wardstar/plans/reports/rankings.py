@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.amounts import money_sum, percent, ratio
 from wardstar.operators.ordering import top_rows
-from wardstar.plans.warehouse.facts import with_members
 from wardstar.schema import CONDITION, DOCTOR, FACTS, HOSPITAL, INSURER, MEDICATION, PATIENT, Dimension
 from wardstar.sources.tables import Tables
 
@@ -28,8 +27,10 @@ def regroup(billing: DataFrame, *keys: Column | str) -> DataFrame:
 
 def billing_by_names(tables: Tables, *dimensions: Dimension) -> DataFrame:
     """`admissions` and `total` for each combination of the dimensions' names that has facts."""
-    by_id = billing_by_id(tables[FACTS], *(each.id_column for each in dimensions))
-    return regroup(with_members(by_id, tables, *dimensions, how="inner"), *(each.name_column for each in dimensions))
+    billing = billing_by_id(tables[FACTS], *(each.id_column for each in dimensions))
+    for each in dimensions:
+        billing = billing.join(tables[each.table], each.id_column)
+    return regroup(billing, *(each.name_column for each in dimensions))
 
 
 def top_names(members: DataFrame, name: str, limit: int) -> DataFrame:

@@ -77,10 +77,9 @@ WITH totals AS (
     FROM {WIDE_FACTS} WHERE provider_name IS NOT NULL AND cal_year IS NOT NULL GROUP BY ALL
 ),
 shares AS (
-    SELECT *,
-           (sum(total) OVER (PARTITION BY provider_name, cal_year ORDER BY cal_quarter))::DECIMAL(22, 2) AS year_to_date,
+    SELECT *, (sum(total) OVER year_so_far)::DECIMAL(22, 2) AS year_to_date,
            {_share("total", "sum(total) OVER (PARTITION BY cal_year, cal_quarter)")} AS share_pct
-    FROM totals
+    FROM totals WINDOW year_so_far AS (PARTITION BY provider_name, cal_year ORDER BY cal_quarter)
 )
 SELECT s.*, p.share_pct AS prior_share_pct
 FROM shares s LEFT JOIN shares p
@@ -172,5 +171,5 @@ UNION ALL SELECT 'q5', age_from::VARCHAR, gender, admissions, total FROM ({AGE_A
 EXACT_PATIENTS_PER_HOSPITAL = f"""
 SELECT hospital_id, cal_year, count(*) AS admissions, count(DISTINCT patient_id) AS patients
 FROM {WIDE_FACTS} WHERE patient_id IS NOT NULL AND hospital_id IS NOT NULL AND date_of_admission IS NOT NULL
-GROUP BY ROLLUP (hospital_id, cal_year)
+GROUP BY ROLLUP (hospital_id, cal_year) HAVING count(*) > 0
 """

@@ -85,8 +85,8 @@ def overlaps(tables: Tables) -> DataFrame:
 
     A stay overlaps those that began before it ended, less those that were over when it began, less itself.
     """
-    stays = dated_stays(tables, min_days=1).dropna(subset="patient_id").select("admission_id", "patient_id", *DATE_FIELDS)
     period = ["patient_id", *DATE_FIELDS]
+    stays = dated_stays(tables, min_days=1).dropna(subset="patient_id").select("admission_id", *period)
     # On each day the discharges sort before the admissions, so touching stays do not count.
     so_far = Window.partitionBy("patient_id").orderBy("day", "begins")
     begun = F.sum(F.when(F.col("begins"), F.col("count")).otherwise(0)).over(so_far)

@@ -87,7 +87,8 @@ def convert_with_inferred_formats(parsed: DataFrame, formats: Sequence[str] = DA
     texts = {name: f"{name}_text" for name in DATE_FIELDS}
     days = {name: F.regexp_replace(strip(name), _TIME_OF_DAY, "") for name in DATE_FIELDS}
     readings = materialize(
-        parsed.select("upload_id", "record_no", "malformed", *named({texts[name]: F.col(name) for name in DATE_FIELDS} | days))
+        parsed.withColumns({texts[name]: F.col(name) for name in DATE_FIELDS})
+        .select("upload_id", "record_no", "malformed", *texts.values(), *named(days))
         .withColumns({name: F.array(*(_read_as(F.col(name), each) for each in formats)) for name in DATE_FIELDS})
     ).where(~F.col("malformed"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.csv_text import first_record, missing_headers, split_fields
 from wardstar.functions.fingerprints import text_fingerprint
 from wardstar.operators.joins import lookup, measured
-from wardstar.operators.ordering import number_in_order
+from wardstar.operators.ordering import running_totals
 from wardstar.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -17,7 +17,7 @@ ARRIVAL_ORDER = ("received_at", "upload_id")
 
 def with_verdict(uploads: DataFrame) -> DataFrame:
     """Add the `header`, the `status` (wrong_type, missing_columns or accepted) and the `missing` names."""
-    is_csv = F.isnotnull("file_name") & F.col("file_name").endswith(".csv")
+    is_csv = F.isnotnull("csv_text") & F.isnotnull("file_name") & F.col("file_name").endswith(".csv")
     lacks_names = F.array_size(missing_headers("header")) > 0
     return uploads.withColumn("header", split_fields(first_record("csv_text"))).withColumns(
         {
@@ -47,7 +47,7 @@ def find_resent(uploads: DataFrame) -> DataFrame:
         .where(F.col("uploads") > 1)
     )
     resent = lookup(texts, measured(firsts), ["text"], "inner")
-    numbered = number_in_order(resent, ARRIVAL_ORDER, "copy_no", ["text"])
+    numbered = running_totals(resent, ARRIVAL_ORDER, {"copy_no": F.lit(1)}, ["text"])
     return numbered.where(F.col("copy_no") > 1).select(
         "upload_id",
         F.col("first.upload_id").alias("first_upload_id"),

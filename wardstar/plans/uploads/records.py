@@ -71,7 +71,10 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
     cells = F.when(is_header, F.col("fields")).when(~F.col("broken"), F.col("values"))
     value = F.when(~is_header, F.col("cell"))
     needed_type = (
-        F.when(value.isNull(), 0).when(value.rlike(csv_text.INTEGER), 1).when(value.rlike(csv_text.DECIMAL), 2).otherwise(3)
+        F.when(value.isNull(), 0)
+        .when(~value.rlike(csv_text.DECIMAL), 3)
+        .when(~value.rlike(csv_text.INTEGER), 2)
+        .otherwise(1)
     )
     columns = (
         split_uploads(uploads)

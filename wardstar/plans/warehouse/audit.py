@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardstar.errors import IntegrityError
 from wardstar.functions.amounts import money_sum, zero_if_null
 from wardstar.functions.dates import calendar_fields
-from wardstar.operators.frames import as_rows, union_all
+from wardstar.operators.frames import as_rows, named, union_all
 from wardstar.operators.joins import narrowed
 from wardstar.schema import CALENDAR, DIMENSIONS, FACTS, FOREIGN_KEYS, ID_COLUMNS, MAX_LENGTHS, TOTAL
 from wardstar.session import run_together
@@ -70,7 +70,7 @@ def audit_foreign_keys(facts: DataFrame, tables: Tables) -> DataFrame:
     """Per foreign key: facts that resolve, are null or dangle, the billing lost, and members nobody uses."""
     uses = facts.unpivot("billing_amount", list(FOREIGN_KEYS), "column_name", "id").withColumn("is_fact", F.lit(True))
     members = [
-        tables[table].select(F.lit(column).alias("column_name"), F.col(ID_COLUMNS[table]).alias("id"), F.lit(True).alias("is_member"))
+        tables[table].select(*named({"column_name": column, "id": F.col(ID_COLUMNS[table]), "is_member": True}))
         for column, table in FOREIGN_KEYS.items()
     ]
     # These keep a foreign key in the result even when both of its tables are empty.
@@ -144,16 +144,20 @@ def verify_additions(draft: Draft) -> None:
     It reads what was really written. Old facts are not read: new fact ids begin above theirs.
     """
     new_facts = draft.added(FACTS)
+    tables = list(ID_COLUMNS)
+
+    def entry(table: str, column: str) -> dict:
+        return {"table_no": tables.index(table), "id": F.col(column)}
 
     def members(table: str) -> DataFrame:
         columns = [column for column, target in FOREIGN_KEYS.items() if target == table]
-        used = new_facts.select(F.explode(F.array(*columns)).alias("id"))
-        ids = narrowed(draft[table].select(F.col(ID_COLUMNS[table]).alias("id")), used)
-        return ids.withColumns({"table_name": F.lit(table), "owned": F.lit(1)})
-
-    uses = [{"table_name": table, "id": F.col(column), "owned": 0} for column, table in FOREIGN_KEYS.items()]
-    in_facts = new_facts.select(as_rows([{"table_name": FACTS, "id": F.col("admission_id"), "owned": 1}, *uses]))
-    ids = union_all([in_facts, *map(members, dict.fromkeys(FOREIGN_KEYS.values()))]).dropna()
-    fault = ids.groupBy("table_name", "id").agg(F.sum("owned").alias("rows")).where(F.col("rows") != 1).first()
+        used = new_facts.select(F.explode(F.array(*columns)).alias(ID_COLUMNS[table]))
+        ids = narrowed(draft[table].select(ID_COLUMNS[table]), used)
+        return ids.select(*named(entry(table, ID_COLUMNS[table]) | {"rows": 1}))
+
+    uses = [entry(table, column) | {"rows": 0} for column, table in FOREIGN_KEYS.items()]
+    in_facts = new_facts.select(as_rows([entry(FACTS, "admission_id") | {"rows": 1}, *uses]))
+    ids = union_all([in_facts, *(members(table) for table in tables if table != FACTS)]).dropna()
+    fault = ids.groupBy("table_no", "id").agg(F.sum("rows").alias("rows")).where(F.col("rows") != 1).first()
     if fault:
-        raise IntegrityError(f"id {fault.id} belongs to {fault.rows} rows of {fault.table_name} instead of one")
+        raise IntegrityError(f"id {fault.id} belongs to {fault.rows} rows of {tables[fault.table_no]} instead of one")

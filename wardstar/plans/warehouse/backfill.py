@@ -6,15 +6,15 @@ readers can see, and it is all that a restart has to consult.
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.amounts import money_sum, to_cents, zero_if_null
 from wardstar.operators.joins import lookup
-from wardstar.plans.cleaning.staging import screen
+from wardstar.plans.cleaning.staging import Screened, screen
 from wardstar.plans.cleaning.steps import clean
 from wardstar.plans.warehouse.load import add_admissions
 from wardstar.session import run_together
@@ -35,19 +35,8 @@ class Wave(NamedTuple):
     last_batch_id: int
 
 
-def _log_entries(screened: DataFrame) -> DataFrame:
-    """Account for every raw row of each batch as a repeat, a bad date, a refusal or a fact."""
-    bad_date = F.isnotnull("unreadable_dates")
-    refused = ~bad_date & F.isnotnull("broken_rules")
-    loaded = ~bad_date & ~refused
-    return screened.groupBy("batch_id").agg(
-        F.sum("copies").alias("raw_rows"),
-        F.sum(F.col("copies") - 1).alias("repeats"),
-        F.count_if(bad_date).alias("bad_dates"),
-        F.count_if(refused).alias("refused"),
-        F.count_if(loaded).alias("facts_loaded"),
-        zero_if_null(money_sum(F.when(loaded, to_cents("billing_amount")))).alias("billing_loaded"),
-    )
+def _unlogged(raw: DataFrame, log: DataFrame) -> DataFrame:
+    return lookup(raw, log.select("batch_id"), ["batch_id"], "anti")
 
 
 class Backfill:
@@ -67,36 +56,34 @@ class Backfill:
         """
         fractions = [wave / waves for wave in range(1, waves + 1)]
         spread = F.min("batch_id"), F.percentile_approx("batch_id", fractions), F.max("batch_id")
-        first, cuts, last = self._pending(self.log()).agg(*spread).first()
+        first, cuts, last = _unlogged(self.raw, self.log()).agg(*spread).first()
         if first is None:
             return []
         ends = sorted({cut for cut in cuts[:-1] if first <= cut < last} | {last})
         return [Wave(before + 1, end) for before, end in pairwise([first - 1, *ends])]
 
-    def prepare(self, wave: Wave) -> Draft:
-        """Write, but do not publish, a wave's unloaded batches with their quarantined rows and log entries."""
+    def begin(self, wave: Wave) -> tuple[Draft, Screened]:
+        """Clean a wave's unloaded batches and write them down, unseen by any reader."""
         draft = self.warehouse.draft()
-        rows = self._pending(self._log_of(draft)).where(F.col("batch_id").between(*wave))
+        rows = _unlogged(self.raw.where(F.col("batch_id").between(*wave)), self._log_of(draft))
         screened = screen(draft, clean(rows, within=["batch_id"]))
         screened.quarantine(draft)
-        everything = (screened.accepted + screened.refused + screened.unreadable).read(draft.spark)
-        run_together(
-            draft.spark,
-            [
-                lambda: add_admissions(draft, screened.accepted.read(draft.spark)),
-                lambda: draft.append(LOAD_LOG, _log_entries(everything)),
-            ],
-        )
-        return draft
+        return draft, screened
+
+    def load(self, wave: Wave) -> None:
+        """Publish a wave's facts, members, quarantined rows and log entries together."""
+        draft, screened = self.begin(wave)
+        tally = screened.tally(draft.spark, "batch_id")
+        entries = tally.withColumnsRenamed({"accepted": "facts_loaded", "billing": "billing_loaded"})
+        steps = partial(add_admissions, draft, screened.accepted), partial(draft.append, LOAD_LOG, entries)
+        run_together(draft.spark, steps)
+        draft.publish()
 
     def run(self, waves: int = 1) -> DataFrame:
         """Load whatever is not loaded yet and return the whole log. A stop loses one wave's work at most."""
         for wave in self.plan(waves):
-            self.prepare(wave).publish()
+            self.load(wave)
         return self.log()
 
     def _log_of(self, tables: Tables) -> DataFrame:
         return tables[LOAD_LOG] if LOAD_LOG in tables else literal_rows(self.warehouse.spark, [], LOG_SCHEMA)
-
-    def _pending(self, log: DataFrame) -> DataFrame:
-        return lookup(self.raw, log.select("batch_id"), ["batch_id"], "anti")

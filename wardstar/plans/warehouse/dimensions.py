@@ -11,7 +11,7 @@ from wardstar.operators.frames import union_all
 from wardstar.operators.joins import narrowed
 from wardstar.plans.warehouse.tables import with_new_ids
 from wardstar.schema import CALENDAR, DATE_FIELDS, MAX_LENGTHS, Dimension
-from wardstar.sources.scratch import materialize_apart
+from wardstar.sources.scratch import write_scratch_apart
 from wardstar.sources.store import Draft
 
 
@@ -26,23 +26,21 @@ def ids_by_key(dimension: Dimension, members: DataFrame) -> DataFrame:
     return keyed.agg(F.min(dimension.id_column).alias(dimension.id_column))
 
 
-def match_keys(dimension: Dimension, keys: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the distinct `keys` into known ones, with their smallest id, and unknown ones; both are stored.
+def match_keys(dimension: Dimension, keys: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct `keys`, each with its smallest id among the members, or null if it is unknown.
 
-    One grouping of keys and members together stands in for a distinct, a join and an anti-join. It is
-    reduced before its shuffle, so hot keys are harmless, and it treats nulls as equal, so a patient of
-    unknown age is not added again by every load.
+    One grouping of keys and members together stands in for a distinct and a join. It is reduced before
+    its shuffle, so hot keys are harmless, and it treats nulls as equal, so a patient of unknown age is
+    not added again by every load.
     """
     members = narrowed(by_field_names(dimension, members), keys)
-    matched = (
+    return (
         union_all([keys.withColumn("wanted", F.lit(True)), members])
         .groupBy(*dimension.fields)
         .agg(F.min(dimension.id_column).alias(dimension.id_column), F.bool_or("wanted").alias("wanted"))
         .where("wanted")
         .drop("wanted")
     )
-    known, unknown = materialize_apart(matched, F.isnotnull(dimension.id_column))
-    return known, unknown.select(*dimension.fields)
 
 
 def merge_members(draft: Draft, dimension: Dimension, staged: DataFrame) -> DataFrame:
@@ -51,13 +49,13 @@ def merge_members(draft: Draft, dimension: Dimension, staged: DataFrame) -> Data
     Returns the id of every staged key: all that the facts need, and often far less than the dimension.
     """
     rules = [required(dimension.name_field), *(length_limit(name) for name in dimension.fields if name in MAX_LENGTHS)]
-    keys = staged.select(*dimension.fields).where(~breaks_any(rules))
-    known, unknown = match_keys(dimension, keys, draft[dimension.table])
-    if not unknown.inputFiles():
-        return known
-    numbered = with_new_ids(draft, dimension.table, unknown).withColumnsRenamed(dict(dimension.columns))
-    added = draft.append(dimension.table, numbered).read(draft.spark)
-    return known.unionByName(by_field_names(dimension, added))
+    matched = match_keys(dimension, staged.select(*dimension.fields).where(~breaks_any(rules)), draft[dimension.table])
+    known, unknown = write_scratch_apart(matched, F.isnotnull(dimension.id_column))
+    if not unknown.folders:
+        return known.read(draft.spark)
+    numbered = with_new_ids(draft, dimension.table, unknown.keeping(dimension.fields))
+    added = draft.append(dimension.table, numbered.withColumnsRenamed(dict(dimension.columns)))
+    return known.read(draft.spark).unionByName(by_field_names(dimension, added.read(draft.spark)))
 
 
 def merge_days(draft: Draft, staged: DataFrame) -> None:

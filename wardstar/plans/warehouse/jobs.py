@@ -49,8 +49,8 @@ def star_first_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _load_and_read_back(spark: SparkSession, data_dir: str, output_dir: str | None, mode: LoadMode) -> DataFrame:
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    new_facts = load_staging(warehouse, TableFolder(spark, data_dir)[STAGING], mode)
-    return to_admissions(new_facts, warehouse.snapshot())
+    load = load_staging(warehouse, TableFolder(spark, data_dir)[STAGING], mode)
+    return to_admissions(load.facts, warehouse.snapshot())
 
 
 def star_load_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,17 +106,14 @@ def star_load_strict(spark: SparkSession, data_dir: str, output_dir: str | None
 def batch_backfill_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the raw batches as a recovery drill and return the load log.
 
-    The first run ends at the worst moment: one wave is published and the next is written but not
+    The first run stops midway: one wave is published, and the next is cleaned and written but not
     published. A second run, which knows nothing of the first, completes the work.
     """
     warehouse = open_warehouse(spark, data_dir, output_dir)
     raw = TableFolder(spark, data_dir)[RAW]
     stopped = Backfill(warehouse, raw)
-    waves = stopped.plan(waves=2)
-    for wave in waves:
-        draft = stopped.prepare(wave)
-        if wave != waves[-1]:
-            draft.publish()
+    for step, wave in zip((stopped.load, stopped.begin), stopped.plan(waves=2)):
+        step(wave)
     return Backfill(warehouse, raw).run()
 
 

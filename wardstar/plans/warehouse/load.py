@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardstar.functions.rules import LOAD_RULES, Rule
-from wardstar.plans.cleaning.staging import Screened, screen, stage
+from wardstar.plans.cleaning.staging import Screened, export_csv, screen, stage
 from wardstar.plans.cleaning.steps import clean
 from wardstar.plans.warehouse.audit import verify_additions
 from wardstar.plans.warehouse.dimensions import merge_days, merge_members
 from wardstar.plans.warehouse.facts import not_yet_loaded, to_facts
 from wardstar.plans.warehouse.tables import create_missing_tables, with_new_ids
-from wardstar.schema import DIMENSIONS, FACTS
+from wardstar.schema import DIMENSIONS, FACTS, STAGING
 from wardstar.session import run_together
 from wardstar.sources.csv_files import RECORD_DETAILS, read_csv_files
-from wardstar.sources.scratch import materialize, scratch_scope
+from wardstar.sources.scratch import scratch_scope, write_scratch
 from wardstar.sources.store import Draft, TableStore
+from wardstar.sources.stored_rows import StoredRows
 
 
 class LoadMode(StrEnum):
@@ -30,17 +33,31 @@ class LoadMode(StrEnum):
     NEW_ONLY = "new-only"
 
 
-def add_admissions(draft: Draft, accepted: DataFrame, mode: LoadMode = LoadMode.APPEND) -> None:
-    """Write admissions that break no rule into a draft. `accepted` must be an unfiltered Parquet scan."""
+@dataclass(frozen=True)
+class Load:
+    """A published load: how its rows were judged, and the facts that it wrote."""
+
+    screened: Screened
+    facts: DataFrame
+
+    def summary(self) -> DataFrame:
+        """One row that says what became of the rows."""
+        added = self.facts.select(F.count("*")).scalar()
+        return self.screened.tally(self.facts.sparkSession).withColumn("facts_written", added)
+
+
+def add_admissions(draft: Draft, accepted: StoredRows, mode: LoadMode = LoadMode.APPEND) -> None:
+    """Write admissions that break no rule into a draft: their new members, then their facts."""
     create_missing_tables(draft)
     with scratch_scope():
         if mode == LoadMode.NEW_ONLY:
-            accepted = materialize(not_yet_loaded(accepted, draft))
+            accepted = write_scratch(not_yet_loaded(accepted.read(draft.spark), draft))
+        admissions = accepted.read(draft.spark)
         *member_ids, _, numbered = run_together(
             draft.spark,
             [
-                *(partial(merge_members, draft, dimension, accepted) for dimension in DIMENSIONS),
-                partial(merge_days, draft, accepted),
+                *(partial(merge_members, draft, dimension, admissions) for dimension in DIMENSIONS),
+                partial(merge_days, draft, admissions),
                 partial(with_new_ids, draft, FACTS, accepted),
             ],
         )
@@ -49,13 +66,13 @@ def add_admissions(draft: Draft, accepted: DataFrame, mode: LoadMode = LoadMode.
     verify_additions(draft)
 
 
-def _load_screened(draft: Draft, screened: Screened, mode: LoadMode, strict: bool) -> DataFrame:
+def _load(draft: Draft, screened: Screened, mode: LoadMode, strict: bool, *alongside: Callable[[], None]) -> Load:
     if strict:
         screened.require_all_accepted(draft.spark)
     screened.quarantine(draft, replace=mode == LoadMode.REPLACE)
-    add_admissions(draft, screened.accepted.read(draft.spark), mode)
+    run_together(draft.spark, [partial(add_admissions, draft, screened.accepted, mode), *alongside])
     draft.publish()
-    return draft.added(FACTS)
+    return Load(screened, draft.added(FACTS))
 
 
 def load_staging(
@@ -64,14 +81,14 @@ def load_staging(
     mode: LoadMode = LoadMode.APPEND,
     strict: bool = False,
     rules: Sequence[Rule] = LOAD_RULES,
-) -> DataFrame:
-    """Load cleaned rows and return the facts that were published for them.
+) -> Load:
+    """Load cleaned rows into a warehouse.
 
     Rows that break a rule go to the `refused_rows` table, unless the load is `strict`: then one such row
     raises `BrokenRulesError`. After any failure the warehouse reads exactly as it did before.
     """
     draft = warehouse.draft()
-    return _load_screened(draft, screen(draft, staged, rules), mode, strict)
+    return _load(draft, screen(draft, staged, rules), mode, strict)
 
 
 def load_raw(
@@ -80,14 +97,15 @@ def load_raw(
     mode: LoadMode = LoadMode.APPEND,
     strict: bool = False,
     cleaning: Callable[[DataFrame], DataFrame] = clean,
-) -> DataFrame:
+) -> Load:
     """The whole way in one call: clean raw admissions, stage them and load the warehouse at `location`.
 
     The staging table and its CSV copy are published together with the warehouse, so a failure in any step
     is raised to the caller with nothing changed. Otherwise it works like `load_staging`.
     """
     draft = TableStore(raw.sparkSession, location).draft()
-    return _load_screened(draft, stage(draft, cleaning(raw)), mode, strict)
+    screened = stage(draft, cleaning(raw))
+    return _load(draft, screened, mode, strict, partial(export_csv, draft, draft[STAGING]))
 
 
 def load_csv_files(
@@ -97,7 +115,7 @@ def load_csv_files(
     mode: LoadMode = LoadMode.APPEND,
     strict: bool = False,
     date_format: str | None = None,
-) -> DataFrame:
+) -> Load:
     """`load_raw` for a CSV file or a folder of them. Extra columns count when repeats are judged."""
     cleaning = partial(clean, position=None, within=RECORD_DETAILS, date_format=date_format)
     with scratch_scope():

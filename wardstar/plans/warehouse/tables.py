@@ -21,9 +21,9 @@ def open_warehouse(spark: SparkSession, data_dir: str, location: str | None = No
     draft = store.draft()
     if not draft.stored:
         given = TableFolder(spark, data_dir)
-        for table, schema in WAREHOUSE_SCHEMAS.items():
+        for table in WAREHOUSE_SCHEMAS:
             if table in given:
-                draft.replace(table, StoredRows(schema, (given.path(table),)))
+                draft.replace(table, given.stored(table))
         create_missing_tables(draft)
         draft.publish()
     return store
@@ -33,23 +33,19 @@ def create_missing_tables(draft: Draft) -> None:
     for table, schema in WAREHOUSE_SCHEMAS.items():
         if table not in draft:
             draft.replace(table, StoredRows(schema))
+            draft.notes[f"last_id.{table}"] = 0
 
 
 def largest_id(rows: DataFrame, id_column: str) -> int:
     return rows.agg(F.max(id_column)).first()[0] or 0
 
 
-def last_id(draft: Draft, table: str) -> int:
-    """The last id given out in a table. It is published with the tables, so only a first load scans for it."""
-    note = f"last_id.{table}"
-    if note not in draft.notes:
-        draft.notes[note] = largest_id(draft[table], ID_COLUMNS[table]) if draft.stored[table].folders else 0
-    return draft.notes[note]
+def with_new_ids(draft: Draft, table: str, stored: StoredRows) -> DataFrame:
+    """Give stored rows the table's next ids, without gaps.
 
-
-def with_new_ids(draft: Draft, table: str, stored: DataFrame) -> DataFrame:
-    """Give the rows of a Parquet scan the table's next ids, without gaps."""
-    after = last_id(draft, table)
-    numbered, count = number_stored_rows(stored, ID_COLUMNS[table], after)
-    draft.notes[f"last_id.{table}"] = after + count
+    The last id is published with the tables, so only the first load of a warehouse scans for it.
+    """
+    note, id_column = f"last_id.{table}", ID_COLUMNS[table]
+    after = draft.notes[note] if note in draft.notes else largest_id(draft[table], id_column)
+    numbered, draft.notes[note] = number_stored_rows(draft.spark, stored, id_column, after)
     return numbered

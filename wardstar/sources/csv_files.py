@@ -8,15 +8,14 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.errors import MissingColumnsError, NoDataError
+from wardstar.errors import EncodingError, MissingColumnsError, NoDataError
 from wardstar.functions import csv_text
+from wardstar.functions.amounts import nan_to_null
 from wardstar.operators.frames import named
 from wardstar.operators.joins import lookup
 from wardstar.schema import FIELD_NAMES, HEADERS, MOMENT, NUMERIC_FIELDS, TEXT, struct_of
 from wardstar.sources.scratch import materialize
-
-# A file that is moved into a watched folder keeps its timestamp; by default Spark skips week-old files.
-ANY_FILE_AGE = "36500d"
+from wardstar.sources.tables import FILE_STREAM_OPTIONS
 
 # What tells two parsed records apart besides their 15 fields.
 RECORD_DETAILS = ("malformed", "malformed_text", "extra_values")
@@ -25,8 +24,9 @@ _FILE = "_metadata.file_path"
 
 
 def with_csv_headers(rows: DataFrame, *extra_columns: str) -> DataFrame:
-    """The 15 fields under their CSV headers, followed by any extra columns."""
-    return rows.select(*(F.col(name).alias(header) for name, header in HEADERS.items()), *extra_columns)
+    """The 15 fields under their CSV headers, followed by any extra columns. NaN becomes an empty field."""
+    fields = rows.withColumn("billing_amount", nan_to_null("billing_amount")).select(*FIELD_NAMES, *extra_columns)
+    return fields.toDF(*HEADERS.values(), *extra_columns)
 
 
 def without_csv_headers(rows: DataFrame) -> DataFrame:
@@ -55,8 +55,10 @@ def typed_records(records: DataFrame, *kept: str) -> DataFrame:
 
 
 def inspect_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per `.csv` file at a path: its `size`, its `header`, the required names `missing` from it, and
-    whether any quoted value `spans_lines`. Lines are only looked at, not parsed.
+    """What can be told about each `.csv` file at a path without parsing its records.
+
+    That is its `size`, its `header`, the required names `missing` from it, whether it `is_utf8`, and
+    whether any quoted value `spans_lines`.
     """
     line = F.col("value")
     names_a_column = reduce(or_, (line.contains(header) for header in HEADERS.values()))
@@ -70,9 +72,17 @@ def inspect_csv_files(spark: SparkSession, path: str) -> DataFrame:
     return (
         lines.where(line != "")
         .groupBy("source_file", "size", F.when(names_a_column, line).otherwise("").alias("line"))
-        .agg(F.min("position").alias("position"), F.bool_or(csv_text.has_open_quote(line)).alias("spans_lines"))
+        .agg(
+            F.min("position").alias("position"),
+            F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
+            F.bool_or(csv_text.has_open_quote(line)).alias("spans_lines"),
+        )
         .groupBy("source_file", "size")
-        .agg(F.min_by("line", "position").alias("header"), F.bool_or("spans_lines").alias("spans_lines"))
+        .agg(
+            F.min_by("line", "position").alias("header"),
+            F.bool_and("is_utf8").alias("is_utf8"),
+            F.bool_or("spans_lines").alias("spans_lines"),
+        )
         .withColumn("header", csv_text.split_fields(F.col("header")))
         .withColumn("missing", csv_text.missing_headers("header"))
     )
@@ -82,17 +92,20 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """The raw admissions in a `.csv` file or a folder of them, in the layout of `typed_records`.
 
     Each file is read by its own header, so columns may come in any order and there may be extra ones.
-    `MissingColumnsError` is raised before any record is parsed. Spark can split a file among tasks only
-    if no value spans lines; every file larger than the largest one with such values is split.
+    `EncodingError` or `MissingColumnsError` is raised before any record is parsed. Spark can split a file
+    among tasks only if no value spans lines; every file larger than the largest such one is split.
     """
     files = materialize(inspect_csv_files(spark, path))
-    width, unsplittable_size, rejected = files.agg(
+    width, unsplittable_size, rejected, garbled = files.agg(
         F.max(F.array_size("header")),
         F.max(F.when(F.col("spans_lines"), F.col("size")).otherwise(0)),
         F.min(F.when(F.array_size("missing") > 0, F.struct("source_file", "missing"))),
+        F.min(F.when(~F.col("is_utf8"), F.col("source_file"))),
     ).first()
     if width is None:
         raise NoDataError(f"there is no .csv file with any content at {path}")
+    if garbled:
+        raise EncodingError(f"{garbled} is not UTF-8 text")
     if rejected:
         raise MissingColumnsError(rejected.source_file, rejected.missing)
 
@@ -124,17 +137,20 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     return typed_records(records, "source_file")
 
 
-def stream_files_as_uploads(spark: SparkSession, landing: str, max_files_per_batch: int = 10_000) -> DataFrame:
-    """The files that appear in a folder, of any type, as a stream in the layout of `upload_files`."""
+def stream_files_as_uploads(spark: SparkSession, landing: str) -> DataFrame:
+    """The files that appear in a folder, of any type, as a stream in the layout of `upload_files`.
+
+    A file that is not UTF-8 has no text, and is later rejected as being of the wrong type.
+    """
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=ANY_FILE_AGE)
+        .options(**FILE_STREAM_OPTIONS)
         .load(landing)
     )
     return files.select(
         F.xxhash64("path").alias("upload_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast(MOMENT).alias("received_at"),
-        F.make_valid_utf8(F.col("content").cast(TEXT)).alias("csv_text"),
+        F.try_validate_utf8(F.col("content").cast(TEXT)).alias("csv_text"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardstar.session import shared_root
 from wardstar.sources.filesystem import OwnFolder
-from wardstar.sources.stored_rows import write_parts, write_rows
+from wardstar.sources.stored_rows import StoredRows, write_parts, write_rows
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -26,27 +26,25 @@ def _scratch_folder(spark: SparkSession) -> str:
     return f"{folder}/rows"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once and read them back from Parquet, in their own session or the one given.
+def write_scratch(rows: DataFrame) -> StoredRows:
+    """Write `rows` to files that last until the enclosing `scratch_scope` ends, or else the application."""
+    return write_rows(rows, _scratch_folder(rows.sparkSession))
 
-    This cuts the lineage and gives the optimizer a true size. The files last until the enclosing
-    `scratch_scope` ends or, without one, until the application does.
-    """
-    spark = spark or rows.sparkSession
-    return write_rows(rows, _scratch_folder(spark)).read(spark)
 
-
-def materialize_apart(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
-    """Like `materialize`, with the rows that meet a condition and the other rows in files of their own."""
-    spark = rows.sparkSession
+def write_scratch_apart(rows: DataFrame, condition: Column) -> list[StoredRows]:
+    """Like `write_scratch`, in two parts: the rows that meet a condition, and the others."""
     label = F.when(condition, "met").otherwise("unmet")
-    met, unmet = write_parts(rows, _scratch_folder(spark), label, ("met", "unmet"))
-    return met.read(spark), unmet.read(spark)
+    return write_parts(rows, _scratch_folder(rows.sparkSession), label, ("met", "unmet"))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and read them back. This cuts the lineage and gives the optimizer a true size."""
+    return write_scratch(rows).read(rows.sparkSession)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove what `materialize` wrote inside the block, so that a long-running job piles nothing up."""
+    """Remove the scratch files written inside the block, so that a long-running job piles nothing up."""
     folders: list[OwnFolder] = []
     token = _scope.set(folders)
     try:

@@ -24,14 +24,25 @@ from wardstar.sources.stored_rows import StoredRows, write_parts, write_rows
 
 
 class Snapshot(Mapping[str, DataFrame]):
-    """The tables of one version, and the `notes` (small JSON values) that were published with them."""
-
-    def __init__(self, store: TableStore, version: int, stored: Mapping[str, StoredRows], notes: Mapping):
+    """The tables of one version, and what was published with them.
+
+    `notes` are small JSON values. `attachments` are the folders of things that are no tables, such as models.
+    """
+
+    def __init__(
+        self,
+        store: TableStore,
+        version: int,
+        stored: Mapping[str, StoredRows],
+        notes: Mapping[str, Any],
+        attachments: Mapping[str, str],
+    ):
         self.store = store
         self.spark = store.spark
         self.version = version
         self.stored = dict(stored)
-        self.notes: dict[str, Any] = dict(notes)
+        self.notes = dict(notes)
+        self.attachments = dict(attachments)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.stored[name].read(self.spark)
@@ -50,7 +61,7 @@ class Draft(Snapshot):
     """The next version. It reads its own changes; nobody else sees them before `publish`."""
 
     def __init__(self, base: Snapshot):
-        super().__init__(base.store, base.version + 1, base.stored, base.notes)
+        super().__init__(base.store, base.version + 1, base.stored, base.notes, base.attachments)
         self.base = base
 
     def added(self, name: str) -> DataFrame:
@@ -67,10 +78,10 @@ class Draft(Snapshot):
         """Like `write`, with the rows of each label apart, so that they can go to different tables."""
         return write_parts(rows, self.store.new_folder(name), label, labels)
 
-    def own_folder(self, name: str) -> str:
-        """A new folder for something that is no table, such as a model; published as note `folder.<name>`."""
-        folder = self.notes[f"folder.{name}"] = self.store.new_folder(name)
-        return folder
+    def attach(self, name: str) -> str:
+        """A new folder to write an attachment to."""
+        self.attachments[name] = self.store.new_folder(name)
+        return self.attachments[name]
 
     def replace(self, name: str, rows: DataFrame | StoredRows) -> StoredRows:
         """Make `rows` the whole of the table."""
@@ -107,23 +118,32 @@ class TableStore:
             numbers = [name.removesuffix(".json") for name in names]
             version = max((int(number) for number in numbers if number.isdigit()), default=0)
         if version == 0:
-            return Snapshot(self, 0, {}, {})
+            return Snapshot(self, 0, {}, {}, {})
         manifest = json.loads(self._manifest(version).read_text())
         stored = {
-            name: StoredRows(StructType.fromJson(table["schema"]), tuple(table["folders"]), table["format"])
+            name: StoredRows(
+                StructType.fromJson(table["schema"]), tuple(map(self._absolute, table["folders"])), table["format"]
+            )
             for name, table in manifest["tables"].items()
         }
-        return Snapshot(self, version, stored, manifest["notes"])
+        attachments = {name: self._absolute(folder) for name, folder in manifest["attachments"].items()}
+        return Snapshot(self, version, stored, manifest["notes"], attachments)
 
     def draft(self) -> Draft:
         return Draft(self.snapshot())
 
     def publish(self, draft: Draft) -> Snapshot:
         tables = {
-            name: {"folders": rows.folders, "format": rows.file_format, "schema": rows.schema.jsonValue()}
+            name: {
+                "folders": list(map(self._relative, rows.folders)),
+                "format": rows.file_format,
+                "schema": rows.schema.jsonValue(),
+            }
             for name, rows in sorted(draft.stored.items())
         }
-        if not self._manifest(draft.version).create_once(json.dumps({"notes": draft.notes, "tables": tables})):
+        attachments = {name: self._relative(folder) for name, folder in draft.attachments.items()}
+        manifest = {"notes": draft.notes, "attachments": attachments, "tables": tables}
+        if not self._manifest(draft.version).create_once(json.dumps(manifest)):
             raise PublishConflictError(f"version {draft.version} of {self.location} is already published")
         return self.snapshot(draft.version)
 
@@ -141,13 +161,19 @@ class TableStore:
         data = f"{self.location}/data/"
         latest = self.snapshot()
         folders = [folder for rows in latest.stored.values() for folder in rows.folders]
-        folders += [folder for note, folder in latest.notes.items() if note.startswith("folder.")]
-        used = {folder.removeprefix(data).split("/")[0] for folder in folders}
+        used = {folder.removeprefix(data).split("/")[0] for folder in (*folders, *latest.attachments.values())}
         return sorted(data + name for name in SharedPath(self.spark, data).child_names() if name not in used)
 
     def _manifest(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/versions/{version:010d}.json")
 
+    def _relative(self, folder: str) -> str:
+        """Manifests name the store's own folders from its root, so that it can be moved or copied."""
+        return folder.replace(f"{self.location}/data/", "./data/", 1)
+
+    def _absolute(self, folder: str) -> str:
+        return self.location + folder[1:] if folder.startswith("./") else folder
+
 
 def output_store(spark: SparkSession, chosen: str | None = None) -> TableStore:
     """The store a job writes to: at the folder its caller chose, or else at a new one."""

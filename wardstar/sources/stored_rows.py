@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardstar.sources.filesystem import SharedPath
@@ -14,13 +15,12 @@ from wardstar.sources.filesystem import SharedPath
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "multiLine": True,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS | {"lineSep": "\n"}}
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,9 @@ class StoredRows:
     file_format: str = "parquet"
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if not self.folders:
+            # Spark knows this to be empty, and drops the joins and unions that it takes part in.
+            return spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
         reader = spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
         return reader.schema(self.schema).load(list(self.folders))
 

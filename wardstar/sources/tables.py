@@ -1,4 +1,4 @@
-"""Input tables kept side by side in one folder, each as `<name>.parquet`."""
+"""The tables that a job reads."""
 
 from __future__ import annotations
 
@@ -8,41 +8,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardstar.errors import ConfigurationError
 from wardstar.schema import SCHEMAS
 from wardstar.sources.filesystem import SharedPath
+from wardstar.sources.store import TableStore
+from wardstar.sources.stored_rows import StoredRows
 
 # Anything that hands out DataFrames by table name: a TableFolder, a published Snapshot or a plain dict.
 Tables = Mapping[str, DataFrame]
 
+# Each micro-batch takes a bounded number of files. A file that is moved into a watched folder keeps its
+# timestamp, and by default Spark would skip it once that is a week older than the newest.
+FILE_STREAM_OPTIONS = {"maxFilesPerTrigger": 10_000, "maxFileAge": "36500d"}
+
 
 class TableFolder(Mapping[str, DataFrame]):
-    """Reads each table, a file or a folder of files, with its declared schema."""
+    """The tables at a folder: those last published there, and any file or folder named `<table>.parquet`.
+
+    Schemas are declared, never inferred, so opening a table runs no Spark job.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        store = TableStore(spark, folder)
         self.spark = spark
-        self.folder = str(SharedPath(spark, str(folder)))
+        self.folder = store.location
+        self._published = store.snapshot().stored
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def stored(self, name: str) -> StoredRows:
+        return self._published.get(name) or StoredRows(SCHEMAS[name], (self._path(name),))
+
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream of the files that are added to it."""
+        if name in self._published:
+            raise ConfigurationError(f"{name} cannot be streamed: a published table's files may be rewritten")
+        # Spark streams from folders only, unless the path is a pattern; this one also matches a single file.
+        pattern = f"{self.folder}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS).parquet(pattern)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.stored(name).read(self.spark)
 
     def __contains__(self, name: object) -> bool:
-        return name in SCHEMAS and SharedPath(self.spark, self.path(name)).exists()
+        return name in self._published or (name in SCHEMAS and SharedPath(self.spark, self._path(name)).exists())
 
     def __iter__(self) -> Iterator[str]:
-        return (name for name in SCHEMAS if name in self)
+        return (name for name in SCHEMAS | self._published if name in self)
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
-    def stream(self, name: str, max_files_per_batch: int = 10_000) -> DataFrame:
-        """The table as a stream of its files; a backlog is worked off in batches of bounded size."""
-        # Spark streams from folders only, unless the path is a pattern; this one also matches a single file.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(pattern)
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+
+def create_views(tables: Tables) -> None:
+    """Make every table available to `spark.sql` under its name."""
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:

@@ -31,7 +31,9 @@ class KeyedTable:
     keys: Sequence[str]
     max_layers: int = 16
 
-    def follow(self, aggregated: DataFrame, complete: Completion | None = None, schema: StructType | None = None) -> DataFrame:
+    def follow(
+        self, aggregated: DataFrame, complete: Completion | None = None, schema: StructType | None = None
+    ) -> DataFrame:
         """Upsert the groups that change in a streaming aggregation until it has caught up; returns the table.
 
         If `complete` changes the columns, `schema` names those of the stored rows.
@@ -61,8 +63,8 @@ class KeyedTable:
         layers = version[self.name]
         columns = [name for name in layers.columns if name != "_layer"]
         if version.notes[self._layers] > 1:
-            values = F.struct(*(name for name in columns if name not in self.keys))
-            layers = layers.groupBy(*self.keys).agg(F.max_by(values, "_layer").alias("latest")).select(*self.keys, "latest.*")
+            latest = F.max_by(F.struct(*(name for name in columns if name not in self.keys)), "_layer")
+            layers = layers.groupBy(*self.keys).agg(latest.alias("latest")).select(*self.keys, "latest.*")
         return layers.select(*columns)
 
     @property

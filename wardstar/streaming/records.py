@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from wardstar.functions.amounts import nan_to_null
-from wardstar.functions.fingerprints import admission_fingerprint
-from wardstar.plans.cleaning.steps import standardise_people
+from wardstar.functions.fingerprints import FINGERPRINT, admission_fingerprint
+from wardstar.operators.copies import thin_copies
+from wardstar.plans.cleaning.steps import nan_as_missing, standardise_people
 from wardstar.schema import FIELD_NAMES, HEADERS, RAW_TYPES, struct_of
-from wardstar.sources.csv_files import ANY_FILE_AGE, without_csv_headers
+from wardstar.sources.csv_files import without_csv_headers
 from wardstar.sources.stored_rows import CSV_OPTIONS
+from wardstar.sources.tables import FILE_STREAM_OPTIONS
 from wardstar.streaming.running import catch_up, large_state
 
 
@@ -23,11 +23,7 @@ def _append_to(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def ingest_landing_folder(
-    spark: SparkSession,
-    landing: str,
-    target: str,
-    extra_columns: Mapping[str, DataType] | None = None,
-    max_files_per_batch: int = 10_000,
+    spark: SparkSession, landing: str, target: str, extra_columns: Mapping[str, DataType] | None = None
 ) -> DataFrame:
     """Append each `.csv` file that is new in `landing` to the raw table at `target`, and return that table.
 
@@ -37,31 +33,24 @@ def ingest_landing_folder(
     extras = dict(extra_columns or {})
     layout = struct_of(**{HEADERS[name]: data_type for name, data_type in RAW_TYPES.items()}, **extras)
     files = spark.readStream.schema(layout).options(
-        **CSV_OPTIONS,
-        enforceSchema=False,
-        mode="FAILFAST",
-        pathGlobFilter="*.csv",
-        maxFilesPerTrigger=max_files_per_batch,
-        maxFileAge=ANY_FILE_AGE,
+        **CSV_OPTIONS, **FILE_STREAM_OPTIONS, enforceSchema=False, mode="FAILFAST", pathGlobFilter="*.csv"
     )
-    return _append_to(without_csv_headers(files.csv(landing)).select(*extras, *FIELD_NAMES), target)
+    rows = nan_as_missing(without_csv_headers(files.csv(landing)))
+    return _append_to(rows.select(*extras, *FIELD_NAMES), target)
 
 
 def pass_on_once(raw: DataFrame, target: str) -> DataFrame:
     """Standardise names and append each distinct admission to `target` once, ever; returns that table.
 
-    The state remembers a 32-byte fingerprint per admission instead of its fields. Streaming deduplication
-    does not reduce rows before its shuffle, so a first, salted pass thins out mass copies across all tasks.
+    The state remembers a fingerprint per admission instead of its fields. Mass copies are thinned out
+    before the shuffle, so they do not pile up in the one task that holds their fingerprint.
     """
-    spark = raw.sparkSession
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = (
-        standardise_people(raw)
-        .withColumn("billing_amount", nan_to_null("billing_amount"))
-        .select(*FIELD_NAMES, admission_fingerprint().alias("record"), F.pmod(F.xxhash64("row_no"), salts).alias("salt"))
-        .dropDuplicates(["record", "salt"])
-        .dropDuplicates(["record"])
+        nan_as_missing(standardise_people(raw))
+        .select(*FIELD_NAMES, *admission_fingerprint())
+        .transform(thin_copies, FINGERPRINT)
+        .dropDuplicates(list(FINGERPRINT))
         .select(*FIELD_NAMES)
     )
-    with large_state(spark):
+    with large_state(raw.sparkSession):
         return _append_to(distinct, target)

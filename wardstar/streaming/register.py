@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from wardstar.functions.dates import arrival_order
 from wardstar.operators.frames import union_all
 from wardstar.operators.joins import narrowed
 from wardstar.operators.ordering import number_stored_rows
 from wardstar.plans.cleaning.steps import standardise_people
 from wardstar.plans.warehouse.tables import largest_id
 from wardstar.schema import ID, PATIENT_KEY, RAW_TYPES, struct_of
-from wardstar.sources.scratch import materialize, materialize_apart
+from wardstar.sources.scratch import write_scratch, write_scratch_apart
 from wardstar.sources.store import Draft, TableStore
 from wardstar.streaming.keyed_table import KeyedTable
 from wardstar.streaming.running import large_state
@@ -32,7 +33,7 @@ LAST_ID = f"last_id.{REGISTER}"
 
 def _with_ids(dimension: DataFrame, draft: Draft, changed: DataFrame) -> DataFrame:
     """Give each changed key the id it has in the register, or else in the dimension, or else the next one."""
-    changed = materialize(changed, draft.spark)
+    changed = write_scratch(changed).read(draft.spark)
     keys = changed.select(*PATIENT_KEY)
     sources = [changed, narrowed(dimension, keys).withColumnRenamed("patient_id", "dimension_id")]
     registered = draft[REGISTER].select(*PATIENT_KEY, "patient_id")
@@ -47,11 +48,10 @@ def _with_ids(dimension: DataFrame, draft: Draft, changed: DataFrame) -> DataFra
         )
         .where(F.isnotnull("records"))
     )
-    known, unknown = materialize_apart(matched, F.isnotnull("patient_id"))
+    known, unknown = write_scratch_apart(matched, F.isnotnull("patient_id"))
     after = max(draft.notes.get(LAST_ID, 0), largest_id(dimension, "patient_id"))
-    numbered, count = number_stored_rows(unknown.drop("patient_id"), "patient_id", after)
-    draft.notes[LAST_ID] = after + count
-    return known.unionByName(numbered)
+    numbered, draft.notes[LAST_ID] = number_stored_rows(draft.spark, unknown, "new_id", after)
+    return known.read(draft.spark).unionByName(numbered.withColumn("patient_id", F.col("new_id")).drop("new_id"))
 
 
 def track_patients(raw: DataFrame, dimension: DataFrame, store: TableStore) -> DataFrame:
@@ -61,8 +61,9 @@ def track_patients(raw: DataFrame, dimension: DataFrame, store: TableStore) -> D
         .groupBy(*PATIENT_KEY)
         .agg(
             F.count("*").alias("records"),
-            F.max_by("batch_id", F.struct("received_at", "row_no")).alias("last_batch_id"),
+            F.max_by("batch_id", arrival_order()).alias("last_batch_id"),
         )
     )
+    register = KeyedTable(store, REGISTER, PATIENT_KEY)
     with large_state(store.spark):
-        return KeyedTable(store, REGISTER, PATIENT_KEY).follow(sightings, partial(_with_ids, dimension), REGISTER_SCHEMA)
+        return register.follow(sightings, partial(_with_ids, dimension), REGISTER_SCHEMA)

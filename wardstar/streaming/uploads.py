@@ -25,10 +25,10 @@ from wardstar.plans.uploads.headers import ACCEPTED, ARRIVAL_ORDER, check_header
 from wardstar.plans.uploads.records import fault, parse_uploads
 from wardstar.plans.warehouse.load import add_admissions
 from wardstar.plans.warehouse.tables import create_missing_tables
-from wardstar.schema import CALENDAR, FACTS, FIELD_NAMES, STAGING, TOTAL
+from wardstar.schema import FACTS, FIELD_NAMES, STAGING, TOTAL
 from wardstar.session import run_together
 from wardstar.sources.csv_files import RECORD_DETAILS
-from wardstar.sources.scratch import materialize, scratch_scope
+from wardstar.sources.scratch import scratch_scope, write_scratch
 from wardstar.sources.store import Draft, TableStore
 from wardstar.sources.stored_rows import StoredRows
 from wardstar.streaming.running import catch_up
@@ -71,24 +71,20 @@ def _load_batch(warehouse: TableStore, deliveries: DataFrame, _batch_id: int) ->
     with scratch_scope():
         new = lookup(deliveries, draft[UPLOAD_LOG].select("upload_id"), ["upload_id"], "anti")
         records = clean(parse_uploads(new), "record_no", ["upload_id", *RECORD_DETAILS])
-        verdicts, records = run_together(
-            spark,
-            [
-                partial(materialize, check_headers(new), spark),
-                partial(materialize, records.withColumn("fault", fault()), spark),
-            ],
-        )
+        writes = [partial(write_scratch, rows) for rows in (check_headers(new), records.withColumn("fault", fault()))]
+        verdicts, records = (stored.read(spark) for stored in run_together(spark, writes))
         if verdicts.isEmpty():
             return
         failures = _set_faults_aside(draft, records)
         sound_files = lookup(records, failures, ["upload_id"], "anti").select("upload_id", "record_no", *FIELD_NAMES)
-        staged = draft.replace(STAGING, sound_files).read(spark)
+        staged = draft.replace(STAGING, sound_files)
 
         def report() -> None:
             run_together(spark, [partial(_log, draft, verdicts, failures), partial(_total_other_facts, draft)])
             draft.replace(UPLOAD_REPORTS, _reports(draft))
 
-        run_together(spark, [partial(add_admissions, draft, staged), partial(export_csv, draft, staged), report])
+        export = partial(export_csv, draft, staged.read(spark))
+        run_together(spark, [partial(add_admissions, draft, staged), export, report])
     draft.notes[_TOTALLED_FACTS] = list(draft.stored[FACTS].folders)
     draft.publish()
 
@@ -97,7 +93,8 @@ def _set_faults_aside(draft: Draft, records: DataFrame) -> DataFrame:
     """Keep the faulty records for their senders; returns each failed upload with its first fault."""
     faulty = draft.append(UPLOAD_FAULTS, records.where(F.isnotnull("fault"))).read(draft.spark)
     first = F.min(F.struct("record_no", "fault"))
-    return faulty.groupBy("upload_id").agg(F.format_string("record %d: %s", first.record_no, first.fault).alias("fault"))
+    described = F.format_string("record %d: %s", first.record_no, first.fault)
+    return faulty.groupBy("upload_id").agg(described.alias("fault"))
 
 
 def _log(draft: Draft, verdicts: DataFrame, failures: DataFrame) -> None:
