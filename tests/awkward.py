@@ -71,10 +71,21 @@ DAYS = [start + timedelta(n) for start in (date(2021, 3, 1), date(2022, 12, 20),
 UNKNOWN_ID = -99
 
 
-def _date_id(day: date) -> int:
+def date_id(day: date) -> int:
     return int(day.strftime("%Y%m%d"))
 
 
+def calendar_day(day: date) -> dict:
+    return {
+        "date_id": date_id(day),
+        "full_date": day,
+        "cal_year": day.year,
+        "cal_month": day.month,
+        "cal_day": day.day,
+        "cal_quarter": (day.month + 2) // 3,
+    }
+
+
 def _admission(random: Random, odd_values: dict, oddness: float = 0.15) -> dict:
     admitted = random.choice([date(2024, 3, 1), date(2024, 10, 2), date(2024, 10, 3), date(2019, 12, 31)])
     row = staged(date_of_admission=admitted, discharge_date=admitted + timedelta(random.choice([4, 4, 4, 0, -2])))
@@ -140,18 +151,7 @@ def _uploads(random: Random) -> list[dict]:
 
 def _warehouse(random: Random) -> dict[str, list[dict]]:
     tables = {
-        CALENDAR: [
-            {
-                "date_id": _date_id(day),
-                "full_date": day,
-                "cal_year": day.year,
-                "cal_month": day.month,
-                "cal_day": day.day,
-                "cal_quarter": (day.month + 2) // 3,
-            }
-            for day in DAYS
-            if day.day != 7
-        ],
+        CALENDAR: [calendar_day(day) for day in DAYS if day.day != 7],
         PATIENT.table: [
             {"patient_id": 2**32 + 2 * number}
             | {name: value for name, value in _admission(random, ODD_VALUES, 0.2).items() if name in PATIENT_KEY}
@@ -170,10 +170,10 @@ def _warehouse(random: Random) -> dict[str, list[dict]]:
     for _ in range(500):
         admitted = random.choice(DAYS)
         days = {"admission_date_id": admitted, "discharge_date_id": admitted + timedelta(random.randrange(-1, 5))}
-        fact = {name: _date_id(day) if random.random() < 0.95 else None for name, day in days.items()}
+        fact = {name: date_id(day) if random.random() < 0.95 else None for name, day in days.items()}
         for dimension in (PATIENT, *NAME_DIMENSIONS):
-            ids = [member[dimension.id_column] for member in tables[dimension.table]]
-            fact[dimension.id_column] = ids[1] if random.random() < 1 / 3 else random.choice([*ids[2:], None, UNKNOWN_ID])
+            _unused, hot, *others = (member[dimension.id_column] for member in tables[dimension.table])
+            fact[dimension.id_column] = hot if random.random() < 1 / 3 else random.choice([*others, None, UNKNOWN_ID])
         fact |= {name: random.choice(ODD_VALUES[name]) for name in ("room_number", "admission_type", "test_results")}
         amount = random.choices(["100.00", "100.01", "100.04", "0.00", "-100.00", "9999999999.99"], [20, 9, 3, 1, 1, 1])
         facts.append(fact | {"billing_amount": Decimal(amount[0])})

@@ -11,6 +11,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,11 @@ def duck_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return duck
 
 
+def sql_rows(data_dir: str | Path, statement: str) -> list[tuple]:
+    with duck_over(data_dir) as duck:
+        return duck.sql(statement).fetchall()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [(math.isnan(value), value) for value in row if isinstance(value, float)]
@@ -64,6 +70,16 @@ def assert_matches_sql(actual: DataFrame, data_dir: str | Path, statement: str)
         assert_same_rows(actual, expected.fetchall())
 
 
+def exact_page_rank(nodes: Sequence[int], edges: Iterable[Sequence[int]], damping: float = 0.85) -> dict[int, float]:
+    """PageRank from (source, target, weight) edges, by solving its linear equations outright."""
+    flow = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in edges:
+        flow[nodes.index(target), nodes.index(source)] = weight
+    flow[:, flow.sum(axis=0) == 0] = 1
+    equations = np.eye(len(nodes)) - damping * flow / flow.sum(axis=0)
+    return dict(zip(nodes, np.linalg.solve(equations, np.full(len(nodes), (1 - damping) / len(nodes))).tolist()))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, duck_over, plan_of, settings
 from wardstar.plans.cleaning import jobs as cleaning
 from wardstar.plans.cleaning import sql as cleaning_sql
 from wardstar.plans.linkage import jobs as linkage
 from wardstar.plans.linkage import sql as linkage_sql
-from wardstar.plans.models import jobs as models
 from wardstar.plans.profiling import jobs as profiling
 from wardstar.plans.profiling import sql as profiling_sql
 from wardstar.plans.reports import jobs as reports
@@ -94,19 +95,34 @@ STATEMENTS = {
     streaming.stream_hospital_kpis: streaming_sql.HOSPITAL_FIGURES,
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+# The awkward tables are treated as large ones, so the shuffled and salted plans are compared too.
+SETTINGS_BY_TABLES = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
-@each_job
-def test_on_realistic_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, STATEMENTS[job])
+@pytest.fixture(scope="module", params=SETTINGS_BY_TABLES)
+def runs(request, spark):
+    """A folder of tables, and the selected jobs running on it side by side: one alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    jobs = [each["job"] for each in selected if each["runs"] == request.param]
 
+    def run(job):
+        result = job(spark, data_dir)
+        return result, result.collect()
 
-@each_job
-def test_on_awkward_tables_treated_as_large(spark, as_if_large, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])
+    with settings(spark, SETTINGS_BY_TABLES[request.param]):
+        pool = ThreadPoolExecutor(max_workers=4)
+        yield data_dir, {job: pool.submit(run, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, STATEMENTS[job])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_gives_the_rows_of_its_sql_without_pairing_rows_or_calling_python(runs, job):
+    data_dir, running = runs
+    result, rows = running[job].result()
+    with duck_over(data_dir) as duck:
+        expected = duck.sql(STATEMENTS[job])
+        assert result.columns == expected.columns
+        assert_same_rows(rows, expected.fetchall())
+    plan = plan_of(result)
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
