@@ -51,6 +51,7 @@ STATEMENTS = {
     cleaning.hospital_spelling_review: cleaning_sql.HOSPITAL_SPELLINGS,
     warehouse.end_to_end_load: warehouse_sql.HOSPITAL_MONTHS_AFTER_LOADING_RAW,
     warehouse.star_first_load: warehouse_sql.SIZES_AFTER_FIRST_LOAD,
+    warehouse.star_load_preview: warehouse_sql.EXPECTED_GROWTH,
     warehouse.star_load_replace: warehouse_sql.SIZES_AFTER_REPLACING,
     warehouse.star_load_strict: warehouse_sql.STRICT_ATTEMPTS,
     warehouse.batch_backfill_resume: warehouse_sql.LOAD_LOG,

@@ -91,6 +91,24 @@ def test_cleaning_again_leaves_nothing_of_the_earlier_run(spark, store, tmp_path
     assert store.snapshot()[UNREADABLE_DATES].isEmpty()
 
 
+def test_dates_are_recovered_only_if_they_can_mean_one_day(spark, store, tmp_path):
+    cases = {
+        ("31/01/2025", "2025-02-03 10:15"): ("2025-01-31", "2025-02-03", "recovered"),
+        ("03/02/2025", "2025-02-05"): ("2025-02-03", "2025-02-05", "recovered"),
+        ("2025-02-20", " 03/02/2025"): ("2025-02-20", "2025-03-02", "recovered"),
+        ("Jan 5, 2025", None): ("2025-01-05", None, "recovered"),
+        ("03/02/2025", "2025-03-05"): ("03/02/2025", "2025-03-05", "ambiguous"),
+        (None, "03/02/2025"): (None, "03/02/2025", "ambiguous"),
+        ("2025-02-30", "25/03/2025"): ("2025-02-30", "2025-03-25", "unreadable"),
+        ("2025-01-05", ""): ("2025-01-05", "", "unreadable"),
+    }
+    rows = [raw(n, date_of_admission=first, discharge_date=last) for n, (first, last) in enumerate(cases)]
+    data_dir = write_tables(tmp_path, {RAW: [*rows, raw(100), raw(101, discharge_date=None)]})
+    attempts = cleaning.unreadable_date_recovery(spark, data_dir, store.location)
+    assert_same_rows(attempts, [(n, *outcome) for n, outcome in enumerate(cases.values())])
+    assert_same_rows(cleaning.clean_admissions(spark, store.location).select("row_no"), [(0,), (1,), (2,), (3,)])
+
+
 def test_a_load_needs_a_location(spark):
     with pytest.raises(ConfigurationError):
         load.load_raw(frame(spark, RAW, [raw(1)]), "")

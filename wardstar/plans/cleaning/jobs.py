@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.rules import breaks_any, broken_rules
-from wardstar.plans.cleaning import impact, staging, steps
+from wardstar.plans.cleaning import impact, recovery, staging, steps
 from wardstar.schema import DATE_FIELDS, FIELD_NAMES, HOSPITAL, PERSON_FIELDS, RAW, STAGING
+from wardstar.sources.scratch import materialize
 from wardstar.sources.store import output_store
 from wardstar.sources.tables import TableFolder
 
@@ -30,6 +31,17 @@ def parse_admission_dates(spark: SparkSession, data_dir: str, output_dir: str |
     return dated.select("row_no", *DATE_FIELDS, "stay_days", "status")
 
 
+def unreadable_date_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repair the dates that can mean only one day, and publish those rows as a raw table that is ready to load.
+
+    Returns every row that had an unreadable date, with its dates as they now stand and whether it was saved.
+    """
+    attempts = materialize(recovery.recover_dates(TableFolder(spark, data_dir)[RAW]))
+    recovered = attempts.where(F.col("status") == "recovered").drop("status")
+    output_store(spark, output_dir).replace_tables({RAW: recovered})
+    return attempts.select("row_no", *DATE_FIELDS, "status")
+
+
 def clean_admissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean all raw rows and publish them as the staging table and as CSV; returns the staged rows."""
     draft = output_store(spark, output_dir).draft()

@@ -2,56 +2,20 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.amounts import zero_if_null
-from wardstar.functions.names import strip
+from wardstar.functions.date_formats import DATE_FORMATS, day_text, only_meaning, readings
 from wardstar.operators.frames import named
 from wardstar.operators.joins import lookup, measured
 from wardstar.schema import DATE_FIELDS
 from wardstar.sources.scratch import materialize
 
-# The formats that are tried; the order decides only when a file gives no other clue.
-DATE_FORMATS = (
-    "yyyy-M-d",
-    "yyyy/M/d",
-    "yyyy.M.d",
-    "yyyyMMdd",
-    "M/d/yyyy",
-    "d/M/yyyy",
-    "M-d-yyyy",
-    "d-M-yyyy",
-    "d.M.yyyy",
-    "d MMM yyyy",
-    "d-MMM-yyyy",
-    "MMM d, yyyy",
-    "d MMMM yyyy",
-    "MMMM d, yyyy",
-)
-
-_PART_SHAPES = {
-    "yyyy": "(?!0000)[0-9]{4}",
-    "MMMM": "[A-Za-z]{3,9}",
-    "MMM": "[A-Za-z]{3}",
-    "MM": "[0-9]{2}",
-    "M": "(?:0?[1-9]|1[0-2])",
-    "dd": "[0-9]{2}",
-    "d": "[0-9]{1,2}",
-}
-_TIME_OF_DAY = r"[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?: ?[AaPp][Mm]|Z|[+-][0-9]{2}:?[0-9]{2})?\z"
-
-
-def _read_as(text: Column, date_format: str) -> Column:
-    """The date under one format, or null. The shape is tested first because a failing parse is slow."""
-    shape = re.sub("y+|M+|d+", lambda part: _PART_SHAPES[part[0]], re.escape(date_format))
-    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, date_format))
-
-
-def _best_formats(readings: DataFrame) -> DataFrame:
+
+def _best_formats(records: DataFrame) -> DataFrame:
     """Per upload and date field, the index of the best format.
 
     That is the format that reads most values of the field. Ties, as between day first and month first,
@@ -59,7 +23,7 @@ def _best_formats(readings: DataFrame) -> DataFrame:
     """
     stay = F.datediff("discharge_date", "date_of_admission")
     scores = (
-        readings.select("upload_id", F.posexplode(F.arrays_zip(*DATE_FIELDS)).alias("format", "dates"))
+        records.select("upload_id", F.posexplode(F.arrays_zip(*DATE_FIELDS)).alias("format", "dates"))
         .select("upload_id", "format", "dates.*")
         .dropna(how="all", subset=DATE_FIELDS)
         .groupBy("upload_id", "format")
@@ -85,21 +49,20 @@ def convert_with_inferred_formats(parsed: DataFrame, formats: Sequence[str] = DA
     day. `status` is the first that applies of unreadable, stray_format, missing and ok.
     """
     texts = {name: f"{name}_text" for name in DATE_FIELDS}
-    days = {name: F.regexp_replace(strip(name), _TIME_OF_DAY, "") for name in DATE_FIELDS}
-    readings = materialize(
+    days = {name: day_text(name) for name in DATE_FIELDS}
+    records = materialize(
         parsed.withColumns({texts[name]: F.col(name) for name in DATE_FIELDS})
         .select("upload_id", "record_no", "malformed", *texts.values(), *named(days))
-        .withColumns({name: F.array(*(_read_as(F.col(name), each) for each in formats)) for name in DATE_FIELDS})
+        .withColumns({name: readings(name, formats) for name in DATE_FIELDS})
     ).where(~F.col("malformed"))
 
     def in_file_format(name: str) -> Column:
         return F.get(name, F.col(f"{name}_format"))
 
     def converted(name: str) -> Column:
-        only_meaning = F.when(F.array_min(name) == F.array_max(name), F.array_min(name))
-        return F.coalesce(in_file_format(name), only_meaning)
+        return F.coalesce(in_file_format(name), only_meaning(name))
 
-    def either_lost(read) -> Column:
+    def either_lost(read: Callable[[str], Column]) -> Column:
         admission, discharge = (F.isnotnull(texts[name]) & read(name).isNull() for name in DATE_FIELDS)
         return admission | discharge
 
@@ -109,7 +72,7 @@ def convert_with_inferred_formats(parsed: DataFrame, formats: Sequence[str] = DA
         .when(F.concat(*texts.values()).isNull(), "missing")
         .otherwise("ok")
     )
-    return lookup(readings, measured(_best_formats(readings)), ["upload_id"]).select(
+    return lookup(records, measured(_best_formats(records)), ["upload_id"]).select(
         "upload_id",
         "record_no",
         *named({name: converted(name) for name in DATE_FIELDS}),

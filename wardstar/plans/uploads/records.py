@@ -17,23 +17,31 @@ MALFORMED_RECORDS = "malformed_records"
 # From narrow to wide: a column has the widest type that any of its values needs.
 INFERRED_TYPES = ("empty", "integer", "double", "string")
 
+# Records are shuffled in runs of this many. A small file thus stays in one task, where sums per file
+# shrink before their own shuffle, while a large file is dealt out to all tasks.
+RECORDS_PER_RUN = 32
+
 
 def split_uploads(uploads: DataFrame) -> DataFrame:
     """One row per record of each accepted upload, the header being record 0.
 
     `values` are the record's fields, with missing ones as null. It is `broken` if it has more fields than
-    the header or a quote that is never closed. The one shuffle both drops redeliveries and deals the
-    records of a large file out to many tasks, before the costly work on fields begins.
+    the header or a quote that is never closed. The one shuffle drops redeliveries and spreads large files
+    before the costly work on fields begins.
     """
     files = accepted_uploads(uploads).select(
         "upload_id",
         csv_text.column_positions("header").alias("positions"),
         csv_text.split_records("csv_text").alias("records"),
     )
+    starts = F.sequence(F.lit(1), F.array_size("records"), F.lit(RECORDS_PER_RUN))
+    runs = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_RUN))
     text = F.col("record_text")
     return (
-        files.select("upload_id", "positions", F.posexplode_outer("records").alias("record_no", "record_text"))
+        files.select("upload_id", "positions", F.posexplode(runs).alias("run_no", "run"))
         .distinct()
+        .select("upload_id", "positions", "run_no", F.posexplode_outer("run").alias("record_no", "record_text"))
+        .withColumn("record_no", F.col("run_no") * RECORDS_PER_RUN + F.col("record_no"))
         .withColumn("fields", csv_text.split_fields(text))
         .withColumns(
             {
@@ -76,15 +84,14 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
         .when(~value.rlike(csv_text.INTEGER), 2)
         .otherwise(1)
     )
+    # Cells are counted by name first: taking the `max` of a text at once would sort every cell.
     columns = (
         split_uploads(uploads)
         .select("upload_id", "record_no", F.posexplode(cells).alias("position", "cell"))
+        .groupBy("upload_id", "position", F.when(is_header, F.col("cell")).alias("name"))
+        .agg(F.count(value).alias("filled"), F.max(needed_type).alias("needed"))
         .groupBy("upload_id", "position")
-        .agg(
-            F.max(F.when(is_header, F.col("cell"))).alias("header_name"),
-            F.count(value).alias("non_null"),
-            F.max(needed_type).alias("widest"),
-        )
+        .agg(F.max("name").alias("header_name"), F.sum("filled").alias("non_null"), F.max("needed").alias("widest"))
     )
     return columns.select(
         "upload_id",

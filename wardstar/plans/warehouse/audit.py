@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -16,7 +16,7 @@ from wardstar.functions.amounts import money_sum, zero_if_null
 from wardstar.functions.dates import calendar_fields
 from wardstar.operators.frames import as_rows, named, union_all
 from wardstar.operators.joins import narrowed
-from wardstar.schema import CALENDAR, DIMENSIONS, FACTS, FOREIGN_KEYS, ID_COLUMNS, MAX_LENGTHS, TOTAL
+from wardstar.schema import AMOUNT, CALENDAR, DIMENSIONS, FACTS, FOREIGN_KEYS, ID_COLUMNS, MAX_LENGTHS
 from wardstar.session import run_together
 from wardstar.sources.store import Draft
 from wardstar.sources.tables import Tables, literal_rows
@@ -24,27 +24,30 @@ from wardstar.sources.tables import Tables, literal_rows
 logger = logging.getLogger(__name__)
 
 
-def table_sizes(tables: Tables, names: Iterable[str] = ID_COLUMNS) -> DataFrame:
+def table_sizes(tables: Tables) -> DataFrame:
     """Per warehouse table: its rows, its smallest and largest id and, for the facts, their billing."""
 
-    def size(name: str) -> DataFrame:
-        billing = money_sum("billing_amount") if name == FACTS else F.lit(None).cast(TOTAL)
-        return tables[name].agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.min(ID_COLUMNS[name]).alias("min_id"),
-            F.max(ID_COLUMNS[name]).alias("max_id"),
-            billing.alias("total_billing"),
-        )
-
-    return union_all(map(size, names))
+    def entries(name: str) -> DataFrame:
+        amount = F.col("billing_amount") if name == FACTS else F.lit(None).cast(AMOUNT)
+        values = {"table_name": name, "row": 1, "id": F.col(ID_COLUMNS[name]), "amount": amount}
+        return tables[name].select(*named(values))
+
+    rows = union_all(map(entries, ID_COLUMNS))
+    # These keep an empty table in the result.
+    placeholders = literal_rows(rows.sparkSession, [(name,) for name in ID_COLUMNS], "table_name string")
+    by_table = union_all([rows, placeholders]).groupBy("table_name")
+    return by_table.agg(
+        F.count("row").alias("row_count"),
+        F.min("id").alias("min_id"),
+        F.max("id").alias("max_id"),
+        money_sum("amount").alias("total_billing"),
+    )
 
 
 def _probe(tables: Tables, name: str) -> tuple[str, int, int | None]:
     try:
         if name in tables:
-            size = table_sizes(tables, [name]).select("row_count", "max_id").first()
-            return name, size.row_count, size.max_id
+            return name, *tables[name].agg(F.count("*"), F.max(ID_COLUMNS[name])).first()
     except (AnalysisException, Py4JJavaError) as error:
         # Only trouble with the table's own files means "empty"; a failing cluster is still an error.
         if isinstance(error, Py4JJavaError) and "FAILED_READ_FILE" not in str(error):

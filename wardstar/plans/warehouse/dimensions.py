@@ -26,13 +26,15 @@ def ids_by_key(dimension: Dimension, members: DataFrame) -> DataFrame:
     return keyed.agg(F.min(dimension.id_column).alias(dimension.id_column))
 
 
-def match_keys(dimension: Dimension, keys: DataFrame, members: DataFrame) -> DataFrame:
-    """The distinct `keys`, each with its smallest id among the members, or null if it is unknown.
+def match_keys(dimension: Dimension, staged: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct staged keys that can be stored, each with its smallest id, or null if it is no member.
 
     One grouping of keys and members together stands in for a distinct and a join. It is reduced before
     its shuffle, so hot keys are harmless, and it treats nulls as equal, so a patient of unknown age is
     not added again by every load.
     """
+    rules = [required(dimension.name_field), *(length_limit(name) for name in dimension.fields if name in MAX_LENGTHS)]
+    keys = staged.select(*dimension.fields).where(~breaks_any(rules))
     members = narrowed(by_field_names(dimension, members), keys)
     return (
         union_all([keys.withColumn("wanted", F.lit(True)), members])
@@ -48,8 +50,7 @@ def merge_members(draft: Draft, dimension: Dimension, staged: DataFrame) -> Data
 
     Returns the id of every staged key: all that the facts need, and often far less than the dimension.
     """
-    rules = [required(dimension.name_field), *(length_limit(name) for name in dimension.fields if name in MAX_LENGTHS)]
-    matched = match_keys(dimension, staged.select(*dimension.fields).where(~breaks_any(rules)), draft[dimension.table])
+    matched = match_keys(dimension, staged, draft[dimension.table])
     known, unknown = write_scratch_apart(matched, F.isnotnull(dimension.id_column))
     if not unknown.folders:
         return known.read(draft.spark)
@@ -58,8 +59,11 @@ def merge_members(draft: Draft, dimension: Dimension, staged: DataFrame) -> Data
     return known.read(draft.spark).unionByName(by_field_names(dimension, added.read(draft.spark)))
 
 
-def merge_days(draft: Draft, staged: DataFrame) -> None:
-    """Add the staged admission and discharge days that the calendar lacks, from one scan."""
+def missing_days(staged: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Calendar rows for the staged admission and discharge days that it lacks, from one scan."""
     days = staged.select(F.explode(F.array(*DATE_FIELDS)).alias("full_date")).dropna().distinct()
-    calendar = days.withColumns(calendar_fields("full_date"))
-    draft.append(CALENDAR, calendar.join(draft[CALENDAR], "date_id", "anti"))
+    return days.withColumns(calendar_fields("full_date")).join(calendar, "date_id", "anti")
+
+
+def merge_days(draft: Draft, staged: DataFrame) -> None:
+    draft.append(CALENDAR, missing_days(staged, draft[CALENDAR]))

@@ -22,6 +22,7 @@ from wardstar.plans.warehouse.backfill import Backfill
 from wardstar.plans.warehouse.dimensions import ids_by_key, merge_days, merge_members
 from wardstar.plans.warehouse.facts import to_admissions, to_facts
 from wardstar.plans.warehouse.load import LoadMode, load_raw, load_staging
+from wardstar.plans.warehouse.preview import expected_growth
 from wardstar.plans.warehouse.tables import open_warehouse
 from wardstar.schema import CALENDAR, DIMENSIONS, FACTS, NAME_DIMENSIONS, PATIENT, RAW, STAGING
 from wardstar.session import run_together
@@ -47,6 +48,12 @@ def star_first_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return audit.table_sizes(warehouse.snapshot())
 
 
+def star_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each table would gain if the staging table were appended; nothing is written."""
+    tables = TableFolder(spark, data_dir)
+    return expected_growth(tables[STAGING], tables)
+
+
 def _load_and_read_back(spark: SparkSession, data_dir: str, output_dir: str | None, mode: LoadMode) -> DataFrame:
     warehouse = open_warehouse(spark, data_dir, output_dir)
     load = load_staging(warehouse, TableFolder(spark, data_dir)[STAGING], mode)

@@ -54,6 +54,11 @@ growth AS (
     )}
 )"""
 
+EXPECTED_GROWTH = f"""
+WITH {_GROWTH}
+SELECT table_name, held AS row_count, added AS new_rows, 100 * added / nullif(held, 0) AS growth_pct FROM growth
+"""
+
 SIZES_AFTER_REPLACING = f"""
 WITH {_GROWTH}
 SELECT unnest([1, 2]) AS run_no, table_name, added + if(table_name = 'fact_admission', 0, held) AS row_count,

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.errors import EncodingError, MissingColumnsError, NoDataError
@@ -88,46 +89,61 @@ def inspect_csv_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _check(files: DataFrame, path: str) -> Row:
+    """Raise unless all inspected files can be read; gives their greatest `width` and some sizes in bytes."""
+    found = files.agg(
+        F.max(F.array_size("header")).alias("width"),
+        F.sum("size").alias("total_size"),
+        F.max(F.when(F.col("spans_lines"), F.col("size")).otherwise(0)).alias("unsplittable_size"),
+        F.min(F.when(~F.col("is_utf8"), F.col("source_file"))).alias("garbled"),
+        F.min(F.when(F.array_size("missing") > 0, F.struct("source_file", "missing"))).alias("incomplete"),
+    ).first()
+    if found.width is None:
+        raise NoDataError(f"there is no .csv file with any content at {path}")
+    if found.garbled:
+        raise EncodingError(f"{found.garbled} is not UTF-8 text")
+    if found.incomplete:
+        raise MissingColumnsError(*found.incomplete)
+    return found
+
+
+def _scan_cells(spark: SparkSession, path: str, cells: Sequence[str], spans_lines: bool, chosen: Column) -> DataFrame:
+    """The chosen files' cells as text. A record with another number of cells has its text in `other_width`."""
+    rows = spark.read.schema(struct_of(**dict.fromkeys(cells, TEXT), other_width=TEXT)).csv(
+        path,
+        header=True,
+        escape='"',
+        multiLine=spans_lines,
+        columnNameOfCorruptRecord="other_width",
+        pathGlobFilter="*.csv",
+    )
+    return rows.where(chosen).select("*", F.col(_FILE).alias("source_file"))
+
+
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """The raw admissions in a `.csv` file or a folder of them, in the layout of `typed_records`.
 
     Each file is read by its own header, so columns may come in any order and there may be extra ones.
-    `EncodingError` or `MissingColumnsError` is raised before any record is parsed. Spark can split a file
-    among tasks only if no value spans lines; every file larger than the largest such one is split.
+    `EncodingError` or `MissingColumnsError` is raised before any record is parsed.
+
+    Spark can split a file among tasks only if no value spans lines; every file larger than the largest such
+    one is split. If that one is far more than a core's share, its records are dealt out once they are read.
     """
     files = materialize(inspect_csv_files(spark, path))
-    width, unsplittable_size, rejected, garbled = files.agg(
-        F.max(F.array_size("header")),
-        F.max(F.when(F.col("spans_lines"), F.col("size")).otherwise(0)),
-        F.min(F.when(F.array_size("missing") > 0, F.struct("source_file", "missing"))),
-        F.min(F.when(~F.col("is_utf8"), F.col("source_file"))),
-    ).first()
-    if width is None:
-        raise NoDataError(f"there is no .csv file with any content at {path}")
-    if garbled:
-        raise EncodingError(f"{garbled} is not UTF-8 text")
-    if rejected:
-        raise MissingColumnsError(rejected.source_file, rejected.missing)
+    found = _check(files, path)
 
     # Spark applies a schema by position. So cells are read as plain text and put in order per file.
-    cells = [f"cell_{position}" for position in range(width)]
-
-    def scan(spans_lines: bool) -> DataFrame:
-        reader = spark.read.schema(struct_of(**dict.fromkeys(cells, TEXT), other_width=TEXT))
-        rows = reader.csv(
-            path,
-            header=True,
-            escape='"',
-            multiLine=spans_lines,
-            columnNameOfCorruptRecord="other_width",
-            pathGlobFilter="*.csv",
-        )
-        is_small = F.col("_metadata.file_size") <= unsplittable_size
-        return rows.where(is_small if spans_lines else ~is_small).select("*", F.col(_FILE).alias("source_file"))
+    cells = [f"cell_{position}" for position in range(found.width)]
+    is_small = F.col("_metadata.file_size") <= found.unsplittable_size
+    read_whole = _scan_cells(spark, path, cells, True, is_small)
+    cores = spark.sparkContext.defaultParallelism
+    if found.unsplittable_size > 2 * found.total_size / cores:
+        read_whole = read_whole.repartition(cores)
+    rows = read_whole.union(_scan_cells(spark, path, cells, False, ~is_small))
 
     layouts = files.select("source_file", csv_text.column_positions("header").alias("positions"))
-    cell_count = F.coalesce(F.array_size(csv_text.split_fields(F.col("other_width"))), F.lit(width))
-    records = lookup(scan(True).union(scan(False)), layouts, ["source_file"]).withColumns(
+    cell_count = F.coalesce(F.array_size(csv_text.split_fields(F.col("other_width"))), F.lit(found.width))
+    records = lookup(rows, layouts, ["source_file"]).withColumns(
         {
             "values": F.array(*(csv_text.null_if_missing(F.col(cell)) for cell in cells)),
             "broken": cell_count > F.array_size("positions"),

@@ -104,7 +104,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, location: str):
         if not location:
-            raise ConfigurationError("no location was given for the tables to be written")
+            raise ConfigurationError("no folder was given for the tables")
         self.spark = spark
         self.location = str(SharedPath(spark, str(location)))
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from wardstar.functions.amounts import to_cents, zero_if_null
 from wardstar.functions.dates import stay_days
-from wardstar.operators.frames import named
+from wardstar.operators.frames import named, union_all
 from wardstar.operators.joins import lookup
 from wardstar.operators.ordering import running_totals
 from wardstar.plans.cleaning.staging import export_csv
@@ -79,12 +79,12 @@ def _load_batch(warehouse: TableStore, deliveries: DataFrame, _batch_id: int) ->
         sound_files = lookup(records, failures, ["upload_id"], "anti").select("upload_id", "record_no", *FIELD_NAMES)
         staged = draft.replace(STAGING, sound_files)
 
-        def report() -> None:
+        def log_and_report() -> None:
             run_together(spark, [partial(_log, draft, verdicts, failures), partial(_total_other_facts, draft)])
-            draft.replace(UPLOAD_REPORTS, _reports(draft))
+            _report(draft)
 
         export = partial(export_csv, draft, staged.read(spark))
-        run_together(spark, [partial(add_admissions, draft, staged), export, report])
+        run_together(spark, [partial(add_admissions, draft, staged), export, log_and_report])
     draft.notes[_TOTALLED_FACTS] = list(draft.stored[FACTS].folders)
     draft.publish()
 
@@ -115,23 +115,36 @@ def _log(draft: Draft, verdicts: DataFrame, failures: DataFrame) -> None:
     draft.append(UPLOAD_LOG, entries.select(*draft.stored[UPLOAD_LOG].schema.names))
 
 
+def _summed(*totals: DataFrame) -> DataFrame:
+    sums = union_all(totals).agg(*named({name: F.sum(name) for name in KPI_TOTALS}))
+    return sums.withColumn("dated_billing", F.col("dated_billing").cast(TOTAL))
+
+
 def _total_other_facts(draft: Draft) -> None:
     """Keep the totals of the facts that no upload brought; they are rescanned only if another job changed them."""
     before = draft.base
     if draft.notes.get(_TOTALLED_FACTS) != list(before.stored[FACTS].folders):
-        everything = warehouse_totals(before)
-        uploaded = before[UPLOAD_LOG].select(*named({name: -F.col(name) for name in KPI_TOTALS}))
-        difference = everything.unionByName(uploaded).agg(*named({name: F.sum(name) for name in KPI_TOTALS}))
-        draft.replace(OTHER_TOTALS, difference.withColumn("dated_billing", F.col("dated_billing").cast(TOTAL)))
+        less_uploads = before[UPLOAD_LOG].select(*named({name: -F.col(name) for name in KPI_TOTALS}))
+        draft.replace(OTHER_TOTALS, _summed(warehouse_totals(before), less_uploads))
+
+
+def _report(draft: Draft) -> None:
+    """Add the reports of the new uploads. One that arrives out of order corrects the earlier reports too."""
+    logged, new = draft.base[UPLOAD_LOG], draft.added(UPLOAD_LOG)
+    overtaken = logged.where(F.col("received_at") >= new.select(F.min("received_at")).scalar())
+    if overtaken.isEmpty():
+        draft.append(UPLOAD_REPORTS, _running_figures(_summed(draft[OTHER_TOTALS], logged), new))
+    else:
+        draft.replace(UPLOAD_REPORTS, _running_figures(draft[OTHER_TOTALS], draft[UPLOAD_LOG]))
 
 
-def _reports(draft: Draft) -> DataFrame:
+def _running_figures(opening_totals: DataFrame, entries: DataFrame) -> DataFrame:
     """The headline figures as of each loaded upload, in order of receipt.
 
-    They are running sums over the log, so no fact is read again, and an upload that arrives out of order
-    corrects the reports after it. The other facts' totals have no time of receipt and so come first.
+    They are running sums over log entries, so no fact is read again. The opening totals have no time of
+    receipt and so come first.
     """
-    additions = draft[UPLOAD_LOG].unionByName(draft[OTHER_TOTALS], allowMissingColumns=True)
+    additions = union_all([entries, opening_totals])
     so_far = running_totals(additions, ARRIVAL_ORDER, {name: F.col(name) for name in KPI_TOTALS})
     return (
         so_far.dropna(subset="upload_id")
