@@ -12,12 +12,10 @@ from wardstar.plans.profiling import jobs as profiling
 from wardstar.plans.profiling.sketches import NAME_FIELDS
 from wardstar.plans.profiling.sql import EXACT_DIMENSION_SIZES
 from wardstar.plans.reports import jobs as reports
-from wardstar.plans.reports import patient_sketches
 from wardstar.plans.reports.sql import EXACT_PATIENTS_PER_HOSPITAL
 from wardstar.plans.stays import jobs as stays
 from wardstar.plans.stays.sql import TRANSFER_ROUTES
-from wardstar.schema import CALENDAR, FACTS, NUMERIC_FIELDS
-from wardstar.sources.tables import TableFolder
+from wardstar.schema import NUMERIC_FIELDS
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -60,14 +58,6 @@ def test_patients_per_hospital_are_within_five_percent(spark, data_dir):
         assert row.admissions == admissions and row.patients == pytest.approx(patients, rel=0.05, abs=2)
 
 
-def test_summaries_of_two_loads_add_up_to_those_of_all_facts(spark, awkward_dir):
-    tables = TableFolder(spark, awkward_dir)
-    loads = (tables[FACTS].where(f"admission_id % 2 = {half}") for half in (0, 1))
-    combined = patient_sketches.combine(*(patient_sketches.summarise(facts, tables[CALENDAR]) for facts in loads))
-    estimates = patient_sketches.estimate_patients(combined).drop("grain")
-    assert_same_rows(estimates, sql_rows(awkward_dir, EXACT_PATIENTS_PER_HOSPITAL))
-
-
 def test_transfer_scores_are_the_fixed_point(spark, data_dir):
     hospitals = dict(sql_rows(data_dir, "SELECT hospital_id, hospital_name FROM dim_hospital"))
     routes = sql_rows(data_dir, TRANSFER_ROUTES)

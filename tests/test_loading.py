@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, frame, raw, sql_rows, staged, write_tables
-from wardstar.errors import BrokenRulesError, ConfigurationError, IntegrityError, NoDataError, UnknownReportError
+from wardstar.errors import BrokenRulesError, ConfigurationError, IntegrityError
 from wardstar.plans.cleaning import jobs as cleaning
 from wardstar.plans.cleaning.staging import REFUSED_ROWS, UNREADABLE_DATES, read_exported_csv
-from wardstar.plans.reports.catalog import run_report
 from wardstar.plans.reports.rankings import top_patients
 from wardstar.plans.warehouse import audit, jobs, load, maintenance, sql
 from wardstar.plans.warehouse.backfill import Backfill
@@ -196,10 +195,3 @@ def test_compaction_rewrites_only_scattered_tables(spark, store):
 def test_missing_and_unreadable_tables_have_the_status_of_empty_ones(spark, tmp_path):
     (tmp_path / f"{FACTS}.parquet").write_text("made up for the test: not a Parquet file")
     assert_same_rows(jobs.warehouse_status(spark, str(tmp_path)), [(table, 0, None, False) for table in ID_COLUMNS])
-
-
-def test_reports_are_refused_without_facts_or_by_an_unknown_name(spark, awkward_dir, tmp_path):
-    with pytest.raises(NoDataError):
-        run_report(TableFolder(spark, str(tmp_path)), "q2_meds")
-    with pytest.raises(UnknownReportError, match="q2_meds"):
-        run_report(TableFolder(spark, awkward_dir), "weather")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.errors import ConfigurationError, WardstarError
 from wardstar.plans.profiling import columns, findings
-from wardstar.plans.reports import catalog, headline
+from wardstar.plans.reports import catalog
+from wardstar.plans.reports.jobs import executive_report
 from wardstar.plans.warehouse import audit, maintenance
 from wardstar.plans.warehouse.load import LoadMode, load_csv_files
 from wardstar.session import build_session
@@ -63,7 +64,7 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame
 def _load(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Clean and load CSV files; show what became of their rows, and the executive report."""
     load = load_csv_files(spark, options.source, options.warehouse, options.mode, options.strict, options.date_format)
-    return [load.summary(), headline.executive_summary(TableFolder(spark, options.warehouse))]
+    return [load.summary(), executive_report(spark, options.warehouse, output_dir=options.warehouse)]
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:

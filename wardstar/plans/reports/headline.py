@@ -7,12 +7,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.amounts import percent, ratio
-from wardstar.plans.reports.rankings import top_hospitals
+from wardstar.functions.amounts import money_sum, percent, ratio
+from wardstar.plans.reports.rankings import top_names
+from wardstar.plans.reports.summaries import Summary
 from wardstar.plans.warehouse.facts import with_stay
-from wardstar.schema import ABNORMAL, CALENDAR, FACTS, TOTAL
-from wardstar.sources.tables import Tables
+from wardstar.schema import ABNORMAL, CALENDAR, FACTS, HOSPITAL, TOTAL
+from wardstar.sources.store import TableStore
+from wardstar.sources.tables import TableFolder, Tables
 
+EXECUTIVE_REPORT = "executive_report"
 KPI_TOTALS = ("dated_facts", "dated_billing", "abnormal_facts", "days_stayed")
 
 
@@ -35,6 +38,11 @@ def kpi_totals() -> list[Column]:
     ]
 
 
+def summed_totals() -> list[Column]:
+    """The aggregates named in `KPI_TOTALS`, over rows that hold such totals."""
+    return [(money_sum if name == "dated_billing" else F.sum)(name).alias(name) for name in KPI_TOTALS]
+
+
 def kpis_from_totals() -> list[Column]:
     """The four figures. The abnormal rate sets all abnormal facts, dated or not, against the dated ones."""
     return [
@@ -54,13 +62,34 @@ def kpis(tables: Tables) -> DataFrame:
     return warehouse_totals(tables).select(*kpis_from_totals())
 
 
-def executive_summary(tables: Tables, hospitals: int = 5) -> DataFrame:
-    """The hospitals that bill most, each row with the headline figures at display precision."""
+def _totals_by_hospital(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    billing = F.count("*").alias("admissions"), money_sum("billing_amount").alias("total")
+    return with_stay(facts, calendar).groupBy("hospital_id").agg(*billing, *kpi_totals())
+
+
+def _merge_by_hospital(totals: DataFrame) -> DataFrame:
+    billing = F.sum("admissions").alias("admissions"), money_sum("total").alias("total")
+    return totals.groupBy("hospital_id").agg(*billing, *summed_totals())
+
+
+TOTALS_BY_HOSPITAL = Summary("totals_by_hospital", _totals_by_hospital, _merge_by_hospital)
+
+
+def _executive_report(totals: DataFrame, hospitals: DataFrame, limit: int) -> DataFrame:
     displayed = F.struct(
         "total_records",
         (F.col("total_billing") * F.lit(Decimal("0.000001"))).cast("decimal(18,2)").alias("billing_millions"),
         F.col("abnormal_rate").cast("decimal(18,1)").alias("abnormal_pct"),
         F.col("avg_stay").cast("decimal(18,1)").alias("avg_stay_days"),
     )
-    ranking = top_hospitals(tables, hospitals).withColumn("figures", kpis(tables).select(displayed).scalar())
+    figures = totals.agg(*summed_totals()).select(*kpis_from_totals()).select(displayed).scalar()
+    ranking = top_names(totals.join(hospitals, "hospital_id"), "hospital_name", limit).withColumn("figures", figures)
     return ranking.select("place", "hospital_name", F.col("total").alias("hospital_total"), "figures.*")
+
+
+def publish_executive_report(tables: TableFolder, target: TableStore, hospitals: int = 5) -> DataFrame:
+    """Publish the hospitals that bill most, each row with the headline figures at display precision."""
+    draft = target.draft()
+    totals = TOTALS_BY_HOSPITAL.refresh(draft, tables)
+    draft.replace(EXECUTIVE_REPORT, _executive_report(totals, tables[HOSPITAL.table], hospitals))
+    return draft.publish()[EXECUTIVE_REPORT]

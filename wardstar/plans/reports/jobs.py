@@ -16,13 +16,10 @@ from wardstar.plans.reports import (
     periods,
     rankings,
 )
-from wardstar.schema import CALENDAR, FACTS, PATIENT
+from wardstar.schema import FACTS, PATIENT
 from wardstar.sources.store import output_store
 from wardstar.sources.tables import TableFolder
 
-EXECUTIVE_REPORT = "executive_report"
-PATIENT_SKETCHES = "patient_sketches"
-
 # Every report on the menu, and one name that is not on it to show how a refusal looks.
 DEFAULT_REQUESTS = (*catalog.REPORTS, "q_unknown")
 
@@ -34,8 +31,7 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the summary that goes out after a load: headline figures and the five leading hospitals."""
-    report = headline.executive_summary(TableFolder(spark, data_dir))
-    return output_store(spark, output_dir).replace_tables({EXECUTIVE_REPORT: report})[EXECUTIVE_REPORT]
+    return headline.publish_executive_report(TableFolder(spark, data_dir), output_store(spark, output_dir))
 
 
 def report_by_name(spark: SparkSession, data_dir: str, names: Sequence[str] = DEFAULT_REQUESTS) -> DataFrame:
@@ -135,7 +131,7 @@ def top_doctors_per_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_patients_per_hospital(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a patient sketch per hospital and year, and estimate distinct patients from those alone."""
-    tables = TableFolder(spark, data_dir)
-    summaries = patient_sketches.summarise(tables[FACTS], tables[CALENDAR])
-    published = output_store(spark, output_dir).replace_tables({PATIENT_SKETCHES: summaries})
-    return patient_sketches.estimate_patients(published[PATIENT_SKETCHES])
+    draft = output_store(spark, output_dir).draft()
+    summaries = patient_sketches.PATIENT_SKETCHES.refresh(draft, TableFolder(spark, data_dir))
+    draft.publish()
+    return patient_sketches.estimate_patients(summaries)

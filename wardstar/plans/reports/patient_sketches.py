@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.plans.reports.summaries import Summary
 from wardstar.plans.warehouse.facts import with_period
 
 SUMMARY_KEY = ("hospital_id", "cal_year")
@@ -13,7 +14,7 @@ SUMMARY_KEY = ("hospital_id", "cal_year")
 LOG_REGISTERS = 14
 
 
-def summarise(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+def _summarise(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """One exact count of admissions and one HyperLogLog sketch of patients per hospital and year."""
     return (
         with_period(facts.dropna(subset=["patient_id", "hospital_id"]), calendar)
@@ -26,9 +27,7 @@ def _merged() -> list[Column]:
     return [F.sum("admissions").alias("admissions"), F.hll_union_agg("sketch").alias("sketch")]
 
 
-def combine(stored: DataFrame, of_new_facts: DataFrame) -> DataFrame:
-    """Bring summaries up to date after a load, without reading the older facts again."""
-    return stored.unionByName(of_new_facts).groupBy(*SUMMARY_KEY).agg(*_merged())
+PATIENT_SKETCHES = Summary("patient_sketches", _summarise, lambda rows: rows.groupBy(*SUMMARY_KEY).agg(*_merged()))
 
 
 def estimate_patients(summaries: DataFrame) -> DataFrame:

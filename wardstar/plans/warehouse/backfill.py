@@ -59,8 +59,8 @@ class Backfill:
         first, cuts, last = _unlogged(self.raw, self.log()).agg(*spread).first()
         if first is None:
             return []
-        ends = sorted({cut for cut in cuts[:-1] if first <= cut < last} | {last})
-        return [Wave(before + 1, end) for before, end in pairwise([first - 1, *ends])]
+        bounds = {first - 1, *(min(max(cut, first), last - 1) for cut in cuts[:-1]), last}
+        return [Wave(before + 1, end) for before, end in pairwise(sorted(bounds))]
 
     def begin(self, wave: Wave) -> tuple[Draft, Screened]:
         """Clean a wave's unloaded batches and write them down, unseen by any reader."""

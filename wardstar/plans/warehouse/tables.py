@@ -19,7 +19,7 @@ def open_warehouse(spark: SparkSession, data_dir: str, location: str | None = No
     """
     store = output_store(spark, location)
     draft = store.draft()
-    if not draft.stored:
+    if FACTS not in draft:
         given = TableFolder(spark, data_dir)
         for table in WAREHOUSE_SCHEMAS:
             if table in given:

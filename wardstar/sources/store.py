@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import replace
 from functools import partial
 from typing import Any
 
@@ -66,9 +65,9 @@ class Draft(Snapshot):
 
     def added(self, name: str) -> DataFrame:
         """The rows that this draft wrote to a table, found without reading the older ones."""
-        old = set(self.base.stored[name].folders) if name in self.base else set()
         table = self.stored[name]
-        return replace(table, folders=tuple(each for each in table.folders if each not in old)).read(self.spark)
+        appended = table.since(self.base.stored[name].bookmark) if name in self.base else None
+        return (appended or table).read(self.spark)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> StoredRows:
         """Write `rows` to a new folder that belongs to no table yet."""

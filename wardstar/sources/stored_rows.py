@@ -42,6 +42,17 @@ class StoredRows:
         """The same files seen through fewer columns."""
         return replace(self, schema=StructType([self.schema[name] for name in columns]))
 
+    @property
+    def bookmark(self) -> str | None:
+        """Marks how far the rows reach at present."""
+        return self.folders[-1] if self.folders else None
+
+    def since(self, bookmark: str | None) -> StoredRows | None:
+        """The rows that were appended after a bookmark was taken; None if the table was rewritten meanwhile."""
+        if bookmark not in self.folders:
+            return None
+        return replace(self, folders=self.folders[self.folders.index(bookmark) + 1 :])
+
     def __add__(self, later: StoredRows) -> StoredRows:
         """Both sets of rows; a column that only one of them has is null in the other."""
         added = [field for field in later.schema if field.name not in self.schema.names]

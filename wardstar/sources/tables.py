@@ -37,6 +37,11 @@ class TableFolder(Mapping[str, DataFrame]):
     def stored(self, name: str) -> StoredRows:
         return self._published.get(name) or StoredRows(SCHEMAS[name], (self._path(name),))
 
+    def added_since(self, name: str, bookmark: str | None) -> DataFrame | None:
+        """A published table's rows after a bookmark. None if that cannot be told, as for plain files."""
+        added = self._published[name].since(bookmark) if name in self._published else None
+        return added and added.read(self.spark)
+
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that are added to it."""
         if name in self._published:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.amounts import nan_to_null
 from wardstar.functions.dates import is_unreadable_date, iso_date
 from wardstar.functions.rules import REQUIRED_VALUES, breaks_any
-from wardstar.plans.reports.headline import KPI_TOTALS, kpi_totals, kpis_from_totals
+from wardstar.plans.reports.headline import kpi_totals, kpis_from_totals, summed_totals
 from wardstar.plans.warehouse.facts import with_stay
 from wardstar.schema import CALENDAR, HOSPITAL
 from wardstar.sources.store import TableStore
@@ -52,7 +52,7 @@ def track_hospital_kpis(facts: DataFrame, dimensions: Tables, store: TableStore)
     return (
         stored.join(dimensions[HOSPITAL.table], "hospital_id", "left")
         .groupBy("hospital_name")
-        .agg(*(F.sum(name).alias(name) for name in KPI_TOTALS))
+        .agg(*summed_totals())
         .select("hospital_name", *kpis_from_totals())
         .withColumnRenamed("abnormal_rate", "abnormal_pct")
     )

@@ -20,12 +20,12 @@ from wardstar.operators.joins import lookup
 from wardstar.operators.ordering import running_totals
 from wardstar.plans.cleaning.staging import export_csv
 from wardstar.plans.cleaning.steps import clean
-from wardstar.plans.reports.headline import KPI_TOTALS, kpi_totals, kpis_from_totals, warehouse_totals
+from wardstar.plans.reports.headline import KPI_TOTALS, kpi_totals, kpis_from_totals, summed_totals, warehouse_totals
 from wardstar.plans.uploads.headers import ACCEPTED, ARRIVAL_ORDER, check_headers
 from wardstar.plans.uploads.records import fault, parse_uploads
 from wardstar.plans.warehouse.load import add_admissions
 from wardstar.plans.warehouse.tables import create_missing_tables
-from wardstar.schema import FACTS, FIELD_NAMES, STAGING, TOTAL
+from wardstar.schema import FACTS, FIELD_NAMES, STAGING
 from wardstar.session import run_together
 from wardstar.sources.csv_files import RECORD_DETAILS
 from wardstar.sources.scratch import scratch_scope, write_scratch
@@ -49,7 +49,7 @@ _REPORT_SCHEMA = (
     "upload_id long, status string, rows_loaded long, "
     "total_records long, total_billing decimal(22,2), abnormal_rate double, avg_stay double"
 )
-_TOTALLED_FACTS = "uploads.totalled_facts"
+_TOTALLED_FACTS = f"bookmark.{OTHER_TOTALS}"
 
 
 def load_uploads(uploads: DataFrame, warehouse: TableStore) -> DataFrame:
@@ -85,7 +85,7 @@ def _load_batch(warehouse: TableStore, deliveries: DataFrame, _batch_id: int) ->
 
         export = partial(export_csv, draft, staged.read(spark))
         run_together(spark, [partial(add_admissions, draft, staged), export, log_and_report])
-    draft.notes[_TOTALLED_FACTS] = list(draft.stored[FACTS].folders)
+    draft.notes[_TOTALLED_FACTS] = draft.stored[FACTS].bookmark
     draft.publish()
 
 
@@ -116,14 +116,13 @@ def _log(draft: Draft, verdicts: DataFrame, failures: DataFrame) -> None:
 
 
 def _summed(*totals: DataFrame) -> DataFrame:
-    sums = union_all(totals).agg(*named({name: F.sum(name) for name in KPI_TOTALS}))
-    return sums.withColumn("dated_billing", F.col("dated_billing").cast(TOTAL))
+    return union_all(totals).agg(*summed_totals())
 
 
 def _total_other_facts(draft: Draft) -> None:
     """Keep the totals of the facts that no upload brought; they are rescanned only if another job changed them."""
     before = draft.base
-    if draft.notes.get(_TOTALLED_FACTS) != list(before.stored[FACTS].folders):
+    if OTHER_TOTALS not in before or before.notes[_TOTALLED_FACTS] != before.stored[FACTS].bookmark:
         less_uploads = before[UPLOAD_LOG].select(*named({name: -F.col(name) for name in KPI_TOTALS}))
         draft.replace(OTHER_TOTALS, _summed(warehouse_totals(before), less_uploads))
 
