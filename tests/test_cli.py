@@ -65,7 +65,7 @@ def test_other_date_formats_must_be_named(wardstar, tmp_path):
     assert code == 0 and "|0.0|2.0|" in printed
 
 
-def test_ingest_judges_each_file_of_a_folder(wardstar, inbox, tmp_path):
+def test_ingest_loads_or_rejects_each_file_of_a_folder(wardstar, inbox, tmp_path):
     (inbox / "march.txt").write_text(csv_file([staged()]))
     (inbox / "legacy.csv").write_text(csv_file([staged(hospital="Clínica Kelwick")]), encoding="latin-1")
     code, printed = wardstar("ingest", inbox, "--warehouse", tmp_path / "warehouse")

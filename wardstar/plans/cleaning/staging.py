@@ -24,8 +24,8 @@ UNREADABLE_DATES = "unreadable_dates"
 _BOOKKEEPING = ("copies", "unreadable_dates", "broken_rules")
 
 
-def _outcome(judged: DataFrame) -> Column:
-    unreadable = F.isnotnull("unreadable_dates") if "unreadable_dates" in judged.columns else F.lit(False)
+def _outcome(checked: DataFrame) -> Column:
+    unreadable = F.isnotnull("unreadable_dates") if "unreadable_dates" in checked.columns else F.lit(False)
     return F.when(unreadable, "unreadable").when(F.isnotnull("broken_rules"), "refused").otherwise("accepted")
 
 
@@ -76,8 +76,8 @@ def screen(draft: Draft, cleaned: DataFrame, rules: Sequence[Rule] = LOAD_RULES)
 
     Every later step reads these files, so it sees the same rows and only the columns that it needs.
     """
-    judged = cleaned.withColumn("broken_rules", broken_rules(rules))
-    return Screened(*draft.split("screened", judged, _outcome(judged), ("accepted", "refused", "unreadable")))
+    checked = cleaned.withColumn("broken_rules", broken_rules(rules))
+    return Screened(*draft.split("screened", checked, _outcome(checked), ("accepted", "refused", "unreadable")))
 
 
 def stage(draft: Draft, cleaned: DataFrame) -> Screened:

@@ -57,7 +57,7 @@ def clean(
 ) -> DataFrame:
     """All steps, with a single shuffle.
 
-    The order is part of the meaning: repeats are judged after names are standardised but before amounts
+    The order is part of the meaning: repeats are dropped after names are standardised but before amounts
     and hospitals are, so rows that differ only in a sign or a comma remain separate admissions.
     """
     return (

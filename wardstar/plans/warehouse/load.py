@@ -35,7 +35,7 @@ class LoadMode(StrEnum):
 
 @dataclass(frozen=True)
 class Load:
-    """A published load: how its rows were judged, and the facts that it wrote."""
+    """A published load: its screened rows, and the facts that it wrote."""
 
     screened: Screened
     facts: DataFrame
@@ -116,7 +116,7 @@ def load_csv_files(
     strict: bool = False,
     date_format: str | None = None,
 ) -> Load:
-    """`load_raw` for a CSV file or a folder of them. Extra columns count when repeats are judged."""
+    """`load_raw` for a CSV file or a folder of them. Rows that differ in an extra column are no repeats."""
     cleaning = partial(clean, position=None, within=RECORD_DETAILS, date_format=date_format)
     with scratch_scope():
         return load_raw(read_csv_files(spark, source), location, mode, strict, cleaning)

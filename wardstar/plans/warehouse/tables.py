@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.operators.ordering import number_stored_rows
-from wardstar.schema import ID_COLUMNS, WAREHOUSE_SCHEMAS
+from wardstar.schema import FACTS, ID_COLUMNS, WAREHOUSE_SCHEMAS
 from wardstar.sources.store import Draft, TableStore, output_store
 from wardstar.sources.stored_rows import StoredRows
 from wardstar.sources.tables import TableFolder
