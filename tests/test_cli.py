@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_same_rows, csv_file, staged
+from tests.support import assert_same_rows, csv_file, raw, staged, write_tables
 from wardstar.cli import main
-from wardstar.schema import FIELD_NAMES
+from wardstar.schema import FIELD_NAMES, RAW
 
 
 @pytest.fixture
@@ -72,6 +72,13 @@ def test_ingest_loads_or_rejects_each_file_of_a_folder(wardstar, inbox, tmp_path
     assert code == 0 and "|loaded|2|2|150.01|50.0|4.0|" in printed and printed.count("|wrong_type|0|") == 2
 
 
+def test_a_repeated_backfill_shows_the_same_log(wardstar, tmp_path):
+    backfill = "backfill", write_tables(tmp_path, {RAW: [raw(1), raw(2)]}), "--warehouse", tmp_path / "warehouse"
+    code, printed = wardstar(*backfill, "--waves", 3)
+    assert code == 0 and "|1|2|1|0|0|1|100.00|" in printed
+    assert wardstar(*backfill) == (code, printed)
+
+
 def test_profile_explores_files_without_a_warehouse(wardstar, inbox):
     code, printed = wardstar("profile", inbox)
     assert code == 0 and "|negative|billing_amount|2|" in printed and "|patient_name|dr.|1|1|" in printed

@@ -14,6 +14,8 @@ from wardstar.plans.reports.catalog import run_report
 from wardstar.plans.warehouse.tables import open_warehouse
 from wardstar.schema import FACTS
 from wardstar.sources.tables import TableFolder
+from wardstar.streaming.jobs import stream_hospital_kpis
+from wardstar.streaming.sql import HOSPITAL_FIGURES
 
 
 def test_reports_are_refused_without_facts_or_by_an_unknown_name(spark, awkward_dir, tmp_path):
@@ -42,6 +44,7 @@ def test_summaries_catch_up_without_reading_the_earlier_files(spark, awkward_dir
     in_place = spark, store.location, store.location
     jobs.executive_report(*in_place)
     jobs.approx_patients_per_hospital(*in_place)
+    stream_hospital_kpis(*in_place)
 
     for file in earlier[FACTS].inputFiles():
         Path(urlparse(file).path).write_text("damaged on purpose, so that reading it again would fail")
@@ -53,5 +56,6 @@ def test_summaries_catch_up_without_reading_the_earlier_files(spark, awkward_dir
     draft.publish()
 
     assert_matches_sql(jobs.executive_report(*in_place), awkward_dir, sql.EXECUTIVE_SUMMARY)
+    assert_matches_sql(stream_hospital_kpis(*in_place), awkward_dir, HOSPITAL_FIGURES)
     estimates = jobs.approx_patients_per_hospital(*in_place).drop("grain")
     assert_same_rows(estimates, sql_rows(awkward_dir, sql.EXACT_PATIENTS_PER_HOSPITAL))

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from wardstar.errors import ConfigurationError, PublishConflictError
@@ -32,6 +33,14 @@ def test_readers_see_a_draft_only_once_it_is_published(spark, store):
     assert store.unused_folders() == list(first.stored["wards"].folders)
 
 
+def test_the_unused_part_of_a_split_is_listed_by_itself(spark, store):
+    draft = store.draft()
+    kept, dropped = draft.split("beds", spark.range(2), F.col("id"), ["0", "1"])
+    draft.replace("beds", kept)
+    draft.publish()
+    assert store.unused_folders() == list(dropped.folders)
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store):
     slower = store.draft()
     slower.replace("beds", spark.range(1))

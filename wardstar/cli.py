@@ -16,7 +16,9 @@ from wardstar.plans.profiling import columns, findings
 from wardstar.plans.reports import catalog
 from wardstar.plans.reports.jobs import executive_report
 from wardstar.plans.warehouse import audit, maintenance
+from wardstar.plans.warehouse.backfill import Backfill
 from wardstar.plans.warehouse.load import LoadMode, load_csv_files
+from wardstar.schema import RAW
 from wardstar.session import build_session
 from wardstar.sources.csv_files import read_csv_files, stream_files_as_uploads
 from wardstar.sources.scratch import materialize
@@ -72,6 +74,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]
     return [load_uploads(stream_files_as_uploads(spark, options.source), TableStore(spark, options.warehouse))]
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    """Load the batches of a raw table that are not loaded yet, and show the load log."""
+    backfill = Backfill(TableStore(spark, options.warehouse), TableFolder(spark, options.tables)[RAW])
+    return [backfill.run(options.waves).orderBy("batch_id")]
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Show one report of the menu."""
     return [catalog.run_report(TableFolder(spark, options.warehouse), options.name).orderBy("place")]
@@ -128,6 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="load nothing if any row cannot be loaded")
     load.add_argument("--date-format", help="a pattern such as dd/MM/yyyy, if dates are not yyyy-MM-dd")
     command(_ingest).add_argument("source", help="the folder that files arrive in")
+    backfill = command(_backfill)
+    backfill.add_argument("tables", help=f"the folder that holds {RAW}")
+    backfill.add_argument("--waves", type=int, default=1, help="publish in so many steps; a stop loses one at most")
     command(_report).add_argument("name", help=", ".join(catalog.REPORTS))
     command(_status)
     command(_compact)

@@ -131,7 +131,5 @@ def top_doctors_per_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_patients_per_hospital(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a patient sketch per hospital and year, and estimate distinct patients from those alone."""
-    draft = output_store(spark, output_dir).draft()
-    summaries = patient_sketches.PATIENT_SKETCHES.refresh(draft, TableFolder(spark, data_dir))
-    draft.publish()
+    summaries = patient_sketches.PATIENT_SKETCHES.publish(output_store(spark, output_dir), TableFolder(spark, data_dir))
     return patient_sketches.estimate_patients(summaries)

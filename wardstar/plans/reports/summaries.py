@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wardstar.schema import CALENDAR, FACTS
-from wardstar.sources.store import Draft
+from wardstar.sources.store import Draft, TableStore
 from wardstar.sources.tables import TableFolder
 
 
@@ -26,11 +26,16 @@ class Summary:
         Of a published warehouse, only the facts appended since the last refresh are read. After a
         replacing load, a repair or a compaction the summary is made anew.
         """
-        note = f"bookmark.{self.name}"
-        new_facts = tables.added_since(FACTS, draft.notes.get(note))
-        if new_facts is None:
-            rows = self.summarise(tables[FACTS], tables[CALENDAR])
-        else:
-            rows = self.merge(draft[self.name].unionByName(self.summarise(new_facts, tables[CALENDAR])))
-        draft.notes[note] = tables.stored(FACTS).bookmark
+        note, facts = f"bookmark.{self.name}", tables.stored(FACTS)
+        appended = facts.since(draft.notes.get(note)) if tables.is_published(FACTS) else None
+        rows = self.summarise((appended or facts).read(draft.spark), tables[CALENDAR])
+        if appended:
+            rows = self.merge(draft[self.name].unionByName(rows))
+        draft.notes[note] = facts.bookmark
         return draft.replace(self.name, rows).read(draft.spark)
+
+    def publish(self, store: TableStore, tables: TableFolder) -> DataFrame:
+        """`refresh` as a version of its own."""
+        draft = store.draft()
+        self.refresh(draft, tables)
+        return draft.publish()[self.name]

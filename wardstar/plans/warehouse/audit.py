@@ -161,6 +161,7 @@ def verify_additions(draft: Draft) -> None:
     uses = [entry(table, column) | {"rows": 0} for column, table in FOREIGN_KEYS.items()]
     in_facts = new_facts.select(as_rows([entry(FACTS, "admission_id") | {"rows": 1}, *uses]))
     ids = union_all([in_facts, *(members(table) for table in tables if table != FACTS)]).dropna()
-    fault = ids.groupBy("table_no", "id").agg(F.sum("rows").alias("rows")).where(F.col("rows") != 1).first()
-    if fault:
+    faults = ids.groupBy("table_no", "id").agg(F.sum("rows").alias("rows")).where(F.col("rows") != 1)
+    # Without an order Spark would try a few partitions at a time, and there is normally nothing to find.
+    if fault := faults.orderBy("table_no", "id").first():
         raise IntegrityError(f"id {fault.id} belongs to {fault.rows} rows of {tables[fault.table_no]} instead of one")

@@ -8,6 +8,8 @@ latest manifest and never see unfinished work. Published files are never changed
 from __future__ import annotations
 
 import json
+import logging
+import posixpath
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -21,6 +23,8 @@ from wardstar.session import output_folder, run_together
 from wardstar.sources.filesystem import SharedPath
 from wardstar.sources.stored_rows import StoredRows, write_parts, write_rows
 
+logger = logging.getLogger(__name__)
+
 
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of one version, and what was published with them.
@@ -144,6 +148,7 @@ class TableStore:
         manifest = {"notes": draft.notes, "attachments": attachments, "tables": tables}
         if not self._manifest(draft.version).create_once(json.dumps(manifest)):
             raise PublishConflictError(f"version {draft.version} of {self.location} is already published")
+        logger.info("published version %d of %s", draft.version, self.location)
         return self.snapshot(draft.version)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> Snapshot:
@@ -157,11 +162,20 @@ class TableStore:
 
         These are replaced tables and abandoned drafts, but also the work of any job that is still running.
         """
-        data = f"{self.location}/data/"
         latest = self.snapshot()
-        folders = [folder for rows in latest.stored.values() for folder in rows.folders]
-        used = {folder.removeprefix(data).split("/")[0] for folder in (*folders, *latest.attachments.values())}
-        return sorted(data + name for name in SharedPath(self.spark, data).child_names() if name not in used)
+        used = {folder for rows in latest.stored.values() for folder in rows.folders} | {*latest.attachments.values()}
+        # Of a folder that was written in parts, the quarantine may be in use long after the rest.
+        partly_used = {posixpath.dirname(folder) for folder in used}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for name in SharedPath(self.spark, parent).child_names():
+                folder = f"{parent}/{name}"
+                if folder in partly_used:
+                    yield from unused_in(folder)
+                elif folder not in used and not name.startswith(("_", ".")):
+                    yield folder
+
+        return sorted(unused_in(f"{self.location}/data"))
 
     def _manifest(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/versions/{version:010d}.json")

@@ -37,14 +37,12 @@ class TableFolder(Mapping[str, DataFrame]):
     def stored(self, name: str) -> StoredRows:
         return self._published.get(name) or StoredRows(SCHEMAS[name], (self._path(name),))
 
-    def added_since(self, name: str, bookmark: str | None) -> DataFrame | None:
-        """A published table's rows after a bookmark. None if that cannot be told, as for plain files."""
-        added = self._published[name].since(bookmark) if name in self._published else None
-        return added and added.read(self.spark)
+    def is_published(self, name: str) -> bool:
+        return name in self._published
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that are added to it."""
-        if name in self._published:
+        if self.is_published(name):
             raise ConfigurationError(f"{name} cannot be streamed: a published table's files may be rewritten")
         # Spark streams from folders only, unless the path is a pattern; this one also matches a single file.
         pattern = f"{self.folder}/{{{name}.parquet}}"
@@ -54,7 +52,7 @@ class TableFolder(Mapping[str, DataFrame]):
         return self.stored(name).read(self.spark)
 
     def __contains__(self, name: object) -> bool:
-        return name in self._published or (name in SCHEMAS and SharedPath(self.spark, self._path(name)).exists())
+        return self.is_published(name) or (name in SCHEMAS and SharedPath(self.spark, self._path(name)).exists())
 
     def __iter__(self) -> Iterator[str]:
         return (name for name in SCHEMAS | self._published if name in self)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.plans.warehouse.tables import open_warehouse
-from wardstar.schema import FACTS, PATIENT, RAW, UPLOADS
+from wardstar.schema import PATIENT, RAW, UPLOADS
 from wardstar.session import output_folder
 from wardstar.sources.store import output_store
 from wardstar.sources.tables import TableFolder
@@ -46,5 +46,4 @@ def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_hospital_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Headline figures per hospital, updated from newly loaded facts alone."""
-    tables = TableFolder(spark, data_dir)
-    return monitors.track_hospital_kpis(tables.stream(FACTS), tables, output_store(spark, output_dir))
+    return monitors.track_hospital_kpis(TableFolder(spark, data_dir), output_store(spark, output_dir))

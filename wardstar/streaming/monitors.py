@@ -9,10 +9,11 @@ from wardstar.functions.amounts import nan_to_null
 from wardstar.functions.dates import is_unreadable_date, iso_date
 from wardstar.functions.rules import REQUIRED_VALUES, breaks_any
 from wardstar.plans.reports.headline import kpi_totals, kpis_from_totals, summed_totals
+from wardstar.plans.reports.summaries import Summary
 from wardstar.plans.warehouse.facts import with_stay
-from wardstar.schema import CALENDAR, HOSPITAL
+from wardstar.schema import CALENDAR, FACTS, HOSPITAL
 from wardstar.sources.store import TableStore
-from wardstar.sources.tables import Tables
+from wardstar.sources.tables import TableFolder
 from wardstar.streaming.keyed_table import KeyedTable
 
 
@@ -42,15 +43,29 @@ def track_daily_quality(raw: DataFrame, store: TableStore, alert_pct: int = 5) -
     return KeyedTable(store, "daily_quality", ["received_day"], max_layers=1).follow(flagged)
 
 
-def track_hospital_kpis(facts: DataFrame, dimensions: Tables, store: TableStore) -> DataFrame:
+def _dated_totals(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    return with_stay(facts, calendar, "inner").groupBy("hospital_id").agg(*kpi_totals())
+
+
+HOSPITAL_TOTALS = Summary(
+    "dated_totals_by_hospital", _dated_totals, lambda rows: rows.groupBy("hospital_id").agg(*summed_totals())
+)
+
+
+def track_hospital_kpis(tables: TableFolder, store: TableStore) -> DataFrame:
     """Each hospital's headline figures over its dated facts.
 
-    Totals are kept by id and named only afterwards, so the largest hospital is no hot key in any join.
+    Fact files are read as a stream, except in a published warehouse: there files may be rewritten, and the
+    manifest tells what is new. Totals are kept by id and named only afterwards, so the largest hospital is
+    no hot key in any join.
     """
-    totals = with_stay(facts, dimensions[CALENDAR], "inner").groupBy("hospital_id").agg(*kpi_totals())
-    stored = KeyedTable(store, "hospital_totals", ["hospital_id"], max_layers=1).follow(totals)
+    if tables.is_published(FACTS):
+        totals = HOSPITAL_TOTALS.publish(store, tables)
+    else:
+        running = _dated_totals(tables.stream(FACTS), tables[CALENDAR])
+        totals = KeyedTable(store, HOSPITAL_TOTALS.name, ["hospital_id"], max_layers=1).follow(running)
     return (
-        stored.join(dimensions[HOSPITAL.table], "hospital_id", "left")
+        totals.join(tables[HOSPITAL.table], "hospital_id", "left")
         .groupBy("hospital_name")
         .agg(*summed_totals())
         .select("hospital_name", *kpis_from_totals())
