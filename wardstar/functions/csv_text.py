@@ -7,13 +7,10 @@ repeated groups are possessive, which keeps the time linear and the stack flat o
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardstar.schema import DOUBLE, FIELD_NAMES, HEADERS, INT, NUMERIC_FIELDS, RAW_TYPES
+from wardstar.schema import DOUBLE, FIELD_NAMES, HEADERS, INT, RAW_TYPES
 
 # Fields that stand for a missing value, as spreadsheet and dataframe exports write them.
 MISSING_TOKENS = (
@@ -112,8 +109,3 @@ def typed_number(column: str) -> Column:
     """A numeric field converted from its text; null unless all of the text is a number of that type."""
     data_type = RAW_TYPES[column]
     return F.when(F.col(column).rlike(NUMBER_SHAPES[data_type]), F.col(column).try_cast(data_type))
-
-
-def has_bad_number() -> Column:
-    """Whether the text of any numeric field is there but does not convert."""
-    return reduce(or_, (F.col(name).isNotNull() & typed_number(name).isNull() for name in NUMERIC_FIELDS))

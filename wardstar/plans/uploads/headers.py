@@ -32,10 +32,6 @@ def check_headers(uploads: DataFrame) -> DataFrame:
     return with_verdict(uploads).select("upload_id", "file_name", "received_at", "status", "missing").distinct()
 
 
-def accepted_uploads(uploads: DataFrame) -> DataFrame:
-    return with_verdict(uploads).where(F.col("status") == ACCEPTED)
-
-
 def find_resent(uploads: DataFrame) -> DataFrame:
     """Uploads whose text an earlier upload already brought, numbered in order of arrival."""
     texts = materialize(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardstar.functions import csv_text
 from wardstar.functions.rules import LOAD_RULES
 from wardstar.plans.cleaning.steps import convert_dates, standardise_hospital, standardise_people
-from wardstar.plans.uploads.headers import accepted_uploads
+from wardstar.plans.uploads.headers import ACCEPTED, with_verdict
 from wardstar.schema import HEADERS
 from wardstar.sources.csv_files import typed_records
 
@@ -22,6 +22,18 @@ INFERRED_TYPES = ("empty", "integer", "double", "string")
 RECORDS_PER_RUN = 32
 
 
+def _runs_of_records(uploads: DataFrame) -> DataFrame:
+    """Each `run` of record texts of each accepted upload, once, with the `positions` of its file's columns."""
+    files = with_verdict(uploads).select(
+        "upload_id",
+        csv_text.column_positions("header").alias("positions"),
+        F.when(F.col("status") == ACCEPTED, csv_text.split_records("csv_text")).alias("records"),
+    )
+    starts = F.sequence(F.lit(1), F.array_size("records"), F.lit(RECORDS_PER_RUN))
+    runs = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_RUN))
+    return files.select("upload_id", "positions", F.posexplode(runs).alias("run_no", "run")).distinct()
+
+
 def split_uploads(uploads: DataFrame) -> DataFrame:
     """One row per record of each accepted upload, the header being record 0.
 
@@ -29,24 +41,19 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
     the header or a quote that is never closed. The one shuffle drops redeliveries and spreads large files
     before the costly work on fields begins.
     """
-    files = accepted_uploads(uploads).select(
-        "upload_id",
-        csv_text.column_positions("header").alias("positions"),
-        csv_text.split_records("csv_text").alias("records"),
-    )
-    starts = F.sequence(F.lit(1), F.array_size("records"), F.lit(RECORDS_PER_RUN))
-    runs = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_RUN))
-    text = F.col("record_text")
+    # An open quote runs to the end of the file, so only the last record has to be searched for one.
+    open_at = F.when(csv_text.has_open_quote(F.element_at("run", -1)), F.array_size("run") - 1)
+    too_wide = F.array_size("fields") > F.array_size("positions")
     return (
-        files.select("upload_id", "positions", F.posexplode(runs).alias("run_no", "run"))
-        .distinct()
-        .select("upload_id", "positions", "run_no", F.posexplode_outer("run").alias("record_no", "record_text"))
-        .withColumn("record_no", F.col("run_no") * RECORDS_PER_RUN + F.col("record_no"))
-        .withColumn("fields", csv_text.split_fields(text))
+        _runs_of_records(uploads)
+        .withColumn("open_at", open_at)
+        .select("upload_id", "positions", "run_no", "open_at", F.posexplode_outer("run").alias("at", "record_text"))
+        .withColumn("fields", csv_text.split_fields(F.col("record_text")))
         .withColumns(
             {
+                "record_no": F.col("run_no") * RECORDS_PER_RUN + F.col("at"),
                 "values": F.transform("fields", csv_text.null_if_missing),
-                "broken": (F.array_size("fields") > F.array_size("positions")) | csv_text.has_open_quote(text),
+                "broken": too_wide | F.equal_null("at", "open_at"),
             }
         )
     )

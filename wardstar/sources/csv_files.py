@@ -41,14 +41,16 @@ def typed_records(records: DataFrame, *kept: str) -> DataFrame:
     `record_text` is kept as `malformed_text`. Other columns than the 15 fields become `extra_values`.
     """
     sound = ~F.col("malformed")
-    typed = {name: csv_text.typed_number(name) if name in NUMERIC_FIELDS else F.col(name) for name in FIELD_NAMES}
+    numbers = {name: f"{name}_number" for name in NUMERIC_FIELDS}
+    bad_numbers = (F.isnotnull(name) & F.isnull(number) for name, number in numbers.items())
     return (
         records.withColumns(csv_text.field_texts("values", "positions"))
-        .withColumn("malformed", F.col("broken") | csv_text.has_bad_number())
+        .withColumns({number: csv_text.typed_number(name) for name, number in numbers.items()})
+        .withColumn("malformed", reduce(or_, bad_numbers, F.col("broken")))
         .select(
             *kept,
             "malformed",
-            *named({name: F.when(sound, value) for name, value in typed.items()}),
+            *named({name: F.when(sound, F.col(numbers.get(name, name))) for name in FIELD_NAMES}),
             csv_text.extra_texts("values", "positions").alias("extra_values"),
             F.when(~sound, F.col("record_text")).alias("malformed_text"),
         )
