@@ -43,6 +43,7 @@ def test_a_loaded_warehouse_serves_reports_sql_and_jobs(spark, wardstar, inbox,
     assert "|1|Tuvin Sold|2|150.01|" in wardstar("report", "q_doctors", *warehouse)[1]
     assert "|dim_patient|2|2|true|" in wardstar("status", *warehouse)[1]
     assert "|Ana Sold|" in wardstar("sql", "SELECT min(patient_name) FROM dim_patient", *warehouse)[1]
+    assert "|cleaned_csv|csv|file:" in wardstar("folders", *warehouse)[1]
     assert wardstar("compact", *warehouse)[0] == 0
 
     assert wardstar("run", "monthly_admissions", warehouse[1], "--save", tmp_path / "months")[0] == 0

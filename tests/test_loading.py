@@ -106,6 +106,8 @@ def test_dates_are_recovered_only_if_they_can_mean_one_day(spark, store, tmp_pat
     attempts = cleaning.unreadable_date_recovery(spark, data_dir, store.location)
     assert_same_rows(attempts, [(n, *outcome) for n, outcome in enumerate(cases.values())])
     assert_same_rows(cleaning.clean_admissions(spark, store.location).select("row_no"), [(0,), (1,), (2,), (3,)])
+    with pytest.raises(ConfigurationError):
+        cleaning.unreadable_date_recovery(spark, data_dir, output_dir=data_dir)
 
 
 def test_a_load_needs_a_location(spark):

@@ -100,13 +100,19 @@ def test_a_failed_upload_leaves_only_its_reason_and_reports_follow_other_loads(s
         upload(1, csv_file([staged()])),
         upload(2, csv_file([staged(doctor="Never Loaded"), staged(discharge_date="pending")])),
         upload(3, csv_file([staged()], FIELD_NAMES[1:])),
+        upload(0, csv_file([staged()]), file_name="ward.xlsx"),
     ]
     data_dir = write_tables(tmp_path, {UPLOADS: delivered})
     jobs.upload_to_report(spark, data_dir, store.location)
     published = store.snapshot()
     assert_same_rows(
         published[UPLOAD_LOG].select("upload_id", "status", "reason"),
-        [(1, "loaded", None), (2, "failed", "record 2: unreadable_date"), (3, "missing_columns", "Name")],
+        [
+            (0, "wrong_type", "not a .csv file in UTF-8"),
+            (1, "loaded", None),
+            (2, "failed", "record 2: unreadable_date"),
+            (3, "missing_columns", "Name"),
+        ],
     )
     assert_same_rows(published[UPLOAD_FAULTS].select("upload_id", "record_no"), [(2, 2)])
     assert_same_rows(published[DOCTOR.table], [(1, "Tuvin Sold")])
@@ -144,3 +150,4 @@ def test_a_landing_folder_gives_each_csv_file_once_however_old(spark, tmp_path):
     assert_same_rows(ingest("old.csv", [staged(test_results="Abnormal")], times=(9e8, 9e8)), [first, second])
     with pytest.raises(StreamingQueryException):
         ingest("reordered.csv", [staged()], FIELD_NAMES[::-1])
+    assert_same_rows(ingest("reordered.csv", [staged(test_results="Abnormal")]), [first, second, second])

@@ -90,6 +90,13 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]
     return [audit.status(spark, TableFolder(spark, options.warehouse))]
 
 
+def _folders(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    """Show where each published table lies at present, for tools that read its files directly."""
+    published = TableStore(spark, options.warehouse).snapshot().stored
+    folders = [(name, rows.file_format, folder) for name, rows in published.items() for folder in rows.folders]
+    return [literal_rows(spark, folders, "table_name string, format string, folder string")]
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Merge the folders of many small loads, and list the folders that are no longer read."""
     warehouse = TableStore(spark, options.warehouse)
@@ -141,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--waves", type=int, default=1, help="publish in so many steps; a stop loses one at most")
     command(_report).add_argument("name", help=", ".join(catalog.REPORTS))
     command(_status)
+    command(_folders)
     command(_compact)
     sql = command(_sql)
     sql.add_argument("statement")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.errors import ConfigurationError
 from wardstar.functions.rules import breaks_any, broken_rules
 from wardstar.plans.cleaning import impact, recovery, staging, steps
 from wardstar.schema import DATE_FIELDS, FIELD_NAMES, HOSPITAL, PERSON_FIELDS, RAW, STAGING
@@ -36,9 +37,11 @@ def unreadable_date_recovery(spark: SparkSession, data_dir: str, output_dir: str
 
     Returns every row that had an unreadable date, with its dates as they now stand and whether it was saved.
     """
-    attempts = materialize(recovery.recover_dates(TableFolder(spark, data_dir)[RAW]))
-    recovered = attempts.where(F.col("status") == "recovered").drop("status")
-    output_store(spark, output_dir).replace_tables({RAW: recovered})
+    tables, target = TableFolder(spark, data_dir), output_store(spark, output_dir)
+    if target.location == tables.folder:
+        raise ConfigurationError("publish the recovered rows elsewhere: here they would hide the raw table")
+    attempts = materialize(recovery.recover_dates(tables[RAW]))
+    target.replace_tables({RAW: attempts.where(F.col("status") == "recovered").drop("status")})
     return attempts.select("row_no", *DATE_FIELDS, "status")
 
 

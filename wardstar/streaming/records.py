@@ -28,7 +28,8 @@ def ingest_landing_folder(
     """Append each `.csv` file that is new in `landing` to the raw table at `target`, and return that table.
 
     This is the fast lane for exports of one known layout: the 15 columns in field order, then the
-    `extra_columns`. A file with another header or a bad number stops the run instead of loading wrongly.
+    `extra_columns`. A file with another header or a bad number stops the run instead of loading wrongly;
+    correct or empty it where it lies and run again.
     """
     extras = dict(extra_columns or {})
     layout = struct_of(**{HEADERS[name]: data_type for name, data_type in RAW_TYPES.items()}, **extras)

@@ -106,10 +106,11 @@ def _log(draft: Draft, verdicts: DataFrame, failures: DataFrame) -> None:
         .agg(F.count("*").alias("rows_loaded"), *kpi_totals())
     )
     status = F.when(F.col("status") != ACCEPTED, F.col("status")).when(F.isnull("fault"), LOADED).otherwise(FAILED)
+    reason = F.coalesce("missing", "fault", F.when(F.col("status") != ACCEPTED, "not a .csv file in UTF-8"))
     entries = (
         verdicts.join(failures, "upload_id", "left")
         .join(added, "upload_id", "left")
-        .withColumns({"status": status, "reason": F.coalesce("missing", "fault")})
+        .withColumns({"status": status, "reason": reason})
         .withColumns({name: zero_if_null(name) for name in ("rows_loaded", *KPI_TOTALS)})
     )
     draft.append(UPLOAD_LOG, entries.select(*draft.stored[UPLOAD_LOG].schema.names))
