@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -117,13 +118,24 @@ def runs(request, spark):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_gives_the_rows_of_its_sql_without_pairing_rows_or_calling_python(runs, job):
+each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+
+
+@each_job
+def test_job_gives_the_rows_of_its_sql(runs, job):
     data_dir, running = runs
     result, rows = running[job].result()
     with duck_over(data_dir) as duck:
         expected = duck.sql(STATEMENTS[job])
         assert result.columns == expected.columns
         assert_same_rows(rows, expected.fetchall())
-    plan = plan_of(result)
+
+
+@each_job
+def test_job_neither_pairs_rows_nor_forces_a_broadcast(spark, runs, job):
+    _, running = runs
+    plan = plan_of(running[job].result()[0])
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+        # All that may still be broadcast is one row per slice of an ordering.
+        assert all("_slice" in columns for columns in re.findall(r"\) BroadcastExchange\n(.*)", plan))

@@ -15,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     csv_file,
     frame,
+    settings,
     sql_rows,
     staged,
     upload,
@@ -28,6 +29,7 @@ from wardstar.sources.tables import TableFolder
 from wardstar.streaming import jobs, sql
 from wardstar.streaming.keyed_table import KeyedTable
 from wardstar.streaming.records import ingest_landing_folder
+from wardstar.streaming.running import SMALL_STATE_PARTITIONS
 from wardstar.streaming.uploads import UPLOAD_FAULTS, UPLOAD_LOG
 
 TABLES = awkward_tables()
@@ -124,6 +126,16 @@ def test_a_failed_upload_leaves_only_its_reason_and_reports_follow_other_loads(s
     assert latest.total_records == 3 and latest[3:] == kpis(store.snapshot()).first()
 
 
+def test_state_is_sized_for_its_keys_and_the_session_is_left_as_it_was(spark, awkward_dir, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": 20}):
+        before = spark.conf.getAll
+        jobs.stream_monthly_admissions(spark, awkward_dir, str(tmp_path / "small"))
+        jobs.stream_clean_dedupe(spark, awkward_dir, str(tmp_path / "large"))
+        assert spark.conf.getAll == before
+    assert len(list(tmp_path.glob("small/**/1.delta"))) == SMALL_STATE_PARTITIONS
+    assert len(list(tmp_path.glob("large/**/1.changelog"))) == 20
+
+
 def test_an_upsert_writes_only_changed_keys_until_the_layers_are_merged(spark, store, tmp_path):
     table = KeyedTable(store, "rooms", ["room_number"], max_layers=2)
     stored_rows = []

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from wardstar.sources.scratch import scratch_scope
 from wardstar.sources.store import Draft, Snapshot, TableStore
 from wardstar.sources.stored_rows import StoredRows
-from wardstar.streaming.running import catch_up
+from wardstar.streaming.running import State, catch_up
 
 # Turns the changed rows of one micro-batch into the rows to store.
 Completion = Callable[[Draft, DataFrame], DataFrame]
@@ -30,6 +30,7 @@ class KeyedTable:
     name: str
     keys: Sequence[str]
     max_layers: int = 16
+    state: State = State.LARGE
 
     def follow(
         self, aggregated: DataFrame, complete: Completion | None = None, schema: StructType | None = None
@@ -47,7 +48,7 @@ class KeyedTable:
 
         self._create_if_missing(schema or aggregated.schema)
         writer = aggregated.writeStream.outputMode("update").foreachBatch(upsert_batch)
-        catch_up(writer, f"{self.store.location}/checkpoints/{self.name}")
+        catch_up(self.store.spark, writer, f"{self.store.location}/checkpoints/{self.name}", self.state)
         return self.read(self.store.snapshot())
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:

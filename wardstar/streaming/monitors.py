@@ -15,6 +15,12 @@ from wardstar.schema import CALENDAR, FACTS, HOSPITAL
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import TableFolder
 from wardstar.streaming.keyed_table import KeyedTable
+from wardstar.streaming.running import State
+
+
+def _small_table(store: TableStore, name: str, key: str) -> KeyedTable:
+    """So few rows are merged after every upsert, and can then be read like any other table."""
+    return KeyedTable(store, name, [key], max_layers=1, state=State.SMALL)
 
 
 def track_monthly_admissions(raw: DataFrame, store: TableStore, late_after_days: int = 90) -> DataFrame:
@@ -26,7 +32,7 @@ def track_monthly_admissions(raw: DataFrame, store: TableStore, late_after_days:
         .groupBy(F.date_format(admitted, "yyyy-MM").alias("year_month"))
         .agg(F.count("*").alias("admissions"), F.count_if(is_late).alias("late_admissions"))
     )
-    return KeyedTable(store, "monthly_admissions", ["year_month"], max_layers=1).follow(months)
+    return _small_table(store, "monthly_admissions", "year_month").follow(months)
 
 
 def track_daily_quality(raw: DataFrame, store: TableStore, alert_pct: int = 5) -> DataFrame:
@@ -40,7 +46,7 @@ def track_daily_quality(raw: DataFrame, store: TableStore, alert_pct: int = 5) -
         F.count_if(unreadable).alias("unreadable_dates"),
     )
     flagged = days.withColumn("alert", F.col("negative_amounts") * 100 > F.col("records") * alert_pct)
-    return KeyedTable(store, "daily_quality", ["received_day"], max_layers=1).follow(flagged)
+    return _small_table(store, "daily_quality", "received_day").follow(flagged)
 
 
 def _dated_totals(facts: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ def track_hospital_kpis(tables: TableFolder, store: TableStore) -> DataFrame:
         totals = HOSPITAL_TOTALS.publish(store, tables)
     else:
         running = _dated_totals(tables.stream(FACTS), tables[CALENDAR])
-        totals = KeyedTable(store, HOSPITAL_TOTALS.name, ["hospital_id"], max_layers=1).follow(running)
+        totals = _small_table(store, HOSPITAL_TOTALS.name, "hospital_id").follow(running)
     return (
         totals.join(tables[HOSPITAL.table], "hospital_id", "left")
         .groupBy("hospital_name")

@@ -14,11 +14,12 @@ from wardstar.schema import FIELD_NAMES, HEADERS, RAW_TYPES, struct_of
 from wardstar.sources.csv_files import without_csv_headers
 from wardstar.sources.stored_rows import CSV_OPTIONS
 from wardstar.sources.tables import FILE_STREAM_OPTIONS
-from wardstar.streaming.running import catch_up, large_state
+from wardstar.streaming.running import State, catch_up
 
 
-def _append_to(rows: DataFrame, folder: str) -> DataFrame:
-    catch_up(rows.writeStream.format("parquet").option("path", f"{folder}/rows"), f"{folder}/checkpoint")
+def _append_to(rows: DataFrame, folder: str, state: State = State.NONE) -> DataFrame:
+    writer = rows.writeStream.format("parquet").option("path", f"{folder}/rows")
+    catch_up(rows.sparkSession, writer, f"{folder}/checkpoint", state)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -53,5 +54,4 @@ def pass_on_once(raw: DataFrame, target: str) -> DataFrame:
         .dropDuplicates(list(FINGERPRINT))
         .select(*FIELD_NAMES)
     )
-    with large_state(raw.sparkSession):
-        return _append_to(distinct, target)
+    return _append_to(distinct, target, State.LARGE)

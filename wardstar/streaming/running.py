@@ -1,34 +1,60 @@
-"""Running a streaming query until it has caught up."""
+"""Running a streaming query until it has caught up, with a state store that suits its size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import threading
+from enum import Enum, auto
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_LARGE_STATE_SETTINGS = {
+_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+SMALL_STATE_PARTITIONS = 16
 
+_starting = threading.Lock()
 
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
+
+class State(Enum):
+    """How much a query has to remember."""
+
+    NONE = auto()
+    # A few thousand keys. Spark would give them one store per shuffle partition, each committed in every batch.
+    SMALL = auto()
+    # Keys that grow with the data. They are kept in RocksDB, not on the heap, unless the session says otherwise.
+    LARGE = auto()
+
+
+def _settings(spark: SparkSession, state: State) -> dict[str, str]:
+    if state is State.SMALL:
+        return {_PARTITIONS: str(min(int(spark.conf.get(_PARTITIONS)), SMALL_STATE_PARTITIONS))}
+    if state is State.LARGE:
+        return {key: spark.conf.get(key, value) for key, value in _ROCKSDB.items()}
+    return {}
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, state: State) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so they are changed only for that moment."""
+    with _starting:
+        settings = _settings(spark, state)
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            return writer.start()
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, state: State = State.NONE) -> None:
     """Process everything that is new since the checkpoint, then stop. A failure is raised to the caller."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
-
-
-@contextmanager
-def large_state(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started in the block in RocksDB, not on the heap, unless told otherwise."""
-    unset = {key: value for key, value in _LARGE_STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    _start(spark, writer.option("checkpointLocation", checkpoint).trigger(availableNow=True), state).awaitTermination()

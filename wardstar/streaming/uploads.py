@@ -61,7 +61,7 @@ def load_uploads(uploads: DataFrame, warehouse: TableStore) -> DataFrame:
         draft.replace(UPLOAD_REPORTS, StoredRows(StructType.fromDDL(_REPORT_SCHEMA)))
         draft.publish()
     writer = uploads.writeStream.foreachBatch(partial(_load_batch, warehouse))
-    catch_up(writer, f"{warehouse.location}/checkpoints/uploads")
+    catch_up(warehouse.spark, writer, f"{warehouse.location}/checkpoints/uploads")
     return warehouse.snapshot()[UPLOAD_REPORTS]
 
 
