@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_LARGE, assert_same_rows, exact_page_rank, plan_of, settings
 from wardstar.operators.copies import possible_copies, thin_copies, with_original
 from wardstar.operators.graphs import connected_components, page_rank
-from wardstar.operators.joins import lookup
+from wardstar.operators.joins import fits_broadcast, lookup, narrowed
 from wardstar.operators.ordering import number_in_order, number_stored_rows, running_totals, with_previous
 from wardstar.operators.quantiles import exact_quantiles
 from wardstar.operators.similarity import one_edit_families
@@ -69,6 +69,18 @@ def test_few_rows_are_looked_up_without_shuffling_a_large_table(spark):
     assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
 
 
+def test_keys_too_many_to_broadcast_still_filter_a_larger_table_in_its_scan(spark):
+    table = spark.range(200_000).selectExpr("nullif(id, 0) AS id")
+    keys = spark.range(0, 200_000, 50).selectExpr("nullif(id, 0) AS id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 10_000}):
+        assert not fits_broadcast(keys)
+        kept, wanted = (set(rows.collect()) for rows in (narrowed(table, keys), keys))
+        assert wanted <= kept and len(kept) < table.count() / 10
+        assert_same_rows(lookup(table, keys, ["id"], "semi", nulls_match=True), wanted)
+        assert_same_rows(lookup(keys, table, ["id"], "inner", nulls_match=True), wanted)
+        assert lookup(table, keys, ["id"], "anti", nulls_match=True).count() == table.count() - len(wanted)
+
+
 def test_stored_rows_get_the_same_gapless_numbers_however_they_are_split(spark, rows):
     numbered, last = number_stored_rows(spark, write_scratch(rows), "number", after=2**40)
     first_reading = numbered.collect()

@@ -23,7 +23,9 @@ def possible_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lookup(hashed, measured(repeated), ["_hash"], "inner").drop("_hash")
 
 
-def with_original(rows: DataFrame, columns: Sequence[str], id_column: str, name: str) -> DataFrame:
+def with_original(
+    rows: DataFrame, columns: Sequence[str], id_column: str, name: str, copies_only: bool = False
+) -> DataFrame:
     """Add `name`: for a row that copies one with a smaller id, the smallest such id; otherwise null.
 
     Rows are copies if they are equal in `columns`, nulls being equal. Groups are reduced before the
@@ -35,8 +37,9 @@ def with_original(rows: DataFrame, columns: Sequence[str], id_column: str, name:
         .where(F.col("_copies") > 1)
         .drop("_copies")
     )
-    marked = lookup(rows, measured(originals), columns, nulls_match=True)
-    return marked.withColumn(name, F.nullif(name, id_column))
+    matched = lookup(rows, measured(originals), columns, "inner" if copies_only else "left", nulls_match=True)
+    marked = matched.withColumn(name, F.nullif(name, id_column))
+    return marked.dropna(subset=name) if copies_only else marked
 
 
 def thin_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ so hot keys are salted here.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,12 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 1_000
 
-# Filtering a table by broadcast keys pays off once the table is this many times larger than the keys.
+# Filtering a table by the other side's keys pays off once the table is this many times larger than they are.
 NARROWING_GAIN = 10
 
+# A Bloom filter as large as a broadcast still rejects most rows if the keys are this many times larger.
+FILTER_REACH = 16
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -39,9 +42,13 @@ def _size(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size for `rows` is within `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
-    return not rows.isStreaming and _size(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return not rows.isStreaming and _size(rows) <= _broadcast_limit(rows)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -73,25 +80,43 @@ def lookup(
 def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Apply left, inner, semi or anti lookups in turn. Keys must have the same types on both sides.
 
-    A small table is broadcast. A large table met by few rows is first cut down to their keys, so a small
-    load never shuffles a whole dimension. If both sides are large they are shuffled, with hot keys salted.
+    A small table is broadcast. Otherwise a side that is far larger than the other is first cut down to the
+    other's keys, if its unmatched rows are not wanted; so a small load never shuffles a whole dimension.
+    Many rows are then shuffled with their hot keys salted.
     """
     result = rows
     for each in lookups:
         if fits_broadcast(each.table):
             result = join_on(result, F.broadcast(each.table), each.keys, each.how, each.nulls_match)
-        elif fits_broadcast(keys := rows.select(*each.keys)):
-            result = join_on(result, narrowed(each.table, keys), each.keys, each.how, each.nulls_match)
+            continue
+        keys = rows.select(*each.keys)
+        table = narrowed(each.table, keys)
+        if each.how in ("inner", "semi"):
+            result = narrowed(result, each.table.select(*each.keys))
+        if fits_broadcast(keys):
+            result = join_on(result, table, each.keys, each.how, each.nulls_match)
         else:
-            result = _salted_join(result, each, _is_hot(keys))
+            result = _salted_join(result, replace(each, table=table), _is_hot(keys))
     return result
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """A large table cut down to a few keys as it is scanned. With any other sizes, the table as it is."""
-    if fits_broadcast(table) or not fits_broadcast(keys) or _size(table) < NARROWING_GAIN * _size(keys):
+    """All rows of `table` that have one of the `keys`, and possibly others.
+
+    If the table is large and the keys are far fewer, most other rows are dropped as they are scanned. The
+    keys are folded into a Bloom filter of no more words than fit a broadcast; each sets three bits of a word.
+    """
+    limit = _broadcast_limit(table)
+    if table.isStreaming or keys.isStreaming or fits_broadcast(table):
+        return table
+    if _size(keys) > min(FILTER_REACH * limit, _size(table) // NARROWING_GAIN):
         return table
-    return join_on(table, F.broadcast(keys.distinct()), keys.columns, "semi")
+    key = F.xxhash64(*keys.columns)
+    word = F.pmod("_key", max(limit // 16, 1))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(_key >> {shift}) & 63)" for shift in (40, 46, 52)))
+    words = keys.select(key.alias("_key")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return table.withColumn("_key", key).join(F.broadcast(words), passes, "semi").drop("_key")
 
 
 def _is_hot(keys: DataFrame) -> Column:

@@ -21,10 +21,9 @@ ADMISSION_KEY = ("patient_name", "hospital", "date_of_admission")
 def extra_copies(raw: DataFrame) -> DataFrame:
     """Every exact copy of an earlier record, numbered in name order with missing names last."""
     records = nan_as_missing(raw).select("row_no", *FIELD_NAMES, *admission_fingerprint())
-    marked = with_original(records, FINGERPRINT, "row_no", "first_row_no")
+    copies = with_original(records, FINGERPRINT, "row_no", "first_row_no", copies_only=True).drop(*FINGERPRINT)
     # A sort reads its input twice, so the few copies are first taken out of the table.
-    copies = materialize(marked.where(F.isnotnull("first_row_no")).drop(*FINGERPRINT))
-    placed = number_in_order(copies, [F.asc_nulls_last("patient_name"), "row_no"], "place")
+    placed = number_in_order(materialize(copies), [F.asc_nulls_last("patient_name"), "row_no"], "place")
     return placed.select("row_no", "first_row_no", "place", *FIELD_NAMES)
 
 
