@@ -128,9 +128,9 @@ def test_the_stored_model_scores_like_one_trained_beside_other_held_out_outcomes
 ):
     tables = TableFolder(spark, built_dir)
     predictions.train_and_score_latest_year(task, tables, store)
-    all_examples = predictions.examples(task, task.facts(tables), tables)
+    all_examples = predictions.examples(task, task.facts(tables).drop(task.outcome), tables)
     scored = predictions.score(task, predictions.load_model(store, task), all_examples)
-    honest = dict(scored.drop(task.outcome).collect())
+    honest = dict(scored.collect())
     retrained = predictions.train_and_score_latest_year(task, TableFolder(spark, tampered_dir[column]), store)
     tampered = dict(retrained.drop(task.outcome).collect())
     assert tampered and tampered == pytest.approx({number: honest[number] for number in tampered})

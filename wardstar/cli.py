@@ -71,7 +71,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Load the files that are new in a folder, each whole or not at all, and show their reports."""
-    return [load_uploads(stream_files_as_uploads(spark, options.source), TableStore(spark, options.warehouse))]
+    uploads = stream_files_as_uploads(spark, options.source)
+    return [load_uploads(uploads, TableStore(spark, options.warehouse), "inbox")]
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:

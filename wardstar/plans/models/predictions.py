@@ -88,7 +88,7 @@ EXPECTED_BILLING = Task(
 
 
 def examples(task: Task, facts: DataFrame, tables: Tables) -> DataFrame:
-    """The outcome and the inputs of each of `facts`, which are some or all of the task's."""
+    """Add the task's inputs to facts. Their outcome is needed only to learn from them."""
     rows = facts.withColumn("admission_kind", F.lower(F.trim("admission_type")))
     if "age_band" in task.inputs:
         ages = tables[PATIENT.table].select("patient_id", "age").where(F.col("age").between(*PLAUSIBLE_AGES))
@@ -99,7 +99,7 @@ def examples(task: Task, facts: DataFrame, tables: Tables) -> DataFrame:
     if "log_days" in task.inputs:
         log_days = F.log1p("stay_days")
         rows = rows.withColumns({"log_days": log_days, "stay_band": F.floor(2 * log_days)})
-    return rows.select("admission_id", task.outcome, *task.inputs)
+    return rows
 
 
 def _weighted(task: Task, rows: DataFrame) -> DataFrame:
@@ -128,12 +128,13 @@ def train(task: Task, rows: DataFrame) -> PipelineModel:
 
 
 def score(task: Task, model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Each example's outcome next to the model's prediction."""
+    """The model's prediction for each example, next to its outcome if that is known."""
+    known = [task.outcome] if task.outcome in rows.columns else []
     if task.is_yes_or_no:
         predicted = vector_to_array("probability")[1]
     else:
         predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return model.transform(rows).select("admission_id", task.outcome, predicted.alias(task.prediction))
+    return model.transform(rows).select("admission_id", *known, predicted.alias(task.prediction))
 
 
 def publish_model(store: TableStore, task: Task, model: PipelineModel) -> None:

@@ -19,7 +19,7 @@ from wardstar.streaming import monitors, records, register, uploads
 def upload_to_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check, clean and load each uploaded file; returns its outcome and the headline figures after it."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    return uploads.load_uploads(TableFolder(spark, data_dir).stream(UPLOADS), warehouse)
+    return uploads.load_uploads(TableFolder(spark, data_dir).stream(UPLOADS), warehouse, UPLOADS)
 
 
 def stream_clean_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -52,8 +52,11 @@ _REPORT_SCHEMA = (
 _TOTALLED_FACTS = f"bookmark.{OTHER_TOTALS}"
 
 
-def load_uploads(uploads: DataFrame, warehouse: TableStore) -> DataFrame:
-    """Handle every upload that is new on the stream, and return the reports of all uploads so far."""
+def load_uploads(uploads: DataFrame, warehouse: TableStore, source_name: str) -> DataFrame:
+    """Handle every upload that is new on the stream, and return the reports of all uploads so far.
+
+    The warehouse remembers how far it has read under `source_name`, so several streams can feed it in turn.
+    """
     draft = warehouse.draft()
     if UPLOAD_LOG not in draft:
         create_missing_tables(draft)
@@ -61,7 +64,7 @@ def load_uploads(uploads: DataFrame, warehouse: TableStore) -> DataFrame:
         draft.replace(UPLOAD_REPORTS, StoredRows(StructType.fromDDL(_REPORT_SCHEMA)))
         draft.publish()
     writer = uploads.writeStream.foreachBatch(partial(_load_batch, warehouse))
-    catch_up(warehouse.spark, writer, f"{warehouse.location}/checkpoints/uploads")
+    catch_up(warehouse.spark, writer, f"{warehouse.location}/checkpoints/{source_name}")
     return warehouse.snapshot()[UPLOAD_REPORTS]
 
 
