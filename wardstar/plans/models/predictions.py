@@ -31,7 +31,9 @@ from wardstar.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-HASH_SLOTS = 2**12
+# Far more slots than features: two common values that share one make the predictions noticeably worse.
+HASH_SLOTS = 2**15
+
 MAX_ITERATIONS = 30
 TOLERANCE = 1e-4
 
