@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_LARGE, assert_same_rows, exact_page_rank, plan_of, settings
 from wardstar.operators.copies import possible_copies, thin_copies, with_original
 from wardstar.operators.graphs import connected_components, page_rank
-from wardstar.operators.joins import fits_broadcast, lookup, narrowed
+from wardstar.operators.joins import Lookup, having_keys, hot_keys, lookup, lookup_all
 from wardstar.operators.ordering import number_in_order, number_stored_rows, running_totals, with_previous
 from wardstar.operators.quantiles import exact_quantiles
 from wardstar.operators.similarity import one_edit_families
@@ -55,30 +55,32 @@ def test_lookups_give_the_same_rows_however_they_run(spark, rows, sizes, nulls_m
 
 def test_a_large_lookup_broadcasts_nothing_and_spreads_its_hot_key(spark, as_if_large):
     count = 60_000
-    joined = lookup(skewed_keys(spark, count), spark.range(count).withColumn("label", -F.col("id")), ["id"])
+    table = spark.range(count).withColumn("label", -F.col("id"))
+    joined = lookup(skewed_keys(spark, count), table, ["id"], salted=True)
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("label") == -F.col("id"))).collect()
     assert "Broadcast" not in plan_of(joined)
     assert sum(row[1] for row in per_task) == joined.count() == count
     assert max(row[1] for row in per_task) < count / 4
 
 
-def test_few_rows_are_looked_up_without_shuffling_a_large_table(spark):
-    table = spark.range(3_000_000).withColumn("label", -F.col("id"))
-    joined = lookup(literal_rows(spark, [(7,), (7,), (-1,)], "id long"), table, ["id"])
-    assert_same_rows(joined, [(7, -7), (7, -7), (-1, None)])
-    assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+def test_the_hot_keys_of_several_lookups_come_from_one_pass_and_change_no_row(spark, as_if_large):
+    count = 30_000
+    facts = skewed_keys(spark, count).selectExpr("id", "if(id % 2 = 0, null, id) AS other")
+    table = spark.range(0, count, 5).selectExpr("id", "nullif(id, 0) AS other")
+    assert len(hot_keys(facts, [["id"], ["other"]])) == 2
+    for how in ("left", "inner", "semi", "anti"):
+        salted, plain = (
+            lookup_all(facts, [Lookup(table.select(key), [key], how, True, salt) for key in table.columns])
+            for salt in (True, False)
+        )
+        assert Counter(salted.collect()) == Counter(plain.collect())
 
 
-def test_keys_too_many_to_broadcast_still_filter_a_larger_table_in_its_scan(spark):
-    table = spark.range(200_000).selectExpr("nullif(id, 0) AS id")
-    keys = spark.range(0, 200_000, 50).selectExpr("nullif(id, 0) AS id")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 10_000}):
-        assert not fits_broadcast(keys)
-        kept, wanted = (set(rows.collect()) for rows in (narrowed(table, keys), keys))
-        assert wanted <= kept and len(kept) < table.count() / 10
-        assert_same_rows(lookup(table, keys, ["id"], "semi", nulls_match=True), wanted)
-        assert_same_rows(lookup(keys, table, ["id"], "inner", nulls_match=True), wanted)
-        assert lookup(table, keys, ["id"], "anti", nulls_match=True).count() == table.count() - len(wanted)
+def test_few_keys_filter_a_large_table_without_shuffling_it(spark):
+    table = spark.range(3_000_000).selectExpr("nullif(id, 0) AS id", "-id AS label")
+    kept = having_keys(table, literal_rows(spark, [(7,), (7,), (None,), (-1,)], "id long"))
+    assert_same_rows(kept, [(7, -7), (None, 0)])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(kept)
 
 
 def test_stored_rows_get_the_same_gapless_numbers_however_they_are_split(spark, rows):
@@ -141,29 +143,32 @@ def test_thinning_keeps_every_value_but_few_copies_and_needs_no_shuffle(spark):
     assert copies[0] == 32 and "Exchange" not in plan_of(thinned)
 
 
-@pytest.mark.parametrize("edges_per_task", [10_000, 100], ids=["one pass", "several passes"])
-def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, edges_per_task):
+@pytest.mark.parametrize("sizes", [{}, AS_IF_LARGE], ids=["few tasks", "many tasks"])
+def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, sizes):
     chain, spokes = range(2**40, 2**40 + 400), range(-300, 0)
     pairs = [(number, number + 1) for number in range(10, 90, 2)]
     edges = [*zip(chain, chain[1:]), *((spoke, 0) for spoke in spokes), *pairs, *pairs, (5, 5)]
     found = defaultdict(list)
-    for row in connected_components(literal_rows(spark, edges, "src long, dst long"), edges_per_task).collect():
-        found[row.component].append(row.node)
+    with settings(spark, sizes | {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        for row in connected_components(literal_rows(spark, edges, "src long, dst long"), 100).collect():
+            found[row.component].append(row.node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, [*spokes, 0], *pairs, [5]]))
     assert all(label in nodes for label, nodes in found.items())
 
 
-@pytest.mark.parametrize("edges_per_task", [100, 1], ids=["in one task", "by joins"])
-def test_page_rank_solves_its_equations(spark, edges_per_task):
-    nodes, edges = [1, 2, 3, 4, 2**40], [(1, 2, 5), (2, 1, 1), (2, 3, 3), (4, 3, 1)]
+@pytest.mark.parametrize(
+    "edges",
+    [[(1, 2, 5), (2, 1, 1), (2, 3, 3), (4, 3, 1)], [(1, 2, 1), (2, 1, 1), (3, 1, 2), (3, 4, 1)], []],
+    ids=["open", "closed cycle", "no edges"],
+)
+def test_page_rank_solves_its_equations(spark, edges, as_if_large):
+    nodes = [1, 2, 3, 4, 2**40]
     ranked = page_rank(
         literal_rows(spark, [(node,) for node in nodes], "node long"),
         literal_rows(spark, edges, "src long, dst long, weight long"),
         damping=0.5,
-        tolerance=1e-5,
-        edges_per_task=edges_per_task,
     )
-    assert dict(ranked.collect()) == pytest.approx(exact_page_rank(nodes, edges, damping=0.5), abs=1e-5)
+    assert dict(ranked.collect()) == pytest.approx(exact_page_rank(nodes, edges, damping=0.5), abs=1e-10)
 
 
 def test_texts_share_a_family_exactly_if_they_are_one_edit_apart(spark):

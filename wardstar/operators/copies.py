@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.fingerprints import row_hash
-from wardstar.operators.joins import lookup, measured
+from wardstar.operators.joins import lookup
+from wardstar.sources.scratch import materialize
 
 
 def possible_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -20,7 +21,7 @@ def possible_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     hashed = rows.withColumn("_hash", row_hash(columns))
     repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
-    return lookup(hashed, measured(repeated), ["_hash"], "inner").drop("_hash")
+    return lookup(hashed, materialize(repeated), ["_hash"], "inner", salted=True).drop("_hash")
 
 
 def with_original(
@@ -37,7 +38,8 @@ def with_original(
         .where(F.col("_copies") > 1)
         .drop("_copies")
     )
-    matched = lookup(rows, measured(originals), columns, "inner" if copies_only else "left", nulls_match=True)
+    how = "inner" if copies_only else "left"
+    matched = lookup(rows, materialize(originals), columns, how, nulls_match=True, salted=True)
     marked = matched.withColumn(name, F.nullif(name, id_column))
     return marked.dropna(subset=name) if copies_only else marked
 

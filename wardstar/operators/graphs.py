@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,110 +12,120 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.amounts import zero_if_null
-from wardstar.operators.joins import lookup, with_group_figures
-from wardstar.sources.scratch import materialize
+from wardstar.operators.frames import union_all
+from wardstar.operators.joins import Lookup, hot_keys, lookup_all, with_group_figures
+from wardstar.sources.scratch import materialize, temporary
+from wardstar.sources.shipping import ship_library
 
 # About how many edges one task holds in memory, at some tens of bytes each.
-EDGES_PER_TASK = 2_000_000
-
-
-def _local_roots(edges: DataFrame) -> DataFrame:
-    """For each node of each partition, one node of the component that the partition's edges give it."""
-
-    def find_roots(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        nodes, ends = np.unique(np.stack([table["src"].to_numpy(), table["dst"].to_numpy()]), return_inverse=True)
-        # Roots are picked in a scrambled order that all partitions share. Picking the smallest id
-        # instead would let a chain of ascending ids shrink by only one node per pass.
-        scrambled = nodes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        order = np.argsort(scrambled)
-        nodes, ends = nodes[order], np.argsort(order)[ends.reshape(2, -1)]
-        parent = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(parent, grandparent := parent[parent]):
-                parent = grandparent
-            ends = parent[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "root": nodes[parent]})
-
-    return edges.mapInArrow(find_roots, "node long, root long")
-
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+EDGES_AT_ONCE = 2_000_000
+
+# How many steps of PageRank form one query, whose result is then written down.
+STEPS_PER_CUT = 6
+
+
+def local_roots(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some edges, and for each of them one node of the component that these edges give it."""
+    nodes, ends = np.unique(np.stack([src, dst]), return_inverse=True)
+    # Roots are picked in a scrambled order that all tasks share. Picking the smallest id instead would
+    # let a chain of ascending ids shrink by only one node per pass.
+    order = np.argsort(nodes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    nodes, ends = nodes[order], np.argsort(order)[ends.reshape(2, -1)]
+    parent = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return nodes, nodes[parent]
+
+
+def contracted(
+    edges: Iterable[tuple[np.ndarray, np.ndarray]], at_once: int = EDGES_AT_ONCE
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """`local_roots` of a stream of edge arrays, taken in portions of about `at_once` edges."""
+    held, count = [], 0
+    for src, dst in edges:
+        held.append((src, dst))
+        count += len(src)
+        if count >= at_once:
+            yield local_roots(*map(np.concatenate, zip(*held)))
+            held, count = [], 0
+    if count:
+        yield local_roots(*map(np.concatenate, zip(*held)))
+
+
+def _find_roots(at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = ((batch["src"].to_numpy(), batch["dst"].to_numpy()) for batch in batches)
+    for nodes, roots in contracted(edges, at_once):
+        yield pa.record_batch({"node": nodes, "root": roots})
+
+
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """A `component` label, itself one of the component's nodes, for each `node` that has an edge.
 
-    Each pass contracts the graph. The edges are sorted into tasks of bounded size, so that a node's
-    neighbours lie together while a hub is split; every task merges what it sees; and nodes seen by
-    several tasks tie those tasks' results together, which gives a far smaller graph for the next pass.
-    The number of passes is thus logarithmic in the number of nodes, however long the chains are.
+    Each pass contracts the graph. The edges are sorted into ranges, so that a node's neighbours lie together
+    while a hub is split; every task merges what it sees; and nodes seen by several tasks tie those tasks'
+    results together, which gives a far smaller graph for the next pass. Passes go on until no ties remain;
+    their number is logarithmic in the number of nodes, however long the chains are.
     """
-    edges = materialize(edges.select("src", "dst"))
-    count = edges.count()
-    if count <= edges_per_task:
-        return materialize(_local_roots(edges.coalesce(1)).withColumnRenamed("root", "component"))
-
-    both_ways = edges.union(edges.select("dst", "src"))
-    roots = materialize(_local_roots(both_ways.repartitionByRange(math.ceil(2 * count / edges_per_task), "src", "dst")))
-    chosen = materialize(roots.groupBy("node").agg(F.min("root").alias("chosen")))
-    ties = roots.join(chosen, "node").where(F.col("root") != F.col("chosen"))
-    merged = connected_components(ties.select("root", "chosen").distinct().toDF("src", "dst"), edges_per_task)
-    labelled = lookup(chosen, merged.withColumnRenamed("node", "chosen"), ["chosen"])
-    return materialize(labelled.select("node", F.coalesce("component", "chosen").alias("component")))
-
-
-def _inflow_in_one_task(links: DataFrame, steps: int) -> DataFrame:
-    def propagate(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        nodes, ends = np.unique(np.stack([table["src"].to_numpy(), table["dst"].to_numpy()]), return_inverse=True)
-        (src, dst), share = ends.reshape(2, -1), table["share"].to_numpy()
-        inflow = np.zeros(len(nodes))
-        for _ in range(steps):
-            inflow = np.bincount(dst, (1 + inflow[src]) * share, len(nodes))
-        yield pa.record_batch({"node": nodes, "inflow": inflow})
-
-    return links.coalesce(1).mapInArrow(propagate, "node long, inflow double")
-
-
-def _inflow_by_joins(links: DataFrame, steps: int, tolerance: float) -> DataFrame:
-    passed_on = F.sum((1 + zero_if_null("inflow")) * F.col("share")).alias("inflow")
-    sources, total = links.withColumn("inflow", F.lit(0.0)), 0.0
-    for _ in range(steps):
-        inflow = materialize(sources.groupBy(F.col("dst").alias("node")).agg(passed_on))
-        # Inflows only ever grow, so the growth of their sum is the whole change of a step.
-        before, total = total, inflow.agg(F.sum("inflow")).first()[0]
-        if total - before <= tolerance * total:
-            break
-        sources = lookup(links, inflow.withColumnRenamed("node", "src"), ["src"])
-    return inflow
-
-
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    edges_per_task: int = EDGES_PER_TASK,
-) -> DataFrame:
+    ship_library(edges.sparkSession)
+    with ExitStack() as scratch:
+        edges = scratch.enter_context(temporary(edges.select("src", "dst").distinct()))
+        labels = None
+        while labels is None or not edges.isEmpty():
+            ranged = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").repartitionByRange("src", "dst")
+            found = ranged.mapInArrow(partial(_find_roots, edges_at_once), "node long, root long")
+            # A node has at most one root for each portion of edges that holds it.
+            roots = scratch.enter_context(temporary(found.groupBy("node").agg(F.collect_set("root").alias("roots"))))
+            chosen = roots.select("node", F.array_min("roots").alias("component"))
+            labels = chosen if labels is None else _relabelled(labels, chosen)
+            ties = roots.select(F.array_min("roots").alias("src"), F.explode("roots").alias("dst"))
+            edges = ties.where(F.col("src") != F.col("dst")).distinct()
+        return materialize(labels)
+
+
+def _relabelled(labels: DataFrame, merged: DataFrame) -> DataFrame:
+    """Both sides come straight from a shuffle, so adaptive execution splits a giant component."""
+    joined = labels.join(merged.toDF("component", "merged"), "component", "left")
+    return joined.select("node", F.coalesce("merged", "component").alias("component"))
+
+
+def _after_steps(links: DataFrame, hubs: list[int], nodes: DataFrame) -> DataFrame:
+    """The nodes' `inflow` after `STEPS_PER_CUT` more steps, beside the one `before`."""
+    inflow = nodes.select("node", "inflow")
+    for _ in range(STEPS_PER_CUT):
+        sources = lookup_all(links, [Lookup(inflow.withColumnRenamed("node", "src"), ["src"], salted=True)], hubs)
+        passed_on = F.sum((1 + zero_if_null("inflow")) * F.col("share"))
+        inflow = sources.groupBy(F.col("dst").alias("node")).agg(passed_on.alias("inflow"))
+    figures = (zero_if_null(F.max(name)).alias(name) for name in ("passed", "before", "inflow"))
+    return union_all([nodes.withColumnRenamed("inflow", "before"), inflow]).groupBy("node").agg(*figures)
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Add the weighted PageRank `score` to each row of `nodes`, by `node`; edges need a `weight`.
 
     Nodes without outgoing edges pass their score to all nodes alike. That only rescales the solution of
-    x = 1 + damping * (what flows in), so this simpler system is iterated and normalised at the end.
-    A graph that fits one task is iterated there; a larger one takes one join per step.
+    x = 1 + damping * (what flows in), so this simpler system is iterated, one join a step, and normalised at
+    the end. Its slowest part is the growth of the total. So whenever the lineage is cut, the inflows are
+    scaled to the total at which as much leaves the graph as enters it. Only the latest cut is kept.
     """
     share = damping * F.col("weight") / F.col("outgoing")
     with_totals = with_group_figures(edges, ["src"], F.sum("weight").alias("outgoing"))
-    links = materialize(with_totals.select("src", "dst", share.alias("share")))
-    steps = math.ceil(math.log(tolerance, damping))
-    if links.count() <= edges_per_task:
-        inflow = materialize(_inflow_in_one_task(links, steps))
-    else:
-        inflow = _inflow_by_joins(links, steps, tolerance)
-    unscaled = nodes.join(inflow, "node", "left").withColumn("score", 1 + zero_if_null("inflow")).drop("inflow")
+    with temporary(with_totals.select("src", "dst", share.alias("share"))) as links, ExitStack() as latest:
+        hubs = hot_keys(links, [["src"]])
+        state = links.groupBy(F.col("src").alias("node")).agg(F.sum("share").alias("passed"), F.lit(0.0).alias("inflow"))
+        while True:
+            with latest.pop_all():
+                cut = latest.enter_context(temporary(_after_steps(links, hubs, state)))
+            change, scale = cut.agg(
+                F.try_divide(F.sum(F.abs(F.col("inflow") - F.col("before"))), F.sum(1 + F.col("inflow"))),
+                F.try_divide(F.sum("passed"), F.sum(F.col("inflow") * (1 - F.col("passed")))),
+            ).first()
+            if scale is None or change <= tolerance:
+                break
+            state = cut.select("node", "passed", (F.col("inflow") * scale).alias("inflow"))
+        scored = nodes.join(cut.select("node", "inflow"), "node", "left")
+        unscaled = materialize(scored.withColumn("score", 1 + zero_if_null("inflow")).drop("inflow"))
     return unscaled.withColumn("score", F.col("score") / unscaled.select(F.sum("score")).scalar())

@@ -1,63 +1,35 @@
-"""Many-to-one joins that neither broadcast something large nor send a hot key to a single task.
+"""Many-to-one joins. Spark chooses how each one runs; this module only adds salt where a key can be hot.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing after
-the join relies on its partitioning. Lookups in an aggregate, or followed by one, meet neither condition,
-so hot keys are salted here.
+the join relies on its partitioning. Lookups in an aggregate, or followed by one, meet neither condition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.sources.scratch import materialize
-
 # Hot keys are looked for in a sample. It decides only how rows are spread, never which rows are returned.
 SAMPLE_FRACTION = 0.01
-MIN_SAMPLED_ROWS = 10
+MIN_SAMPLED_ROWS = 30
 MAX_HOT_KEYS = 1_000
 
-# Filtering a table by the other side's keys pays off once the table is this many times larger than they are.
-NARROWING_GAIN = 10
-
-# A Bloom filter as large as a broadcast still rejects most rows if the keys are this many times larger.
-FILTER_REACH = 16
-
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row for each value of `keys`, which are named alike on both sides."""
+    """A table with at most one row for each value of `keys`, which are named alike on both sides.
+
+    `salted` is for a table that grows with the data and of whose rows a few are looked up very often.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     how: str = "left"
     nulls_match: bool = False
-
-
-def _size(rows: DataFrame) -> int:
-    """Spark's own figure in bytes, as `explain("cost")` prints it. PySpark has no accessor for it."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size for `rows` is within `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
-    return not rows.isStreaming and _size(rows) <= _broadcast_limit(rows)
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """A derived table with a size that a lookup can rely on.
-
-    Spark's estimate for an aggregate or a join is about its input's size or more. Unless that already fits
-    a broadcast, the table is written down, so that a result that proves small spares the other side a shuffle.
-    """
-    return table if fits_broadcast(table) else materialize(table)
+    salted: bool = False
 
 
 def join_on(
@@ -70,66 +42,49 @@ def join_on(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `table` that equal some row of `keys` in its columns, nulls being equal."""
+    return join_on(table, keys.distinct(), keys.columns, "semi")
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+    salted: bool = False,
 ) -> DataFrame:
-    """Join `rows` to a table that is unique in `keys`; see `lookup_all`."""
-    return lookup_all(rows, [Lookup(table, keys, how, nulls_match)])
+    """Join `rows` to a table that is unique in `keys`; see `Lookup`."""
+    return lookup_all(rows, [Lookup(table, keys, how, nulls_match, salted)])
 
 
-def lookup_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Apply left, inner, semi or anti lookups in turn. Keys must have the same types on both sides.
+def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], hot: Sequence[int] | None = None) -> DataFrame:
+    """Apply left, inner, semi or anti lookups in turn. Salted keys must have the same types on both sides.
 
-    A small table is broadcast. Otherwise a side that is far larger than the other is first cut down to the
-    other's keys, if its unmatched rows are not wanted; so a small load never shuffles a whole dimension.
-    Many rows are then shuffled with their hot keys salted.
+    The hot keys of all salted lookups are found in one pass over `rows`, unless `hot` brings them along.
     """
-    result = rows
+    if hot is None:
+        hot = hot_keys(rows, [each.keys for each in lookups if each.salted])
     for each in lookups:
-        if fits_broadcast(each.table):
-            result = join_on(result, F.broadcast(each.table), each.keys, each.how, each.nulls_match)
-            continue
-        keys = rows.select(*each.keys)
-        table = narrowed(each.table, keys)
-        if each.how in ("inner", "semi"):
-            result = narrowed(result, each.table.select(*each.keys))
-        if fits_broadcast(keys):
-            result = join_on(result, table, each.keys, each.how, each.nulls_match)
+        if each.salted and hot:
+            rows = _salted_join(rows, each, _key_hash(each.keys).isin(*hot))
         else:
-            result = _salted_join(result, replace(each, table=table), _is_hot(keys))
-    return result
+            rows = join_on(rows, each.table, each.keys, each.how, each.nulls_match)
+    return rows
 
 
-def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """All rows of `table` that have one of the `keys`, and possibly others.
+def _key_hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(",".join(columns)), *columns)
 
-    If the table is large and the keys are far fewer, most other rows are dropped as they are scanned. The
-    keys are folded into a Bloom filter of no more words than fit a broadcast; each sets three bits of a word.
-    """
-    limit = _broadcast_limit(table)
-    if table.isStreaming or keys.isStreaming or fits_broadcast(table):
-        return table
-    if _size(keys) > min(FILTER_REACH * limit, _size(table) // NARROWING_GAIN):
-        return table
-    key = F.xxhash64(*keys.columns)
-    word = F.pmod("_key", max(limit // 16, 1))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(_key >> {shift}) & 63)" for shift in (40, 46, 52)))
-    words = keys.select(key.alias("_key")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return table.withColumn("_key", key).join(F.broadcast(words), passes, "semi").drop("_key")
-
-
-def _is_hot(keys: DataFrame) -> Column:
-    """Whether a key is among the most frequent; any other holds under about 1 / MAX_HOT_KEYS of the rows.
-
-    A stream cannot be sampled, so all its keys count as hot.
-    """
-    if keys.isStreaming:
-        return F.lit(True)
-    key = F.xxhash64(*keys.columns)
-    counts = keys.sample(SAMPLE_FRACTION, seed=0).groupBy(key.alias("key")).count()
-    hottest = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return key.isin([row.key for row in hottest.collect()])
+
+def hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[int]:
+    """Hashes of the most frequent values of several keys; any other holds under 1 / MAX_HOT_KEYS of the rows."""
+    if not keys:
+        return []
+    sampled = rows.sample(SAMPLE_FRACTION, seed=0).select(F.explode(F.array(*map(_key_hash, keys))).alias("key"))
+    frequent = sampled.groupBy("key").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
+    return [row.key for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS * len(keys))]
 
 
 def _salted_join(rows: DataFrame, each: Lookup, is_hot: Column) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.operators.frames import named
-from wardstar.operators.joins import lookup, measured
+from wardstar.operators.joins import lookup
 from wardstar.operators.ordering import running_totals
+from wardstar.sources.scratch import materialize
 
 # Histogram bins grow by about 0.1 % each, so even the whole range of doubles has under 1.5 million.
 BINS_PER_LOG_UNIT = 1_024
@@ -57,7 +58,7 @@ def exact_quantiles(
     )
 
     candidates = (
-        lookup(binned, measured(wanted_bins), [*groups, "_bin"], "inner", nulls_match=True)
+        lookup(binned, materialize(wanted_bins), [*groups, "_bin"], "inner", nulls_match=True)
         .groupBy(*groups, "_bin", "_below", "_size", column)
         .agg(F.count("*").alias("_count"))
     )

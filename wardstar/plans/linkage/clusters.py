@@ -15,7 +15,7 @@ from wardstar.sources.scratch import materialize
 
 def _edges_to_first(rows: DataFrame, firsts: DataFrame, keys: list[str], row_id: str, first_id: str) -> DataFrame:
     """Link every row to the first row with the same keys: a star, however many rows share them."""
-    linked = lookup(rows, firsts, keys, "inner").where(F.col(row_id) != F.col(first_id))
+    linked = lookup(rows, firsts, keys, "inner", salted=True).where(F.col(row_id) != F.col(first_id))
     return linked.select(F.col(row_id).alias("src"), F.col(first_id).alias("dst"))
 
 
@@ -45,7 +45,7 @@ def cluster_doctors(doctors: DataFrame, facts: DataFrame) -> DataFrame:
         F.count("*").alias("spellings"),
         F.sum("admissions").alias("cases"),
     )
-    return lookup(members.select("doctor_id", "cluster"), clusters, ["cluster"]).drop("cluster")
+    return lookup(members.select("doctor_id", "cluster"), clusters, ["cluster"], salted=True).drop("cluster")
 
 
 def cluster_patients(patients: DataFrame, facts: DataFrame) -> DataFrame:
@@ -72,4 +72,4 @@ def cluster_patients(patients: DataFrame, facts: DataFrame) -> DataFrame:
         F.count("*").alias("person_rows"),
         zero_if_null(money_sum("total")).alias("person_billing"),
     )
-    return lookup(members.select("patient_id", "cluster"), persons, ["cluster"]).drop("cluster")
+    return lookup(members.select("patient_id", "cluster"), persons, ["cluster"], salted=True).drop("cluster")

@@ -95,7 +95,7 @@ def examples(task: Task, facts: DataFrame, tables: Tables) -> DataFrame:
     if "age_band" in task.inputs:
         ages = tables[PATIENT.table].select("patient_id", "age").where(F.col("age").between(*PLAUSIBLE_AGES))
         # Counting from middle age makes an unknown age, which adds nothing, behave like a typical one.
-        rows = lookup(rows, ages, ["patient_id"]).withColumns(
+        rows = lookup(rows, ages, ["patient_id"], salted=True).withColumns(
             {"age_band": F.floor(F.col("age") / 10), "age_offset": (F.col("age") - 50) / 10}
         )
     if "log_days" in task.inputs:

@@ -9,7 +9,7 @@ from wardstar.functions.amounts import zero_if_null
 from wardstar.functions.dates import arrival_order
 from wardstar.functions.fingerprints import FINGERPRINT, admission_fingerprint
 from wardstar.operators.copies import possible_copies, with_original
-from wardstar.operators.joins import lookup, measured
+from wardstar.operators.joins import lookup
 from wardstar.operators.ordering import number_in_order
 from wardstar.plans.cleaning.steps import nan_as_missing, standardise_hospital, standardise_people
 from wardstar.schema import FIELD_NAMES
@@ -71,7 +71,7 @@ def repeats_across_batches(raw: DataFrame) -> DataFrame:
         .where(F.col("batches") > 1)
     )
     return (
-        lookup(sightings, measured(travelled), FINGERPRINT, "inner")
+        lookup(sightings, materialize(travelled), FINGERPRINT, "inner")
         .where(F.col("batch_id") != F.col("first_batch_id"))
         .groupBy("batch_id", "first_batch_id")
         .agg(F.count("*").alias("records"), zero_if_null(F.sum(F.abs("billing_amount"))).alias("billing_at_risk"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.amounts import percent
 from wardstar.operators.frames import as_rows
-from wardstar.operators.joins import lookup, measured
+from wardstar.operators.joins import lookup
 from wardstar.plans.warehouse.facts import with_members, with_stay
 from wardstar.schema import CALENDAR, DATE_FIELDS, FACTS, HOSPITAL
+from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import Tables
 
 
@@ -62,14 +63,14 @@ def readmission_rates(tables: Tables, within_days: int = 30) -> DataFrame:
     stays = dated_stays(tables).dropna(subset="patient_id").select("patient_id", "hospital_id", *DATE_FIELDS)
     later_days = Window.partitionBy("patient_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     next_admission = F.min(F.when(F.col("admitted") > 0, F.col("day"))).over(later_days)
-    followed_discharges = measured(
+    followed_discharges = materialize(
         _movements(stays, "patient_id")
         .withColumn("came_back", F.datediff(next_admission, "day") <= within_days)
         .where(F.col("came_back") & (F.col("discharged") > 0))
         .select("patient_id", F.col("day").alias("discharge_date"), "came_back")
     )
     return (
-        lookup(stays, followed_discharges, ["patient_id", "discharge_date"])
+        lookup(stays, followed_discharges, ["patient_id", "discharge_date"], salted=True)
         .distinct()
         .groupBy("hospital_id")
         .agg(F.count("*").alias("stays"), F.count("came_back").alias("readmitted"))
@@ -91,7 +92,7 @@ def overlaps(tables: Tables) -> DataFrame:
     so_far = Window.partitionBy("patient_id").orderBy("day", "begins")
     begun = F.sum(F.when(F.col("begins"), F.col("count")).otherwise(0)).over(so_far)
     ended = F.sum(F.when(F.col("begins"), 0).otherwise(F.col("count"))).over(so_far)
-    overlapping = measured(
+    overlapping = materialize(
         stays.groupBy(*period)
         .count()
         .select("*", _both_ends())
@@ -100,4 +101,4 @@ def overlaps(tables: Tables) -> DataFrame:
         .agg((F.sum("term") - 1).alias("overlap_count"))
         .where(F.col("overlap_count") > 0)
     )
-    return lookup(stays, overlapping, period, "inner").drop(*DATE_FIELDS)
+    return lookup(stays, overlapping, period, "inner", salted=True).drop(*DATE_FIELDS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.amounts import zero_if_null
 from wardstar.functions.date_formats import DATE_FORMATS, day_text, only_meaning, readings
 from wardstar.operators.frames import named
-from wardstar.operators.joins import lookup, measured
+from wardstar.operators.joins import lookup
 from wardstar.schema import DATE_FIELDS
 from wardstar.sources.scratch import materialize
 
@@ -72,7 +72,7 @@ def convert_with_inferred_formats(parsed: DataFrame, formats: Sequence[str] = DA
         .when(F.concat(*texts.values()).isNull(), "missing")
         .otherwise("ok")
     )
-    return lookup(records, measured(_best_formats(records)), ["upload_id"]).select(
+    return lookup(records, materialize(_best_formats(records)), ["upload_id"]).select(
         "upload_id",
         "record_no",
         *named({name: converted(name) for name in DATE_FIELDS}),

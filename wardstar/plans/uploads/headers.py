@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.csv_text import first_record, missing_headers, split_fields
 from wardstar.functions.fingerprints import text_fingerprint
-from wardstar.operators.joins import lookup, measured
+from wardstar.operators.joins import lookup
 from wardstar.operators.ordering import running_totals
 from wardstar.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ def find_resent(uploads: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(*ARRIVAL_ORDER, "file_name")).alias("first"), F.count("*").alias("uploads"))
         .where(F.col("uploads") > 1)
     )
-    resent = lookup(texts, measured(firsts), ["text"], "inner")
+    resent = lookup(texts, materialize(firsts), ["text"], "inner", salted=True)
     numbered = running_totals(resent, ARRIVAL_ORDER, {"copy_no": F.lit(1)}, ["text"])
     return numbered.where(F.col("copy_no") > 1).select(
         "upload_id",

@@ -15,7 +15,7 @@ from wardstar.errors import IntegrityError
 from wardstar.functions.amounts import money_sum, zero_if_null
 from wardstar.functions.dates import calendar_fields
 from wardstar.operators.frames import as_rows, named, union_all
-from wardstar.operators.joins import narrowed
+from wardstar.operators.joins import having_keys
 from wardstar.schema import AMOUNT, CALENDAR, DIMENSIONS, FACTS, FOREIGN_KEYS, ID_COLUMNS, MAX_LENGTHS
 from wardstar.session import run_together
 from wardstar.sources.store import Draft
@@ -155,7 +155,7 @@ def verify_additions(draft: Draft) -> None:
     def members(table: str) -> DataFrame:
         columns = [column for column, target in FOREIGN_KEYS.items() if target == table]
         used = new_facts.select(F.explode(F.array(*columns)).alias(ID_COLUMNS[table]))
-        ids = narrowed(draft[table].select(ID_COLUMNS[table]), used)
+        ids = having_keys(draft[table].select(ID_COLUMNS[table]), used)
         return ids.select(*named(entry(table, ID_COLUMNS[table]) | {"rows": 1}))
 
     uses = [entry(table, column) | {"rows": 0} for column, table in FOREIGN_KEYS.items()]

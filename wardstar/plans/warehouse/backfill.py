@@ -36,7 +36,7 @@ class Wave(NamedTuple):
 
 
 def _unlogged(raw: DataFrame, log: DataFrame) -> DataFrame:
-    return lookup(raw, log.select("batch_id"), ["batch_id"], "anti")
+    return lookup(raw, log.select("batch_id"), ["batch_id"], "anti", salted=True)
 
 
 class Backfill:

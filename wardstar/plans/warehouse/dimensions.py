@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.dates import calendar_fields
 from wardstar.functions.rules import breaks_any, length_limit, required
 from wardstar.operators.frames import union_all
-from wardstar.operators.joins import narrowed
+from wardstar.operators.joins import having_keys
 from wardstar.plans.warehouse.tables import with_new_ids
 from wardstar.schema import CALENDAR, DATE_FIELDS, MAX_LENGTHS, Dimension
 from wardstar.sources.scratch import write_scratch_apart
@@ -35,7 +35,7 @@ def match_keys(dimension: Dimension, staged: DataFrame, members: DataFrame) -> D
     """
     rules = [required(dimension.name_field), *(length_limit(name) for name in dimension.fields if name in MAX_LENGTHS)]
     keys = staged.select(*dimension.fields).where(~breaks_any(rules))
-    members = narrowed(by_field_names(dimension, members), keys)
+    members = having_keys(by_field_names(dimension, members), keys)
     return (
         union_all([keys.withColumn("wanted", F.lit(True)), members])
         .groupBy(*dimension.fields)

@@ -35,7 +35,8 @@ def to_facts(admissions: DataFrame, ids: Mapping[str, DataFrame]) -> DataFrame:
     """Replace names and dates by ids, given each dimension's id per key. An unknown key gives a null id."""
 
     def key_lookup(dimension: Dimension) -> Lookup:
-        return Lookup(ids[dimension.table], dimension.fields, nulls_match=len(dimension.fields) > 1)
+        composite = len(dimension.fields) > 1
+        return Lookup(ids[dimension.table], dimension.fields, nulls_match=composite, salted=dimension.grows)
 
     # Patients come last: theirs is the lookup most likely to shuffle, and by then the other names are gone.
     keyed = lookup_all(_with_fact_values(admissions), [key_lookup(dimension) for dimension in reversed(DIMENSIONS)])
@@ -63,12 +64,15 @@ def with_period(facts: DataFrame, calendar: DataFrame, how: str = "inner") -> Da
 
 def with_members(facts: DataFrame, tables: Tables, *dimensions: Dimension, how: str = "left") -> DataFrame:
     """Add the columns of the given dimensions."""
-    return lookup_all(facts, [Lookup(tables[each.table], [each.id_column], how) for each in dimensions])
+    members = [Lookup(tables[each.table], [each.id_column], how, salted=each.grows) for each in dimensions]
+    return lookup_all(facts, members)
 
 
 def to_admissions(facts: DataFrame, tables: Tables) -> DataFrame:
     """`admission_id` and the 15 fields of each fact. An id that names no member gives null fields."""
-    members = [Lookup(by_field_names(each, tables[each.table]), [each.id_column]) for each in DIMENSIONS]
+    members = [
+        Lookup(by_field_names(each, tables[each.table]), [each.id_column], salted=each.grows) for each in DIMENSIONS
+    ]
     return lookup_all(facts, members + _date_lookups(tables[CALENDAR], "left")).select("admission_id", *FIELD_NAMES)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.amounts import zero_if_null
 from wardstar.operators.copies import with_original
-from wardstar.operators.joins import lookup, narrowed
+from wardstar.operators.joins import lookup
 from wardstar.schema import FACTS, PATIENT, WAREHOUSE_SCHEMAS
 from wardstar.sources.store import Draft, TableStore
 
@@ -36,10 +36,10 @@ def collapse_repeated_patients(warehouse: TableStore) -> DataFrame:
     facts = draft[FACTS]
     removed = _remove_copies(draft, PATIENT.table).select("patient_id", "kept_id")
     if not removed.isEmpty():
-        moved = lookup(facts, removed, ["patient_id"]).withColumn("patient_id", F.coalesce("kept_id", "patient_id"))
-        draft.replace(FACTS, moved.drop("kept_id"))
+        moved = lookup(facts, removed, ["patient_id"], salted=True)
+        draft.replace(FACTS, moved.withColumn("patient_id", F.coalesce("kept_id", "patient_id")).drop("kept_id"))
         draft.publish()
-    uses = narrowed(facts.select("patient_id"), removed.select("patient_id")).groupBy("patient_id").count()
+    uses = facts.groupBy("patient_id").count()
     return removed.join(uses, "patient_id", "left").select(
         "patient_id", "kept_id", zero_if_null("count").alias("facts_moved")
     )

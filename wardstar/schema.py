@@ -67,11 +67,15 @@ RAW_TYPES = STAGED_TYPES | dict.fromkeys(DATE_FIELDS, TEXT)
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension with surrogate ids; `columns` maps the fields of its natural key to its own columns."""
+    """A dimension with surrogate ids; `columns` maps the fields of its natural key to its own columns.
+
+    One that `grows` with the admissions may be too large to broadcast.
+    """
 
     table: str
     id_column: str
     columns: Mapping[str, str]
+    grows: bool = False
 
     @property
     def fields(self) -> list[str]:
@@ -91,8 +95,8 @@ class Dimension:
         return struct_of(**{self.id_column: ID}, **key)
 
 
-PATIENT = Dimension("dim_patient", "patient_id", {field: field for field in PATIENT_KEY})
-DOCTOR = Dimension("dim_doctor", "doctor_id", {"doctor": "doctor_name"})
+PATIENT = Dimension("dim_patient", "patient_id", {field: field for field in PATIENT_KEY}, grows=True)
+DOCTOR = Dimension("dim_doctor", "doctor_id", {"doctor": "doctor_name"}, grows=True)
 HOSPITAL = Dimension("dim_hospital", "hospital_id", {"hospital": "hospital_name"})
 INSURER = Dimension("dim_insurance", "insurance_id", {"insurance_provider": "provider_name"})
 CONDITION = Dimension("dim_condition", "condition_id", {"medical_condition": "condition_name"})

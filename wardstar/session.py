@@ -21,6 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows are written to at most three folders at once, which then takes no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # One load compiles more classes than the default of 100, so each micro-batch would compile them anew.

@@ -32,6 +32,11 @@ class SharedPath:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Write a new file; it is an error if one exists."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(bytearray(content))
+
     def rename(self, target: SharedPath) -> bool:
         """Move this path to `target` unless that exists; say whether it moved."""
         return not target.exists() and self._fs.rename(self._path, target._path)
@@ -39,8 +44,7 @@ class SharedPath:
     def create_once(self, text: str) -> bool:
         """Make the file appear with all of its text, unless it exists; say whether it was made."""
         pending = SharedPath(self._spark, f"{posixpath.dirname(str(self))}/_pending-{uuid.uuid4().hex}")
-        with closing(self._fs.create(pending._path)) as stream:
-            stream.write(bytearray(text.encode()))
+        pending.write_bytes(text.encode())
         return pending.rename(self)
 
 

@@ -16,7 +16,8 @@ from wardstar.sources.stored_rows import StoredRows, write_parts, write_rows
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in shared storage that lasts until the enclosing `scratch_scope` ends, or else the application."""
     folder = OwnFolder(spark, f"{shared_root(spark)}/scratch")
     scope = _scope.get()
     if scope is None:
@@ -27,14 +28,13 @@ def _scratch_folder(spark: SparkSession) -> str:
 
 
 def write_scratch(rows: DataFrame) -> StoredRows:
-    """Write `rows` to files that last until the enclosing `scratch_scope` ends, or else the application."""
-    return write_rows(rows, _scratch_folder(rows.sparkSession))
+    return write_rows(rows, scratch_folder(rows.sparkSession))
 
 
 def write_scratch_apart(rows: DataFrame, condition: Column) -> list[StoredRows]:
     """Like `write_scratch`, in two parts: the rows that meet a condition, and the others."""
     label = F.when(condition, "met").otherwise("unmet")
-    return write_parts(rows, _scratch_folder(rows.sparkSession), label, ("met", "unmet"))
+    return write_parts(rows, scratch_folder(rows.sparkSession), label, ("met", "unmet"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,6 +42,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_scratch(rows).read(rows.sparkSession)
 
 
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a loop can let go of each step's result."""
+    folder = OwnFolder(rows.sparkSession, f"{shared_root(rows.sparkSession)}/scratch")
+    try:
+        yield write_rows(rows, f"{folder}/rows").read(rows.sparkSession)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch files written inside the block, so that a long-running job piles nothing up."""

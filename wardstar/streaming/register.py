@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType
 
 from wardstar.functions.dates import arrival_order
 from wardstar.operators.frames import union_all
-from wardstar.operators.joins import narrowed
+from wardstar.operators.joins import having_keys
 from wardstar.operators.ordering import number_stored_rows
 from wardstar.plans.cleaning.steps import standardise_people
 from wardstar.plans.warehouse.tables import largest_id
@@ -34,10 +34,10 @@ def _with_ids(dimension: DataFrame, draft: Draft, changed: DataFrame) -> DataFra
     """Give each changed key the id it has in the register, or else in the dimension, or else the next one."""
     changed = write_scratch(changed).read(draft.spark)
     keys = changed.select(*PATIENT_KEY)
-    sources = [changed, narrowed(dimension, keys).withColumnRenamed("patient_id", "dimension_id")]
+    sources = [changed, having_keys(dimension, keys).withColumnRenamed("patient_id", "dimension_id")]
     registered = draft[REGISTER].select(*PATIENT_KEY, "patient_id")
     matched = (
-        union_all([*sources, narrowed(registered, keys)])
+        union_all([*sources, having_keys(registered, keys)])
         .groupBy(*PATIENT_KEY)
         .agg(
             F.max("records").alias("records"),
