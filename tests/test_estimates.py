@@ -68,5 +68,5 @@ def test_transfer_scores_are_the_fixed_point(spark, data_dir):
         arrivals[target] += transfers
     assert_same_rows(
         stays.hospital_transfer_rank(spark, data_dir),
-        [(name, arrivals[number], departures[number], scores[number]) for number, name in hospitals.items()],
+        [(number, name, arrivals[number], departures[number], scores[number]) for number, name in hospitals.items()],
     )

@@ -66,23 +66,24 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     """A `component` label, itself one of the component's nodes, for each `node` that has an edge.
 
     Each pass contracts the graph. The edges are sorted into ranges, so that a node's neighbours lie together
-    while a hub is split; every task merges what it sees; and nodes seen by several tasks tie those tasks'
-    results together, which gives a far smaller graph for the next pass. Passes go on until no ties remain;
-    their number is logarithmic in the number of nodes, however long the chains are.
+    while a hub or a much repeated edge is split; every task merges what it sees; and nodes seen by several
+    tasks tie those tasks' results together, which gives a far smaller graph for the next pass. Passes go on
+    until no ties remain; their number is logarithmic in the number of nodes, however long the chains are.
     """
     ship_library(edges.sparkSession)
     with ExitStack() as scratch:
-        edges = scratch.enter_context(temporary(edges.select("src", "dst").distinct()))
+        edges = scratch.enter_context(temporary(edges.select("src", "dst")))
         labels = None
         while labels is None or not edges.isEmpty():
-            ranged = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").repartitionByRange("src", "dst")
+            both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "spark_partition_id() AS origin")
+            ranged = both_ways.repartitionByRange("src", "dst", "origin")
             found = ranged.mapInArrow(partial(_find_roots, edges_at_once), "node long, root long")
             # A node has at most one root for each portion of edges that holds it.
             roots = scratch.enter_context(temporary(found.groupBy("node").agg(F.collect_set("root").alias("roots"))))
             chosen = roots.select("node", F.array_min("roots").alias("component"))
             labels = chosen if labels is None else _relabelled(labels, chosen)
             ties = roots.select(F.array_min("roots").alias("src"), F.explode("roots").alias("dst"))
-            edges = ties.where(F.col("src") != F.col("dst")).distinct()
+            edges = ties.where(F.col("src") != F.col("dst"))
         return materialize(labels)
 
 

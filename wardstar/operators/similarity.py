@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def one_edit_families(texts: DataFrame) -> DataFrame:
+def one_edit_families(texts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Repeat each of the distinct (`text_id`, `text`) rows for every `family` that it may share with another.
 
     A family is a pattern with one gap that holds any one character, or none. So all its members are at
     most one edit apart, and every two texts that are one edit apart share a family. It cannot have more
-    members than there are characters.
+    members than there are characters. Only texts that agree in the columns `within` are related.
 
     The members of a family leave the same text when the gap is closed. Those remainders are first matched
     by hash, which keeps the large shuffle narrow. Only the ones found twice are spelt out as families, so
@@ -25,7 +25,7 @@ def one_edit_families(texts: DataFrame) -> DataFrame:
     remainder = F.overlay("text", F.lit(""), "cut", 1)
     shared = (
         texts.withColumn("cut", F.explode(every_position))
-        .select("text_id", "cut", F.xxhash64(remainder).alias("hash"))
+        .select("text_id", "cut", F.xxhash64(remainder, *within).alias("hash"))
         .withColumn("texts", F.count("*").over(Window.partitionBy("hash")))
         .where(F.col("texts") > 1)
     )
@@ -33,7 +33,7 @@ def one_edit_families(texts: DataFrame) -> DataFrame:
     return (
         shared.join(texts, "text_id")
         .withColumn("gap", F.explode(gaps))
-        .select(F.struct(remainder.alias("remainder"), "gap").alias("family"), "text_id", "text")
+        .select(F.struct(remainder.alias("remainder"), "gap", *within).alias("family"), *texts.columns)
     )
 
 

@@ -55,15 +55,16 @@ def cluster_patients(patients: DataFrame, facts: DataFrame) -> DataFrame:
     edit apart. Repeated keys are reduced to one row first, so a chain has only one member per age and
     spelling, even for a stand-in name.
     """
-    key = ["text", "gender", "blood_type", "age"]
+    traits = ["gender", "blood_type"]
+    key = ["text", *traits, "age"]
     linkable = patients.withColumnRenamed("patient_name", "text").dropna(subset=key)
     keys = materialize(linkable.groupBy(*key).agg(F.min("patient_id").alias("key_id")))
-    names = keys.groupBy("text").agg(F.min("key_id").alias("text_id"))
-    relatives = one_edit_families(names).join(keys, "text")
+    names = keys.groupBy("text", *traits).agg(F.min("key_id").alias("text_id"))
+    relatives = one_edit_families(names, traits).join(keys, ["text", *traits])
     edges = (
         _edges_to_first(linkable, keys, key, "patient_id", "key_id")
-        .union(chain_edges(keys, ["text", "gender", "blood_type"], "key_id", near="age"))
-        .union(chain_edges(relatives, ["family", "gender", "blood_type"], "key_id", near="age"))
+        .union(chain_edges(keys, ["text", *traits], "key_id", near="age"))
+        .union(chain_edges(relatives, ["family"], "key_id", near="age"))
     )
 
     members = _clustered(patients.select("patient_id"), "patient_id", edges, facts)

@@ -18,8 +18,8 @@ from wardstar.sources.tables import Tables
 # In a hospital's share, each year counts this much of the year after it.
 YEARLY_WEIGHT = 0.8
 
-# Growth is not extrapolated across more years than this, so a stray ancient date cannot blow it up.
-MAX_GROWTH_YEARS = 10
+# Each further year that a count is carried forward adds this much of the growth of the year before.
+TREND_DAMPING = 0.9
 
 
 def monthly_counts(tables: Tables) -> DataFrame:
@@ -28,12 +28,13 @@ def monthly_counts(tables: Tables) -> DataFrame:
 
 
 def _network_forecast(history: DataFrame, year: int) -> DataFrame:
-    """Per calendar month, the median of its past counts, each carried forward at the median yearly growth."""
+    """Per calendar month, the median of its past counts, each carried forward by a damped median growth."""
     months = history.groupBy("cal_year", "cal_month").agg(F.log(F.sum("admissions")).alias("level"))
     same_month = Window.partitionBy("cal_month").orderBy("cal_year")
     rise, years = (F.col(name) - F.lag(name).over(same_month) for name in ("level", "cal_year"))
     growth = months.select((rise / years).alias("growth")).select(zero_if_null(F.median("growth"))).scalar()
-    carried = F.exp(F.col("level") + growth * F.least(year - F.col("cal_year"), F.lit(MAX_GROWTH_YEARS)))
+    damped_years = (1 - F.pow(F.lit(TREND_DAMPING), year - F.col("cal_year"))) / (1 - TREND_DAMPING)
+    carried = F.exp(F.col("level") + growth * damped_years)
     return months.withColumn("carried", carried).groupBy("cal_month").agg(F.median("carried").alias("network"))
 
 

@@ -15,30 +15,12 @@ from wardstar.session import run_together
 from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import Tables
 
-# Points that agree to about a thirtieth of a standard deviation are clustered as one weighted point.
-CELLS_PER_DEVIATION = 32
-MIN_CELLS = 500
-
-
-def _weighted_points(points: DataFrame) -> DataFrame:
-    """The mean and the `weight` of each occupied cell of a fine grid: few rows, however many patients.
-
-    Points so close together that they fill hardly any cells are kept apart instead.
-    """
-    axes = [F.col("point")[axis] for axis in range(3)]
-    summary = F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("weight")
-    cell = F.array(*(F.floor(axis * CELLS_PER_DEVIATION) for axis in axes))
-    cells = materialize(points.groupBy(cell.alias("cell")).agg(*summary))
-    if cells.count() < MIN_CELLS:
-        cells = materialize(points.groupBy("point").agg(*summary))
-    return cells.select(array_to_vector(F.col("mean")).alias("features"), "weight")
-
 
 def segment_patients(tables: Tables, segments: int = 5, starts: int = 3) -> DataFrame:
     """Each patient row with facts and a plausible age, its standardised `point` and its `segment`.
 
-    Counts and amounts enter as logarithms. K-means can settle in a poor solution, so the best of several
-    starts is used.
+    Counts and amounts enter as logarithms. K-means is fitted on all distinct points, weighted by their patients.
+    It can settle in a poor solution, so the best of several starts is used.
     """
     patients = materialize(
         billing_by_member(tables, PATIENT)
@@ -52,11 +34,12 @@ def segment_patients(tables: Tables, segments: int = 5, starts: int = 3) -> Data
     if count == 0:
         return points.withColumn("segment", F.lit(0))
 
-    cells = _weighted_points(points)
+    features = array_to_vector(F.col("point")).alias("features")
+    distinct = materialize(points.groupBy("point").agg(F.count("*").alias("weight")).select(features, "weight"))
     settings = {"k": segments, "tol": 0.01, "weightCol": "weight", "predictionCol": "segment"}
-    attempts = [partial(KMeans(seed=seed, **settings).fit, cells) for seed in range(starts)]
+    attempts = [partial(KMeans(seed=seed, **settings).fit, distinct) for seed in range(starts)]
     best = min(run_together(patients.sparkSession, attempts), key=lambda model: model.summary.trainingCost)
-    return best.transform(points.withColumn("features", array_to_vector(F.col("point")))).drop("features")
+    return best.transform(points.select("*", features)).drop("features")
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:

@@ -37,4 +37,4 @@ def rank_by_transfers(tables: Tables) -> DataFrame:
     for end, name in (("dst", "transfers_in"), ("src", "transfers_out")):
         totals = routes.groupBy(F.col(end).alias("node")).agg(F.sum("weight").alias(name))
         ranked = ranked.join(totals, "node", "left").fillna(0, name)
-    return ranked.select("hospital_name", "transfers_in", "transfers_out", "score")
+    return ranked.select(F.col("node").alias("hospital_id"), "hospital_name", "transfers_in", "transfers_out", "score")
