@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardstar.schema import FIELD_NAMES
+from wardstar.schema import FIELD_NAMES, NUMERIC_FIELDS
 
-FINGERPRINT = ("hash_forwards", "hash_backwards")
+FINGERPRINT = "fingerprint"
 
 
 def text_fingerprint(text: Column | str) -> Column:
@@ -25,9 +25,12 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(f'`{name}`, `{name}` IS NULL' for name in columns)})")
 
 
-def admission_fingerprint() -> list[Column]:
-    """The `FINGERPRINT` columns: 128 bits that stand for the 15 fields, hashed forwards and backwards.
+def admission_fingerprint() -> Column:
+    """The `FINGERPRINT` column: the SHA-256 of a text from which the 15 fields could be read back.
 
-    Among a trillion different admissions, the chance that any two share them is about one in a trillion.
+    Each value follows its length, so no two admissions share that text. Unlike `row_hash`, for which a sender
+    could craft a collision, this may decide that rows are equal. Adding zero takes the sign off a zero.
     """
-    return [row_hash(fields).alias(name) for name, fields in zip(FINGERPRINT, (FIELD_NAMES, FIELD_NAMES[::-1]))]
+    texts = [f"string({name} + 0)" if name in NUMERIC_FIELDS else name for name in FIELD_NAMES]
+    parts = ", ".join(f"string(coalesce(octet_length({text}), -1)), {text}" for text in texts)
+    return text_fingerprint(F.expr(f"concat_ws(':', {parts})")).alias(FINGERPRINT)

@@ -6,22 +6,28 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.fingerprints import row_hash
-from wardstar.operators.joins import lookup
+from wardstar.operators.joins import Lookup, hot_among, lookup_all
 from wardstar.sources.scratch import materialize
 
 
+def _with_repeated_groups(rows: DataFrame, columns: Sequence[str], how: str, *figures: Column) -> DataFrame:
+    """Join rows to the figures of their group, where that has more than one row. Large groups are salted."""
+    groups = rows.groupBy(*columns).agg(F.count("*").alias("_copies"), *figures)
+    repeated = materialize(groups.where(F.col("_copies") > 1))
+    by_group = Lookup(repeated.drop("_copies"), columns, how, nulls_match=True, salted=True)
+    return lookup_all(rows, [by_group], hot_among(repeated, columns, "_copies"))
+
+
 def possible_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All rows that equal another in `columns`, and rarely one that only shares another's hash.
 
     Finding them by one number per row leaves little for an exact comparison to shuffle.
     """
-    hashed = rows.withColumn("_hash", row_hash(columns))
-    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
-    return lookup(hashed, materialize(repeated), ["_hash"], "inner", salted=True).drop("_hash")
+    return _with_repeated_groups(rows.withColumn("_hash", row_hash(columns)), ["_hash"], "inner").drop("_hash")
 
 
 def with_original(
@@ -32,14 +38,7 @@ def with_original(
     Rows are copies if they are equal in `columns`, nulls being equal. Groups are reduced before the
     shuffle and only those with copies are joined back, so one endlessly repeated row does no harm.
     """
-    originals = (
-        rows.groupBy(*columns)
-        .agg(F.min(id_column).alias(name), F.count("*").alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .drop("_copies")
-    )
-    how = "inner" if copies_only else "left"
-    matched = lookup(rows, materialize(originals), columns, how, nulls_match=True, salted=True)
+    matched = _with_repeated_groups(rows, columns, "inner" if copies_only else "left", F.min(id_column).alias(name))
     marked = matched.withColumn(name, F.nullif(name, id_column))
     return marked.dropna(subset=name) if copies_only else marked
 

@@ -87,6 +87,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[int]:
     return [row.key for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS * len(keys))]
 
 
+def hot_among(counted: DataFrame, keys: Sequence[str], count: str) -> list[int]:
+    """Like `hot_keys` for one key whose rows have been counted already, which spares the sample."""
+    frequent = counted.where(F.col(count) >= MIN_SAMPLED_ROWS / SAMPLE_FRACTION).orderBy(F.desc(count))
+    return [key for (key,) in frequent.select(_key_hash(keys)).take(MAX_HOT_KEYS)]
+
+
 def _salted_join(rows: DataFrame, each: Lookup, is_hot: Column) -> DataFrame:
     """Deal the rows of each hot key out to all tasks, and give each task a copy of that key's table row.
 

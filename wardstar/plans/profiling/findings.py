@@ -38,7 +38,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
     problems = _problems()
     bits = sum(F.when(shown, 1 << bit).otherwise(0) for bit, shown in enumerate(problems.values()))
     suffix_counts = [F.array_size(suffixes(name)).alias(name) for name in PERSON_FIELDS]
-    records = nan_as_missing(raw).groupBy(*admission_fingerprint(), bits.alias("problems"), *suffix_counts).count()
+    records = nan_as_missing(raw).groupBy(admission_fingerprint(), bits.alias("problems"), *suffix_counts).count()
     copies = F.col("count")
     counted = {
         ("row_count", "all"): copies,

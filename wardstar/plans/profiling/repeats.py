@@ -20,8 +20,8 @@ ADMISSION_KEY = ("patient_name", "hospital", "date_of_admission")
 
 def extra_copies(raw: DataFrame) -> DataFrame:
     """Every exact copy of an earlier record, numbered in name order with missing names last."""
-    records = nan_as_missing(raw).select("row_no", *FIELD_NAMES, *admission_fingerprint())
-    copies = with_original(records, FINGERPRINT, "row_no", "first_row_no", copies_only=True).drop(*FINGERPRINT)
+    records = nan_as_missing(raw).select("row_no", *FIELD_NAMES, admission_fingerprint())
+    copies = with_original(records, [FINGERPRINT], "row_no", "first_row_no", copies_only=True).drop(FINGERPRINT)
     # A sort reads its input twice, so the few copies are first taken out of the table.
     placed = number_in_order(materialize(copies), [F.asc_nulls_last("patient_name"), "row_no"], "place")
     return placed.select("row_no", "first_row_no", "place", *FIELD_NAMES)
@@ -62,16 +62,16 @@ def repeats_across_batches(raw: DataFrame) -> DataFrame:
     # Only a fingerprint and the amount are shuffled, not the 15 fields.
     sightings = materialize(
         nan_as_missing(standardise_people(raw))
-        .groupBy(*admission_fingerprint(), "billing_amount", "batch_id")
+        .groupBy(admission_fingerprint(), "billing_amount", "batch_id")
         .agg(F.min(arrival_order()).alias("arrival"))
     )
     travelled = (
-        sightings.groupBy(*FINGERPRINT)
+        sightings.groupBy(FINGERPRINT)
         .agg(F.min_by("batch_id", "arrival").alias("first_batch_id"), F.count("*").alias("batches"))
         .where(F.col("batches") > 1)
     )
     return (
-        lookup(sightings, materialize(travelled), FINGERPRINT, "inner")
+        lookup(sightings, materialize(travelled), [FINGERPRINT], "inner")
         .where(F.col("batch_id") != F.col("first_batch_id"))
         .groupBy("batch_id", "first_batch_id")
         .agg(F.count("*").alias("records"), zero_if_null(F.sum(F.abs("billing_amount"))).alias("billing_at_risk"))

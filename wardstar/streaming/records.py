@@ -49,9 +49,9 @@ def pass_on_once(raw: DataFrame, target: str) -> DataFrame:
     """
     distinct = (
         nan_as_missing(standardise_people(raw))
-        .select(*FIELD_NAMES, *admission_fingerprint())
-        .transform(thin_copies, FINGERPRINT)
-        .dropDuplicates(list(FINGERPRINT))
+        .select(*FIELD_NAMES, admission_fingerprint())
+        .transform(thin_copies, [FINGERPRINT])
+        .dropDuplicates([FINGERPRINT])
         .select(*FIELD_NAMES)
     )
     return _append_to(distinct, target, State.LARGE)
