@@ -12,7 +12,18 @@ from decimal import Decimal
 from random import Random
 
 from tests.support import csv_file, staged, upload
-from wardstar.schema import CALENDAR, FACTS, FIELD_NAMES, NAME_DIMENSIONS, PATIENT, PATIENT_KEY, RAW, STAGING, UPLOADS
+from wardstar.schema import (
+    BRANCH_TABLES,
+    CALENDAR,
+    FACTS,
+    FIELD_NAMES,
+    NAME_DIMENSIONS,
+    PATIENT,
+    PATIENT_KEY,
+    RAW,
+    STAGING,
+    UPLOADS,
+)
 
 PEOPLE = [
     "Velmo Brask",
@@ -51,6 +62,9 @@ DATE_TEXTS = ["2025-02-30", "31/01/2025", "2024-3-1", "2024-03-01\n", " 2024-03-
 AMOUNTS = [0.0, -0.0, 1.005, -1.005, 2.675, 1e-9, 9999999999.994, 9999999999.995, -3e10, math.nan, None]
 MEMBER_NAMES = ["Velmo Brask", "Velmo Brasc", "velmo brask", "Velmo Bras", "Vélmo Bras", "Ana", "An", "A", ""]
 
+# Two texts that have the same xxhash64 under every seed.
+COLLIDING = ["99999Z29" + "x" * 24 + "Z9749zz1" + "x" * 24, "9999iCzN" + "x" * 24 + "2M99WO4z" + "x" * 24]
+
 ODD_VALUES = {
     "patient_name": PEOPLE,
     "age": [39, 41, -1, 0, 999, None],
@@ -103,14 +117,15 @@ def _raw_rows(random: Random) -> list[dict]:
     records = [_raw_admission(random) for _ in range(300)]
     records += random.choices(records, k=100) + [_raw_admission(random, 0)] * 200
     records += [records[-1] | {"billing_amount": amount} for amount in AMOUNTS * 2]
+    records += [records[-1] | {"medication": text, "batch_id": batch} for batch, text in enumerate(COLLIDING)]
     random.shuffle(records)
     return [
-        record
-        | {
+        {
             "row_no": 2**33 - 3 * position,
             "batch_id": random.choice([-1, 2, 2, 5, 2**40]),
             "received_at": datetime(2025, 1, 1) + timedelta(hours=random.choice([-1, 0, 13, 48])),
         }
+        | record
         for position, record in enumerate(records)
     ]
 
@@ -136,6 +151,10 @@ def _uploads(random: Random) -> list[dict]:
         header + record.replace("Drunavol", '5" patch').replace("Planned", '"Plan"ned'),
         csv_file([staged(Ward=ward) for ward in ("1", "2", "2", "", "NA")], ["Ward", *FIELD_NAMES]),
         csv_file([staged(Name="x"), staged(Name="y")], [*FIELD_NAMES, "Name", ""]),
+        csv_file([staged(medication="A\r\nB"), staged(medication='\n\n",\r')], ["Two\nlines", *FIELD_NAMES]),
+        header + record + 'Cut Off,"inside its last quote',
+        # These bring the days that old facts name and the calendar lacks.
+        *(csv_file([staged(discharge_date=day)]) for day in DAYS + DAYS[:40] if day.day == 7),
     ]
     for _ in range(40):
         rows = [_raw_admission(random, 0.05) for _ in range(random.randrange(5))]
@@ -202,4 +221,6 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     staging = [_admission(random, ODD_VALUES) for _ in range(200)] + [staged()] * 100
     staging += [staged(billing_amount=amount) for amount in (*AMOUNTS, math.inf, -math.inf)]
     staging += [_loaded_before(warehouse, fact) for fact in warehouse[FACTS][:60]]
-    return warehouse | {STAGING: staging, RAW: _raw_rows(random), UPLOADS: _uploads(random)}
+    too_long = {"admission_type": "t" * 51, "doctor_name": "\N{HOSPITAL}" * 101}
+    branch = {name: [*warehouse[table], *warehouse[table][:3], {}, too_long] for table, name in BRANCH_TABLES.items()}
+    return warehouse | branch | {STAGING: staging, RAW: _raw_rows(random), UPLOADS: _uploads(random)}

@@ -6,7 +6,7 @@ import csv
 import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -93,10 +93,8 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 
 def plan_of(rows: DataFrame) -> str:
-    printed = io.StringIO()
-    with redirect_stdout(printed):
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What `explain` would print; capturing that is not safe across threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:

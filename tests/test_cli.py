@@ -56,21 +56,34 @@ def test_a_wrong_path_gives_a_message_instead_of_a_traceback(wardstar, tmp_path)
     assert code == 1 and "Path does not exist" in printed
 
 
-def test_other_date_formats_must_be_named(wardstar, tmp_path):
+@pytest.mark.parametrize("date_format", ["dd/MM/yyyy", "infer"])
+def test_other_date_formats_must_be_asked_for(wardstar, tmp_path, date_format):
     file = tmp_path / "ward.csv"
     file.write_text(csv_file([staged(date_of_admission="30/01/2024", discharge_date="01/02/2024")]))
     load = "load", file, "--warehouse", tmp_path / "warehouse", "--strict"
     code, printed = wardstar(*load)
     assert code == 1 and "unreadable_date(discharge_date): 1" in printed
-    code, printed = wardstar(*load, "--date-format", "dd/MM/yyyy")
+    code, printed = wardstar(*load, "--date-format", date_format)
     assert code == 0 and "|0.0|2.0|" in printed
 
 
+def test_a_file_whose_dates_are_undecidable_is_loaded_with_a_warning(wardstar, tmp_path, caplog):
+    (tmp_path / "ward.csv").write_text(csv_file([staged(date_of_admission="03/04/24", discharge_date="05/04/24")]))
+    code, printed = wardstar("load", tmp_path, "--warehouse", tmp_path / "warehouse", "--date-format", "infer")
+    assert code == 0 and "|0.0|2.0|" in printed and "ward.csv has 1 records with ambiguous dates" in caplog.text
+
+
 def test_ingest_loads_or_rejects_each_file_of_a_folder(wardstar, inbox, tmp_path):
     (inbox / "march.txt").write_text(csv_file([staged()]))
     (inbox / "legacy.csv").write_text(csv_file([staged(hospital="Clínica Kelwick")]), encoding="latin-1")
-    code, printed = wardstar("ingest", inbox, "--warehouse", tmp_path / "warehouse")
+    ingest = "ingest", inbox, "--warehouse", tmp_path / "warehouse"
+    code, printed = wardstar(*ingest)
     assert code == 0 and "|loaded|2|2|150.01|50.0|4.0|" in printed and printed.count("|wrong_type|0|") == 2
+    assert "|1|Kelwick Clinic|150.01|" in printed
+
+    (inbox / "april.csv").write_text(csv_file([staged(date_of_admission="21.4.24", discharge_date="25.4.24")]))
+    code, printed = wardstar(*ingest, "--date-format", "infer")
+    assert code == 0 and "|loaded|1|3|250.01|" in printed and "|1|Kelwick Clinic|250.01|" in printed
 
 
 def test_a_repeated_backfill_shows_the_same_log(wardstar, tmp_path):

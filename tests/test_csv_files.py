@@ -5,16 +5,23 @@ from __future__ import annotations
 import csv
 import math
 from datetime import date
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, csv_file, frame, staged, upload, write_tables
-from wardstar.errors import EncodingError, MissingColumnsError, NoDataError
+from tests.awkward import awkward_tables
+from tests.support import assert_same_rows, csv_file, frame, settings, staged, upload, write_tables
+from wardstar.errors import BrokenRulesError, EncodingError, MissingColumnsError, NoDataError, UnreadableFileError
 from wardstar.plans.cleaning import jobs as cleaning
+from wardstar.plans.cleaning.staging import REFUSED_ROWS
 from wardstar.plans.uploads import jobs as uploads
-from wardstar.plans.uploads.records import MALFORMED_RECORDS, split_uploads
-from wardstar.schema import FIELD_NAMES, HEADERS, STAGING, UPLOADS
+from wardstar.plans.uploads.headers import ACCEPTED, with_verdict
+from wardstar.plans.uploads.records import MALFORMED_RECORDS, parse_uploads, split_uploads
+from wardstar.plans.warehouse.load import load_csv_files
+from wardstar.schema import EXTRAS, FIELD_NAMES, HEADERS, STAGING, UPLOADS
 from wardstar.sources.csv_files import read_csv_files
+from wardstar.sources.csv_records import split_files
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -28,11 +35,11 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
     assert_same_rows(
-        read_csv_files(spark, str(tmp_path)).select("age", "hospital", "extra_values", "malformed"),
+        read_csv_files(spark, str(tmp_path)).select("age", "hospital", EXTRAS, "malformed"),
         [
             *[(1, "Kelwick Clinic", None, False)] * 40,
             (2, ' Kelwick,\n"Old" ', None, False),
-            (3, None, ["7"], False),
+            (3, None, {"Ward": "7"}, False),
             (4, "Kelwick Clinic", None, False),
         ],
     )
@@ -57,6 +64,64 @@ def test_a_file_without_the_required_columns_is_named(spark, tmp_path):
     assert refusal.value.columns == ["Name", "Age"]
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 701], ids=["whole files", "small blocks"])
+def test_files_give_the_same_records_as_uploads_however_they_are_split(spark, tmp_path, block_bytes):
+    random, pieces = Random(8), ["a" * 20, "é", ",", ",", '"', '""', "\n", "\n", "\r\n"]
+    bodies = ["".join(random.choices(pieces, k=1_500)) for _ in range(3)] + ['x,1,"' + "long\n" * 500 + '"\nAna,41']
+    delivered = awkward_tables()[UPLOADS] + [upload(900 + n, csv_file([]) + body) for n, body in enumerate(bodies)]
+    accepted = with_verdict(frame(spark, UPLOADS, delivered)).where(F.col("status") == ACCEPTED)
+    for row in accepted.collect():
+        (tmp_path / f"{row.upload_id}.csv").write_bytes(row.csv_text.encode())
+    # A file's last line end is no part of its last line, even inside a quote that is never closed.
+    compared = "record_no", "malformed", *FIELD_NAMES, F.map_entries(EXTRAS), F.rtrim("malformed_text", F.lit("\n"))
+    sizes = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": 0}
+    with settings(spark, sizes | {"spark.sql.execution.arrow.maxRecordsPerBatch": 17}):
+        file_number = F.regexp_extract("source_file", r"(\d+)\.csv", 1).cast("long")
+        read = read_csv_files(spark, str(tmp_path))
+    assert_same_rows(read.select(file_number, *compared), parse_uploads(accepted).select("upload_id", *compared))
+
+
+def test_malformed_records_are_quarantined_as_such_and_fail_a_strict_load(spark, store, tmp_path):
+    file = tmp_path / "ward.csv"
+    file.write_text(csv_file([staged(), staged(age="forty")]) + 'Cut Off,41,"Fem')
+    with pytest.raises(BrokenRulesError) as refusal:
+        load_csv_files(spark, str(file), store.location, strict=True)
+    assert refusal.value.violations == {("malformed", "record"): 2}
+    assert load_csv_files(spark, str(file), store.location).facts.count() == 1
+    assert_same_rows(store.snapshot()[REFUSED_ROWS].select(F.inline("broken_rules")), [("malformed", "record")] * 2)
+
+
+def test_a_load_keeps_extra_columns_apart_and_under_their_names(spark, store, tmp_path):
+    for name in ("Ward", "Bed"):
+        (tmp_path / f"{name}.csv").write_text(csv_file([staged(**{name: 7})] * 2, [name, *FIELD_NAMES]))
+    assert load_csv_files(spark, str(tmp_path / "*.csv"), store.location).facts.count() == 2
+    assert_same_rows(store.snapshot()[STAGING].select(EXTRAS), [({"Ward": "7"},), ({"Bed": "7"},)])
+    exported = [row for file in tmp_path.glob("store/**/*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    assert sorted(list(row.items())[-1] for row in exported) == [("Bed", "7"), ("Ward", "7")]
+
+
+@pytest.mark.parametrize(
+    ("name", "text", "error"),
+    [
+        ("_b.csv", csv_file([staged()]), UnreadableFileError),
+        ("no bytes.csv", "", MissingColumnsError),
+        ("blank.csv", "\r\n\n", MissingColumnsError),
+    ],
+    ids=["hidden", "empty", "blank"],
+)
+def test_no_file_is_skipped_without_a_word(spark, tmp_path, name, text, error):
+    (tmp_path / "área 1.csv").write_text(csv_file([staged()]))
+    (tmp_path / name).write_text(text)
+    with pytest.raises(error, match=name.split()[-1]):
+        read_csv_files(spark, str(tmp_path))
+
+
+def test_a_stray_quote_that_swallows_too_much_is_named(spark, tmp_path):
+    (tmp_path / "ward.csv").write_text('a\n"b\n' + "c\n" * 100)
+    with pytest.raises(UnreadableFileError, match="record 1 of .*ward.csv"):
+        split_files(spark.read.text(str(tmp_path), lineSep="\n"), max_record_bytes=100)
+
+
 def test_a_file_in_another_encoding_is_named(spark, tmp_path):
     (tmp_path / "legacy.csv").write_text(csv_file([staged(hospital="Clínica Kelwick")]), encoding="latin-1")
     with pytest.raises(EncodingError, match="legacy.csv"):
@@ -88,33 +153,3 @@ def test_one_large_upload_is_parsed_by_many_tasks(spark, as_if_large):
     records = split_uploads(frame(spark, UPLOADS, [upload(1, csv_file([staged()] * 2_000))]))
     per_task = records.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert max(row["count"] for row in per_task) < 2_000 / 4
-
-
-def test_each_upload_has_its_date_formats_inferred(spark, tmp_path):
-    third, fifth = date(2024, 2, 3), date(2024, 2, 5)
-    files = {
-        1: [("03/02/2024", "05/02/2024"), ("25/02/2024", "")],
-        2: [("02/03/2024", "02/05/2024"), ("2/3/2024", "2/25/2024")],
-        3: [("03/02/2024", "05/02/2024")],
-        4: [("2024-02-03 10:15:00", "5 Feb 2024")],
-        5: [("20240203", "20240205"), ("20240203", "20240205"), ("25/02/2024", "20240205"), ("3/2/2024", "pending")],
-    }
-    delivered = [
-        upload(number, csv_file(staged(date_of_admission=first, discharge_date=last) for first, last in dates))
-        for number, dates in files.items()
-    ]
-    assert_same_rows(
-        uploads.upload_date_format_inference(spark, write_tables(tmp_path, {UPLOADS: delivered * 2})),
-        [
-            (1, 1, third, fifth, "d/M/yyyy", "d/M/yyyy", "ok"),
-            (1, 2, date(2024, 2, 25), None, "d/M/yyyy", "d/M/yyyy", "missing"),
-            (2, 1, third, fifth, "M/d/yyyy", "M/d/yyyy", "ok"),
-            (2, 2, third, date(2024, 2, 25), "M/d/yyyy", "M/d/yyyy", "ok"),
-            (3, 1, third, fifth, "d/M/yyyy", "d/M/yyyy", "ok"),
-            (4, 1, third, fifth, "yyyy-M-d", "d MMM yyyy", "ok"),
-            (5, 1, third, fifth, "yyyyMMdd", "yyyyMMdd", "ok"),
-            (5, 2, third, fifth, "yyyyMMdd", "yyyyMMdd", "ok"),
-            (5, 3, date(2024, 2, 25), fifth, "yyyyMMdd", "yyyyMMdd", "stray_format"),
-            (5, 4, None, None, "yyyyMMdd", "yyyyMMdd", "unreadable"),
-        ],
-    )

@@ -13,6 +13,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import COLLIDING
 from tests.support import frame, raw
 from wardstar.functions import csv_text, names
 from wardstar.functions.amounts import percent, to_cents
@@ -58,17 +59,19 @@ def test_person_names_by_example(apply):
 
 
 def test_person_names_agree_with_python_strings(apply):
-    words = ["Dr.", "mrs.", "Prof.", "Jr.", "md", "PhD", "II", "iii", "Velmo", "Brask", "bRASK", "Iván", "é", "o'"]
-    texts = jumbles([*words, "d’", "-", "2", "_", ",", ""])
-    noise = re.compile(rf"{names.KNOWN_TITLE}|\s+{names.SUFFIX}", re.IGNORECASE)
+    titles, suffixes = "Mr. mrs. MS. Dr.".split(), "Jr. sr. II iii IV DDS md PhD dvm".split()
+    others = ["Prof.", "Miss.", "Esq", "V", "Velmo", "Brask", "bRASK", "Iván", "é", "o'", "d’", "-", "2", "_", ",", ""]
+    texts = jumbles([*titles, *suffixes, *others])
+    title, suffix = rf"^({'|'.join(map(re.escape, titles))})\s+", rf"\b({'|'.join(map(re.escape, suffixes))})\b"
+    noise = re.compile(rf"{title}|\s+{suffix}", re.IGNORECASE)
     assert apply(names.clean_person_name("value"), texts) == [noise.sub("", text).strip().title() for text in texts]
-    assert apply(names.suffixes("value"), texts) == [re.findall(names.SUFFIX, text, re.IGNORECASE) for text in texts]
-    assert apply(names.opening_titles("value"), texts) == [re.findall(names.ANY_TITLE, text) or None for text in texts]
+    assert apply(names.suffixes("value"), texts) == [re.findall(suffix, text, re.IGNORECASE) for text in texts]
+    assert apply(names.opening_titles("value"), texts) == [re.findall(r"^(\w+\.)\s", text) or None for text in texts]
 
 
 def test_hospital_names_agree_with_python_strings(apply):
     texts = jumbles(["and", "AND", "a,nd", "Anders", "Upland", "Kelwick", "Clínica", ",", ""])
-    bare = (re.sub(names.EDGE_AND, "", text.replace(",", ""), flags=re.IGNORECASE) for text in texts)
+    bare = (re.sub(r"^and\s+|\s+and$", "", text.replace(",", ""), flags=re.IGNORECASE) for text in texts)
     assert apply(names.clean_hospital_name("value"), texts) == [" ".join(text.split()) for text in bare]
 
 
@@ -129,10 +132,13 @@ def test_fingerprints_tell_apart_exactly_the_rows_that_differ(spark):
         raw(2, gender=None, blood_type="x"),
         raw(3, gender="", blood_type="x"),
         raw(4, gender="x", blood_type=""),
+        raw(7, gender="x:1", blood_type="y"),
+        raw(8, gender="x", blood_type="1:y"),
+        *(raw(9, medication=text) for text in COLLIDING),
         raw(5, billing_amount=0.0),
     ]
     rows = frame(spark, RAW, [*differing, raw(6, billing_amount=-0.0, batch_id=9)])
-    *prints, copy = rows.select(*admission_fingerprint()).collect()
+    *prints, copy = rows.select(admission_fingerprint()).collect()
     assert len(set(prints)) == len(differing) and copy == prints[-1]
 
 

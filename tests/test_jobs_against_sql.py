@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
@@ -62,6 +62,8 @@ STATEMENTS = {
     warehouse.warehouse_status: warehouse_sql.TABLE_STATUS,
     warehouse.star_integrity_audit: warehouse_sql.FOREIGN_KEY_AUDIT,
     warehouse.warehouse_constraint_audit: warehouse_sql.CONSTRAINT_VIOLATIONS,
+    warehouse.branch_constraint_audit: warehouse_sql.BRANCH_CONSTRAINT_VIOLATIONS,
+    warehouse.fact_history_compaction: warehouse_sql.FACTS_WITH_MONTHS,
     warehouse.repeated_facts_purge: warehouse_sql.REPEATED_FACTS,
     warehouse.dim_patient_repair: warehouse_sql.REPEATED_PATIENTS,
     reports.executive_kpis: reports_sql.HEADLINE_FIGURES,
@@ -91,6 +93,7 @@ STATEMENTS = {
     linkage.doctor_name_clusters: linkage_sql.DOCTOR_CLUSTERS,
     linkage.patient_identity_clusters: linkage_sql.PATIENT_CLUSTERS,
     streaming.upload_to_report: streaming_sql.UPLOAD_REPORTS,
+    streaming.upload_top_hospitals: streaming_sql.TOP_HOSPITALS_AFTER_EACH_UPLOAD,
     streaming.stream_clean_dedupe: streaming_sql.DISTINCT_ADMISSIONS,
     streaming.stream_monthly_admissions: streaming_sql.MONTHLY_ADMISSIONS,
     streaming.stream_daily_quality: streaming_sql.DAILY_QUALITY,
@@ -103,18 +106,28 @@ SETTINGS_BY_TABLES = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir":
 
 @pytest.fixture(scope="module", params=SETTINGS_BY_TABLES)
 def runs(request, spark):
-    """A folder of tables, and the selected jobs running on it side by side: one alone leaves most cores idle."""
+    """A folder of tables, the selected jobs running on it, and the plans of all frames that they write.
+
+    The jobs run side by side, because one alone leaves most cores idle.
+    """
     data_dir = request.getfixturevalue(request.param)
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    jobs = [each["job"] for each in selected if each["runs"] == request.param]
+    jobs = {each["job"]: None for each in selected if each["runs"] == request.param and "job" in each}
+    frame_class, written = type(spark.range(0)), []
+    writer_of = frame_class.write.fget
+
+    def recording_writer(rows):
+        written.append(plan_of(rows))
+        return writer_of(rows)
 
     def run(job):
         result = job(spark, data_dir)
         return result, result.collect()
 
-    with settings(spark, SETTINGS_BY_TABLES[request.param]):
+    with settings(spark, SETTINGS_BY_TABLES[request.param]), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "write", property(recording_writer))
         pool = ThreadPoolExecutor(max_workers=4)
-        yield data_dir, {job: pool.submit(run, job) for job in jobs}
+        yield data_dir, {job: pool.submit(run, job) for job in jobs}, written
         pool.shutdown(cancel_futures=True)
 
 
@@ -123,7 +136,7 @@ each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name
 
 @each_job
 def test_job_gives_the_rows_of_its_sql(runs, job):
-    data_dir, running = runs
+    data_dir, running, _ = runs
     result, rows = running[job].result()
     with duck_over(data_dir) as duck:
         expected = duck.sql(STATEMENTS[job])
@@ -131,11 +144,20 @@ def test_job_gives_the_rows_of_its_sql(runs, job):
         assert_same_rows(rows, expected.fetchall())
 
 
-@each_job
-def test_job_neither_pairs_rows_nor_forces_a_broadcast(spark, runs, job):
-    _, running = runs
-    plan = plan_of(running[job].result()[0])
+def assert_neither_pairs_rows_nor_forces_a_broadcast(spark, plan):
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
         # All that may still be broadcast is one row per slice of an ordering.
         assert all("_slice" in columns for columns in re.findall(r"\) BroadcastExchange\n(.*)", plan))
+
+
+@each_job
+def test_the_plan_of_a_result_scales(spark, runs, job):
+    assert_neither_pairs_rows_nor_forces_a_broadcast(spark, plan_of(runs[1][job].result()[0]))
+
+
+def test_the_plans_of_all_written_frames_scale(spark, runs):
+    _, running, written = runs
+    wait(running.values())
+    for plan in written:
+        assert_neither_pairs_rows_nor_forces_a_broadcast(spark, plan)

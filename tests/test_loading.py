@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, frame, raw, sql_rows, staged, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    plan_of,
+    raw,
+    sql_rows,
+    staged,
+    write_tables,
+)
 from wardstar.errors import BrokenRulesError, ConfigurationError, IntegrityError
 from wardstar.plans.cleaning import jobs as cleaning
 from wardstar.plans.cleaning.staging import REFUSED_ROWS, UNREADABLE_DATES, read_exported_csv
 from wardstar.plans.reports.rankings import top_patients
 from wardstar.plans.warehouse import audit, jobs, load, maintenance, sql
 from wardstar.plans.warehouse.backfill import Backfill
+from wardstar.plans.warehouse.facts import possible_matches, to_admissions
 from wardstar.plans.warehouse.tables import open_warehouse
 from wardstar.schema import FACTS, ID_COLUMNS, NAME_DIMENSIONS, PATIENT, RAW, STAGING, WAREHOUSE_SCHEMAS
+from wardstar.sources.scratch import materialize
 from wardstar.sources.store import Draft
 from wardstar.sources.tables import TableFolder
 
@@ -110,6 +123,46 @@ def test_dates_are_recovered_only_if_they_can_mean_one_day(spark, store, tmp_pat
         cleaning.unreadable_date_recovery(spark, data_dir, output_dir=data_dir)
 
 
+def test_single_steps_quarantine_what_they_find(spark, store, tmp_path):
+    tables = {RAW: [raw(1), raw(2, discharge_date="soon")], STAGING: [staged(), staged(age=7, billing_amount=None)]}
+    data_dir = write_tables(tmp_path, tables)
+    cleaning.parse_admission_dates(spark, data_dir, store.location)
+    cleaning.staging_constraint_check(spark, data_dir, store.location)
+    unreadable, refused = (store.snapshot()[name] for name in (UNREADABLE_DATES, REFUSED_ROWS))
+    assert_same_rows(unreadable.select("row_no", "unreadable_dates.*"), [(2, "2024-03-01", "soon")])
+    assert_same_rows(refused.select("age", F.inline("broken_rules")), [(7, "not_null", "billing_amount")])
+
+
+def test_a_first_load_can_be_previewed_but_not_repeated(spark, store, tmp_path):
+    add_file(tmp_path, STAGING, [staged(), staged(age=7)])
+    expected = jobs.star_load_preview(spark, str(tmp_path)).select("table_name", "new_rows")
+    assert_same_rows(jobs.star_first_load(spark, str(tmp_path), store.location)["table_name", "row_count"], expected)
+    with pytest.raises(ConfigurationError, match="holds a warehouse already"):
+        jobs.star_first_load(spark, str(tmp_path), store.location)
+
+
+def test_a_merge_lets_the_scan_skip_the_days_that_staging_lacks(spark, sample_dir):
+    tables = TableFolder(spark, sample_dir)
+    offered = materialize(to_admissions(tables[FACTS].where("admission_date_id BETWEEN 20220301 AND 20220331"), tables))
+    suspects = possible_matches(offered, tables)
+    assert re.search(r"PushedFilters: .*LessThan\(admission_date_id,20220[34]", plan_of(suspects))
+    assert suspects.count() == offered.count() > 0
+
+
+def test_compacted_facts_lie_by_month_and_later_loads_join_them(spark, awkward_dir, store):
+    compacted = jobs.fact_history_compaction(spark, awkward_dir, store.location)
+    rows = compacted.collect()
+    assert len(compacted.inputFiles()) == len({row.year_month for row in rows})
+    assert re.search(r"PartitionFilters: .*year_month", plan_of(compacted.where("year_month = '2024-03'")))
+    assert_same_rows(store.snapshot()[FACTS], TableFolder(spark, awkward_dir)[FACTS])
+
+    rows += [(*load.load_staging(store, frame(spark, STAGING, [staged()])).facts.first(), "2024-03")]
+    assert_same_rows(maintenance.facts_by_month(store.snapshot()), rows)
+    again = jobs.fact_history_compaction(spark, awkward_dir, store.location)
+    assert_same_rows(again, rows)
+    assert len(again.inputFiles()) == len(compacted.inputFiles())
+
+
 def test_a_load_needs_a_location(spark):
     with pytest.raises(ConfigurationError):
         load.load_raw(frame(spark, RAW, [raw(1)]), "")

@@ -14,6 +14,7 @@ from tests.support import AS_IF_LARGE, assert_same_rows, exact_page_rank, plan_o
 from wardstar.operators.copies import possible_copies, thin_copies, with_original
 from wardstar.operators.graphs import connected_components, page_rank
 from wardstar.operators.joins import Lookup, having_keys, hot_keys, lookup, lookup_all
+from wardstar.operators.leaders import running_leaders
 from wardstar.operators.ordering import number_in_order, number_stored_rows, running_totals, with_previous
 from wardstar.operators.quantiles import exact_quantiles
 from wardstar.operators.similarity import one_edit_families
@@ -109,6 +110,20 @@ def test_running_totals_and_previous_rows_carry_across_tasks(rows, as_if_large):
     assert_same_rows(with_previous(rows, ["id"], ["id"], ["key"]).select("id", "previous.id"), with_last_ids)
 
 
+def test_the_leaders_after_each_step_carry_across_tasks(spark, as_if_large):
+    totals, scores, expected = Counter(), [], []
+    for step in range(len(ROWS) // 5):
+        scores.append((step, None, None))
+        for _, key, value in ROWS[5 * step : 5 * step + 5 * (step % 40 > 19)]:
+            if key:
+                totals[key] += abs(value or 0) % 3
+                scores.append((step, key, totals[key]))
+        leaders = sorted(totals.items(), key=lambda entry: (-entry[1], entry[0]))[:3]
+        expected += [(step, place, *entry) for place, entry in enumerate(leaders, start=1)]
+    latest = list({row[:2]: row for row in scores}.values())
+    assert_same_rows(running_leaders(literal_rows(spark, latest, "step int, name string, score int"), ["step"], 3), expected)
+
+
 def test_quantiles_are_exact(spark, as_if_large):
     random = Random(2)
     groups = {

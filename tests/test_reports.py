@@ -12,7 +12,7 @@ from wardstar.errors import NoDataError, UnknownReportError
 from wardstar.plans.reports import jobs, sql
 from wardstar.plans.reports.catalog import run_report
 from wardstar.plans.warehouse.tables import open_warehouse
-from wardstar.schema import FACTS
+from wardstar.schema import CALENDAR, FACTS
 from wardstar.sources.tables import TableFolder
 from wardstar.streaming.jobs import stream_hospital_kpis
 from wardstar.streaming.sql import HOSPITAL_FIGURES
@@ -21,6 +21,8 @@ from wardstar.streaming.sql import HOSPITAL_FIGURES
 def test_reports_are_refused_without_facts_or_by_an_unknown_name(spark, awkward_dir, tmp_path):
     with pytest.raises(NoDataError):
         run_report(TableFolder(spark, str(tmp_path)), "q2_meds")
+    (tmp_path / f"{FACTS}.parquet").write_text("made up for the test: not a Parquet file")
+    assert {row.status for row in jobs.report_by_name(spark, str(tmp_path)).collect()} == {"no_data"}
     with pytest.raises(UnknownReportError, match="q2_meds"):
         run_report(TableFolder(spark, awkward_dir), "weather")
 
@@ -39,8 +41,10 @@ def test_a_dashboard_refresh_replaces_the_one_before(spark, awkward_dir, empty_d
 
 @pytest.mark.parametrize("change", ["appended", "rewritten"])
 def test_summaries_catch_up_without_reading_the_earlier_files(spark, awkward_dir, store, change):
-    facts = TableFolder(spark, awkward_dir)[FACTS]
-    earlier = open_warehouse(spark, awkward_dir, store.location).replace_tables({FACTS: facts.where("room_number < 0")})
+    facts, calendar = (TableFolder(spark, awkward_dir)[table] for table in (FACTS, CALENDAR))
+    # Many of the earlier facts name days that only the later load adds to the calendar.
+    first_load = {FACTS: facts.where("room_number < 0"), CALENDAR: calendar.where("cal_day % 3 > 0")}
+    earlier = open_warehouse(spark, awkward_dir, store.location).replace_tables(first_load)
     in_place = spark, store.location, store.location
     jobs.executive_report(*in_place)
     jobs.approx_patients_per_hospital(*in_place)
@@ -49,6 +53,7 @@ def test_summaries_catch_up_without_reading_the_earlier_files(spark, awkward_dir
     for file in earlier[FACTS].inputFiles():
         Path(urlparse(file).path).write_text("damaged on purpose, so that reading it again would fail")
     draft = store.draft()
+    draft.append(CALENDAR, calendar.where("cal_day % 3 = 0"))
     if change == "appended":
         draft.append(FACTS, facts.where("(room_number < 0) IS NOT TRUE"))
     else:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, calendar_day
 from tests.support import (
     add_file,
     assert_matches_sql,
@@ -22,15 +23,15 @@ from tests.support import (
     write_tables,
 )
 from wardstar.plans.reports.headline import kpis
+from wardstar.plans.uploads.intake import Intake
 from wardstar.plans.warehouse.load import load_staging
-from wardstar.schema import DOCTOR, FACTS, FIELD_NAMES, PATIENT, RAW, STAGING, UPLOADS
+from wardstar.schema import CALENDAR, DOCTOR, FACTS, FIELD_NAMES, PATIENT, RAW, STAGING, UPLOADS
 from wardstar.sources.store import Draft
 from wardstar.sources.tables import TableFolder
 from wardstar.streaming import jobs, sql
 from wardstar.streaming.keyed_table import KeyedTable
 from wardstar.streaming.records import ingest_landing_folder
 from wardstar.streaming.running import SMALL_STATE_PARTITIONS
-from wardstar.streaming.uploads import UPLOAD_FAULTS, UPLOAD_LOG
 
 TABLES = awkward_tables()
 
@@ -91,10 +92,27 @@ def test_the_register_counts_once_and_never_changes_an_id(in_waves, tmp_path):
     assert {(*row[:4], row.patient_id) for row in halfway} < {(*row[:4], row.patient_id) for row in register}
 
 
-def test_uploads_load_once_whatever_their_order_of_arrival(in_waves, store, tmp_path):
+def test_uploads_load_once_whatever_their_order_of_arrival(spark, in_waves, store, tmp_path):
     _, result = in_waves(jobs.upload_to_report, UPLOADS)
     assert_matches_sql(result, tmp_path, sql.UPLOAD_REPORTS)
     assert store.snapshot()[FACTS].count() == len(TABLES[FACTS]) + sum(row.rows_loaded for row in result.collect())
+    rankings = jobs.upload_top_hospitals(spark, str(tmp_path), store.location)
+    assert_matches_sql(rankings, tmp_path, sql.TOP_HOSPITALS_AFTER_EACH_UPLOAD)
+
+
+@pytest.mark.parametrize("waves", [[[1, 2, 3]], [[1], [2], [3]], [[3], [1, 2]]], ids=["at once", "in order", "late"])
+def test_an_old_fact_counts_from_the_upload_that_brings_its_missing_day(spark, store, tmp_path, waves):
+    old = {"admission_id": 1, "admission_date_id": 20240301, "discharge_date_id": 20240305}
+    tables = {FACTS: [old | {"billing_amount": Decimal(500)}], CALENDAR: [calendar_day(date(2024, 3, 1))]}
+    data_dir = write_tables(tmp_path, tables)
+    records = {1: staged(discharge_date=date(2024, 3, 2)), 2: staged(hospital="Ost"), 3: staged()}
+    for wave in waves:
+        add_file(tmp_path, UPLOADS, [upload(number, csv_file([records[number]])) for number in wave])
+        reports = jobs.upload_to_report(spark, data_dir, store.location).orderBy("upload_id").collect()
+        assert reports[-1][3:] == kpis(store.snapshot()).first()
+    assert [(row.total_records, row.total_billing) for row in reports] == [(1, 100), (3, 700), (4, 800)]
+    rankings = jobs.upload_top_hospitals(spark, data_dir, store.location)
+    assert_matches_sql(rankings, tmp_path, sql.TOP_HOSPITALS_AFTER_EACH_UPLOAD)
 
 
 def test_a_failed_upload_leaves_only_its_reason_and_reports_follow_other_loads(spark, store, tmp_path):
@@ -108,7 +126,7 @@ def test_a_failed_upload_leaves_only_its_reason_and_reports_follow_other_loads(s
     jobs.upload_to_report(spark, data_dir, store.location)
     published = store.snapshot()
     assert_same_rows(
-        published[UPLOAD_LOG].select("upload_id", "status", "reason"),
+        published[Intake.log].select("upload_id", "status", "reason"),
         [
             (0, "wrong_type", "not a .csv file in UTF-8"),
             (1, "loaded", None),
@@ -116,7 +134,7 @@ def test_a_failed_upload_leaves_only_its_reason_and_reports_follow_other_loads(s
             (3, "missing_columns", "Name"),
         ],
     )
-    assert_same_rows(published[UPLOAD_FAULTS].select("upload_id", "record_no"), [(2, 2)])
+    assert_same_rows(published[Intake.faults].select("upload_id", "record_no"), [(2, 2)])
     assert_same_rows(published[DOCTOR.table], [(1, "Tuvin Sold")])
     assert published[FACTS].count() == published[STAGING].count() == 1
 

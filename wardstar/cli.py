@@ -10,11 +10,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardstar.errors import ConfigurationError, WardstarError
+from wardstar.functions.date_formats import INFERRED
 from wardstar.plans.profiling import columns, findings
 from wardstar.plans.reports import catalog
+from wardstar.plans.reports.after_uploads import UPLOAD_RANKINGS, UPLOAD_REPORTS
 from wardstar.plans.reports.jobs import executive_report
+from wardstar.plans.uploads.headers import ARRIVAL_ORDER
+from wardstar.plans.uploads.intake import Intake
 from wardstar.plans.warehouse import audit, maintenance
 from wardstar.plans.warehouse.backfill import Backfill
 from wardstar.plans.warehouse.load import LoadMode, load_csv_files
@@ -70,9 +75,12 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    """Load the files that are new in a folder, each whole or not at all, and show their reports."""
+    """Load the files that are new in a folder, each whole or not at all; show their fate, figures and top hospitals."""
     uploads = stream_files_as_uploads(spark, options.source)
-    return [load_uploads(uploads, TableStore(spark, options.warehouse), "inbox")]
+    warehouse = load_uploads(uploads, TableStore(spark, options.warehouse), "inbox", options.date_format)
+    latest_first = [F.desc(name) for name in ARRIVAL_ORDER]
+    shown = {Intake.log: latest_first, UPLOAD_REPORTS: latest_first, UPLOAD_RANKINGS: [*latest_first, "place"]}
+    return [warehouse[name].orderBy(*order).drop("received_at") for name, order in shown.items() if name in warehouse]
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
@@ -142,8 +150,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("source", help="a .csv file or a folder of them")
     load.add_argument("--mode", type=LoadMode, choices=list(LoadMode), default=LoadMode.APPEND)
     load.add_argument("--strict", action="store_true", help="load nothing if any row cannot be loaded")
-    load.add_argument("--date-format", help="a pattern such as dd/MM/yyyy, if dates are not yyyy-MM-dd")
-    command(_ingest).add_argument("source", help="the folder that files arrive in")
+    ingest = command(_ingest)
+    ingest.add_argument("source", help="the folder that files arrive in")
+    for each in (load, ingest):
+        each.add_argument("--date-format", help=f"if not yyyy-MM-dd: a pattern, or '{INFERRED}' to go by each file")
     backfill = command(_backfill)
     backfill.add_argument("tables", help=f"the folder that holds {RAW}")
     backfill.add_argument("--waves", type=int, default=1, help="publish in so many steps; a stop loses one at most")

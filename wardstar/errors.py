@@ -22,7 +22,11 @@ class MissingColumnsError(WardstarError):
         self.columns = list(columns)
 
 
-class EncodingError(WardstarError):
+class UnreadableFileError(WardstarError):
+    """A CSV file cannot be read, and loading the others without it would lose its records."""
+
+
+class EncodingError(UnreadableFileError):
     """A CSV file is not UTF-8, so its names would be loaded garbled."""
 
 

@@ -7,7 +7,7 @@ repeated groups are possessive, which keeps the time linear and the stack flat o
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.schema import DOUBLE, FIELD_NAMES, HEADERS, INT, RAW_TYPES
@@ -83,14 +83,33 @@ def missing_headers(header: Column | str) -> Column:
     return F.array_except(F.lit(list(HEADERS.values())), header)
 
 
-def column_positions(header: str) -> Column:
-    """The zero-based positions of a complete header's columns: the 15 fields, then the others by name.
+def _column_positions(header: str) -> Column:
+    """The zero-based positions of a complete header's columns: the 15 fields, then the extra ones.
 
-    Of a name that is repeated, the first column is the field and the rest count as others.
+    Of a name that is repeated, the first column is the field and the rest count as extra.
     """
     fields = F.transform(F.lit(list(HEADERS.values())), lambda name: (F.array_position(header, name) - 1).cast(INT))
-    by_name = F.sort_array(F.transform(header, lambda name, position: F.struct(name, position.alias("position"))))
-    return F.array_union(fields, by_name["position"])
+    return F.array_union(fields, F.transform(header, lambda _, position: position))
+
+
+def _unique_name(names: Column, position: Column) -> Column:
+    """The name at a position; its later repeats take the suffixes .1, .2 and so on that the header lacks."""
+    name = names[position]
+    repeats = F.size(F.filter(F.slice(names, 1, position), lambda earlier: earlier == name))
+    suffixed = F.transform(names, lambda _, number: F.concat(name, F.lit("."), number + 1))
+    return F.when(repeats == 0, name).otherwise(F.get(F.array_except(suffixed, names), repeats - 1))
+
+
+def with_layout(files: DataFrame) -> DataFrame:
+    """Add to each `header` the `positions` of its columns, and unique `extra_names` for those beyond the fields."""
+    filled = F.transform("header", lambda name, at: F.when(name == "", F.concat(F.lit("Unnamed: "), at)).otherwise(name))
+    names = F.transform(_extra_positions("positions"), lambda position: _unique_name(F.col("extra_names"), position))
+    placed = files.withColumns({"positions": _column_positions("header"), "extra_names": filled})
+    return placed.withColumn("extra_names", names)
+
+
+def _extra_positions(positions: str) -> Column:
+    return F.slice(positions, len(FIELD_NAMES) + 1, F.array_size(positions))
 
 
 def field_texts(values: str, positions: str) -> dict[str, Column]:
@@ -98,11 +117,10 @@ def field_texts(values: str, positions: str) -> dict[str, Column]:
     return {name: F.get(values, F.col(positions)[index]) for index, name in enumerate(FIELD_NAMES)}
 
 
-def extra_texts(values: str, positions: str) -> Column:
-    """The values of the other columns; null if the file has none."""
-    extras = F.array_size(positions) - len(FIELD_NAMES)
-    others = F.slice(positions, len(FIELD_NAMES) + 1, extras)
-    return F.when(extras > 0, F.transform(others, lambda position: F.get(values, position)))
+def extra_texts(values: str, positions: str, names: str) -> Column:
+    """The values of the extra columns by their names; null if the file has none."""
+    texts = F.transform(_extra_positions(positions), lambda position: F.get(values, position))
+    return F.when(F.array_size(names) > 0, F.map_from_arrays(names, texts))
 
 
 def typed_number(column: str) -> Column:

@@ -2,58 +2,71 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardstar.functions.names import strip
 
-# The formats that are tried; the order decides only when a file gives no other clue.
-DATE_FORMATS = (
-    "yyyy-M-d",
-    "yyyy/M/d",
-    "yyyy.M.d",
-    "yyyyMMdd",
-    "M/d/yyyy",
-    "d/M/yyyy",
-    "M-d-yyyy",
-    "d-M-yyyy",
-    "d.M.yyyy",
-    "d MMM yyyy",
-    "d-MMM-yyyy",
-    "MMM d, yyyy",
-    "d MMMM yyyy",
-    "MMMM d, yyyy",
-)
+# The date format that stands for "whichever each file turns out to use".
+INFERRED = "infer"
+
+# The status of a date that is written unlike the rest of its column, and of one whose day and month may be swapped.
+STRAY = "stray_format"
+AMBIGUOUS = "ambiguous"
 
-_PART_SHAPES = {
-    "yyyy": "(?!0000)[0-9]{4}",
-    "MMMM": "[A-Za-z]{3,9}",
-    "MMM": "[A-Za-z]{3}",
-    "MM": "[0-9]{2}",
-    "M": "(?:0?[1-9]|1[0-2])",
-    "dd": "[0-9]{2}",
-    "d": "[0-9]{1,2}",
-}
-_TIME_OF_DAY = r"[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?: ?[AaPp][Mm]|Z|[+-][0-9]{2}:?[0-9]{2})?\z"
+MONTH_NAMES = "January February March April May June July August September October November December".split()
 
+# Two-digit years from this one on lie in the twentieth century, as in POSIX.
+CENTURY_PIVOT = "69"
 
-def _read_as(text: Column, date_format: str) -> Column:
-    """The date under one format, or null. The shape is tested first because a failing parse is slow."""
-    shape = re.sub("y+|M+|d+", lambda part: _PART_SHAPES[part[0]], re.escape(date_format))
-    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, date_format))
+_LONG_YEAR = "(?<year>(?!0000)[0-9]{4})"
+_YEAR = "(?<year>(?!0000)[0-9]{4}|[0-9]{2})"
+_MONTH = "(?<month>0?[1-9]|1[0-2])"
+_NAME = f"(?=(?<month>...))(?i:Sept|{'|'.join(f'{name}|{name[:3]}' for name in MONTH_NAMES)})"
+_DAY = "(?<day>[0-9]{1,2})"
+
+# Each way to write a day: its shape, and the name of its format, in which Y stands for yy or yyyy.
+_LAYOUTS = (
+    (rf"{_LONG_YEAR}(?<gap>[-/.]){_MONTH}\k<gap>{_DAY}", "Y${gap}M${gap}d"),
+    (rf"(?=[0-9]{{8}}){_LONG_YEAR}{_MONTH}{_DAY}", "YMMdd"),
+    (rf"{_MONTH}(?<gap>[-/.]){_DAY}\k<gap>{_YEAR}", "M${gap}d${gap}Y"),
+    (rf"{_DAY}(?<gap>[-/.]){_MONTH}\k<gap>{_YEAR}", "d${gap}M${gap}Y"),
+    (rf"{_DAY}(?<gap>[-/. ]){_NAME}\k<gap>{_YEAR}", "d${gap}MMM${gap}Y"),
+    (rf"{_NAME}(?<gap>[-/. ]){_DAY}(?<next>, |\k<gap>){_YEAR}", "MMM${gap}d${next}Y"),
+)
+_MINUTES = r":[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?"
+_ZONE = "(?:Z|[+-][0-9]{2}:?[0-9]{2})?"
+_TIME_OF_DAY = rf"[ T](?:(?:[01]?[0-9]|2[0-3]){_MINUTES}{_ZONE}|(?:0?[1-9]|1[0-2]){_MINUTES} ?[AaPp][Mm])\z"
 
 
 def day_text(text: Column | str) -> Column:
-    """A date's text without padding and without a time of day."""
+    """A date's text without padding and without its time of day. An impossible time stays, and spoils the date."""
     return F.regexp_replace(strip(text), _TIME_OF_DAY, "")
 
 
-def readings(column: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """For a column of `day_text`: an array with the date under each format, null where one does not fit."""
-    return F.array(*(_read_as(F.col(column), date_format) for date_format in formats))
+def _reading(text: Column, shape: str, label: str) -> Column:
+    whole = rf"\A{shape}\z"
+    year_first = F.regexp_replace(text, whole, "${year}-${month}-${day}")
+    has_century = text.rlike("[0-9]{4}")
+    century = F.when(has_century, "").when(year_first < CENTURY_PIVOT, "20").otherwise("19")
+    day = F.try_to_date(F.concat(century, year_first), "yyyy-MMM-d" if "MMM" in label else "yyyy-M-d")
+    name = F.replace(F.regexp_replace(text, whole, label), F.lit("Y"), F.when(has_century, "yyyy").otherwise("yy"))
+    return F.when(text.rlike(whole), F.struct(name.alias("format"), day.alias("day")))
+
+
+def readings(column: str) -> Column:
+    """For a column of `day_text`: each `format` under which it is a real `day`.
+
+    There are at most two, with the day first and with the month first. Leading zeros, and the case and length of
+    a month's name, make no difference to a format.
+    """
+    tried = F.array(*(_reading(F.col(column), *layout) for layout in _LAYOUTS))
+    return F.filter(tried, lambda reading: reading["day"].isNotNull())
+
+
+def day_in_format(found: Column, date_format: Column) -> Column:
+    """The day of the one among some `readings` that has the given format; null if none has."""
+    return F.get(F.filter(found, lambda reading: reading["format"] == date_format), 0)["day"]
 
 
 def only_meaning(days: Column | str) -> Column:

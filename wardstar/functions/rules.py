@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +54,12 @@ FIRST_LOAD_RULES = (
     *map(required, DATE_FIELDS),
 )
 
+# A malformed record of a file has lost its values, so it is refused for that alone.
+FILE_RULES = (
+    Rule("malformed", "record", "malformed"),
+    *(replace(rule, broken_if=f"NOT malformed AND ({rule.broken_if})") for rule in LOAD_RULES),
+)
+
 
 def breaks_any(rules: Sequence[Rule] = LOAD_RULES) -> Column:
     return F.expr(" OR ".join(f"({rule.broken_if})" for rule in rules))

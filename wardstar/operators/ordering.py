@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from wardstar.operators.frames import named
 from wardstar.operators.joins import join_on, lookup
 from wardstar.sources.scratch import materialize
 from wardstar.sources.stored_rows import StoredRows
-from wardstar.sources.tables import literal_rows
 
 Order = Sequence[Column | str]
 
@@ -28,20 +26,18 @@ def number_stored_rows(spark: SparkSession, stored: StoredRows, name: str, after
     """Number rows stored as Parquet from `after + 1` without gaps; also gives the last number used.
 
     A row's number is its position in its file plus the rows of the files before it. That needs no sort,
-    and a retried task gives out the same numbers again. Only one count per file is collected.
+    and a retried task gives out the same numbers again.
     """
     rows = stored.read(spark)
     if not stored.folders:
         return rows.select(F.lit(None).cast("long").alias(name), "*"), after
-    file, position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    counts = dict(sorted(rows.groupBy(file).count().collect()))
-    last = after + sum(counts.values())
-    if len(counts) <= 1:
-        return rows.select((position + (after + 1)).alias(name), "*"), last
-    firsts = list(zip(counts, accumulate(counts.values(), initial=after + 1)))
-    offsets = literal_rows(spark, firsts, "_file string, _first long")
-    located = lookup(rows.select("*", file.alias("_file"), position.alias("_row")), offsets, ["_file"])
-    return located.select((F.col("_first") + F.col("_row")).alias(name), *rows.columns), last
+    located = rows.selectExpr("*", "_metadata.file_path AS _file", f"_metadata.row_index + {after + 1}L AS _row")
+    if len(rows.inputFiles()) <= 1:
+        return located.select(F.col("_row").alias(name), *rows.columns), after + rows.count()
+    earlier = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
+    files = materialize(located.groupBy("_file").count().select("_file", earlier.alias("_earlier")))
+    number = (F.col("_earlier") + F.col("_row")).alias(name)
+    return lookup(located, files, ["_file"]).select(number, *rows.columns), after + rows.count()
 
 
 def number_in_order(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -56,7 +52,7 @@ def number_in_order(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return _with_carry(ordered, shifts, []).withColumn(name, F.col(name) + F.col("_shift")).drop("_slice", "_shift")
 
 
-def _sliced(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+def in_slices(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
     """Cut the ordered rows into consecutive slices of similar size; a large group spans several.
 
     The cuts come from a sample, so the result is written down before it is read twice.
@@ -79,7 +75,7 @@ def running_totals(
 
     `order` must be unique within a group. Null values count as zero.
     """
-    sliced = _sliced(rows, groups, order)
+    sliced = in_slices(rows, groups, order)
     carries = {name: f"_carry_{name}" for name in totals}
     earlier_slices = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -105,7 +101,7 @@ def with_previous(
 
     It is null for the first row of a group.
     """
-    sliced = _sliced(rows, groups, order)
+    sliced = in_slices(rows, groups, order)
     values = F.struct(*columns)
     carried = (
         sliced.groupBy("_slice")

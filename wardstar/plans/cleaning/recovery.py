@@ -33,7 +33,7 @@ def recover_dates(raw: DataFrame) -> DataFrame:
     return (
         raw.where(is_unreadable_date("date_of_admission") | is_unreadable_date("discharge_date"))
         .withColumns({"original_dates": F.struct(*DATE_FIELDS)} | {name: day_text(name) for name in DATE_FIELDS})
-        .withColumn("readings", F.struct(*(readings(name).alias(name) for name in DATE_FIELDS)))
+        .withColumn("readings", F.struct(*(readings(name)["day"].alias(name) for name in DATE_FIELDS)))
         .withColumns(rewritten | {"status": status})
         .drop("readings")
     )

@@ -13,7 +13,8 @@ from wardstar.functions.amounts import money_sum, to_cents, zero_if_null
 from wardstar.functions.rules import LOAD_RULES, Rule, breaks_any, broken_rules
 from wardstar.operators.frames import as_rows
 from wardstar.schema import DATE_FIELDS, STAGING
-from wardstar.sources.csv_files import with_csv_headers, without_csv_headers
+from wardstar.sources.csv_export import write_csv_files
+from wardstar.sources.csv_files import without_csv_headers
 from wardstar.sources.store import Draft, Snapshot
 from wardstar.sources.stored_rows import StoredRows
 
@@ -21,7 +22,7 @@ CLEANED_CSV = "cleaned_csv"
 REFUSED_ROWS = "refused_rows"
 UNREADABLE_DATES = "unreadable_dates"
 
-_BOOKKEEPING = ("copies", "unreadable_dates", "broken_rules")
+_BOOKKEEPING = ("copies", "unreadable_dates", "broken_rules", "malformed", "malformed_text", "inferred")
 
 
 def _outcome(checked: DataFrame) -> Column:
@@ -80,9 +81,9 @@ def screen(draft: Draft, cleaned: DataFrame, rules: Sequence[Rule] = LOAD_RULES)
     return Screened(*draft.split("screened", checked, _outcome(checked), ("accepted", "refused", "unreadable")))
 
 
-def stage(draft: Draft, cleaned: DataFrame) -> Screened:
+def stage(draft: Draft, cleaned: DataFrame, rules: Sequence[Rule] = LOAD_RULES) -> Screened:
     """Replace the staging table with the cleaned rows whose dates could be read."""
-    screened = screen(draft, cleaned)
+    screened = screen(draft, cleaned, rules)
     columns = [name for name in cleaned.columns if name not in _BOOKKEEPING]
     draft.replace(STAGING, (screened.accepted + screened.refused).keeping(columns))
     return screened
@@ -90,7 +91,7 @@ def stage(draft: Draft, cleaned: DataFrame) -> Screened:
 
 def export_csv(draft: Draft, staged: DataFrame) -> None:
     """Replace the CSV copy: a folder of files, written in parallel, that each start with the header."""
-    draft.replace(CLEANED_CSV, draft.write(CLEANED_CSV, with_csv_headers(staged), "csv"))
+    draft.replace(CLEANED_CSV, write_csv_files(staged, draft.store.new_folder(CLEANED_CSV)))
 
 
 def read_exported_csv(published: Snapshot) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.amounts import nan_to_null
+from wardstar.functions.date_formats import INFERRED, STRAY
 from wardstar.functions.dates import iso_date, stay_days
 from wardstar.functions.names import clean_hospital_name, clean_person_name
 from wardstar.schema import DATE_FIELDS, FIELD_NAMES, PERSON_FIELDS
@@ -40,12 +41,19 @@ def correct_negative_billing(rows: DataFrame) -> DataFrame:
     return rows.withColumn("billing_amount", F.abs("billing_amount"))
 
 
+def _date(name: str, date_format: str | None) -> Column:
+    if date_format == INFERRED:
+        return F.when(F.col("inferred.status") != STRAY, F.col(f"inferred.{name}"))
+    return F.try_to_date(name, date_format) if date_format else iso_date(name)
+
+
 def convert_dates(rows: DataFrame, date_format: str | None = None) -> DataFrame:
     """Turn both date texts into dates, reading strictly yyyy-MM-dd unless another pattern is given.
 
+    With the format `INFERRED` the rows must come `with_inferred_dates`, and those with a stray one do not convert.
     Where a text does not convert, `unreadable_dates` keeps both original texts; elsewhere it is null.
     """
-    dates = {name: F.try_to_date(name, date_format) if date_format else iso_date(name) for name in DATE_FIELDS}
+    dates = {name: _date(name, date_format) for name in DATE_FIELDS}
     converted = rows.withColumns({"unreadable_dates": F.struct(*DATE_FIELDS), **dates})
     texts = F.col("unreadable_dates")
     admission_lost, discharge_lost = (texts[name].isNotNull() & F.isnull(name) for name in DATE_FIELDS)
@@ -60,6 +68,8 @@ def clean(
     The order is part of the meaning: repeats are dropped after names are standardised but before amounts
     and hospitals are, so rows that differ only in a sign or a comma remain separate admissions.
     """
+    if date_format == INFERRED:
+        within = [*within, "inferred"]
     return (
         raw.transform(standardise_people)
         .transform(drop_repeats, position, within)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.amounts import money_sum, percent, ratio
+from wardstar.functions.amounts import money_sum, percent, ratio, zero_if_null
+from wardstar.operators.frames import named
 from wardstar.plans.reports.rankings import top_names
 from wardstar.plans.reports.summaries import Summary
 from wardstar.plans.warehouse.facts import with_stay
-from wardstar.schema import ABNORMAL, CALENDAR, FACTS, HOSPITAL, TOTAL
+from wardstar.schema import ABNORMAL, CALENDAR, DATE_IDS, FACTS, HOSPITAL, TOTAL
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import TableFolder, Tables
 
@@ -28,19 +30,26 @@ def abnormal_percent() -> Column:
     return percent(F.count_if(is_abnormal()), F.count("*"))
 
 
+def as_totals(facts: DataFrame) -> DataFrame:
+    """Give each fact the columns of a group of facts: `admissions`, their `total` billing and the `abnormal` ones."""
+    abnormal = F.when(is_abnormal(), 1).otherwise(0)
+    return facts.withColumns({"admissions": F.lit(1), "total": F.col("billing_amount"), "abnormal": abnormal})
+
+
 def kpi_totals() -> list[Column]:
-    """The aggregates named in `KPI_TOTALS`, over facts with `stay_days`. A dated fact has both dates."""
+    """The aggregates named in `KPI_TOTALS`, over groups of facts with `stay_days`. A dated fact has both dates."""
+    is_dated = F.isnotnull("stay_days")
     return [
-        F.count("stay_days").alias("dated_facts"),
-        F.sum(F.when(F.isnotnull("stay_days"), F.col("billing_amount"))).alias("dated_billing"),
-        F.count_if(is_abnormal()).alias("abnormal_facts"),
-        F.sum("stay_days").alias("days_stayed"),
+        zero_if_null(F.sum(F.when(is_dated, F.col("admissions")))).alias("dated_facts"),
+        money_sum(F.when(is_dated, F.col("total"))).alias("dated_billing"),
+        F.sum("abnormal").alias("abnormal_facts"),
+        F.sum(F.col("stay_days") * F.col("admissions")).alias("days_stayed"),
     ]
 
 
-def summed_totals() -> list[Column]:
-    """The aggregates named in `KPI_TOTALS`, over rows that hold such totals."""
-    return [(money_sum if name == "dated_billing" else F.sum)(name).alias(name) for name in KPI_TOTALS]
+def merged_totals(*names: str) -> list[Column]:
+    """The sums of some totals, under the same names and with the same types."""
+    return [(money_sum if name in ("total", "dated_billing") else F.sum)(name).alias(name) for name in names]
 
 
 def kpis_from_totals() -> list[Column]:
@@ -53,26 +62,24 @@ def kpis_from_totals() -> list[Column]:
     ]
 
 
-def warehouse_totals(tables: Tables) -> DataFrame:
-    return with_stay(tables[FACTS], tables[CALENDAR]).agg(*kpi_totals())
-
-
 def kpis(tables: Tables) -> DataFrame:
     """Admissions, billing, abnormal rate and mean stay, from one scan of the facts."""
-    return warehouse_totals(tables).select(*kpis_from_totals())
-
-
-def _totals_by_hospital(facts: DataFrame, calendar: DataFrame) -> DataFrame:
-    billing = F.count("*").alias("admissions"), money_sum("billing_amount").alias("total")
-    return with_stay(facts, calendar).groupBy("hospital_id").agg(*billing, *kpi_totals())
+    return as_totals(with_stay(tables[FACTS], tables[CALENDAR])).agg(*kpi_totals()).select(*kpis_from_totals())
 
 
-def _merge_by_hospital(totals: DataFrame) -> DataFrame:
-    billing = F.sum("admissions").alias("admissions"), money_sum("total").alias("total")
-    return totals.groupBy("hospital_id").agg(*billing, *summed_totals())
+def _fact_totals() -> list[Column]:
+    counts = {"admissions": F.count("*"), "abnormal": F.count_if(is_abnormal())}
+    return named(counts | {"total": money_sum("billing_amount")})
 
 
-TOTALS_BY_HOSPITAL = Summary("totals_by_hospital", _totals_by_hospital, _merge_by_hospital)
+TOTALS_BY_STAY = Summary(
+    name="totals_by_hospital_and_stay",
+    date_ids=tuple(DATE_IDS.values()),
+    dated_key="stay_days",
+    add_dated_key=with_stay,
+    figures=_fact_totals,
+    merged=partial(merged_totals, "admissions", "abnormal", "total"),
+)
 
 
 def _executive_report(totals: DataFrame, hospitals: DataFrame, limit: int) -> DataFrame:
@@ -82,7 +89,7 @@ def _executive_report(totals: DataFrame, hospitals: DataFrame, limit: int) -> Da
         F.col("abnormal_rate").cast("decimal(18,1)").alias("abnormal_pct"),
         F.col("avg_stay").cast("decimal(18,1)").alias("avg_stay_days"),
     )
-    figures = totals.agg(*summed_totals()).select(*kpis_from_totals()).select(displayed).scalar()
+    figures = totals.agg(*kpi_totals()).select(*kpis_from_totals()).select(displayed).scalar()
     ranking = top_names(totals.join(hospitals, "hospital_id"), "hospital_name", limit).withColumn("figures", figures)
     return ranking.select("place", "hospital_name", F.col("total").alias("hospital_total"), "figures.*")
 
@@ -90,6 +97,6 @@ def _executive_report(totals: DataFrame, hospitals: DataFrame, limit: int) -> Da
 def publish_executive_report(tables: TableFolder, target: TableStore, hospitals: int = 5) -> DataFrame:
     """Publish the hospitals that bill most, each row with the headline figures at display precision."""
     draft = target.draft()
-    totals = TOTALS_BY_HOSPITAL.refresh(draft, tables)
+    totals = TOTALS_BY_STAY.refresh(draft, tables)
     draft.replace(EXECUTIVE_REPORT, _executive_report(totals, tables[HOSPITAL.table], hospitals))
     return draft.publish()[EXECUTIVE_REPORT]

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.amounts import money_sum, percent
-from wardstar.functions.dates import month_label
-from wardstar.operators.joins import lookup
+from wardstar.operators.joins import join_on
 from wardstar.operators.quantiles import exact_quantiles
 from wardstar.plans.reports.headline import abnormal_percent
-from wardstar.plans.reports.rankings import billing_by_names
-from wardstar.plans.warehouse.facts import with_members, with_stay
-from wardstar.schema import CALENDAR, DOCTOR, FACTS, HOSPITAL, PATIENT
+from wardstar.plans.reports.rankings import billing_by_id, billing_by_names
+from wardstar.plans.warehouse.facts import with_members, with_month, with_stay
+from wardstar.schema import CALENDAR, DOCTOR, FACTS, HOSPITAL, PATIENT, Dimension
 from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import Tables
 
@@ -64,15 +63,23 @@ def leading_doctors(tables: Tables, limit: int = 3) -> DataFrame:
 
 
 def hospital_months(tables: Tables) -> DataFrame:
-    """All facts by hospital and month of admission; those that lack either form groups of their own."""
-    months = tables[CALENDAR].select(
-        F.col("date_id").alias("admission_date_id"),
-        month_label(F.year("full_date"), F.month("full_date")).alias("year_month"),
-    )
-    facts = lookup(with_members(tables[FACTS], tables, PATIENT, DOCTOR, HOSPITAL), months, ["admission_date_id"])
-    return facts.groupBy("hospital_name", "year_month").agg(
-        F.count("*").alias("admissions"),
+    """All facts by hospital and month of admission; those that lack either form groups of their own.
+
+    Facts are reduced by id before any name is joined on, which leaves even the busiest patient or doctor
+    with one row per hospital and month.
+    """
+    facts, keys = with_month(tables[FACTS], tables[CALENDAR]), ["hospital_name", "year_month"]
+
+    def with_names(by_id: DataFrame, people: Dimension) -> GroupedData:
+        named = by_id.join(tables[people.table], people.id_column, "left")
+        return named.join(tables[HOSPITAL.table], "hospital_id", "left").groupBy(*keys)
+
+    patients = with_names(billing_by_id(facts, "hospital_id", "year_month", "patient_id"), PATIENT).agg(
+        F.sum("admissions").alias("admissions"),
         F.count_distinct("patient_name").alias("patient_names"),
-        F.count_distinct("doctor_name").alias("doctors"),
-        money_sum("billing_amount").alias("total_billing"),
+        money_sum("total").alias("total_billing"),
+    )
+    doctors = with_names(facts.select("hospital_id", "year_month", "doctor_id").distinct(), DOCTOR).agg(
+        F.count_distinct("doctor_name").alias("doctors")
     )
+    return join_on(patients, doctors, keys).select(*keys, "admissions", "patient_names", "doctors", "total_billing")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,26 +16,30 @@ SUMMARY_KEY = ("hospital_id", "cal_year")
 LOG_REGISTERS = 14
 
 
-def _summarise(facts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One exact count of admissions and one HyperLogLog sketch of patients per hospital and year."""
-    return (
-        with_period(facts.dropna(subset=["patient_id", "hospital_id"]), calendar)
-        .groupBy(*SUMMARY_KEY)
-        .agg(F.count("*").alias("admissions"), F.hll_sketch_agg("patient_id", LOG_REGISTERS).alias("sketch"))
-    )
+def _figures() -> list[Column]:
+    """An exact count of the admissions that have a patient, and a HyperLogLog sketch of those patients."""
+    return [F.count("patient_id").alias("admissions"), F.hll_sketch_agg("patient_id", LOG_REGISTERS).alias("sketch")]
 
 
 def _merged() -> list[Column]:
     return [F.sum("admissions").alias("admissions"), F.hll_union_agg("sketch").alias("sketch")]
 
 
-PATIENT_SKETCHES = Summary("patient_sketches", _summarise, lambda rows: rows.groupBy(*SUMMARY_KEY).agg(*_merged()))
+PATIENT_SKETCHES = Summary(
+    name="patient_sketches",
+    date_ids=("admission_date_id",),
+    dated_key="cal_year",
+    add_dated_key=partial(with_period, how="left"),
+    figures=_figures,
+    merged=_merged,
+)
 
 
 def estimate_patients(summaries: DataFrame) -> DataFrame:
     """Admissions and distinct patients per hospital and year, per hospital, and overall."""
     grain = F.when(F.isnull("hospital_id"), "total").when(F.isnull("cal_year"), "hospital").otherwise("hospital_year")
-    rolled_up = summaries.rollup(*SUMMARY_KEY).agg(*_merged())
+    counted = summaries.dropna(subset=SUMMARY_KEY).where(F.col("admissions") > 0)
+    rolled_up = counted.rollup(*SUMMARY_KEY).agg(*_merged())
     return rolled_up.select(
         grain.alias("grain"), *SUMMARY_KEY, "admissions", F.hll_sketch_estimate("sketch").alias("patients")
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from wardstar.operators.frames import union_all
 from wardstar.schema import CALENDAR, FACTS
 from wardstar.sources.store import Draft, TableStore
 from wardstar.sources.tables import TableFolder
@@ -14,11 +16,21 @@ from wardstar.sources.tables import TableFolder
 
 @dataclass(frozen=True)
 class Summary:
-    """`summarise` makes it from facts and the calendar; `merge` unites its rows from several sets of facts."""
+    """Figures by hospital and by a `dated_key`, which `add_dated_key` looks up in the calendar by the `date_ids`.
+
+    `figures` aggregates facts, and `merged` the summary's own rows. Facts whose days the calendar lacks have a
+    null key and are kept apart by their date ids, so that they count as dated once a load adds those days.
+    """
 
     name: str
-    summarise: Callable[[DataFrame, DataFrame], DataFrame]
-    merge: Callable[[DataFrame], DataFrame]
+    date_ids: Sequence[str]
+    dated_key: str
+    add_dated_key: Callable[[DataFrame, DataFrame], DataFrame]
+    figures: Callable[[], Sequence[Column]]
+    merged: Callable[[], Sequence[Column]]
+
+    def of(self, facts: DataFrame, calendar: DataFrame) -> DataFrame:
+        return self._dated(facts, calendar).groupBy(*self._keys).agg(*self.figures())
 
     def refresh(self, draft: Draft, tables: TableFolder) -> DataFrame:
         """Bring the draft's copy up to date and return it.
@@ -26,11 +38,13 @@ class Summary:
         Of a published warehouse, only the facts appended since the last refresh are read. After a
         replacing load, a repair or a compaction the summary is made anew.
         """
-        note, facts = f"bookmark.{self.name}", tables.stored(FACTS)
+        note, facts, calendar = f"bookmark.{self.name}", tables.stored(FACTS), tables[CALENDAR]
         appended = facts.since(draft.notes.get(note)) if tables.is_published(FACTS) else None
-        rows = self.summarise((appended or facts).read(draft.spark), tables[CALENDAR])
+        rows = self.of((appended or facts).read(draft.spark), calendar)
         if appended:
-            rows = self.merge(draft[self.name].unionByName(rows))
+            earlier, is_dated = draft[self.name], F.isnotnull(self.dated_key)
+            retried = self._dated(earlier.where(~is_dated).drop(self.dated_key), calendar)
+            rows = union_all([rows, earlier.where(is_dated), retried]).groupBy(*self._keys).agg(*self.merged())
         draft.notes[note] = facts.bookmark
         return draft.replace(self.name, rows).read(draft.spark)
 
@@ -39,3 +53,11 @@ class Summary:
         draft = store.draft()
         self.refresh(draft, tables)
         return draft.publish()[self.name]
+
+    @property
+    def _keys(self) -> list[str]:
+        return ["hospital_id", self.dated_key, *self.date_ids]
+
+    def _dated(self, rows: DataFrame, calendar: DataFrame) -> DataFrame:
+        waiting = {name: F.when(F.isnull(self.dated_key), F.col(name)) for name in self.date_ids}
+        return self.add_dated_key(rows, calendar).withColumns(waiting)

@@ -2,80 +2,97 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.amounts import zero_if_null
-from wardstar.functions.date_formats import DATE_FORMATS, day_text, only_meaning, readings
+from wardstar.functions.date_formats import AMBIGUOUS, STRAY, day_in_format, day_text, only_meaning, readings
 from wardstar.operators.frames import named
 from wardstar.operators.joins import lookup
 from wardstar.schema import DATE_FIELDS
 from wardstar.sources.scratch import materialize
 
 
-def _best_formats(records: DataFrame) -> DataFrame:
-    """Per upload and date field, the index of the best format.
+def _readings(name: str) -> Column:
+    return F.col(f"{name}_readings")
 
-    That is the format that reads most values of the field. Ties, as between day first and month first,
-    go to the one that reads most of the other field, then gives fewest reversed stays, then shortest stays.
+
+def _votes(name: str, other: str, direction: int) -> Column:
+    """Each format that reads a field, whether it alone does so, and the stay that it would mean."""
+
+    def vote(reading: Column) -> Column:
+        other_day = F.coalesce(day_in_format(_readings(other), reading["format"]), only_meaning(_readings(other)["day"]))
+        stay = direction * F.datediff(other_day, reading["day"])
+        alone = F.size(_readings(name)) == 1
+        return F.struct(*named({"field": name, "format": reading["format"], "alone": alone, "stay": stay}))
+
+    return F.transform(_readings(name), vote)
+
+
+def _best_formats(records: DataFrame, file: str) -> DataFrame:
+    """Per file and date field: the best `format`, and whether it is `proven` by a value that only it can read.
+
+    The best format reads most values of the field. Ties, as between day first and month first, go to the one
+    that reads most of the other field, then gives fewest reversed stays, then shortest stays, then to month first.
     """
-    stay = F.datediff("discharge_date", "date_of_admission")
     scores = (
-        records.select("upload_id", F.posexplode(F.arrays_zip(*DATE_FIELDS)).alias("format", "dates"))
-        .select("upload_id", "format", "dates.*")
-        .dropna(how="all", subset=DATE_FIELDS)
-        .groupBy("upload_id", "format")
+        records.select(file, F.inline(F.concat(_votes(*DATE_FIELDS, 1), _votes(*DATE_FIELDS[::-1], -1))))
+        .groupBy(file, "format")
         .agg(
-            *(F.count(name).alias(name) for name in DATE_FIELDS),
-            F.count_if(stay < 0).alias("reversed"),
-            zero_if_null(F.sum(F.abs(stay))).alias("days"),
+            *(F.count_if(F.col("field") == name).alias(name) for name in DATE_FIELDS),
+            F.count("*").alias("both"),
+            F.bool_or("alone").alias("proven"),
+            F.count_if(F.col("stay") < 0).alias("reversed"),
+            zero_if_null(F.sum(F.abs("stay"))).alias("days"),
         )
     )
-    both = F.col("date_of_admission") + F.col("discharge_date")
 
     def best(name: str) -> Column:
-        merit = F.struct(-F.col(name), -both, "reversed", "days", "format")
-        return F.min_by("format", F.when(F.col(name) > 0, merit)).alias(f"{name}_format")
+        merit = F.struct(-F.col(name), -F.col("both"), "reversed", "days", "format")
+        return F.min_by(F.struct("format", "proven"), F.when(F.col(name) > 0, merit)).alias(f"{name}_best")
 
-    return scores.groupBy("upload_id").agg(*map(best, DATE_FIELDS))
+    return scores.groupBy(file).agg(*map(best, DATE_FIELDS))
 
 
-def convert_with_inferred_formats(parsed: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
-    """Both dates of every sound record, read in its file's formats, which are returned next to them.
+def with_inferred_dates(parsed: DataFrame, file: str) -> DataFrame:
+    """Add the struct `inferred`: both dates as their `file` writes them, their formats and a `status`.
 
-    A time of day is ignored. A stray value in another format is converted only if it can mean just one
-    day. `status` is the first that applies of unreadable, stray_format, missing and ok.
+    The status is the first that applies of
+    - unreadable: a text is no real day and time, or is in another format than its column's and could be two days;
+    - stray_format: a text is in another format, and was converted because it can mean only one day;
+    - ambiguous: day and month could be swapped, and no value of the file tells which is which;
+    - missing; ok.
     """
-    texts = {name: f"{name}_text" for name in DATE_FIELDS}
-    days = {name: day_text(name) for name in DATE_FIELDS}
+    columns = {name: f"{name}_readings" for name in DATE_FIELDS}
     records = materialize(
-        parsed.withColumns({texts[name]: F.col(name) for name in DATE_FIELDS})
-        .select("upload_id", "record_no", "malformed", *texts.values(), *named(days))
-        .withColumns({name: readings(name, formats) for name in DATE_FIELDS})
-    ).where(~F.col("malformed"))
+        parsed.withColumns({column: day_text(name) for name, column in columns.items()}).withColumns(
+            {column: readings(column) for column in columns.values()}
+        )
+    )
 
     def in_file_format(name: str) -> Column:
-        return F.get(name, F.col(f"{name}_format"))
+        return day_in_format(_readings(name), F.col(f"{name}_best.format"))
+
+    def certain(name: str) -> Column:
+        return only_meaning(_readings(name)["day"])
 
     def converted(name: str) -> Column:
-        return F.coalesce(in_file_format(name), only_meaning(name))
+        return F.coalesce(in_file_format(name), certain(name))
 
-    def either_lost(read: Callable[[str], Column]) -> Column:
-        admission, discharge = (F.isnotnull(texts[name]) & read(name).isNull() for name in DATE_FIELDS)
+    def either(has_trouble: Callable[[str], Column]) -> Column:
+        admission, discharge = (F.isnotnull(name) & has_trouble(name) for name in DATE_FIELDS)
         return admission | discharge
 
     status = (
-        F.when(either_lost(converted), "unreadable")
-        .when(either_lost(in_file_format), "stray_format")
-        .when(F.concat(*texts.values()).isNull(), "missing")
+        F.when(either(lambda name: converted(name).isNull()), "unreadable")
+        .when(either(lambda name: in_file_format(name).isNull()), STRAY)
+        .when(either(lambda name: certain(name).isNull() & ~F.col(f"{name}_best.proven")), AMBIGUOUS)
+        .when(F.concat(*DATE_FIELDS).isNull(), "missing")
         .otherwise("ok")
     )
-    return lookup(records, materialize(_best_formats(records)), ["upload_id"]).select(
-        "upload_id",
-        "record_no",
-        *named({name: converted(name) for name in DATE_FIELDS}),
-        *named({f"{name}_format": F.get(F.lit(list(formats)), F.col(f"{name}_format")) for name in DATE_FIELDS}),
-        status.alias("status"),
-    )
+    formats = {f"{name}_format": F.col(f"{name}_best.format") for name in DATE_FIELDS}
+    inferred = F.struct(*named({name: converted(name) for name in DATE_FIELDS} | formats | {"status": status}))
+    with_formats = lookup(records, materialize(_best_formats(records, file)), [file], salted=True)
+    return with_formats.select(*parsed.columns, inferred.alias("inferred"))

@@ -1,12 +1,16 @@
-"""Jobs on `upload_files` in a folder of tables."""
+"""Jobs on `upload_files` and `regional_uploads` in a folder of tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.functions.date_formats import INFERRED
+from wardstar.plans.cleaning.staging import export_csv
 from wardstar.plans.uploads import date_formats, headers, records
-from wardstar.schema import FIELD_NAMES, UPLOADS
+from wardstar.plans.uploads.intake import Intake
+from wardstar.schema import EXTRAS, FIELD_NAMES, REGIONAL_UPLOADS, STAGING, UPLOADS
+from wardstar.sources.scratch import scratch_scope
 from wardstar.sources.store import output_store
 from wardstar.sources.tables import TableFolder
 
@@ -47,4 +51,21 @@ def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_date_format_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates of every uploaded record, read in the format that its file turns out to use."""
     parsed = records.parse_uploads(TableFolder(spark, data_dir)[UPLOADS])
-    return date_formats.convert_with_inferred_formats(parsed)
+    dated = date_formats.with_inferred_dates(parsed, "upload_id")
+    return dated.where(~F.col("malformed")).select("upload_id", "record_no", "inferred.*")
+
+
+def stage_with_extra_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the regional uploads into the staging table and CSV files, keeping each sender's own columns.
+
+    Nothing is loaded, so the warehouse's rules do not apply, and each run starts afresh. Returns every staged
+    record once for each extra column of its file, or just once if the file has none.
+    """
+    intake = Intake("staging_log", "staging_faults", INFERRED, rules=())
+    draft = output_store(spark, output_dir).draft()
+    draft.drop(intake.log, intake.faults)
+    with scratch_scope():
+        intake.stage(draft, TableFolder(spark, data_dir)[REGIONAL_UPLOADS])
+    export_csv(draft, draft[STAGING])
+    extras = F.explode_outer(EXTRAS).alias("extra_name", "extra_value")
+    return draft.publish()[STAGING].select("upload_id", "record_no", extras, *FIELD_NAMES)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions import csv_text
-from wardstar.functions.rules import LOAD_RULES
+from wardstar.functions.date_formats import STRAY
+from wardstar.functions.rules import LOAD_RULES, Rule
 from wardstar.plans.cleaning.steps import convert_dates, standardise_hospital, standardise_people
 from wardstar.plans.uploads.headers import ACCEPTED, with_verdict
 from wardstar.schema import HEADERS
-from wardstar.sources.csv_files import typed_records
+from wardstar.sources.csv_files import typed_records, with_values
 
 MALFORMED_RECORDS = "malformed_records"
 
@@ -23,39 +26,30 @@ RECORDS_PER_RUN = 32
 
 
 def _runs_of_records(uploads: DataFrame) -> DataFrame:
-    """Each `run` of record texts of each accepted upload, once, with the `positions` of its file's columns."""
-    files = with_verdict(uploads).select(
-        "upload_id",
-        csv_text.column_positions("header").alias("positions"),
-        F.when(F.col("status") == ACCEPTED, csv_text.split_records("csv_text")).alias("records"),
-    )
+    """Each `run` of record texts of each accepted upload, once, with the layout of its file."""
+    file = ["upload_id", "positions", "extra_names"]
+    records = F.when(F.col("status") == ACCEPTED, csv_text.split_records("csv_text"))
+    files = csv_text.with_layout(with_verdict(uploads)).select(*file, records.alias("records"))
     starts = F.sequence(F.lit(1), F.array_size("records"), F.lit(RECORDS_PER_RUN))
     runs = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_RUN))
-    return files.select("upload_id", "positions", F.posexplode(runs).alias("run_no", "run")).distinct()
+    return files.select(*file, F.posexplode(runs).alias("run_no", "run")).distinct()
 
 
 def split_uploads(uploads: DataFrame) -> DataFrame:
-    """One row per record of each accepted upload, the header being record 0.
+    """One row per record of each accepted upload, `with_values`; the header is record 0.
 
-    `values` are the record's fields, with missing ones as null. It is `broken` if it has more fields than
-    the header or a quote that is never closed. The one shuffle drops redeliveries and spreads large files
-    before the costly work on fields begins.
+    The one shuffle drops redeliveries and spreads large files before the costly work on fields begins.
     """
     # An open quote runs to the end of the file, so only the last record has to be searched for one.
     open_at = F.when(csv_text.has_open_quote(F.element_at("run", -1)), F.array_size("run") - 1)
-    too_wide = F.array_size("fields") > F.array_size("positions")
+    record_no = F.col("run_no") * RECORDS_PER_RUN + F.col("at")
     return (
         _runs_of_records(uploads)
         .withColumn("open_at", open_at)
-        .select("upload_id", "positions", "run_no", "open_at", F.posexplode_outer("run").alias("at", "record_text"))
-        .withColumn("fields", csv_text.split_fields(F.col("record_text")))
-        .withColumns(
-            {
-                "record_no": F.col("run_no") * RECORDS_PER_RUN + F.col("at"),
-                "values": F.transform("fields", csv_text.null_if_missing),
-                "broken": too_wide | F.equal_null("at", "open_at"),
-            }
-        )
+        .select("*", F.posexplode_outer("run").alias("at", "record_text"))
+        .withColumns({"record_no": record_no, "unclosed": F.equal_null("at", "open_at")})
+        .drop("run", "run_no", "open_at", "at")
+        .transform(with_values)
     )
 
 
@@ -64,10 +58,11 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     return typed_records(split_uploads(uploads).where(F.col("record_no") > 0), "upload_id", "record_no")
 
 
-def fault() -> Column:
+def fault(rules: Sequence[Rule] = LOAD_RULES, date_status: Column | None = None) -> Column:
     """The first reason why a parsed and cleaned record cannot be loaded; null if it can."""
-    reason = F.when(F.col("malformed"), "malformed").when(F.isnotnull("unreadable_dates"), "unreadable_date")
-    for rule in LOAD_RULES:
+    bad_date = F.when(F.lit(date_status) == STRAY, "stray_date").otherwise("unreadable_date")
+    reason = F.when(F.col("malformed"), "malformed").when(F.isnotnull("unreadable_dates"), bad_date)
+    for rule in rules:
         reason = reason.when(rule.is_broken, rule.name)
     return reason
 

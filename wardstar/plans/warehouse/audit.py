@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -16,7 +17,7 @@ from wardstar.functions.amounts import money_sum, zero_if_null
 from wardstar.functions.dates import calendar_fields
 from wardstar.operators.frames import as_rows, named, union_all
 from wardstar.operators.joins import having_keys
-from wardstar.schema import AMOUNT, CALENDAR, DIMENSIONS, FACTS, FOREIGN_KEYS, ID_COLUMNS, MAX_LENGTHS
+from wardstar.schema import AMOUNT, CALENDAR, DIMENSIONS, FACT_FIELDS, FACTS, FOREIGN_KEYS, ID_COLUMNS, MAX_LENGTHS
 from wardstar.session import run_together
 from wardstar.sources.store import Draft
 from wardstar.sources.tables import Tables, literal_rows
@@ -44,15 +45,21 @@ def table_sizes(tables: Tables) -> DataFrame:
     )
 
 
-def _probe(tables: Tables, name: str) -> tuple[str, int, int | None]:
+@contextmanager
+def _unless_unreadable(table: str) -> Iterator[None]:
+    """Leave the block if the table's own files cannot be read. A failing cluster is still an error."""
     try:
-        if name in tables:
-            return name, *tables[name].agg(F.count("*"), F.max(ID_COLUMNS[name])).first()
+        yield
     except (AnalysisException, Py4JJavaError) as error:
-        # Only trouble with the table's own files means "empty"; a failing cluster is still an error.
         if isinstance(error, Py4JJavaError) and "FAILED_READ_FILE" not in str(error):
             raise
-        logger.warning("table %s cannot be read and is reported as empty", name)
+        logger.warning("table %s cannot be read and counts as empty", table)
+
+
+def _probe(tables: Tables, name: str) -> tuple[str, int, int | None]:
+    with _unless_unreadable(name):
+        if name in tables:
+            return name, *tables[name].agg(F.count("*"), F.max(ID_COLUMNS[name])).first()
     return name, 0, None
 
 
@@ -66,7 +73,9 @@ def status(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def has_facts(tables: Tables) -> bool:
     """Whether there is anything to report on; this reads one row at most."""
-    return FACTS in tables and not tables[FACTS].isEmpty()
+    with _unless_unreadable(FACTS):
+        return FACTS in tables and not tables[FACTS].isEmpty()
+    return False
 
 
 def audit_foreign_keys(facts: DataFrame, tables: Tables) -> DataFrame:
@@ -98,20 +107,18 @@ def audit_foreign_keys(facts: DataFrame, tables: Tables) -> DataFrame:
 
 def _row_rules(table: str) -> dict[tuple[str, str], Column]:
     """For each rule and column of a table that a single row can break: whether it does."""
-    required = [ID_COLUMNS[table]]
-    rules = {}
+    rules, columns = {}, {}
     if table == FACTS:
-        required.append("billing_amount")
+        required, columns = "billing_amount", {field: field for field in FACT_FIELDS}
     elif table == CALENDAR:
-        required.append("full_date")
-        derived = calendar_fields("full_date")
+        required, derived = "full_date", calendar_fields("full_date")
         rules = {("matches_date", name): ~F.col(name).eqNullSafe(value) for name, value in derived.items()}
     else:
         (dimension,) = (each for each in DIMENSIONS if each.table == table)
-        required.append(dimension.name_column)
-        limits = {column: MAX_LENGTHS[field] for field, column in dimension.columns.items() if field in MAX_LENGTHS}
-        rules = {("too_long", column): F.length(column) > limit for column, limit in limits.items()}
-    return {("not_null", name): F.isnull(name) for name in required} | rules
+        required, columns = dimension.name_column, dimension.columns
+    limits = {column: MAX_LENGTHS[field] for field, column in columns.items() if field in MAX_LENGTHS}
+    rules |= {("too_long", column): F.length(column) > limit for column, limit in limits.items()}
+    return {("not_null", name): F.isnull(name) for name in (ID_COLUMNS[table], required)} | rules
 
 
 def audit_constraints(tables: Tables) -> DataFrame:
@@ -128,15 +135,16 @@ def audit_constraints(tables: Tables) -> DataFrame:
             )
         )
 
-    keys = [(table, [id_column]) for table, id_column in ID_COLUMNS.items()]
-    keys += [(each.table, list(each.columns.values())) for each in DIMENSIONS]
+    present = [table for table in ID_COLUMNS if table in tables]
+    keys = [(table, [ID_COLUMNS[table]]) for table in present]
+    keys += [(each.table, list(each.columns.values())) for each in DIMENSIONS if each.table in present]
     surplus = zero_if_null(F.sum(F.col("count") - 1))
     uniqueness = [
         counted(table, tables[table].groupBy(*key).count(), {("unique", ",".join(key)): surplus}) for table, key in keys
     ]
     row_by_row = [
         counted(table, tables[table], {rule: F.count_if(broken) for rule, broken in _row_rules(table).items()})
-        for table in ID_COLUMNS
+        for table in present
     ]
     return union_all(uniqueness + row_by_row)
 

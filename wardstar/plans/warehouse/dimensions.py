@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import calendar_fields
 from wardstar.functions.rules import breaks_any, length_limit, required
-from wardstar.operators.frames import union_all
+from wardstar.operators.frames import as_rows, union_all
 from wardstar.operators.joins import having_keys
 from wardstar.plans.warehouse.tables import with_new_ids
-from wardstar.schema import CALENDAR, DATE_FIELDS, MAX_LENGTHS, Dimension
-from wardstar.sources.scratch import write_scratch_apart
+from wardstar.schema import CALENDAR, DATE_FIELDS, MAX_LENGTHS, NAME_DIMENSIONS, PATIENT, Dimension
+from wardstar.session import run_together
+from wardstar.sources.scratch import write_scratch_parts
 from wardstar.sources.store import Draft
+from wardstar.sources.stored_rows import StoredRows
+from wardstar.sources.tables import Tables
 
 
 def by_field_names(dimension: Dimension, members: DataFrame) -> DataFrame:
@@ -26,37 +32,65 @@ def ids_by_key(dimension: Dimension, members: DataFrame) -> DataFrame:
     return keyed.agg(F.min(dimension.id_column).alias(dimension.id_column))
 
 
-def match_keys(dimension: Dimension, staged: DataFrame, members: DataFrame) -> DataFrame:
-    """The distinct staged keys that can be stored, each with its smallest id, or null if it is no member.
+def _matched(keys: DataFrame, members: DataFrame, id_column: str) -> DataFrame:
+    """The distinct keys, each with its smallest id, or null if it is no member.
 
     One grouping of keys and members together stands in for a distinct and a join. It is reduced before
     its shuffle, so hot keys are harmless, and it treats nulls as equal, so a patient of unknown age is
     not added again by every load.
     """
-    rules = [required(dimension.name_field), *(length_limit(name) for name in dimension.fields if name in MAX_LENGTHS)]
-    keys = staged.select(*dimension.fields).where(~breaks_any(rules))
-    members = having_keys(by_field_names(dimension, members), keys)
-    return (
-        union_all([keys.withColumn("wanted", F.lit(True)), members])
-        .groupBy(*dimension.fields)
-        .agg(F.min(dimension.id_column).alias(dimension.id_column), F.bool_or("wanted").alias("wanted"))
-        .where("wanted")
-        .drop("wanted")
+    together = union_all([keys, having_keys(members, keys)])
+    return together.groupBy(*keys.columns).agg(F.min(id_column).alias(id_column))
+
+
+def _is_storable(dimension: Dimension) -> Column:
+    limits = (length_limit(name) for name in dimension.fields if name in MAX_LENGTHS)
+    return ~breaks_any([required(dimension.name_field), *limits])
+
+
+def match_patients(staged: DataFrame, tables: Tables) -> DataFrame:
+    """The distinct staged patients that can be stored, each with its `patient_id` if it has one."""
+    keys = staged.select(*PATIENT.fields).where(_is_storable(PATIENT))
+    return _matched(keys, tables[PATIENT.table], PATIENT.id_column)
+
+
+def match_names(staged: DataFrame, tables: Tables) -> DataFrame:
+    """The same for all dimensions that hold just a name, from one pass: `table_name`, `name` and `id`."""
+    names = {each.table: F.when(_is_storable(each), F.col(each.name_field)) for each in NAME_DIMENSIONS}
+    keys = staged.select(as_rows({"table_name": table, "name": name} for table, name in names.items())).dropna()
+    members = union_all(
+        tables[each.table].select(F.lit(each.table), each.name_column, each.id_column).toDF("table_name", "name", "id")
+        for each in NAME_DIMENSIONS
     )
+    return _matched(keys, members, "id")
 
 
-def merge_members(draft: Draft, dimension: Dimension, staged: DataFrame) -> DataFrame:
-    """Add each staged key that the dimension lacks, unless it has no name or is too long to store.
+def _add_members(draft: Draft, dimension: Dimension, known: StoredRows, unknown: StoredRows) -> DataFrame:
+    """Number the unknown keys and append them. Both parts hold keys followed by their id, and so does the result."""
+    ids = known.read(draft.spark).toDF(*dimension.fields, dimension.id_column)
+    if not unknown.folders:
+        return ids
+    numbered = with_new_ids(draft, dimension.table, unknown.keeping(unknown.schema.names[:-1]))
+    added = draft.append(dimension.table, numbered.toDF(*dimension.schema.names))
+    return ids.unionByName(by_field_names(dimension, added.read(draft.spark)))
+
+
+def merge_patients(draft: Draft, staged: DataFrame) -> DataFrame:
+    """Add each staged patient that the dimension lacks, unless it has no name or is too long to store.
 
     Returns the id of every staged key: all that the facts need, and often far less than the dimension.
     """
-    matched = match_keys(dimension, staged, draft[dimension.table])
-    known, unknown = write_scratch_apart(matched, F.isnotnull(dimension.id_column))
-    if not unknown.folders:
-        return known.read(draft.spark)
-    numbered = with_new_ids(draft, dimension.table, unknown.keeping(dimension.fields))
-    added = draft.append(dimension.table, numbered.withColumnsRenamed(dict(dimension.columns)))
-    return known.read(draft.spark).unionByName(by_field_names(dimension, added.read(draft.spark)))
+    parts = write_scratch_parts(match_patients(staged, draft), F.isnull(PATIENT.id_column), ("false", "true"))
+    return _add_members(draft, PATIENT, *parts)
+
+
+def merge_names(draft: Draft, staged: DataFrame) -> dict[str, DataFrame]:
+    """Like `merge_patients` for all dimensions that hold just a name; returns their ids by table."""
+    label = F.concat_ws("-", "table_name", F.when(F.isnull("id"), "unknown").otherwise("known"))
+    labels = [f"{each.table}-{state}" for each in NAME_DIMENSIONS for state in ("known", "unknown")]
+    parts = (part.keeping(["name", "id"]) for part in write_scratch_parts(match_names(staged, draft), label, labels))
+    additions = [partial(_add_members, draft, each, *pair) for each, pair in zip(NAME_DIMENSIONS, batched(parts, 2))]
+    return {each.table: ids for each, ids in zip(NAME_DIMENSIONS, run_together(draft.spark, additions))}
 
 
 def missing_days(staged: DataFrame, calendar: DataFrame) -> DataFrame:

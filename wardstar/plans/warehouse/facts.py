@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.amounts import to_cents
-from wardstar.functions.dates import date_id, stay_days
-from wardstar.operators.joins import Lookup, lookup, lookup_all
+from wardstar.functions.dates import date_id, month_label, stay_days
+from wardstar.operators.joins import Lookup, having_keys, lookup, lookup_all
 from wardstar.plans.warehouse.dimensions import by_field_names
 from wardstar.schema import (
     CALENDAR,
@@ -24,8 +24,12 @@ from wardstar.schema import (
 from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import Tables
 
+# These bound the filter that spares a merge most of the old facts. They change what is read, never a result.
+MIN_SKIPPED_DAYS = 7
+MAX_SKIPPED_STRETCHES = 128
 
-def _with_fact_values(admissions: DataFrame) -> DataFrame:
+
+def with_fact_values(admissions: DataFrame) -> DataFrame:
     """Turn both dates into calendar ids and the amount into whole cents."""
     values = {id_column: date_id(field) for field, id_column in DATE_IDS.items()}
     return admissions.withColumns(values | {"billing_amount": to_cents("billing_amount")}).drop(*DATE_IDS)
@@ -39,7 +43,7 @@ def to_facts(admissions: DataFrame, ids: Mapping[str, DataFrame]) -> DataFrame:
         return Lookup(ids[dimension.table], dimension.fields, nulls_match=composite, salted=dimension.grows)
 
     # Patients come last: theirs is the lookup most likely to shuffle, and by then the other names are gone.
-    keyed = lookup_all(_with_fact_values(admissions), [key_lookup(dimension) for dimension in reversed(DIMENSIONS)])
+    keyed = lookup_all(with_fact_values(admissions), [key_lookup(dimension) for dimension in reversed(DIMENSIONS)])
     own_id = [name for name in admissions.columns if name == "admission_id"]
     return keyed.select(*own_id, *FOREIGN_KEYS, *FACT_FIELDS)
 
@@ -62,6 +66,12 @@ def with_period(facts: DataFrame, calendar: DataFrame, how: str = "inner") -> Da
     return lookup(facts, periods, ["admission_date_id"], how)
 
 
+def with_month(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add `year_month`, the yyyy-MM of the day of admission; null if the calendar lacks it."""
+    month = month_label(F.year("full_date"), F.month("full_date")).alias("year_month")
+    return lookup(facts, calendar.select(F.col("date_id").alias("admission_date_id"), month), ["admission_date_id"])
+
+
 def with_members(facts: DataFrame, tables: Tables, *dimensions: Dimension, how: str = "left") -> DataFrame:
     """Add the columns of the given dimensions."""
     members = [Lookup(tables[each.table], [each.id_column], how, salted=each.grows) for each in dimensions]
@@ -76,11 +86,40 @@ def to_admissions(facts: DataFrame, tables: Tables) -> DataFrame:
     return lookup_all(facts, members + _date_lookups(tables[CALENDAR], "left")).select("admission_id", *FIELD_NAMES)
 
 
+def _may_be_admitted_on(days: DataFrame, calendar: DataFrame) -> Column:
+    """A filter that Parquet can apply to the facts. It rules out the longest stretches of other days' ids.
+
+    An id that the calendar lacks means a null day. So if `days` hold a null, a stretch ends at every gap.
+    """
+    wanted = days.toDF("full_date").distinct().withColumn("wanted", F.lit(True))
+    by_id = Window.orderBy("date_id")
+    gaps_before = F.col("date_id").cast("decimal(20)") - F.row_number().over(by_id)
+    has_null = F.bool_or(F.isnull("full_date")).over(Window.partitionBy())
+    stretches = (
+        calendar.join(wanted, "full_date", "full")
+        .withColumns({"wanted_before": F.count("wanted").over(by_id), "gaps_before": F.when(has_null, gaps_before)})
+        .where(F.isnull("wanted"))
+        .groupBy("wanted_before", "gaps_before")
+        .agg(F.min("date_id").alias("low"), F.max("date_id").alias("high"), F.count("*").alias("days"))
+        .where(F.col("days") >= MIN_SKIPPED_DAYS)
+        .orderBy(F.desc("days"), "low")
+        .take(MAX_SKIPPED_STRETCHES)
+    )
+    outside = [f"(admission_date_id < {each.low} OR admission_date_id > {each.high})" for each in stretches]
+    return F.isnull("admission_date_id") | F.expr(" AND ".join(outside) or "true")
+
+
+def possible_matches(offered: DataFrame, tables: Tables) -> DataFrame:
+    """The facts that agree with some admission in both dates and in the columns that they hold themselves."""
+    facts, calendar = tables[FACTS], tables[CALENDAR]
+    scanned = facts.where(_may_be_admitted_on(offered.select("date_of_admission"), calendar))
+    return having_keys(with_stay(scanned, calendar), offered.select(*DATE_IDS, *FACT_FIELDS)).select(*facts.columns)
+
+
 def not_yet_loaded(admissions: DataFrame, tables: Tables) -> DataFrame:
     """The distinct admissions, with amounts in cents, that equal no fact in all 15 fields."""
     offered = admissions.select(*FIELD_NAMES).withColumn("billing_amount", to_cents("billing_amount"))
-    # Only the few facts that agree in the columns they hold themselves are resolved to their names.
-    suspects = materialize(lookup(tables[FACTS], offered.select(*FACT_FIELDS).distinct(), FACT_FIELDS, "semi", True))
+    suspects = materialize(possible_matches(offered, tables))
     loaded = to_admissions(suspects, tables)
     return (
         offered.unionByName(loaded, allowMissingColumns=True)

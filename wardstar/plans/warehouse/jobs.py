@@ -7,31 +7,42 @@ folder), starting from the folder's tables unless a warehouse is already there.
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.errors import BrokenRulesError
+from wardstar.errors import BrokenRulesError, ConfigurationError
+from wardstar.functions.date_formats import INFERRED
 from wardstar.functions.dates import stay_days
 from wardstar.functions.rules import FIRST_LOAD_RULES, breaks_any
 from wardstar.operators.frames import named, union_all
 from wardstar.plans.reports.hospitals import hospital_months
+from wardstar.plans.uploads.intake import Intake
 from wardstar.plans.warehouse import audit, maintenance
 from wardstar.plans.warehouse.backfill import Backfill
-from wardstar.plans.warehouse.dimensions import ids_by_key, merge_days, merge_members
+from wardstar.plans.warehouse.dimensions import ids_by_key, merge_days, merge_names, merge_patients
 from wardstar.plans.warehouse.facts import to_admissions, to_facts
-from wardstar.plans.warehouse.load import LoadMode, load_raw, load_staging
+from wardstar.plans.warehouse.load import LoadMode, load_raw, load_staging, load_upload_table
 from wardstar.plans.warehouse.preview import expected_growth
 from wardstar.plans.warehouse.tables import open_warehouse
-from wardstar.schema import CALENDAR, DIMENSIONS, FACTS, NAME_DIMENSIONS, PATIENT, RAW, STAGING
-from wardstar.session import run_together
+from wardstar.schema import (
+    BRANCH_TABLES,
+    CALENDAR,
+    DIMENSIONS,
+    FACTS,
+    NAME_DIMENSIONS,
+    PATIENT,
+    RAW,
+    REGIONAL_UPLOADS,
+    STAGING,
+)
 from wardstar.sources.store import Draft, Snapshot, output_store
 from wardstar.sources.tables import TableFolder
 
 logger = logging.getLogger(__name__)
 
 WIDE_ADMISSIONS = "admissions_wide"
+REGIONAL_INTAKE = Intake("regional_upload_log", "regional_upload_faults", INFERRED)
 
 
 def end_to_end_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,8 +53,10 @@ def end_to_end_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def star_first_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build a warehouse from the complete rows of the staging table; returns the size of each table."""
+    """Build a new warehouse from the complete rows of the staging table; returns the size of each table."""
     warehouse = output_store(spark, output_dir)
+    if FACTS in TableFolder(spark, warehouse.location):
+        raise ConfigurationError(f"{warehouse.location} holds a warehouse already; append to it, or replace its facts")
     load_staging(warehouse, TableFolder(spark, data_dir)[STAGING], rules=FIRST_LOAD_RULES)
     return audit.table_sizes(warehouse.snapshot())
 
@@ -70,6 +83,16 @@ def fact_merge_new_only(spark: SparkSession, data_dir: str, output_dir: str | No
     return _load_and_read_back(spark, data_dir, output_dir, LoadMode.NEW_ONLY)
 
 
+def regional_uploads_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load each regional upload in the date formats that it turns out to use; returns the new facts as admissions.
+
+    `regional_upload_log` says why a file was not loaded, and counts the `ambiguous_dates` of those that were.
+    """
+    warehouse = open_warehouse(spark, data_dir, output_dir)
+    facts = load_upload_table(warehouse, TableFolder(spark, data_dir)[REGIONAL_UPLOADS], REGIONAL_INTAKE)
+    return to_admissions(facts, warehouse.snapshot())
+
+
 def star_load_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the facts by the staging table, twice; the sizes after each run show that a rerun is safe."""
     warehouse = open_warehouse(spark, data_dir, output_dir)
@@ -132,7 +155,7 @@ def _flag_new(draft: Draft, table: str) -> DataFrame:
 def dim_patient_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the staged patients that are not known yet; returns the whole dimension, new rows flagged."""
     draft = open_warehouse(spark, data_dir, output_dir).draft()
-    merge_members(draft, PATIENT, TableFolder(spark, data_dir)[STAGING])
+    merge_patients(draft, TableFolder(spark, data_dir)[STAGING])
     draft.publish()
     return _flag_new(draft, PATIENT.table)
 
@@ -140,8 +163,7 @@ def dim_patient_merge(spark: SparkSession, data_dir: str, output_dir: str | None
 def name_dims_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add new doctors, hospitals, insurers, conditions and medications; returns all their members."""
     draft = open_warehouse(spark, data_dir, output_dir).draft()
-    staged = TableFolder(spark, data_dir)[STAGING]
-    run_together(spark, [partial(merge_members, draft, dimension, staged) for dimension in NAME_DIMENSIONS])
+    merge_names(draft, TableFolder(spark, data_dir)[STAGING])
     draft.publish()
     return union_all(
         _flag_new(draft, dimension.table).select(
@@ -191,6 +213,17 @@ def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_constraints(TableFolder(spark, data_dir))
 
 
+def branch_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same audit of the tables that a branch site kept, to see what stands in the way of taking them over."""
+    tables = TableFolder(spark, data_dir)
+    return audit.audit_constraints({table: tables[name] for table, name in BRANCH_TABLES.items()})
+
+
+def fact_history_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite the facts in a folder per month; returns them as they read back, with the month they lie under."""
+    return maintenance.facts_by_month(maintenance.compact_facts(open_warehouse(spark, data_dir, output_dir)))
+
+
 def repeated_facts_purge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop the facts that were loaded more than once; returns each with the id that stays."""
     return maintenance.purge_repeated_facts(open_warehouse(spark, data_dir, output_dir))

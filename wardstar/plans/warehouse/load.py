@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
@@ -10,20 +11,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.functions.rules import LOAD_RULES, Rule
+from wardstar.functions.date_formats import AMBIGUOUS, INFERRED
+from wardstar.functions.rules import FILE_RULES, LOAD_RULES, Rule
 from wardstar.plans.cleaning.staging import Screened, export_csv, screen, stage
 from wardstar.plans.cleaning.steps import clean
+from wardstar.plans.uploads.date_formats import with_inferred_dates
+from wardstar.plans.uploads.intake import Intake
 from wardstar.plans.warehouse.audit import verify_additions
-from wardstar.plans.warehouse.dimensions import merge_days, merge_members
+from wardstar.plans.warehouse.dimensions import merge_days, merge_names, merge_patients
 from wardstar.plans.warehouse.facts import not_yet_loaded, to_facts
 from wardstar.plans.warehouse.tables import create_missing_tables, with_new_ids
-from wardstar.schema import DIMENSIONS, FACTS, STAGING
+from wardstar.schema import FACTS, PATIENT, STAGING
 from wardstar.session import run_together
 from wardstar.sources.csv_files import RECORD_DETAILS, read_csv_files
 from wardstar.sources.scratch import scratch_scope, write_scratch
 from wardstar.sources.store import Draft, TableStore
 from wardstar.sources.stored_rows import StoredRows
 
+logger = logging.getLogger(__name__)
+
 
 class LoadMode(StrEnum):
     """What becomes of the facts. In every mode the dimensions only gain members."""
@@ -53,15 +59,17 @@ def add_admissions(draft: Draft, accepted: StoredRows, mode: LoadMode = LoadMode
         if mode == LoadMode.NEW_ONLY:
             accepted = write_scratch(not_yet_loaded(accepted.read(draft.spark), draft))
         admissions = accepted.read(draft.spark)
-        *member_ids, _, numbered = run_together(
+        patient_ids, name_ids, _, numbered = run_together(
             draft.spark,
             [
-                *(partial(merge_members, draft, dimension, admissions) for dimension in DIMENSIONS),
+                partial(merge_patients, draft, admissions),
+                partial(merge_names, draft, admissions),
                 partial(merge_days, draft, admissions),
                 partial(with_new_ids, draft, FACTS, accepted),
             ],
         )
-        facts = to_facts(numbered, {dimension.table: ids for dimension, ids in zip(DIMENSIONS, member_ids)})
+        # In this order, Parquet's statistics let a reader skip the days that it does not need.
+        facts = to_facts(numbered, name_ids | {PATIENT.table: patient_ids}).sortWithinPartitions("admission_date_id")
         (draft.replace if mode == LoadMode.REPLACE else draft.append)(FACTS, facts)
     verify_additions(draft)
 
@@ -97,6 +105,7 @@ def load_raw(
     mode: LoadMode = LoadMode.APPEND,
     strict: bool = False,
     cleaning: Callable[[DataFrame], DataFrame] = clean,
+    rules: Sequence[Rule] = LOAD_RULES,
 ) -> Load:
     """The whole way in one call: clean raw admissions, stage them and load the warehouse at `location`.
 
@@ -104,7 +113,7 @@ def load_raw(
     is raised to the caller with nothing changed. Otherwise it works like `load_staging`.
     """
     draft = TableStore(raw.sparkSession, location).draft()
-    screened = stage(draft, cleaning(raw))
+    screened = stage(draft, cleaning(raw), rules)
     return _load(draft, screened, mode, strict, partial(export_csv, draft, draft[STAGING]))
 
 
@@ -116,7 +125,26 @@ def load_csv_files(
     strict: bool = False,
     date_format: str | None = None,
 ) -> Load:
-    """`load_raw` for a CSV file or a folder of them. Rows that differ in an extra column are no repeats."""
+    """`load_raw` for a CSV file or a folder of them. Rows that differ in an extra column are no repeats.
+
+    With the format `INFERRED`, each file whose days and months cannot be told apart is named in a warning.
+    """
     cleaning = partial(clean, position=None, within=RECORD_DETAILS, date_format=date_format)
     with scratch_scope():
-        return load_raw(read_csv_files(spark, source), location, mode, strict, cleaning)
+        raw = read_csv_files(spark, source)
+        if date_format == INFERRED:
+            raw = with_inferred_dates(raw, "source_file")
+            doubtful = raw.where(F.col("inferred.status") == AMBIGUOUS).groupBy("source_file").count()
+            for file, records in doubtful.toLocalIterator():
+                logger.warning("%s has %d records with ambiguous dates", file, records)
+        return load_raw(raw, location, mode, strict, cleaning, FILE_RULES)
+
+
+def load_upload_table(warehouse: TableStore, deliveries: DataFrame, intake: Intake) -> DataFrame:
+    """Load the uploads that the intake's log lacks, each whole or not at all, and return the new facts."""
+    draft = warehouse.draft()
+    with scratch_scope():
+        staged = intake.stage(draft, deliveries)
+    run_together(draft.spark, [partial(add_admissions, draft, staged), partial(export_csv, draft, draft[STAGING])])
+    draft.publish()
+    return draft.added(FACTS)

@@ -1,4 +1,4 @@
-"""Undoing the damage of loads that ran twice. Each repair is published as a whole or not at all."""
+"""Undoing the damage of loads that ran twice, and merging small ones. Each change is published as a whole or not at all."""
 
 from __future__ import annotations
 
@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from wardstar.functions.amounts import zero_if_null
 from wardstar.operators.copies import with_original
 from wardstar.operators.joins import lookup
-from wardstar.schema import FACTS, PATIENT, WAREHOUSE_SCHEMAS
-from wardstar.sources.store import Draft, TableStore
+from wardstar.plans.warehouse.facts import with_month
+from wardstar.schema import CALENDAR, FACTS, PATIENT, WAREHOUSE_SCHEMAS
+from wardstar.sources.store import Draft, Snapshot, TableStore
+from wardstar.sources.stored_rows import StoredRows
+
+MONTH_FOLDERS = "facts_by_month"
 
 
 def _remove_copies(draft: Draft, table: str) -> DataFrame:
@@ -45,12 +49,42 @@ def collapse_repeated_patients(warehouse: TableStore) -> DataFrame:
     )
 
 
+def _arrange_by_month(draft: Draft) -> None:
+    """Rewrite the facts with a folder per month of admission.
+
+    Adaptive execution splits a large month among tasks and gives several small ones to one task, so the number
+    of a month's files follows its volume.
+    """
+    folder = draft.attach(MONTH_FOLDERS)
+    monthly = with_month(draft[FACTS], draft[CALENDAR]).hint("rebalance", "year_month")
+    monthly.sortWithinPartitions("year_month", "admission_date_id").write.partitionBy("year_month").parquet(folder)
+    draft.replace(FACTS, StoredRows(draft.stored[FACTS].schema, (folder,)))
+
+
+def facts_by_month(warehouse: Snapshot) -> DataFrame:
+    """All facts with their `year_month`. Of compacted facts, a filter on it opens only those months' folders."""
+    facts, folder = warehouse.stored[FACTS], warehouse.attachments.get(MONTH_FOLDERS)
+    appended = facts.since(folder)
+    loose = with_month((appended or facts).read(warehouse.spark), warehouse[CALENDAR])
+    return warehouse.spark.read.schema(loose.schema).parquet(folder).unionByName(loose) if appended else loose
+
+
+def compact_facts(warehouse: TableStore) -> Snapshot:
+    """Merge the files that loads have left and arrange the facts by month, without changing any of them."""
+    draft = warehouse.draft()
+    _arrange_by_month(draft)
+    return draft.publish()
+
+
 def compact(warehouse: TableStore, max_folders: int = 32) -> list[str]:
     """Rewrite the tables that many small loads have spread over more than `max_folders`; name them."""
     draft = warehouse.draft()
     scattered = [name for name, stored in draft.stored.items() if len(stored.folders) > max_folders]
     for name in scattered:
-        draft.replace(name, draft[name].hint("rebalance"))
+        if name == FACTS:
+            _arrange_by_month(draft)
+        else:
+            draft.replace(name, draft[name].hint("rebalance"))
     if scattered:
         draft.publish()
     return scattered

@@ -9,8 +9,9 @@ from wardstar.functions.amounts import percent, zero_if_null
 from wardstar.functions.rules import breaks_any
 from wardstar.operators.frames import union_all
 from wardstar.plans.warehouse.audit import table_sizes
-from wardstar.plans.warehouse.dimensions import match_keys, missing_days
-from wardstar.schema import CALENDAR, DIMENSIONS, FACTS
+from wardstar.plans.warehouse.dimensions import match_names, match_patients, missing_days
+from wardstar.schema import CALENDAR, FACTS, PATIENT, WAREHOUSE_SCHEMAS
+from wardstar.sources.stored_rows import StoredRows
 from wardstar.sources.tables import Tables
 
 
@@ -18,13 +19,18 @@ def expected_growth(staged: DataFrame, tables: Tables) -> DataFrame:
     """Per warehouse table: its rows, and exactly how many an appending load of `staged` would add.
 
     Members are never taken out again. So a sudden flood of new insurers or hospitals, the usual sign of
-    shifted columns, is best seen before the load.
+    shifted columns, is best seen before the load. A table that the load would first create counts as empty.
     """
+    empty = {name: StoredRows(schema).read(staged.sparkSession) for name, schema in WAREHOUSE_SCHEMAS.items()}
+    tables = {name: tables[name] if name in tables else rows for name, rows in empty.items()}
     accepted = staged.where(~breaks_any())
-    additions = {FACTS: accepted, CALENDAR: missing_days(accepted, tables[CALENDAR])}
-    for each in DIMENSIONS:
-        additions[each.table] = match_keys(each, accepted, tables[each.table]).where(F.isnull(each.id_column))
-    added = union_all(rows.select(F.lit(name).alias("table_name")) for name, rows in additions.items())
+    additions = {
+        FACTS: accepted,
+        CALENDAR: missing_days(accepted, tables[CALENDAR]),
+        PATIENT.table: match_patients(accepted, tables).where(F.isnull(PATIENT.id_column)),
+    }
+    new_names = match_names(accepted, tables).where(F.isnull("id")).select("table_name")
+    added = union_all([new_names, *(rows.select(F.lit(name).alias("table_name")) for name, rows in additions.items())])
     sizes = table_sizes(tables).join(added.groupBy("table_name").count(), "table_name", "left")
     new_rows = zero_if_null("count")
     return sizes.select(

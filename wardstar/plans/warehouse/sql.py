@@ -4,8 +4,10 @@ from wardstar.functions import sql
 from wardstar.functions.sql import BREAKS_A_RULE, CENTS, FIELD_LIST, TOTAL_BILLING, WIDE_FACTS
 from wardstar.plans.cleaning.sql import cleaned
 from wardstar.schema import (
+    BRANCH_TABLES,
     CALENDAR,
     DIMENSIONS,
+    FACT_FIELDS,
     FACTS,
     FOREIGN_KEYS,
     ID_COLUMNS,
@@ -190,12 +192,32 @@ _CONSTRAINTS = [
         for field, column in each.columns.items()
         if field in MAX_LENGTHS
     ),
+    *(
+        (FACTS, "too_long", column, f"count(*) FILTER (length({column}) > {MAX_LENGTHS[column]})")
+        for column in FACT_FIELDS
+        if column in MAX_LENGTHS
+    ),
     *(
         (CALENDAR, "matches_date", column, f"count(*) FILTER ({column} IS DISTINCT FROM {value})")
         for column, value in _DERIVED_FROM_DATE.items()
     ),
 ]
-CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, '{rule}' AS rule_name, '{column}' AS column_name, {n} AS violations FROM {table}"
-    for table, rule, column, n in _CONSTRAINTS
-)
+
+
+def _violations(sources: dict[str, str]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, '{rule}' AS rule_name, '{column}' AS column_name, {n} AS violations
+        FROM {sources[table]}"""
+        for table, rule, column, n in _CONSTRAINTS
+        if table in sources
+    )
+
+
+CONSTRAINT_VIOLATIONS = _violations({table: table for table in ID_COLUMNS})
+
+BRANCH_CONSTRAINT_VIOLATIONS = _violations(BRANCH_TABLES)
+
+FACTS_WITH_MONTHS = """
+SELECT f.*, strftime(full_date, '%Y-%m') AS year_month
+FROM fact_admission f LEFT JOIN dim_date ON date_id = admission_date_id
+"""

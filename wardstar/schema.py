@@ -55,6 +55,9 @@ DATE_FIELDS = ("date_of_admission", "discharge_date")
 NUMERIC_FIELDS = ("age", "billing_amount", "room_number")
 PATIENT_KEY = ("patient_name", "age", "gender", "blood_type")
 
+# A map from the names of a file's other columns to their texts; null if the file has none.
+EXTRAS = "extra_columns"
+
 # The one value of test_results that reports count as abnormal.
 ABNORMAL = "Abnormal"
 
@@ -105,6 +108,7 @@ NAME_DIMENSIONS = (DOCTOR, HOSPITAL, INSURER, CONDITION, MEDICATION)
 DIMENSIONS = (PATIENT, *NAME_DIMENSIONS)
 
 UPLOADS = "upload_files"
+REGIONAL_UPLOADS = "regional_uploads"
 RAW = "admissions_raw"
 STAGING = "stg_admissions"
 FACTS = "fact_admission"
@@ -131,9 +135,15 @@ WAREHOUSE_SCHEMAS = {
 }
 ID_COLUMNS = {table: schema.names[0] for table, schema in WAREHOUSE_SCHEMAS.items()}
 
+# The tables that a branch site keeps for itself. It shares the other dimensions with the warehouse.
+BRANCH_TABLES = {table: f"branch_{table}" for table in (FACTS, PATIENT.table, DOCTOR.table, CALENDAR)}
+
+_UPLOAD = struct_of(upload_id=ID, file_name=TEXT, received_at=MOMENT, csv_text=TEXT)
 SCHEMAS = {
-    UPLOADS: struct_of(upload_id=ID, file_name=TEXT, received_at=MOMENT, csv_text=TEXT),
+    UPLOADS: _UPLOAD,
+    REGIONAL_UPLOADS: _UPLOAD,
     RAW: struct_of(row_no=ID, batch_id=ID, received_at=MOMENT, **RAW_TYPES),
     STAGING: struct_of(**STAGED_TYPES),
     **WAREHOUSE_SCHEMAS,
+    **{name: WAREHOUSE_SCHEMAS[table] for table, name in BRANCH_TABLES.items()},
 }

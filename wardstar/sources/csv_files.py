@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+import posixpath
 from functools import reduce
 from operator import or_
+from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.errors import EncodingError, MissingColumnsError, NoDataError
+from wardstar.errors import EncodingError, MissingColumnsError, NoDataError, UnreadableFileError
 from wardstar.functions import csv_text
 from wardstar.functions.amounts import nan_to_null
 from wardstar.operators.frames import named
 from wardstar.operators.joins import lookup
-from wardstar.schema import FIELD_NAMES, HEADERS, MOMENT, NUMERIC_FIELDS, TEXT, struct_of
+from wardstar.schema import EXTRAS, FIELD_NAMES, HEADERS, MOMENT, NUMERIC_FIELDS, TEXT
+from wardstar.sources.csv_records import split_files
+from wardstar.sources.filesystem import SharedPath
 from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import FILE_STREAM_OPTIONS
 
-# What tells two parsed records apart besides their 15 fields.
-RECORD_DETAILS = ("malformed", "malformed_text", "extra_values")
+logger = logging.getLogger(__name__)
 
-_FILE = "_metadata.file_path"
+# What tells two parsed records apart besides their 15 fields.
+RECORD_DETAILS = ("malformed", "malformed_text", EXTRAS)
 
 
 def with_csv_headers(rows: DataFrame, *extra_columns: str) -> DataFrame:
@@ -34,11 +38,22 @@ def without_csv_headers(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({header: name for name, header in HEADERS.items()})
 
 
+def with_values(records: DataFrame) -> DataFrame:
+    """Cut each `record_text` into its `fields`, and into `values` in which missing ones are null.
+
+    A record is `broken` if it is `unclosed` or has more fields than its header has `positions`.
+    """
+    too_wide = F.array_size("fields") > F.array_size("positions")
+    return records.withColumn("fields", csv_text.split_fields(F.col("record_text"))).withColumns(
+        {"values": F.transform("fields", csv_text.null_if_missing), "broken": too_wide | F.col("unclosed")}
+    )
+
+
 def typed_records(records: DataFrame, *kept: str) -> DataFrame:
-    """Turn records, given as `values` and the `positions` to find the fields at, into raw admissions.
+    """Turn records, given `with_values` and with their file's layout, into raw admissions.
 
     A record is `malformed` if it came `broken` or holds a bad number. Its fields are then null and its
-    `record_text` is kept as `malformed_text`. Other columns than the 15 fields become `extra_values`.
+    `record_text` is kept as `malformed_text`. Other columns than the 15 fields become `extra_columns`.
     """
     sound = ~F.col("malformed")
     numbers = {name: f"{name}_number" for name in NUMERIC_FIELDS}
@@ -51,108 +66,63 @@ def typed_records(records: DataFrame, *kept: str) -> DataFrame:
             *kept,
             "malformed",
             *named({name: F.when(sound, F.col(numbers.get(name, name))) for name in FIELD_NAMES}),
-            csv_text.extra_texts("values", "positions").alias("extra_values"),
+            csv_text.extra_texts("values", "positions", "extra_names").alias(EXTRAS),
             F.when(~sound, F.col("record_text")).alias("malformed_text"),
         )
     )
 
 
-def inspect_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """What can be told about each `.csv` file at a path without parsing its records.
+def _refuse_hidden_files(spark: SparkSession, path: str) -> None:
+    """Spark passes over files whose names begin with a dot or an underscore, and cannot be told otherwise."""
+    for pattern in (path, f"{path}/[_.]*.csv"):
+        for file in SharedPath(spark, pattern).matches():
+            if file.endswith(".csv") and posixpath.basename(file).startswith(("_", ".")):
+                raise UnreadableFileError(f"rename {file}: Spark reads no file whose name begins like that")
 
-    That is its `size`, its `header`, the required names `missing` from it, whether it `is_utf8`, and
-    whether any quoted value `spans_lines`.
-    """
-    line = F.col("value")
-    names_a_column = reduce(or_, (line.contains(header) for header in HEADERS.values()))
-    lines = spark.read.option("pathGlobFilter", "*.csv").text(path).select(
-        F.col(_FILE).alias("source_file"),
-        F.col("_metadata.file_size").alias("size"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("position"),
-        line,
-    )
-    # Lines that cannot be a header fall into one group per file, so next to nothing is shuffled or sorted.
-    return (
-        lines.where(line != "")
-        .groupBy("source_file", "size", F.when(names_a_column, line).otherwise("").alias("line"))
-        .agg(
-            F.min("position").alias("position"),
-            F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
-            F.bool_or(csv_text.has_open_quote(line)).alias("spans_lines"),
-        )
-        .groupBy("source_file", "size")
-        .agg(
-            F.min_by("line", "position").alias("header"),
-            F.bool_and("is_utf8").alias("is_utf8"),
-            F.bool_or("spans_lines").alias("spans_lines"),
-        )
-        .withColumn("header", csv_text.split_fields(F.col("header")))
-        .withColumn("missing", csv_text.missing_headers("header"))
-    )
 
-
-def _check(files: DataFrame, path: str) -> Row:
-    """Raise unless all inspected files can be read; gives their greatest `width` and some sizes in bytes."""
+def _checked_layouts(records: DataFrame, listed: list[str]) -> DataFrame:
+    """Each file's layout, from its first record. Raises unless all of the listed files can be read."""
+    is_header, is_garbled = F.col("record_no") == 0, ~F.is_valid_utf8("record_text")
+    header = F.when(is_header, csv_text.split_fields(F.col("record_text"))).alias("header")
+    telling = records.where(is_header | is_garbled).select("source_file", header, is_garbled.alias("garbled"))
+    files = materialize(csv_text.with_layout(telling.distinct()))
+    missing = csv_text.missing_headers("header")
     found = files.agg(
-        F.max(F.array_size("header")).alias("width"),
-        F.sum("size").alias("total_size"),
-        F.max(F.when(F.col("spans_lines"), F.col("size")).otherwise(0)).alias("unsplittable_size"),
-        F.min(F.when(~F.col("is_utf8"), F.col("source_file"))).alias("garbled"),
-        F.min(F.when(F.array_size("missing") > 0, F.struct("source_file", "missing"))).alias("incomplete"),
+        F.count("header").alias("headers"),
+        F.min(F.when(F.col("garbled"), F.col("source_file"))).alias("garbled"),
+        F.min(F.when(F.array_size(missing) > 0, F.struct("source_file", missing))).alias("incomplete"),
     ).first()
-    if found.width is None:
-        raise NoDataError(f"there is no .csv file with any content at {path}")
     if found.garbled:
         raise EncodingError(f"{found.garbled} is not UTF-8 text")
     if found.incomplete:
         raise MissingColumnsError(*found.incomplete)
-    return found
-
-
-def _scan_cells(spark: SparkSession, path: str, cells: Sequence[str], spans_lines: bool, chosen: Column) -> DataFrame:
-    """The chosen files' cells as text. A record with another number of cells has its text in `other_width`."""
-    rows = spark.read.schema(struct_of(**dict.fromkeys(cells, TEXT), other_width=TEXT)).csv(
-        path,
-        header=True,
-        escape='"',
-        multiLine=spans_lines,
-        columnNameOfCorruptRecord="other_width",
-        pathGlobFilter="*.csv",
-    )
-    return rows.where(chosen).select("*", F.col(_FILE).alias("source_file"))
+    if found.headers < len(listed):
+        empty = {urlparse(file).path: file for file in listed}
+        for row in files.select("source_file").toLocalIterator():
+            del empty[urlparse(row.source_file).path]
+        raise MissingColumnsError(min(empty.values()), list(HEADERS.values()))
+    return files.select("source_file", "positions", "extra_names")
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The raw admissions in a `.csv` file or a folder of them, in the layout of `typed_records`.
+    """The raw admissions in a `.csv` file or a folder of them, as `typed_records` with `source_file` and `record_no`.
 
-    Each file is read by its own header, so columns may come in any order and there may be extra ones.
-    `EncodingError` or `MissingColumnsError` is raised before any record is parsed.
-
-    Spark can split a file among tasks only if no value spans lines; every file larger than the largest such
-    one is split. If that one is far more than a core's share, its records are dealt out once they are read.
+    Each file is read by its own header and by the same rules as an upload, and is shared among tasks whatever
+    it holds. A `.csv` file that cannot be read raises `UnreadableFileError` or `MissingColumnsError`; files of
+    other types are left out with a warning.
     """
-    files = materialize(inspect_csv_files(spark, path))
-    found = _check(files, path)
-
-    # Spark applies a schema by position. So cells are read as plain text and put in order per file.
-    cells = [f"cell_{position}" for position in range(found.width)]
-    is_small = F.col("_metadata.file_size") <= found.unsplittable_size
-    read_whole = _scan_cells(spark, path, cells, True, is_small)
-    cores = spark.sparkContext.defaultParallelism
-    if found.unsplittable_size > 2 * found.total_size / cores:
-        read_whole = read_whole.repartition(cores)
-    rows = read_whole.union(_scan_cells(spark, path, cells, False, ~is_small))
-
-    layouts = files.select("source_file", csv_text.column_positions("header").alias("positions"))
-    cell_count = F.coalesce(F.array_size(csv_text.split_fields(F.col("other_width"))), F.lit(found.width))
-    records = lookup(rows, layouts, ["source_file"]).withColumns(
-        {
-            "values": F.array(*(csv_text.null_if_missing(F.col(cell)) for cell in cells)),
-            "broken": cell_count > F.array_size("positions"),
-            "record_text": F.coalesce("other_width", F.to_csv(F.struct(*cells), {"escape": '"'})),
-        }
-    )
-    return typed_records(records, "source_file")
+    _refuse_hidden_files(spark, path)
+    text, listed = spark.read.text(path, lineSep="\n"), []
+    for file in text.inputFiles():
+        if file.endswith(".csv"):
+            listed.append(file)
+        else:
+            logger.warning("%s is no .csv file and is left out", file)
+    if not listed:
+        raise NoDataError(f"there is no .csv file at {path}")
+    records = split_files(text.where(F.col("_metadata.file_name").endswith(".csv")))
+    bodies = lookup(records.where(F.col("record_no") > 0), _checked_layouts(records, listed), ["source_file"])
+    return typed_records(with_values(bodies), "source_file", "record_no")
 
 
 def stream_files_as_uploads(spark: SparkSession, landing: str) -> DataFrame:
@@ -160,6 +130,7 @@ def stream_files_as_uploads(spark: SparkSession, landing: str) -> DataFrame:
 
     A file that is not UTF-8 has no text, and is later rejected as being of the wrong type.
     """
+    _refuse_hidden_files(spark, landing)
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")

@@ -28,6 +28,10 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def matches(self) -> list[str]:
+        """The paths that this one stands for as a glob pattern."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path) or []]
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

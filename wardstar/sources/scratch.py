@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardstar.session import shared_root
 from wardstar.sources.filesystem import OwnFolder
@@ -31,10 +30,9 @@ def write_scratch(rows: DataFrame) -> StoredRows:
     return write_rows(rows, scratch_folder(rows.sparkSession))
 
 
-def write_scratch_apart(rows: DataFrame, condition: Column) -> list[StoredRows]:
-    """Like `write_scratch`, in two parts: the rows that meet a condition, and the others."""
-    label = F.when(condition, "met").otherwise("unmet")
-    return write_parts(rows, scratch_folder(rows.sparkSession), label, ("met", "unmet"))
+def write_scratch_parts(rows: DataFrame, label: Column, labels: Sequence[str]) -> list[StoredRows]:
+    """Like `write_scratch`, with the rows of each label apart."""
+    return write_parts(rows, scratch_folder(rows.sparkSession), label, labels)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

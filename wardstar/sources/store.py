@@ -73,9 +73,9 @@ class Draft(Snapshot):
         appended = table.since(self.base.stored[name].bookmark) if name in self.base else None
         return (appended or table).read(self.spark)
 
-    def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> StoredRows:
+    def write(self, name: str, rows: DataFrame) -> StoredRows:
         """Write `rows` to a new folder that belongs to no table yet."""
-        return write_rows(rows, self.store.new_folder(name), file_format)
+        return write_rows(rows, self.store.new_folder(name))
 
     def split(self, name: str, rows: DataFrame, label: Column, labels: Sequence[str]) -> list[StoredRows]:
         """Like `write`, with the rows of each label apart, so that they can go to different tables."""
@@ -97,6 +97,11 @@ class Draft(Snapshot):
         self.stored[name] = self.stored[name] + added if name in self else added
         return added
 
+    def drop(self, *names: str) -> None:
+        """Leave tables out of the next version. Their files stay for the earlier ones."""
+        for name in names:
+            self.stored.pop(name, None)
+
     def publish(self) -> Snapshot:
         """Show all changes at once. Fails if another writer has published since the draft began."""
         return self.store.publish(self)

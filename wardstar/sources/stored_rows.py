@@ -36,7 +36,7 @@ class StoredRows:
             # Spark knows this to be empty, and drops the joins and unions that it takes part in.
             return spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
         reader = spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        return reader.schema(self.schema).load(list(self.folders))
+        return reader.schema(self.schema).load(list(self.folders), recursiveFileLookup=True)
 
     def keeping(self, columns: Sequence[str]) -> StoredRows:
         """The same files seen through fewer columns."""

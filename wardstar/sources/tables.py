@@ -48,6 +48,10 @@ class TableFolder(Mapping[str, DataFrame]):
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return self.spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS).parquet(pattern)
 
+    def stream_publications(self) -> DataFrame:
+        """A stream with one row, the manifest, for each version that is published at this folder."""
+        return self.spark.readStream.options(**FILE_STREAM_OPTIONS).text(f"{self.folder}/versions")
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.stored(name).read(self.spark)
 

@@ -8,20 +8,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstar.plans.reports.after_uploads import UPLOAD_RANKINGS, UPLOAD_REPORTS
 from wardstar.plans.warehouse.tables import open_warehouse
 from wardstar.schema import PATIENT, RAW, UPLOADS
 from wardstar.session import output_folder
-from wardstar.sources.store import output_store
+from wardstar.sources.store import Snapshot, output_store
 from wardstar.sources.tables import TableFolder
 from wardstar.streaming import monitors, records, register, uploads
 
 
-def upload_to_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check, clean and load each uploaded file; returns its outcome and the headline figures after it."""
+def _load_uploads(spark: SparkSession, data_dir: str, output_dir: str | None) -> Snapshot:
     warehouse = open_warehouse(spark, data_dir, output_dir)
     return uploads.load_uploads(TableFolder(spark, data_dir).stream(UPLOADS), warehouse, UPLOADS)
 
 
+def upload_to_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check, clean and load each uploaded file; returns its outcome and the headline figures after it."""
+    return _load_uploads(spark, data_dir, output_dir)[UPLOAD_REPORTS].drop("received_at")
+
+
+def upload_top_hospitals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same load; returns the other half of each report, the five hospitals that bill most after the upload."""
+    return _load_uploads(spark, data_dir, output_dir)[UPLOAD_RANKINGS].drop("received_at")
+
+
 def stream_clean_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every distinct admission once, with standardised names, however often and late it is sent."""
     target = f"{output_folder(spark, output_dir)}/distinct_admissions"

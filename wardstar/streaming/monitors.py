@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from wardstar.functions.amounts import nan_to_null
 from wardstar.functions.dates import is_unreadable_date, iso_date
 from wardstar.functions.rules import REQUIRED_VALUES, breaks_any
-from wardstar.plans.reports.headline import kpi_totals, kpis_from_totals, summed_totals
-from wardstar.plans.reports.summaries import Summary
+from wardstar.plans.reports.headline import (
+    KPI_TOTALS,
+    TOTALS_BY_STAY,
+    as_totals,
+    kpi_totals,
+    kpis_from_totals,
+    merged_totals,
+)
 from wardstar.plans.warehouse.facts import with_stay
 from wardstar.schema import CALENDAR, FACTS, HOSPITAL
 from wardstar.sources.store import TableStore
@@ -49,31 +55,34 @@ def track_daily_quality(raw: DataFrame, store: TableStore, alert_pct: int = 5) -
     return _small_table(store, "daily_quality", "received_day").follow(flagged)
 
 
-def _dated_totals(facts: DataFrame, calendar: DataFrame) -> DataFrame:
-    return with_stay(facts, calendar, "inner").groupBy("hospital_id").agg(*kpi_totals())
+def _follow_fact_files(tables: TableFolder, store: TableStore) -> DataFrame:
+    dated = as_totals(with_stay(tables.stream(FACTS), tables[CALENDAR], "inner"))
+    running = dated.groupBy("hospital_id").agg(*kpi_totals())
+    return _small_table(store, "dated_totals_by_hospital", "hospital_id").follow(running)
 
 
-HOSPITAL_TOTALS = Summary(
-    "dated_totals_by_hospital", _dated_totals, lambda rows: rows.groupBy("hospital_id").agg(*summed_totals())
-)
+def _follow_publications(tables: TableFolder, store: TableStore) -> DataFrame:
+    def add_new_facts(_versions: DataFrame, _batch_id: int) -> None:
+        TOTALS_BY_STAY.publish(store, TableFolder(store.spark, tables.folder))
+
+    writer = tables.stream_publications().writeStream.foreachBatch(add_new_facts)
+    catch_up(store.spark, writer, f"{store.location}/checkpoints/{TOTALS_BY_STAY.name}")
+    return store.snapshot()[TOTALS_BY_STAY.name].dropna(subset="stay_days").groupBy("hospital_id").agg(*kpi_totals())
 
 
 def track_hospital_kpis(tables: TableFolder, store: TableStore) -> DataFrame:
     """Each hospital's headline figures over its dated facts.
 
-    Fact files are read as a stream, except in a published warehouse: there files may be rewritten, and the
-    manifest tells what is new. Totals are kept by id and named only afterwards, so the largest hospital is
-    no hot key in any join.
+    The stream is that of the fact files. In a published warehouse, whose files may be unfinished or rewritten,
+    it is that of the manifests, which tell what facts are new. Totals are kept by id and named only afterwards,
+    so the largest hospital is no hot key in any join.
     """
-    if tables.is_published(FACTS):
-        totals = HOSPITAL_TOTALS.publish(store, tables)
-    else:
-        running = _dated_totals(tables.stream(FACTS), tables[CALENDAR])
-        totals = _small_table(store, HOSPITAL_TOTALS.name, "hospital_id").follow(running)
+    follow = _follow_publications if tables.is_published(FACTS) else _follow_fact_files
     return (
-        totals.join(tables[HOSPITAL.table], "hospital_id", "left")
+        follow(tables, store)
+        .join(tables[HOSPITAL.table], "hospital_id", "left")
         .groupBy("hospital_name")
-        .agg(*summed_totals())
+        .agg(*merged_totals(*KPI_TOTALS))
         .select("hospital_name", *kpis_from_totals())
         .withColumnRenamed("abnormal_rate", "abnormal_pct")
     )

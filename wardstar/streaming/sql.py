@@ -53,11 +53,8 @@ SELECT hospital_name, count(*) AS total_records, {TOTAL_BILLING} AS total_billin
 FROM {WIDE_FACTS} WHERE stay_days IS NOT NULL GROUP BY hospital_name
 """
 
-_TOTALS = f"""count(*) AS facts, count(stay_days) AS dated, {ABNORMAL_COUNT} AS abnormal, sum(stay_days) AS days,
-    sum(billing_amount) FILTER (stay_days IS NOT NULL) AS billing"""
-
-UPLOAD_REPORTS = f"""
-WITH {PARSING_STEPS},
+# Each upload's outcome, and the rows of the loaded ones. `step` numbers those in order of receipt.
+_LOADING_STEPS = f"""{PARSING_STEPS},
 cleaned AS (FROM {cleaned("parsed", "record_no", "upload_id, malformed, extras")}),
 outcomes AS (
     SELECT upload_id, received_at,
@@ -66,25 +63,54 @@ outcomes AS (
                 THEN 'failed' ELSE 'loaded' END AS status
     FROM verdicts
 ),
-added AS (
-    SELECT upload_id, {_TOTALS}
+steps AS (
+    SELECT upload_id, row_number() OVER (ORDER BY received_at, upload_id) AS step FROM outcomes WHERE status = 'loaded'
+),
+added AS (SELECT * REPLACE ({CENTS} AS billing_amount) FROM cleaned JOIN steps USING (upload_id))"""
+
+UPLOAD_REPORTS = f"""
+WITH {_LOADING_STEPS},
+days AS (
+    SELECT date_id, arg_min(full_date, step) AS full_date, min(step) AS step
     FROM (
-        SELECT upload_id, test_results, {CENTS} AS billing_amount, discharge_date - date_of_admission AS stay_days
-        FROM cleaned
+        SELECT date_id, full_date, 0 AS step FROM dim_date
+        UNION ALL
+        SELECT {sql.date_id("day")}, day, step FROM added, unnest([date_of_admission, discharge_date]) AS both_days(day)
     )
-    GROUP BY upload_id
+    GROUP BY date_id
 ),
-figures AS (
-    SELECT upload_id, facts, (sum(dated) OVER so_far)::BIGINT AS total_records,
-           (sum(billing) OVER so_far)::DECIMAL(22, 2) AS total_billing,
-           100 * sum(abnormal) OVER so_far / nullif(total_records, 0) AS abnormal_rate,
-           sum(days) OVER so_far / nullif(total_records, 0) AS avg_stay
+facts AS (
+    SELECT f.*, d.full_date - a.full_date AS stay_days,
+           CASE WHEN stay_days IS NOT NULL THEN greatest(a.step, d.step) END AS dated_since
     FROM (
-        FROM outcomes LEFT JOIN added USING (upload_id) WHERE status = 'loaded'
-        UNION ALL BY NAME SELECT {_TOTALS} FROM {WIDE_FACTS}
-    )
-    WINDOW so_far AS (ORDER BY received_at NULLS FIRST, upload_id)
+        SELECT 0 AS step, admission_date_id, discharge_date_id, test_results, billing_amount FROM fact_admission
+        UNION ALL
+        SELECT step, {sql.date_id("date_of_admission")}, {sql.date_id("discharge_date")}, test_results, billing_amount
+        FROM added
+    ) f
+    LEFT JOIN days a ON a.date_id = admission_date_id LEFT JOIN days d ON d.date_id = discharge_date_id
+),
+figures AS (
+    SELECT upload_id, count(*) FILTER (f.step = s.step) AS own, count(*) FILTER (dated_since <= s.step) AS total_records,
+           (sum(billing_amount) FILTER (dated_since <= s.step))::DECIMAL(22, 2) AS total_billing,
+           100 * {ABNORMAL_COUNT} / nullif(total_records, 0) AS abnormal_rate,
+           avg(stay_days) FILTER (dated_since <= s.step) AS avg_stay
+    FROM steps s LEFT JOIN facts f ON f.step <= s.step GROUP BY upload_id
 )
-SELECT upload_id, status, coalesce(facts, 0) AS rows_loaded, total_records, total_billing, abnormal_rate, avg_stay
+SELECT upload_id, status, coalesce(own, 0) AS rows_loaded, total_records, total_billing, abnormal_rate, avg_stay
 FROM outcomes LEFT JOIN figures USING (upload_id)
 """
+
+TOP_HOSPITALS_AFTER_EACH_UPLOAD = f"""
+WITH {_LOADING_STEPS},
+bills AS (
+    SELECT 0 AS step, hospital_name, billing_amount FROM fact_admission JOIN dim_hospital USING (hospital_id)
+    UNION ALL SELECT step, hospital, billing_amount FROM added WHERE hospital IS NOT NULL
+)
+SELECT upload_id, (row_number() OVER (PARTITION BY upload_id ORDER BY total DESC, hospital_name))::INT AS place,
+       hospital_name, total
+FROM (
+    SELECT upload_id, hospital_name, {TOTAL_BILLING} AS total FROM steps s JOIN bills b ON b.step <= s.step GROUP BY ALL
+)
+QUALIFY place <= 5
+"""

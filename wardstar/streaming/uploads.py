@@ -1,7 +1,6 @@
 """Taking uploaded files from their arrival to the warehouse and to a report for their sender.
 
-All uploads of a micro-batch are handled together, as sets of rows, yet each file is loaded whole or not
-at all. The upload log is published with the warehouse tables, so a redelivered upload or a replayed
+The upload log is published with the warehouse tables and the reports, so a redelivered upload or a replayed
 micro-batch finds itself logged and is skipped.
 """
 
@@ -10,147 +9,47 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wardstar.functions.amounts import to_cents, zero_if_null
-from wardstar.functions.dates import stay_days
-from wardstar.operators.frames import named, union_all
-from wardstar.operators.joins import lookup
-from wardstar.operators.ordering import running_totals
 from wardstar.plans.cleaning.staging import export_csv
-from wardstar.plans.cleaning.steps import clean
-from wardstar.plans.reports.headline import KPI_TOTALS, kpi_totals, kpis_from_totals, summed_totals, warehouse_totals
-from wardstar.plans.uploads.headers import ACCEPTED, ARRIVAL_ORDER, check_headers
-from wardstar.plans.uploads.records import fault, parse_uploads
+from wardstar.plans.reports import after_uploads
+from wardstar.plans.uploads.intake import Intake
 from wardstar.plans.warehouse.load import add_admissions
 from wardstar.plans.warehouse.tables import create_missing_tables
-from wardstar.schema import FACTS, FIELD_NAMES, STAGING
+from wardstar.schema import STAGING
 from wardstar.session import run_together
-from wardstar.sources.csv_files import RECORD_DETAILS
-from wardstar.sources.scratch import scratch_scope, write_scratch
-from wardstar.sources.store import Draft, TableStore
-from wardstar.sources.stored_rows import StoredRows
+from wardstar.sources.scratch import scratch_scope
+from wardstar.sources.store import Snapshot, TableStore
 from wardstar.streaming.running import catch_up
 
-UPLOAD_LOG = "upload_log"
-UPLOAD_FAULTS = "upload_faults"
-UPLOAD_REPORTS = "upload_reports"
-OTHER_TOTALS = "totals_without_uploads"
 
-LOADED = "loaded"
-FAILED = "failed"
-
-_LOG_SCHEMA = (
-    "upload_id long, file_name string, received_at timestamp_ntz, status string, reason string, rows_loaded long, "
-    "dated_facts long, dated_billing decimal(22,2), abnormal_facts long, days_stayed long"
-)
-_REPORT_SCHEMA = (
-    "upload_id long, status string, rows_loaded long, "
-    "total_records long, total_billing decimal(22,2), abnormal_rate double, avg_stay double"
-)
-_TOTALLED_FACTS = f"bookmark.{OTHER_TOTALS}"
-
-
-def load_uploads(uploads: DataFrame, warehouse: TableStore, source_name: str) -> DataFrame:
-    """Handle every upload that is new on the stream, and return the reports of all uploads so far.
+def load_uploads(uploads: DataFrame, warehouse: TableStore, source_name: str, date_format: str | None = None) -> Snapshot:
+    """Handle every upload that is new on the stream, and return the warehouse with its log and reports.
 
     The warehouse remembers how far it has read under `source_name`, so several streams can feed it in turn.
     """
     draft = warehouse.draft()
-    if UPLOAD_LOG not in draft:
+    if after_uploads.UPLOAD_REPORTS not in draft:
         create_missing_tables(draft)
-        draft.replace(UPLOAD_LOG, StoredRows(StructType.fromDDL(_LOG_SCHEMA)))
-        draft.replace(UPLOAD_REPORTS, StoredRows(StructType.fromDDL(_REPORT_SCHEMA)))
+        after_uploads.create_report_tables(draft)
         draft.publish()
-    writer = uploads.writeStream.foreachBatch(partial(_load_batch, warehouse))
+    writer = uploads.writeStream.foreachBatch(partial(_load_batch, warehouse, Intake(date_format=date_format)))
     catch_up(warehouse.spark, writer, f"{warehouse.location}/checkpoints/{source_name}")
-    return warehouse.snapshot()[UPLOAD_REPORTS]
+    return warehouse.snapshot()
 
 
-def _load_batch(warehouse: TableStore, deliveries: DataFrame, _batch_id: int) -> None:
+def _load_batch(warehouse: TableStore, intake: Intake, deliveries: DataFrame, _batch_id: int) -> None:
     draft = warehouse.draft()
-    spark = draft.spark
     with scratch_scope():
-        new = lookup(deliveries, draft[UPLOAD_LOG].select("upload_id"), ["upload_id"], "anti")
-        records = clean(parse_uploads(new), "record_no", ["upload_id", *RECORD_DETAILS])
-        writes = [partial(write_scratch, rows) for rows in (check_headers(new), records.withColumn("fault", fault()))]
-        verdicts, records = (stored.read(spark) for stored in run_together(spark, writes))
-        if verdicts.isEmpty():
+        staged = intake.stage(draft, deliveries)
+        if draft.added(intake.log).isEmpty():
             return
-        failures = _set_faults_aside(draft, records)
-        sound_files = lookup(records, failures, ["upload_id"], "anti").select("upload_id", "record_no", *FIELD_NAMES)
-        staged = draft.replace(STAGING, sound_files)
-
-        def log_and_report() -> None:
-            run_together(spark, [partial(_log, draft, verdicts, failures), partial(_total_other_facts, draft)])
-            _report(draft)
-
-        export = partial(export_csv, draft, staged.read(spark))
-        run_together(spark, [partial(add_admissions, draft, staged), export, log_and_report])
-    draft.notes[_TOTALLED_FACTS] = draft.stored[FACTS].bookmark
+        run_together(
+            draft.spark,
+            [
+                partial(add_admissions, draft, staged),
+                partial(export_csv, draft, draft[STAGING]),
+                partial(after_uploads.add_reports, draft, intake.log),
+            ],
+        )
+    after_uploads.mark_facts_reported(draft)
     draft.publish()
-
-
-def _set_faults_aside(draft: Draft, records: DataFrame) -> DataFrame:
-    """Keep the faulty records for their senders; returns each failed upload with its first fault."""
-    faulty = draft.append(UPLOAD_FAULTS, records.where(F.isnotnull("fault"))).read(draft.spark)
-    first = F.min(F.struct("record_no", "fault"))
-    described = F.format_string("record %d: %s", first.record_no, first.fault)
-    return faulty.groupBy("upload_id").agg(described.alias("fault"))
-
-
-def _log(draft: Draft, verdicts: DataFrame, failures: DataFrame) -> None:
-    """Log each upload's outcome, and what it added to the totals behind the headline figures."""
-    added = (
-        draft[STAGING]
-        .withColumns({"stay_days": stay_days(), "billing_amount": to_cents("billing_amount")})
-        .groupBy("upload_id")
-        .agg(F.count("*").alias("rows_loaded"), *kpi_totals())
-    )
-    status = F.when(F.col("status") != ACCEPTED, F.col("status")).when(F.isnull("fault"), LOADED).otherwise(FAILED)
-    reason = F.coalesce("missing", "fault", F.when(F.col("status") != ACCEPTED, "not a .csv file in UTF-8"))
-    entries = (
-        verdicts.join(failures, "upload_id", "left")
-        .join(added, "upload_id", "left")
-        .withColumns({"status": status, "reason": reason})
-        .withColumns({name: zero_if_null(name) for name in ("rows_loaded", *KPI_TOTALS)})
-    )
-    draft.append(UPLOAD_LOG, entries.select(*draft.stored[UPLOAD_LOG].schema.names))
-
-
-def _summed(*totals: DataFrame) -> DataFrame:
-    return union_all(totals).agg(*summed_totals())
-
-
-def _total_other_facts(draft: Draft) -> None:
-    """Keep the totals of the facts that no upload brought; they are rescanned only if another job changed them."""
-    before = draft.base
-    if OTHER_TOTALS not in before or before.notes[_TOTALLED_FACTS] != before.stored[FACTS].bookmark:
-        less_uploads = before[UPLOAD_LOG].select(*named({name: -F.col(name) for name in KPI_TOTALS}))
-        draft.replace(OTHER_TOTALS, _summed(warehouse_totals(before), less_uploads))
-
-
-def _report(draft: Draft) -> None:
-    """Add the reports of the new uploads. One that arrives out of order corrects the earlier reports too."""
-    logged, new = draft.base[UPLOAD_LOG], draft.added(UPLOAD_LOG)
-    overtaken = logged.where(F.col("received_at") >= new.select(F.min("received_at")).scalar())
-    if overtaken.isEmpty():
-        draft.append(UPLOAD_REPORTS, _running_figures(_summed(draft[OTHER_TOTALS], logged), new))
-    else:
-        draft.replace(UPLOAD_REPORTS, _running_figures(draft[OTHER_TOTALS], draft[UPLOAD_LOG]))
-
-
-def _running_figures(opening_totals: DataFrame, entries: DataFrame) -> DataFrame:
-    """The headline figures as of each loaded upload, in order of receipt.
-
-    They are running sums over log entries, so no fact is read again. The opening totals have no time of
-    receipt and so come first.
-    """
-    additions = union_all([entries, opening_totals])
-    so_far = running_totals(additions, ARRIVAL_ORDER, {name: F.col(name) for name in KPI_TOTALS})
-    return (
-        so_far.dropna(subset="upload_id")
-        .withColumns({name: F.when(F.col("status") == LOADED, F.col(name)) for name in KPI_TOTALS})
-        .select("upload_id", "status", "rows_loaded", *kpis_from_totals())
-    )
