@@ -96,7 +96,8 @@ def test_a_load_keeps_extra_columns_apart_and_under_their_names(spark, store, tm
         (tmp_path / f"{name}.csv").write_text(csv_file([staged(**{name: 7})] * 2, [name, *FIELD_NAMES]))
     assert load_csv_files(spark, str(tmp_path / "*.csv"), store.location).facts.count() == 2
     assert_same_rows(store.snapshot()[STAGING].select(EXTRAS), [({"Ward": "7"},), ({"Bed": "7"},)])
-    exported = [row for file in tmp_path.glob("store/**/*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    files = tmp_path.glob("store/**/*.csv")
+    exported = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
     assert sorted(list(row.items())[-1] for row in exported) == [("Bed", "7"), ("Ward", "7")]
 
 

@@ -120,8 +120,8 @@ def test_the_leaders_after_each_step_carry_across_tasks(spark, as_if_large):
                 scores.append((step, key, totals[key]))
         leaders = sorted(totals.items(), key=lambda entry: (-entry[1], entry[0]))[:3]
         expected += [(step, place, *entry) for place, entry in enumerate(leaders, start=1)]
-    latest = list({row[:2]: row for row in scores}.values())
-    assert_same_rows(running_leaders(literal_rows(spark, latest, "step int, name string, score int"), ["step"], 3), expected)
+    latest = literal_rows(spark, list({row[:2]: row for row in scores}.values()), "step int, name string, score int")
+    assert_same_rows(running_leaders(latest, ["step"], 3), expected)
 
 
 def test_quantiles_are_exact(spark, as_if_large):

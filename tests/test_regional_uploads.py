@@ -59,7 +59,7 @@ def test_a_file_in_any_format_loads_the_same_facts_as_its_iso_twin(spark, store,
     last_year = [*orders, "%d %b %Y", "%d-%B-%Y", "%b %d, %Y", "%-d.%-m.%Y"]
     days = [*last_year, *(pattern.replace("Y", "y") for pattern in last_year), "%Y/%m/%d", "%Y-%m-%d"]
     patterns = ["".join(parts) for parts in product(days, ("", " 23:59", "T07:05:09"))]
-    texts = [dated_file(*([day and day.strftime(pattern) for day in stay] for stay in stays * 2)) for pattern in patterns]
+    texts = [dated_file(*([day and day.strftime(each) for day in stay] for stay in stays * 2)) for each in patterns]
     twins = [staged(date_of_admission=first, discharge_date=last) for first, last in stays] * len(patterns)
     delivered = [upload(number, text) for number, text in enumerate(texts)]
     data_dir = write_tables(tmp_path, {REGIONAL_UPLOADS: delivered + delivered[:5], STAGING: twins}, files=2)
@@ -122,8 +122,9 @@ def test_extra_columns_reach_staging_and_the_csv_under_their_own_names(spark, st
         with path.open(newline="", encoding="utf-8") as file:
             exported += [sorted(record.items()) for record in csv.DictReader(file)]
     records = [dict(zip(HEADERS.values(), fields.values())) | own for own in extras.values()]
-    assert sorted(exported) == sorted(sorted((name, str(text or "")) for name, text in each.items()) for each in records)
+    as_text = [sorted((name, str(value or "")) for name, value in record.items()) for record in records]
+    assert sorted(exported) == sorted(as_text)
     assert_same_rows(read_exported_csv(store.snapshot()), [fields.values()] * len(extras))
 
     assert uploads.stage_with_extra_columns(spark, data_dir, store.location).count() == 17
-    assert_same_rows(store.snapshot()["staging_log"].select("upload_id", "reason").dropna(), [(4, "record 2: malformed")])
+    assert_same_rows(store.snapshot()["staging_log"]["upload_id", "reason"].dropna(), [(4, "record 2: malformed")])

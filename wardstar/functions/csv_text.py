@@ -92,6 +92,10 @@ def _column_positions(header: str) -> Column:
     return F.array_union(fields, F.transform(header, lambda _, position: position))
 
 
+def _filled(name: Column, position: Column) -> Column:
+    return F.when(name == "", F.concat(F.lit("Unnamed: "), position)).otherwise(name)
+
+
 def _unique_name(names: Column, position: Column) -> Column:
     """The name at a position; its later repeats take the suffixes .1, .2 and so on that the header lacks."""
     name = names[position]
@@ -102,10 +106,9 @@ def _unique_name(names: Column, position: Column) -> Column:
 
 def with_layout(files: DataFrame) -> DataFrame:
     """Add to each `header` the `positions` of its columns, and unique `extra_names` for those beyond the fields."""
-    filled = F.transform("header", lambda name, at: F.when(name == "", F.concat(F.lit("Unnamed: "), at)).otherwise(name))
-    names = F.transform(_extra_positions("positions"), lambda position: _unique_name(F.col("extra_names"), position))
-    placed = files.withColumns({"positions": _column_positions("header"), "extra_names": filled})
-    return placed.withColumn("extra_names", names)
+    names = F.transform(_extra_positions("positions"), lambda position: _unique_name(F.col("all_names"), position))
+    whole_header = {"positions": _column_positions("header"), "all_names": F.transform("header", _filled)}
+    return files.withColumns(whole_header).withColumn("extra_names", names).drop("all_names")
 
 
 def _extra_positions(positions: str) -> Column:

@@ -116,7 +116,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     with_totals = with_group_figures(edges, ["src"], F.sum("weight").alias("outgoing"))
     with temporary(with_totals.select("src", "dst", share.alias("share"))) as links, ExitStack() as latest:
         hubs = hot_keys(links, [["src"]])
-        state = links.groupBy(F.col("src").alias("node")).agg(F.sum("share").alias("passed"), F.lit(0.0).alias("inflow"))
+        senders = links.groupBy(F.col("src").alias("node"))
+        state = senders.agg(F.sum("share").alias("passed"), F.lit(0.0).alias("inflow"))
         while True:
             with latest.pop_all():
                 cut = latest.enter_context(temporary(_after_steps(links, hubs, state)))

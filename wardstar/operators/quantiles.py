@@ -33,32 +33,38 @@ def _covers(position: Column) -> Column:
     return (F.col("_below") <= position) & (position < F.col("_below") + F.col("_count"))
 
 
+def _binned(rows: DataFrame, column: str) -> DataFrame:
+    return rows.where(F.isnotnull(column)).withColumn("_bin", _bin(F.col(column).cast("double")))
+
+
+def histogram(rows: DataFrame, groups: Sequence[str], column: str, *figures: Column) -> DataFrame:
+    """The first pass of `exact_quantiles`: one row per group and bin, which can carry further aggregates."""
+    return _binned(rows, column).groupBy(*groups, "_bin").agg(F.count("*").alias("_count"), *figures)
+
+
 def exact_quantiles(
-    rows: DataFrame, groups: Sequence[str], column: str, fractions: Mapping[str, float]
+    rows: DataFrame, groups: Sequence[str], column: str, fractions: Mapping[str, float], bins: DataFrame | None = None
 ) -> DataFrame:
     """One row per group that has values, with a linearly interpolated quantile under each name.
 
     Spark's `percentile` keeps all distinct values of a group in one task's memory. Here a first pass
     builds a histogram, whose size does not depend on the row count, and finds the bins that hold the
     wanted positions; a second pass sorts only those bins, across tasks. Nulls are left out, decimals
-    stay exact, and a fraction may have up to four decimals.
+    stay exact, and a fraction may have up to four decimals. `bins` is the `histogram`, if the caller has it.
     """
     value = F.col(column)
-    binned = rows.where(value.isNotNull()).select(*groups, column, _bin(value.cast("double")).alias("_bin"))
-
     group = Window.partitionBy(*groups)
     neighbours = [edge(_position(fraction)) for fraction in fractions.values() for edge in (F.floor, F.ceil)]
     wanted_bins = (
-        binned.groupBy(*groups, "_bin")
-        .agg(F.count("*").alias("_count"))
+        (histogram(rows, groups, column) if bins is None else bins)
         .withColumn("_below", F.sum("_count").over(group.orderBy("_bin")) - F.col("_count"))
         .withColumn("_size", F.sum("_count").over(group))
         .where(reduce(or_, map(_covers, neighbours)))
-        .drop("_count")
+        .select(*groups, "_bin", "_below", "_size")
     )
 
     candidates = (
-        lookup(binned, materialize(wanted_bins), [*groups, "_bin"], "inner", nulls_match=True)
+        lookup(_binned(rows, column), materialize(wanted_bins), [*groups, "_bin"], "inner", nulls_match=True)
         .groupBy(*groups, "_bin", "_below", "_size", column)
         .agg(F.count("*").alias("_count"))
     )

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstar.functions.amounts import nan_to_null, percent
+from wardstar.functions.amounts import nan_to_null, percent, ratio
 from wardstar.functions.names import strip
-from wardstar.operators.frames import as_rows
+from wardstar.operators.frames import as_rows, named, union_all
 from wardstar.operators.joins import with_group_figures
-from wardstar.operators.quantiles import exact_quantiles
+from wardstar.operators.quantiles import exact_quantiles, histogram
 from wardstar.schema import DOUBLE, FIELD_NAMES, NUMERIC_FIELDS
+from wardstar.sources.scratch import materialize
+from wardstar.sources.tables import literal_rows
 
 CATEGORY_FIELDS = ("gender", "blood_type", "admission_type", "test_results", "insurance_provider")
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -51,19 +53,26 @@ def numeric_value(column: str) -> Column:
 
 
 def describe(rows: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
-    statistics = {"n": F.count, "mean": F.avg, "std": F.stddev_samp, "min_value": F.min, "max_value": F.max}
-    moments = rows.select(
-        as_rows(
-            {"column_name": name} | {label: of(numeric_value(name)) for label, of in statistics.items()}
-            for name in columns
-        )
-    )
+    """Count, mean, sample deviation, extremes and exact quartiles of each numeric column, from two scans.
+
+    The histogram that locates the quartiles also gathers each bin's moments, which are then pooled.
+    """
     values = rows.select(as_rows({"column_name": name, "value": numeric_value(name)} for name in columns))
-    quartiles = exact_quantiles(values, ["column_name"], "value", QUARTILES)
-    return moments.join(quartiles, "column_name", "left").select(
-        "column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value"
+    in_bin = {"n": F.count, "sum": F.sum, "variance": F.var_pop, "min_value": F.min, "max_value": F.max}
+    bins = materialize(histogram(values, ["column_name"], "value", *(of("value").alias(n) for n, of in in_bin.items())))
+    column, n = Window.partitionBy("column_name"), F.col("n")
+    squares = n * (F.col("variance") + F.pow(F.col("sum") / n - F.col("mean"), 2))
+    pooled = {"n": F.sum(n), "mean": F.max("mean"), "std": F.sqrt(ratio(F.sum(squares), F.sum(n) - 1))}
+    moments = (
+        bins.withColumn("mean", F.sum("sum").over(column) / F.sum(n).over(column))
+        .groupBy("column_name")
+        .agg(*named(pooled | {"min_value": F.min("min_value"), "max_value": F.max("max_value")}))
     )
+    quartiles = exact_quantiles(values, ["column_name"], "value", QUARTILES, bins)
+    # These keep a column without values in the result.
+    placeholders = literal_rows(rows.sparkSession, [(name, 0) for name in columns], "column_name string, n long")
+    figures = (F.max(name).alias(name) for name in (*pooled, "min_value", *QUARTILES, "max_value"))
+    return union_all([moments, quartiles, placeholders]).groupBy("column_name").agg(*figures)
 
 
 def count_spellings(rows: DataFrame, columns: Sequence[str] = CATEGORY_FIELDS) -> DataFrame:

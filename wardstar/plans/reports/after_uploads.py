@@ -42,6 +42,7 @@ _CURRENT = "totals_after_uploads"
 _NEW_DAYS = "days_from_uploads"
 
 _TOTALLED_FACTS = f"bookmark.{_CURRENT}"
+_CURRENT_KEY = ("hospital_name", *DATE_IDS.values())
 _FIGURES = ("admissions", "total", *KPI_TOTALS)
 _ARRIVAL = "received_at timestamp_ntz, upload_id long"
 _TOTALS = (
@@ -71,7 +72,7 @@ def _totals_before(draft: Draft) -> DataFrame:
     if _CURRENT in before and before.notes[_TOTALLED_FACTS] == before.stored[FACTS].bookmark:
         return before[_CURRENT]
     by_stay = TOTALS_BY_STAY.of(before[FACTS], before[CALENDAR]).join(before[HOSPITAL.table], "hospital_id", "left")
-    totals = by_stay.groupBy("hospital_name", *DATE_IDS.values()).agg(*merged_totals("admissions", "total"), *kpi_totals())
+    totals = by_stay.groupBy(*_CURRENT_KEY).agg(*merged_totals("admissions", "total"), *kpi_totals())
     return draft.replace(_CURRENT, totals).read(draft.spark)
 
 
@@ -110,8 +111,9 @@ def _newly_dated(totals: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def _headline_figures(changes: DataFrame, uploads: DataFrame) -> DataFrame:
-    steps = union_all([changes, uploads.select(*ARRIVAL_ORDER)]).groupBy(*ARRIVAL_ORDER).agg(*merged_totals(*KPI_TOTALS))
-    so_far = running_totals(steps, ARRIVAL_ORDER, {name: F.col(name) for name in KPI_TOTALS})
+    steps = union_all([changes, uploads.select(*ARRIVAL_ORDER)]).groupBy(*ARRIVAL_ORDER)
+    totals = {name: F.col(name) for name in KPI_TOTALS}
+    so_far = running_totals(steps.agg(*merged_totals(*totals)), ARRIVAL_ORDER, totals)
     return (
         so_far.join(uploads, list(ARRIVAL_ORDER))
         .withColumns({name: F.when(F.col("status") == LOADED, F.col(name)) for name in KPI_TOTALS})
@@ -150,7 +152,7 @@ def add_reports(draft: Draft, log: str) -> None:
         else:
             draft.append(name, reports)
 
-    after = union_all([before, draft.added(_ADDED)]).groupBy("hospital_name", *DATE_IDS.values())
+    after = union_all([before, draft.added(_ADDED)]).groupBy(*_CURRENT_KEY)
     with_dated = union_all([changes, _newly_dated(before, calendar)])
     run_together(
         draft.spark,

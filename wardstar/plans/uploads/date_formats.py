@@ -19,11 +19,15 @@ def _readings(name: str) -> Column:
     return F.col(f"{name}_readings")
 
 
+def _certain_day(name: str) -> Column:
+    return only_meaning(_readings(name)["day"])
+
+
 def _votes(name: str, other: str, direction: int) -> Column:
     """Each format that reads a field, whether it alone does so, and the stay that it would mean."""
 
     def vote(reading: Column) -> Column:
-        other_day = F.coalesce(day_in_format(_readings(other), reading["format"]), only_meaning(_readings(other)["day"]))
+        other_day = F.coalesce(day_in_format(_readings(other), reading["format"]), _certain_day(other))
         stay = direction * F.datediff(other_day, reading["day"])
         alone = F.size(_readings(name)) == 1
         return F.struct(*named({"field": name, "format": reading["format"], "alone": alone, "stay": stay}))
@@ -75,11 +79,8 @@ def with_inferred_dates(parsed: DataFrame, file: str) -> DataFrame:
     def in_file_format(name: str) -> Column:
         return day_in_format(_readings(name), F.col(f"{name}_best.format"))
 
-    def certain(name: str) -> Column:
-        return only_meaning(_readings(name)["day"])
-
     def converted(name: str) -> Column:
-        return F.coalesce(in_file_format(name), certain(name))
+        return F.coalesce(in_file_format(name), _certain_day(name))
 
     def either(has_trouble: Callable[[str], Column]) -> Column:
         admission, discharge = (F.isnotnull(name) & has_trouble(name) for name in DATE_FIELDS)
@@ -88,7 +89,7 @@ def with_inferred_dates(parsed: DataFrame, file: str) -> DataFrame:
     status = (
         F.when(either(lambda name: converted(name).isNull()), "unreadable")
         .when(either(lambda name: in_file_format(name).isNull()), STRAY)
-        .when(either(lambda name: certain(name).isNull() & ~F.col(f"{name}_best.proven")), AMBIGUOUS)
+        .when(either(lambda name: _certain_day(name).isNull() & ~F.col(f"{name}_best.proven")), AMBIGUOUS)
         .when(F.concat(*DATE_FIELDS).isNull(), "missing")
         .otherwise("ok")
     )

@@ -1,4 +1,4 @@
-"""Undoing the damage of loads that ran twice, and merging small ones. Each change is published as a whole or not at all."""
+"""Undoing the damage of loads that ran twice, and merging small ones. Each change is all or nothing."""
 
 from __future__ import annotations
 

@@ -101,7 +101,7 @@ def _joined(parts: DataFrame, max_bytes: int) -> DataFrame:
     records = parts.groupBy("source_file", "record_no")
     sizes = records.agg(F.sum(F.octet_length("line") + 1).alias("size"))
     if found := sizes.where(F.col("size") > max_bytes).orderBy("source_file", "record_no").first():
-        raise UnreadableFileError(f"a quote in record {found.record_no} of {found.source_file} spans {found.size} bytes")
+        raise UnreadableFileError(f"record {found.record_no} of {found.source_file} has {found.size} bytes in quotes")
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line", "open")))
     return records.agg(F.array_join(in_order["line"], "\n").alias("line"), F.bool_and("open").alias("open"))
 

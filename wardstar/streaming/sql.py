@@ -91,7 +91,8 @@ facts AS (
     LEFT JOIN days a ON a.date_id = admission_date_id LEFT JOIN days d ON d.date_id = discharge_date_id
 ),
 figures AS (
-    SELECT upload_id, count(*) FILTER (f.step = s.step) AS own, count(*) FILTER (dated_since <= s.step) AS total_records,
+    SELECT upload_id, count(*) FILTER (f.step = s.step) AS own,
+           count(*) FILTER (dated_since <= s.step) AS total_records,
            (sum(billing_amount) FILTER (dated_since <= s.step))::DECIMAL(22, 2) AS total_billing,
            100 * {ABNORMAL_COUNT} / nullif(total_records, 0) AS abnormal_rate,
            avg(stay_days) FILTER (dated_since <= s.step) AS avg_stay

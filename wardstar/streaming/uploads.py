@@ -22,7 +22,9 @@ from wardstar.sources.store import Snapshot, TableStore
 from wardstar.streaming.running import catch_up
 
 
-def load_uploads(uploads: DataFrame, warehouse: TableStore, source_name: str, date_format: str | None = None) -> Snapshot:
+def load_uploads(
+    uploads: DataFrame, warehouse: TableStore, source_name: str, date_format: str | None = None
+) -> Snapshot:
     """Handle every upload that is new on the stream, and return the warehouse with its log and reports.
 
     The warehouse remembers how far it has read under `source_name`, so several streams can feed it in turn.
