@@ -55,7 +55,7 @@ def test_a_window_hashes_alike_wherever_it_lies():
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_equal_those_of_whole_texts_even_when_the_memo_overflows(spark, name, monkeypatch):
-    monkeypatch.setattr(tokenization, "MEMO_BYTES", 2_000)
+    monkeypatch.setattr(tokenization, "MEMO_WORDS", 100)
     encoding = Tokenization(spark, tokenizer_file(name), end_id=1)
     for seed in range(2):
         texts = [text or "" for _, text in mixed_rows(seed)]
@@ -67,9 +67,10 @@ def test_ids_equal_those_of_whole_texts_even_when_the_memo_overflows(spark, name
 
 def test_any_text_is_encoded_as_the_tokenizer_does(spark):
     encoding = Tokenization(spark, tokenizer_file(TOKENIZER), end_id=1)
+    pieces = [" ", " ", "\n", "'s", "'", ".", "?!", "J", "Word", "Íß", "×", "\u030c", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
-    @settings(database=None, deadline=None)
-    @given(st.lists(st.text(max_size=5) | st.sampled_from([" ", "\n", "'s", "́", "<|endoftext|>"])).map("".join))
+    @settings(database=None, deadline=None, max_examples=500)
+    @given(st.lists(st.text(max_size=5) | st.sampled_from(pieces)).map("".join))
     def check(text):
         assert encoding.encode(pa.array([text.encode()]))[0].tolist() == token_ids(text, 1)
 

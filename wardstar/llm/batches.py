@@ -60,6 +60,13 @@ def binary_rows(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
 
 
+def binary_runs(rows: pa.Array | pa.ChunkedArray, dtype: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `binary_rows`: all values, and how many of them each row holds."""
+    compact = pa.concat_arrays(rows.chunks if isinstance(rows, pa.ChunkedArray) else [rows])
+    counts = pc.binary_length(compact).to_numpy() // np.dtype(dtype).itemsize
+    return np.frombuffer(compact.buffers()[2], dtype, counts.sum()), counts
+
+
 def list_rows(values: pa.Array, counts: np.ndarray) -> pa.Array:
     """One list for each run of `values`."""
     return pa.ListArray.from_arrays(pa.array(offsets(counts), pa.int32()), values)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.llm.batches import Batches, binary_rows, map_batches, ranges, sliced, utf8
-from wardstar.llm.tokenization import ENCODING_BYTES, ID_TYPE, Tokenization
+from wardstar.llm.tokenization import ID_TYPE, Tokenization
 
 CAPACITY = 4096
 
@@ -47,7 +47,7 @@ class TournamentTree:
 
 
 def _cut_pieces(tokenization: Tokenization, capacity: int, batches: Batches) -> Batches:
-    for batch in sliced(batches, ENCODING_BYTES):
+    for batch in sliced(batches):
         ids, counts = tokenization.encode(batch["text"])
         pieces = -(-counts // capacity)
         document, starts = np.repeat(np.arange(len(counts)), pieces), capacity * ranges(0, pieces)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardstar.llm.batches import Batches, map_batches, sliced, utf8
 from wardstar.llm.prefix_scan import exclusive_scan
 from wardstar.llm.task_files import create_file, open_file, unused_folder
-from wardstar.llm.tokenization import ENCODING_BYTES, Tokenization
+from wardstar.llm.tokenization import Tokenization
 from wardstar.sources.filesystem import SharedPath
 from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import literal_rows
@@ -29,7 +29,7 @@ def _write_file(folder: str, tokenization: Tokenization, id_type: str, batches:
         return
     path, written = f"{folder}/part-{TaskContext.get().partitionId():06d}.bin", 0
     with create_file(path) as file:
-        for batch in sliced(chain([first], batches), ENCODING_BYTES):
+        for batch in sliced(chain([first], batches)):
             file.write(tokenization.encode(batch["text"])[0].astype(id_type))
             ordinals = written + np.arange(len(batch))
             yield pa.record_batch({"doc_id": batch["doc_id"], "path": [path] * len(batch), "ordinal": ordinals})

@@ -26,7 +26,7 @@ from wardstar.llm.batches import Batches, binary_rows, map_batches, offsets, por
 from wardstar.llm.patched_blocks import BLOCK
 from wardstar.llm.prefix_scan import in_ranges
 from wardstar.llm.task_files import create_file, open_file, unused_folder
-from wardstar.llm.tokenization import ENCODING_BYTES, ID_TYPE, Tokenization
+from wardstar.llm.tokenization import ID_TYPE, Tokenization
 from wardstar.sources.filesystem import SharedPath
 
 MAGIC = b"PFORTOK1"
@@ -98,7 +98,7 @@ def _write_file(folder: str, tokenization: Tokenization, batches: Batches) -> Ba
     name = f"part-{part:06d}.pfor"
     with create_file(f"{folder}/{name}") as file:
         writer = TokenFileWriter(file)
-        for batch in sliced(chain([first], batches), ENCODING_BYTES):
+        for batch in sliced(chain([first], batches)):
             writer.add(batch["doc_id"], *tokenization.encode(batch["text"]))
         writer.finish()
         sizes = {"n_documents": writer.n_documents, "n_tokens": writer.n_tokens, "n_bytes": file.tell()}

@@ -3,27 +3,38 @@
 from __future__ import annotations
 
 import os
+import string
+import struct
+from codecs import charmap_decode
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wardstar.errors import ConfigurationError
-from wardstar.llm.batches import list_rows, offsets
+from wardstar.llm.batches import binary_runs, offsets
 from wardstar.llm.words import NON_SPACE, Words
 
 # How token ids are laid out in a binary column.
 ID_TYPE = np.dtype("<u4")
 
-# How much text is encoded at once, and how much a Python worker remembers of the words that it has seen.
-ENCODING_BYTES = 8 << 20
-MEMO_BYTES = 32 << 20
+# How many words a memo holds, at about 150 bytes each, and the size of the longest.
+MEMO_WORDS = 650_000
+MEMO_WORD_BYTES = 32
 
-_PROBE = "Don't  stop,\tat 12 <|endoftext|> \r\nété ́x\x0b\x0c東京 ΟΔΟΣ !? "
+# The letters of Latin-1, which Unicode's composed form leaves as they are.
+_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
+
+# A byte-level vocabulary writes the bytes that cannot be printed as the code points from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+_BYTE_LEVEL = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
+_PROBE = "Don't  Stop,\tat 12 CamelCased unheardof?! \r\ne\u0301té \u0301x\x0b\x0c東京 ΟΔΟΣ. Mr.; Größe's Día) ÿÞ' "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,10 +45,41 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _Memo(dict):
+    """What a function has made of the words that it was given."""
+
+    def __init__(self, encode: Callable[[bytes], list[int]]):
+        self._encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = _packed(self._encode(word))
+        if len(self) >= MEMO_WORDS:
+            self.clear()
+        if len(word) <= MEMO_WORD_BYTES:
+            self[word] = ids
+        return ids
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        coded = words.view(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array([self[word] for word in distinct], pa.binary()).take(coded.indices)
+
+
+def _stems_and_rests(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Part the letters of a word from the marks behind them, and lower-case them. Other words have a null stem."""
+    words = words.view(pa.string())
+    plain = pc.if_else(pc.match_substring_regex(words, f"^[{_LETTERS}]+[[:punct:]]*$"), words, None)
+    return pc.utf8_lower(pc.ascii_rtrim(plain, string.punctuation)), pc.coalesce(pc.utf8_ltrim(plain, _LETTERS), words)
+
+
 class _Encoder:
-    """Encodes each distinct word only once, if the tokenizer drops white space and never looks across it.
+    """Encodes each distinct word only once, if the tokenizer ignores case and parts words from spaces and marks.
 
-    That is several times faster than encoding whole texts, which is what any other tokenizer gets.
+    That is several times as fast as encoding whole texts, which is what any other tokenizer gets.
     """
 
     def __init__(self, definition: str, literal_specials: bool):
@@ -45,37 +87,33 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = literal_specials
-        self._words = pa.array([], pa.binary())
-        self._ids = self._encode_each(self._words)
-        probe = pa.array([_PROBE.encode()])
+        self._model = self._tokenizer.model
+        self._stems, self._rests = _Memo(self._stem_ids), _Memo(self._text_ids)
+        added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([f"{_PROBE}{added} {added.upper()}".encode()])
         self._by_word = np.array_equal(self._encode_words(probe)[0], self._encode_texts(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self._encode_words(texts) if self._by_word else self._encode_texts(texts)
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        ids = []
-        for some in batched(texts.to_pylist(), 256):
-            decoded = [text.decode(errors="replace") for text in some]
-            ids += [found.ids for found in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-        return list_rows(pa.array(flat), np.fromiter(map(len, ids), np.int64))
+    def _text_ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+    def _stem_ids(self, stem: bytes) -> list[int]:
+        """A stem needs neither normalising nor splitting, so it goes straight to the tokenizer's model."""
+        return [token.id for token in self._model.tokenize(charmap_decode(stem, "strict", _BYTE_LEVEL)[0])]
 
     def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = self._encode_each(texts)
-        return ids.values.to_numpy(), np.diff(ids.offsets)
+        packed = [_packed(self._text_ids(text)) for text in texts.to_pylist()]
+        return binary_runs(pa.array(packed, pa.binary()), ID_TYPE)
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        while self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            # Frequent words are seen early, so the latest ones are forgotten.
-            kept = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        words, known = Words(texts, NON_SPACE), len(self._words)
-        coded = pa.concat_arrays([self._words, words.strings()]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(coded.dictionary[known:])])
-        self._words = coded.dictionary
-        ids = self._ids.take(coded.indices[known:])
-        return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[words.first])
+        words = Words(texts, NON_SPACE)
+        coded = words.strings().dictionary_encode()
+        stems, rests = _stems_and_rests(coded.dictionary)
+        packed = pc.binary_join_element_wise(self._stems.look_up(stems).fill_null(b""), self._rests.look_up(rests), b"")
+        ids, counts = binary_runs(packed.take(coded.indices), ID_TYPE)
+        return ids, words.count_by_text(counts)
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
