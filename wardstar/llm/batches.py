@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -72,10 +72,23 @@ def list_rows(values: pa.Array, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets(counts), pa.int32()), values)
 
 
+def _release_memory() -> None:
+    """Spark keeps idle Python workers for each kind of function, and each would hold on to its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` for a function of this package."""
+    """`mapInArrow` for a function of this package, which is not called for a partition without rows."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        if (first := next(batches, None)) is not None:
+            yield from function(chain([first], batches))
+        del first
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def text_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
@@ -87,6 +100,8 @@ def text_function(spark: SparkSession, function: Callable[..., pa.Array], result
 
     def apply(*columns: pa.Array) -> pa.Array:
         cuts = portions(pc.binary_length(columns[0]).to_numpy(), SLICE_BYTES)
-        return pa.concat_arrays([function(*(column[start:stop] for column in columns)) for start, stop in cuts])
+        results = pa.concat_arrays([function(*(column[start:stop] for column in columns)) for start, stop in cuts])
+        _release_memory()
+        return results
 
     return F.arrow_udf(apply, result_type)
