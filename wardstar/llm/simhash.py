@@ -15,8 +15,9 @@ from xxhash import xxh64_intdigest
 
 from wardstar.llm import golay
 from wardstar.llm.batches import Batches, map_batches, text_function, utf8
+from wardstar.operators.copies import with_original
 from wardstar.operators.graphs import connected_components, contracted
-from wardstar.operators.joins import lookup
+from wardstar.operators.joins import Lookup, hot_among, lookup_all
 from wardstar.sources.scratch import materialize
 
 SEED = 42
@@ -140,14 +141,13 @@ def group_fingerprints(printed: DataFrame, max_distance: int = 2) -> DataFrame:
     Equal fingerprints are reduced to one before anything is linked, so exact copies cost nothing.
     """
     printed = materialize(printed.select("doc_id", "fingerprint"))
-    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = materialize(printed.groupBy("fingerprint").count())
     components = connected_components(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "component")
-    members = materialize(
-        distinct.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    )
-    leaders = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = lookup(members, leaders, ["component"], salted=True).select("fingerprint", "component_id")
-    return lookup(printed, labels, ["fingerprint"], salted=True)
+    floods = hot_among(distinct, ["fingerprint"], "count")
+    linked = lookup_all(printed, [Lookup(components, ["fingerprint"], salted=True)], floods)
+    members = materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")))
+    led = with_original(members, ["component"], "doc_id", "leader")
+    return led.select("doc_id", "fingerprint", F.coalesce("leader", "doc_id").alias("component_id"))
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
