@@ -83,12 +83,14 @@ def pack_documents(
     texts = documents.select(F.col("doc_id").cast("long"), utf8())
     total = texts.agg(F.sum(F.octet_length("text").cast("long") + PIECE_OVERHEAD)).first()[0] or 1
     pieces = map_batches(texts, partial(_cut_pieces, tokenization, capacity), _PIECE)
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "token_ids"), math.ceil(total / group_bytes))
+    groups = math.ceil(total / group_bytes)
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "token_ids"), groups).cast("int")
+    tasks = min(groups, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def pack(key, table):
         return _first_fit_decreasing(capacity, key[0].as_py(), table.drop_columns("group"))
 
-    grouped = pieces.withColumn("group", group).groupBy("group")
+    grouped = pieces.withColumn("group", group).repartitionById(tasks, "group").groupBy("group")
     return grouped.applyInArrow(pack, f"{_PIECE}, sequence_id long, offset long")
 
 
