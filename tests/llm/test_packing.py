@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
@@ -12,6 +12,8 @@ from wardstar.llm.jobs import TOKENIZER
 from wardstar.llm.packing import TournamentTree, assemble_sequences, pack_documents
 from wardstar.llm.tokenization import Tokenization, tokenizer_file
 
+ROWS = [*mixed_rows(count=200), (None, "no id"), (900, "a " * 511), (901, "twice"), (901, "twice")]
+
 
 @pytest.fixture(scope="module")
 def tokenization(spark):
@@ -33,25 +35,43 @@ def test_the_tree_chooses_the_same_bins_as_a_linear_first_fit():
         tree.place(101)
 
 
-def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark, tokenization, as_if_large):
-    rows = [*mixed_rows(count=200), (None, "no id"), (900, "a " * 511), (901, "twice"), (901, "twice")]
-    pieces = pack_documents(documents(spark, rows), tokenization, capacity=512, group_bytes=150_000).collect()
-    encoded = [(doc_id, token_ids(text, 2)) for doc_id, text in rows]
-    assert_same_rows(
-        [(piece.doc_id, piece.start, piece.doc_tokens, ids_of(piece)) for piece in pieces],
-        [(doc_id, at, len(ids), ids[at : at + 512]) for doc_id, ids in encoded for at in range(0, len(ids), 512)],
-    )
+def filled_sequences(pieces):
     filled = defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == filled[piece.sequence_id] and piece.length == len(ids_of(piece))
+        assert piece.offset == filled[piece.sequence_id] and piece.length == len(ids_of(piece)) > 0
         filled[piece.sequence_id] += piece.length
+    return filled
+
+
+def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark, tokenization, as_if_large):
+    pieces = pack_documents(documents(spark, ROWS), tokenization, capacity=512, group_bytes=150_000).collect()
+    encoded = [(doc_id, token_ids(text, 2)) for doc_id, text in ROWS]
+    assert Counter(
+        (piece.doc_id, piece.doc_tokens, *token) for piece in pieces for token in enumerate(ids_of(piece), piece.start)
+    ) == Counter((doc_id, len(ids), *token) for doc_id, ids in encoded for token in enumerate(ids))
+    filled = filled_sequences(pieces)
     assert max(filled.values()) == 512 and sum(filled.values()) > 0.98 * 512 * len(filled)
     assert len({sequence_id >> 32 for sequence_id in filled}) > 1
 
-    again = pack_documents(documents(spark, rows[::-1]).repartition(5), tokenization, 512, 150_000)
+    again = pack_documents(documents(spark, ROWS[::-1]).repartition(5), tokenization, 512, 150_000)
     assert_same_rows(again, pieces)
 
 
+def test_without_a_least_fill_only_documents_that_exceed_a_sequence_are_cut(spark, tokenization):
+    pieces = pack_documents(documents(spark, ROWS), tokenization, capacity=512, min_fill=0).collect()
+    encoded = [(doc_id, token_ids(text, 2)) for doc_id, text in ROWS]
+    assert_same_rows(
+        [(piece.doc_id, piece.start, piece.doc_tokens, ids_of(piece)) for piece in pieces],
+        [(doc_id, at, len(ids), ids[at : at + 512]) for doc_id, ids in encoded for at in range(0, len(ids), 512)],
+    )
+    assert max(filled_sequences(pieces).values()) == 512
+
+
+def test_a_flood_of_copies_of_just_over_half_a_sequence_leaves_no_padding(spark, tokenization):
+    pieces = pack_documents(documents(spark, enumerate(["a " * 8] * 32)), tokenization, capacity=16).collect()
+    assert list(filled_sequences(pieces).values()) == [16] * 18
+
+
 @pytest.mark.parametrize(("texts", "padding"), [(["a b c", "d"], 10), (["a b c d e", "f"], 0)])
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, tokenization, texts, padding):
     pieces = pack_documents(documents(spark, enumerate(texts)), tokenization, capacity=16)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.llm.batches import Batches, binary_rows, map_batches, ranges, sliced, utf8
+from wardstar.llm.batches import Batches, binary_rows, binary_runs, map_batches, offsets, ranges, sliced, utf8
 from wardstar.llm.tokenization import ID_TYPE, Tokenization
 
 CAPACITY = 4096
@@ -18,6 +18,9 @@ CAPACITY = 4096
 # The text that is packed together. It fills several hundred sequences, of which only the last stays half empty.
 GROUP_BYTES = 8 << 20
 
+# The share of a group's sequences that tokens must fill. First-fit decreasing reaches it on a usual mix of lengths.
+MIN_FILL = 0.99
+
 # What a piece weighs in its group besides its tokens, so that a group of empty texts is bounded too.
 PIECE_OVERHEAD = 32
 
@@ -56,12 +59,40 @@ def _cut_pieces(tokenization: Tokenization, capacity: int, batches: Batches) ->
         yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "token_ids"])
 
 
-def _first_fit_decreasing(capacity: int, group: int, pieces: pa.Table) -> pa.Table:
+def _first_fit_decreasing(pieces: pa.Table, capacity: int) -> pa.Table:
     # The order leaves no ties, so a repeated task packs its group in the same way.
     ordered = pieces.sort_by([("length", "descending"), *((name, "ascending") for name in pieces.column_names)])
     tree = TournamentTree(len(ordered), capacity)
-    bins, offsets = np.array([tree.place(length) for length in ordered["length"].to_pylist()]).T
-    return ordered.append_column("sequence_id", [(group << 32) + bins]).append_column("offset", [offsets])
+    bins, places = np.array([tree.place(length) for length in ordered["length"].to_pylist()]).T
+    return ordered.append_column("bin", [bins]).append_column("offset", [places])
+
+
+def _close_gaps(packed: pa.Table, capacity: int, min_fill: float) -> pa.Table:
+    """Dissolve the emptiest bins until the others reach `min_fill`, cutting their pieces to fit the widest gaps."""
+    bins = packed["bin"].to_numpy()
+    filled = np.bincount(bins, packed["length"].to_numpy()).astype(np.int64)
+    needed = filled.sum() / capacity
+    if needed >= min_fill * len(filled) or math.ceil(needed) == len(filled):
+        return packed
+    dissolved, kept = np.split(np.argsort(filled, kind="stable"), [-max(math.ceil(needed), int(needed / min_fill))])
+    is_loose = np.isin(bins, dissolved)
+    loose = packed.filter(is_loose)
+    ids, counts = binary_runs(loose["token_ids"], ID_TYPE)
+    # The loose pieces are laid end to end, and so are the gaps; an edge of either is a cut.
+    piece_edges, gap_edges = offsets(counts), offsets(capacity - filled[kept])
+    cuts = np.union1d(piece_edges, gap_edges[gap_edges < len(ids)])
+    starts, lengths = cuts[:-1], np.diff(cuts)
+    piece, gap = (np.searchsorted(edges, starts, "right") - 1 for edges in (piece_edges, gap_edges))
+    parts = {
+        "doc_id": loose["doc_id"].take(piece),
+        "start": loose["start"].to_numpy()[piece] + starts - piece_edges[piece],
+        "length": lengths,
+        "doc_tokens": loose["doc_tokens"].take(piece),
+        "token_ids": binary_rows(ids, lengths),
+        "bin": kept[gap],
+        "offset": filled[kept[gap]] + starts - gap_edges[gap],
+    }
+    return pa.concat_tables([packed.filter(~is_loose), pa.table(parts, packed.schema)])
 
 
 def pack_documents(
@@ -69,14 +100,18 @@ def pack_documents(
     tokenization: Tokenization,
     capacity: int = CAPACITY,
     group_bytes: int = GROUP_BYTES,
+    min_fill: float = MIN_FILL,
     seed: int = 0,
 ) -> DataFrame:
     """One row per piece: `doc_id`, `start`, `length`, `doc_tokens`, `token_ids`, `sequence_id` and `offset`.
 
-    Only a document that exceeds a sequence is cut: into whole sequences and a remainder. A seeded hash deals the
+    A document that exceeds a sequence is cut into whole sequences and a remainder. A seeded hash deals the
     pieces into groups of about `group_bytes` of text, which mixes sources and splits long documents and floods
     of copies alike. Each group is packed by first-fit decreasing. Sequence ids are unique, but have gaps.
 
+    No packing can fill sequences with many pieces of just over half their length. Where a group stays below
+    `min_fill`, a few of its pieces are therefore cut further; with 0, none is.
+
     A null text has only the end id. Every row is packed, whether its id is null or repeated. Pieces of equal
     length are placed in the order of their ids.
     """
@@ -88,7 +123,9 @@ def pack_documents(
     tasks = min(groups, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def pack(key, table):
-        return _first_fit_decreasing(capacity, key[0].as_py(), table.drop_columns("group"))
+        packed = _close_gaps(_first_fit_decreasing(table.drop_columns("group"), capacity), capacity, min_fill)
+        sequence_ids = (key[0].as_py() << 32) + packed["bin"].to_numpy()
+        return packed.set_column(packed.column_names.index("bin"), "sequence_id", [sequence_ids])
 
     grouped = pieces.withColumn("group", group).repartitionById(tasks, "group").groupBy("group")
     return grouped.applyInArrow(pack, f"{_PIECE}, sequence_id long, offset long")
@@ -104,5 +141,5 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY)
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
     padded = F.rpad(joined, (length * ID_TYPE.itemsize).cast("int"), F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    offsets = F.col("pieces.offset").alias("offsets")
-    return sequences.select("sequence_id", padded.alias("token_ids"), "n_tokens", offsets)
+    places = F.col("pieces.offset").alias("offsets")
+    return sequences.select("sequence_id", padded.alias("token_ids"), "n_tokens", places)
