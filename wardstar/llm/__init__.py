@@ -2,5 +2,6 @@
 
 Operators take a DataFrame of documents with the columns `doc_id` (long) and `text` (string). An operator that
 returns documents keeps every other column as it is, whatever its name; one that returns a report reads only
-the columns that it names. A table without rows gives a result without rows.
+the columns that it names. A table without rows gives a result without rows. A text of any length is processed
+whole, in memory that follows its size. Each operator states what it does with nulls, ties and repeated rows.
 """

@@ -38,8 +38,9 @@ def train_classifier(
 ) -> TextCnn:
     """Fit the network on whole texts that `labels` (`doc_id`, `toxic`) marks; copies of a text count once.
 
-    The sample is drawn by hash and has at most `max_documents` texts and `max_bytes` bytes. Without examples
-    of both labels, every text gets the same score; without any, that score is below the default threshold.
+    The sample is drawn by hash and has at most `max_documents` texts and `max_bytes` bytes, of which no one
+    text takes over an eighth. Without examples of both labels, every text gets the same score; without any,
+    that score is below the default threshold.
     """
     drawn = _usable(labels).join(documents, "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(max_documents)
     texts = documents.select("doc_id", utf8()).join(F.broadcast(drawn), "doc_id").select("text", "toxic")

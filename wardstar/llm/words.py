@@ -77,9 +77,9 @@ class Words:
         return self._read(self.starts, np.minimum(self.ends - self.starts, size))
 
     def hashes(self) -> np.ndarray:
-        """64 bits for each word, to which all of its bytes contribute."""
+        """64 bits for each word, to which its size and all of its bytes contribute."""
         sizes = self.ends - self.starts
-        hashes = scramble(self.prefixes(8))
+        hashes = scramble(self.prefixes(8)) + sizes.astype(np.uint64)
         longer = np.flatnonzero(sizes > 8)
         further = (sizes[longer] - 1) // 8
         word, skipped = np.repeat(longer, further), 8 * ranges(1, further)
