@@ -30,7 +30,8 @@ CLASHING = ("score", "spans", "document", "fingerprint", "component_id", "n_word
 
 
 def prose(random: Random, words: int, vocabulary: int = 2_000) -> str:
-    return " ".join(f"{random.choice(['w', 'Word', 'längereswort'])}{random.randrange(vocabulary)}" for _ in range(words))
+    stems = ["w", "Word", "längereswort"]
+    return " ".join(f"{random.choice(stems)}{random.randrange(vocabulary)}" for _ in range(words))
 
 
 def mixed_rows(seed: int = 0, count: int = 60) -> list[tuple[int, str | None]]:

@@ -17,6 +17,7 @@ import corpus_pipeline
 from tests.llm.corpus import CLASHING, ODD_TEXTS, prose, token_ids
 from tests.support import assert_same_rows
 from wardstar.llm import jobs, sql
+from wardstar.llm.__main__ import main
 
 
 def sql_rows(data_dir, statement):
@@ -36,7 +37,10 @@ def checksum(ids):
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(jobs.embedding_neighbours, sql.LARGEST_INNER_PRODUCTS), (jobs.repeated_passages, sql.WORDS_AFTER_REMOVING_REPEATS)],
+    [
+        (jobs.embedding_neighbours, sql.LARGEST_INNER_PRODUCTS),
+        (jobs.repeated_passages, sql.WORDS_AFTER_REMOVING_REPEATS),
+    ],
     ids=["neighbours", "passages"],
 )
 def test_a_job_matches_its_sql(spark, sample_dir, job, statement):
@@ -64,7 +68,9 @@ def test_digests_are_taken_from_the_real_outputs(spark, tmp_path):
         [(7, 1, 0, 0, 0, sha256(b"email:4:17").hexdigest(), "email:4:17,email:21:37"), (8, 0, 0, 0, 0, nothing, "")],
     )
     ids = token_ids(texts[0], 1)
-    assert_same_rows(jobs.token_store_export(spark, folder), [(7, 0, len(ids), checksum(ids)), (8, len(ids), 1, checksum([1]))])
+    assert_same_rows(
+        jobs.token_store_export(spark, folder), [(7, 0, len(ids), checksum(ids)), (8, len(ids), 1, checksum([1]))]
+    )
     assert_same_rows(
         jobs.packing_layout(spark, folder),
         [(7, 0, len(ids), checksum([*ids[:-1], 2]), len(ids), 0, 0), (8, 0, 1, checksum([2]), 1, 0, len(ids))],
@@ -94,10 +100,15 @@ def planted_corpus(folder, texts):
     """Tables in which the made-up insult "grubble" marks toxic texts."""
     question = prose(Random(0), 25)
     doc_ids = pa.array(range(len(texts)), pa.int64())
-    extra = {name: pa.array([name] * len(texts), pa.string()) for name in CLASHING}
-    lang, sizes = pa.nulls(len(texts), pa.string()), pa.array([text and len(text) or None for text in texts], pa.int64())
-    write_table(folder, "documents", doc_id=doc_ids, text=pa.array(texts, pa.string()), lang=lang, n_chars=sizes, **extra)
-    write_table(folder, "labels", doc_id=doc_ids, toxic=pa.array([int("grubble" in (t or "")) for t in texts], pa.int32()))
+    columns = {
+        "text": pa.array(texts, pa.string()),
+        "lang": pa.nulls(len(texts), pa.string()),
+        "n_chars": pa.array([len(text) if text else None for text in texts], pa.int64()),
+        **{name: pa.array([name] * len(texts), pa.string()) for name in CLASHING},
+    }
+    toxic = pa.array([int("grubble" in (text or "")) for text in texts], pa.int32())
+    write_table(folder, "documents", doc_id=doc_ids, **columns)
+    write_table(folder, "labels", doc_id=doc_ids, toxic=toxic)
     write_table(folder, "benchmark", item_id=[1], text=[question])
 
 
@@ -129,3 +140,11 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, tmp_p
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     planted_corpus(tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_command_line_exports_files_and_saves_a_report(spark, tmp_path):
+    write_table(tmp_path, "documents", doc_id=[7, 8], text=["a b", None])
+    main(["balanced_shards", str(tmp_path), "--output", str(tmp_path / "shards"), "--save", str(tmp_path / "report")])
+    shards, report = (spark.read.parquet(str(tmp_path / name))["doc_id", "shard"] for name in ("shards", "report"))
+    assert_same_rows(shards, report)
+    assert report.count() == 2

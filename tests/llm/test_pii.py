@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, plan_of
 from wardstar.llm.deobfuscation import DISGUISE_HINT, Deobfuscated
 from wardstar.llm.pii import detect, find_pii, mask, mask_pii
 
-FRAGMENTS = ["a", "b.c", "@", "@x.y", ".", "-", "_", "+", "+1", " ", "(", ")", "0", "25", "256", "1.2", "4111 1111", "é"]
+FRAGMENTS = [*"a@.-_+ ()0", "b.c", "@x.y", "+1", "25", "256", "1.2", "4111 1111", "é"]
 DISGUISES = [" at ", " AT ", "[at]", " (Dot) ", " dot ", "five", "UN", "Fünf", " plus ", "​", "７", "о", " @ ", "ſix"]
 
 
@@ -36,7 +36,12 @@ def plain_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and passes_luhn(digits(found))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, check) in kinds.items() for m in re.finditer(pattern, text) if check(m[0])]
+    return [
+        (kind, *found.span())
+        for kind, (pattern, check) in kinds.items()
+        for found in re.finditer(pattern, text)
+        if check(found[0])
+    ]
 
 
 @settings(database=None, deadline=None, max_examples=1_000)
@@ -104,7 +109,10 @@ def test_long_runs_take_linear_time():
 def test_documents_are_reported_and_masked_without_a_shuffle(spark):
     found = (900, "Mail é@ v@example.org or v[at]example.org 10.0.0.1 4111111111111111")
     rows = [*mixed_rows(), found, found, (None, "+1 (555) 010-0199")]
-    spans = {900: [("email", 8, 21, False), ("email", 25, 41, True), ("ip", 42, 50, False)], None: [("phone", 0, 17, False)]}
+    spans = {
+        900: [("email", 8, 21, False), ("email", 25, 41, True), ("ip", 42, 50, False)],
+        None: [("phone", 0, 17, False)],
+    }
     masked = {900: "Mail é@ <EMAIL> or <EMAIL> <IP> <CARD>", None: "<PHONE>"}
     reported = [(row.doc_id, list(map(tuple, row.spans))) for row in find_pii(documents(spark, rows)).collect()]
     assert_same_rows(reported, [(doc_id, spans.get(doc_id, [])) for doc_id, _ in rows])

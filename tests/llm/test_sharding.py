@@ -3,18 +3,21 @@ from __future__ import annotations
 from collections import Counter
 from zlib import crc32
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, mixed_rows
 from tests.support import assert_same_rows
-from wardstar.llm.sharding import plan_shards, shard_ranges
+from wardstar.llm.sharding import plan_shards, shard_ranges, write_shards
 
 
 @pytest.mark.parametrize("shards", [1, 7, 500])
 def test_shards_equal_a_sequential_cut(spark, as_if_large, shards):
     rows = mixed_rows()
     rows += [(None, "no id"), *[rows[1]] * 40]
-    encoded = sorted(((doc_id, (text or "").encode()) for doc_id, text in rows), key=lambda row: (row[0] is not None, row))
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    encoded.sort(key=lambda row: (row[0] is not None, row))
     total, offset, slots, expected = sum(len(text) + 16 for _, text in encoded), 0, Counter(), []
     for doc_id, text in encoded:
         size = len(text) + 16
@@ -33,6 +36,17 @@ def test_shards_are_contiguous_and_miss_their_target_by_less_than_a_document(spa
     assert [shard.first_id for shard in ranges[1:]] == [shard.last_id + 1 for shard in ranges[:-1]]
 
 
+@pytest.mark.parametrize("rows", [[*mixed_rows()[:-1], (None, "no id")], []])
+def test_written_shards_hold_their_documents_whole_and_in_order(spark, as_if_large, tmp_path, rows):
+    table, folder = documents(spark, rows), tmp_path / "shards"
+    manifest = plan_shards(table, 3)
+    write_shards(table.withColumn("shard", F.lit("old")), manifest, str(folder))
+    files = sorted(folder.glob("*/*.parquet"))
+    written = [(file.parent.name, row) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    source = {row.doc_id: row.asDict() for row in table.collect()}
+    assert written == [(f"shard={row.shard}", source[row.doc_id]) for row in manifest.sort("shard", "slot").collect()]
+
+
 def test_no_rows_and_no_shards(spark):
     assert plan_shards(documents(spark, []), 40).isEmpty()
     with pytest.raises(ValueError):

@@ -63,7 +63,8 @@ def test_groups_equal_brute_force_on_a_dense_cloud_and_a_long_chain(spark, as_if
     cloud = [centre ^ sum(1 << bit for bit in random.sample(range(0, 64, 3), random.randrange(6))) for _ in range(300)]
     chain = [(1 << bits) - 1 for bits in range(0, 65, 2)]
     prints = dict(zip(random.sample(range(10_000), 1_000), [*cloud, *chain, *[centre] * 150]))
-    printed = literal_rows(spark, [(key, signed(value)) for key, value in prints.items()], "doc_id long, fingerprint long")
+    rows = [(doc_id, signed(value)) for doc_id, value in prints.items()]
+    printed = literal_rows(spark, rows, "doc_id long, fingerprint long")
     assert_same_rows(group_fingerprints(printed, max_distance), plain_groups(prints, max_distance))
 
 

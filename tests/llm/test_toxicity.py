@@ -68,7 +68,8 @@ def test_gradients_match_finite_differences():
         scores = model.score(binary(texts))
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
-    places = [("embeddings", (rows[9], 3), (9, 3)), ("filters", (1, 7, 2), (1, 7, 2)), ("weights", 5, 5), ("bias", 0, 0)]
+    places = [("embeddings", (rows[9], 3), (9, 3)), ("filters", (1, 7, 2), (1, 7, 2))]
+    places += [("weights", 5, 5), ("bias", 0, 0)]
     for name, place, in_gradient in places:
         before = loss()
         getattr(model, name)[place] += 1e-7
@@ -77,8 +78,9 @@ def test_gradients_match_finite_differences():
 
 def test_thresholds_follow_each_language_only_where_there_is_evidence(spark):
     cases = {"high": (0.705, 0.905, 40), None: (0.105, 0.305, 40), "plain": (0.1, 0.9, 40), "rare": (0.8, 0.95, 1)}
-    rows = [(lang, scores[toxic], toxic) for lang, scores in cases.items() for toxic in (0, 1) for _ in range(scores[2])]
-    table = literal_rows(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, score double, toxic int")
+    rows = [(lang, case[toxic], toxic) for lang, case in cases.items() for toxic in (0, 1) for _ in range(case[2])]
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    table = literal_rows(spark, numbered, "doc_id long, lang string, score double, toxic int")
     thresholds = calibrate_thresholds(table.drop("toxic"), table.select("doc_id", "toxic"))
     assert_same_rows(thresholds, [("high", 0.71), (None, 0.3), ("plain", 0.5), ("rare", 0.5)])
 

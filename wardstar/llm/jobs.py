@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardstar.llm.decontamination import find_contamination
 from wardstar.llm.packing import pack_documents
 from wardstar.llm.pii import KINDS, find_pii
-from wardstar.llm.sharding import plan_shards
+from wardstar.llm.sharding import plan_shards, write_shards
 from wardstar.llm.simhash import near_duplicate_groups
 from wardstar.llm.substring_dedup import remove_repeated_passages
 from wardstar.llm.token_store import read_token_store, write_token_store
@@ -49,9 +49,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
-    """Each document's shard and slot. Shards are balanced by bytes, so there is no stable `grown_shard`."""
-    return plan_shards(read_table(spark, data_dir, "documents"), shards).select(
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40, output_dir: str | None = None) -> DataFrame:
+    """Each document's shard and slot; the shards themselves are written if there is an `output_dir`.
+
+    They are balanced by bytes, so one more shard would move every cut, and there is no `grown_shard`.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    manifest = plan_shards(documents, shards)
+    if output_dir:
+        write_shards(documents, manifest, output_dir)
+    return manifest.select(
         "doc_id",
         "size",
         "text_crc32",

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.llm.batches import utf8
-from wardstar.llm.prefix_scan import exclusive_scan
+from wardstar.llm.prefix_scan import exclusive_scan, in_ranges
 from wardstar.sources.scratch import materialize
 
 # What a stored document takes besides its text.
@@ -53,3 +55,23 @@ def shard_ranges(manifest: DataFrame) -> DataFrame:
         F.count("*").alias("documents"),
         F.sum("size").alias("bytes"),
     )
+
+
+def write_shards(documents: DataFrame, manifest: DataFrame, folder: str) -> None:
+    """Write the documents as Parquet, in a subfolder `shard=<n>` for each shard of their manifest.
+
+    The texts are shuffled once, into ranges of ids. So many tasks share a large shard, and its files hold the
+    documents in order. Rows with one id go together to the first shard that has any of them, and a column
+    of the documents that is named `shard` is replaced.
+    """
+    lowest = np.iinfo(np.int64).min
+    cuts = shard_ranges(manifest).orderBy("shard").toArrow()
+    numbers, last_ids = cuts["shard"].to_numpy(), cuts["last_id"].cast(pa.int64()).fill_null(lowest).to_numpy()
+
+    @F.arrow_udf("int")
+    def shard_of(doc_ids: pa.Array) -> pa.Array:
+        return pa.array(numbers[np.searchsorted(last_ids, doc_ids.cast(pa.int64()).fill_null(lowest))])
+
+    whole = documents.drop("shard").select("doc_id", F.struct("*").alias("document"))
+    placed = in_ranges(whole, ["doc_id"]).select("document.*", shard_of("doc_id").alias("shard"))
+    placed.sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(folder)
