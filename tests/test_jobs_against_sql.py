@@ -145,10 +145,10 @@ def test_job_gives_the_rows_of_its_sql(runs, job):
 
 
 def assert_neither_pairs_rows_nor_forces_a_broadcast(spark, plan):
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan], plan
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
         # All that may still be broadcast is one row per slice of an ordering.
-        assert all("_slice" in columns for columns in re.findall(r"\) BroadcastExchange\n(.*)", plan))
+        assert all("_slice" in columns for columns in re.findall(r"\) BroadcastExchange\n(.*)", plan)), plan
 
 
 @each_job

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.amounts import percent, ratio, zero_if_null
 from wardstar.functions.dates import month_label
 from wardstar.operators.frames import named, union_all
-from wardstar.plans.reports.headline import kpi_totals
+from wardstar.plans.reports.headline import as_totals, kpi_totals
 from wardstar.plans.reports.patients import age_and_gender_groups
 from wardstar.plans.reports.rankings import billing_by_member, top_names
 from wardstar.plans.warehouse.facts import with_period, with_stay
@@ -24,7 +24,7 @@ from wardstar.sources.tables import Tables
 def refresh(tables: Tables, target: TableStore) -> Snapshot:
     """Replace all five data sets at once. They come from two summaries, so the facts are read only twice."""
     by_month = (
-        with_stay(with_period(tables[FACTS], tables[CALENDAR], "left"), tables[CALENDAR])
+        as_totals(with_stay(with_period(tables[FACTS], tables[CALENDAR], "left"), tables[CALENDAR]))
         .groupBy("cal_year", "cal_month")
         .agg(month_label().alias("year_month"), F.count("*").alias("admissions"), *kpi_totals())
     )

@@ -34,7 +34,8 @@ class StoredRows:
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.folders:
             # Spark knows this to be empty, and drops the joins and unions that it takes part in.
-            return spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
+            nulls = spark.range(1).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
+            return nulls.where(F.lit(False))
         reader = spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
         return reader.schema(self.schema).load(list(self.folders), recursiveFileLookup=True)
 
