@@ -85,10 +85,10 @@ def test_few_keys_filter_a_large_table_without_shuffling_it(spark):
 
 
 def test_stored_rows_get_the_same_gapless_numbers_however_they_are_split(spark, rows):
-    numbered, last = number_stored_rows(spark, write_scratch(rows), "number", after=2**40)
+    numbered = number_stored_rows(spark, write_scratch(rows), "number", after=2**40)
     first_reading = numbered.collect()
-    assert len(numbered.inputFiles()) > 1 and last == 2**40 + len(ROWS)
-    assert sorted(row.number for row in first_reading) == list(range(2**40 + 1, last + 1))
+    assert len(numbered.inputFiles()) > 1
+    assert sorted(row.number for row in first_reading) == list(range(2**40 + 1, 2**40 + 1 + len(ROWS)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
         assert_same_rows(numbered.select("*"), first_reading)
 

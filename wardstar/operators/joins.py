@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.fingerprints import row_hash
+
 # Hot keys are looked for in a sample. It decides only how rows are spread, never which rows are returned.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 30
@@ -43,8 +45,12 @@ def join_on(
 
 
 def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of `table` that equal some row of `keys` in its columns, nulls being equal."""
-    return join_on(table, keys.distinct(), keys.columns, "semi")
+    """The rows of `table` that equal a row of `keys`, nulls being equal, and rarely one that only shares its hash.
+
+    This thins out a large table before an exact comparison. At one number per key, Spark can broadcast many.
+    """
+    key_hash = row_hash(keys.columns)
+    return table.join(keys.select(key_hash.alias("_wanted")).distinct(), key_hash == F.col("_wanted"), "semi")
 
 
 def lookup(

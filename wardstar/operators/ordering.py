@@ -22,22 +22,22 @@ def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def number_stored_rows(spark: SparkSession, stored: StoredRows, name: str, after: int = 0) -> tuple[DataFrame, int]:
-    """Number rows stored as Parquet from `after + 1` without gaps; also gives the last number used.
+def number_stored_rows(spark: SparkSession, stored: StoredRows, name: str, after: int = 0) -> DataFrame:
+    """Number rows stored as Parquet from `after + 1` without gaps.
 
     A row's number is its position in its file plus the rows of the files before it. That needs no sort,
     and a retried task gives out the same numbers again.
     """
     rows = stored.read(spark)
     if not stored.folders:
-        return rows.select(F.lit(None).cast("long").alias(name), "*"), after
+        return rows.select(F.lit(None).cast("long").alias(name), "*")
     located = rows.selectExpr("*", "_metadata.file_path AS _file", f"_metadata.row_index + {after + 1}L AS _row")
     if len(rows.inputFiles()) <= 1:
-        return located.select(F.col("_row").alias(name), *rows.columns), after + rows.count()
+        return located.select(F.col("_row").alias(name), *rows.columns)
     earlier = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
     files = materialize(located.groupBy("_file").count().select("_file", earlier.alias("_earlier")))
     number = (F.col("_earlier") + F.col("_row")).alias(name)
-    return lookup(located, files, ["_file"]).select(number, *rows.columns), after + rows.count()
+    return lookup(located, files, ["_file"]).select(number, *rows.columns)
 
 
 def number_in_order(rows: DataFrame, order: Order, name: str) -> DataFrame:

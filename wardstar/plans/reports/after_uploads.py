@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardstar.functions.dates import date_id
+from wardstar.functions.amounts import to_cents
+from wardstar.functions.dates import date_id, stay_days
 from wardstar.operators.frames import union_all
 from wardstar.operators.leaders import running_leaders
 from wardstar.operators.ordering import running_totals
@@ -26,8 +27,8 @@ from wardstar.plans.reports.headline import (
 )
 from wardstar.plans.uploads.headers import ARRIVAL_ORDER
 from wardstar.plans.uploads.intake import LOADED
-from wardstar.plans.warehouse.facts import with_fact_values, with_stay
-from wardstar.schema import CALENDAR, DATE_FIELDS, DATE_IDS, FACTS, HOSPITAL, STAGING, TOTAL
+from wardstar.plans.warehouse.facts import with_stay
+from wardstar.schema import CALENDAR, DATE_FIELDS, DATE_IDS, FACTS, HOSPITAL, MOMENT, STAGING, TOTAL
 from wardstar.session import run_together
 from wardstar.sources.store import Draft
 from wardstar.sources.stored_rows import StoredRows
@@ -90,14 +91,22 @@ def _note_new_days(draft: Draft, staged: DataFrame) -> DataFrame:
     return union_all([given, draft.replace(_NEW_DAYS, firsts).read(draft.spark)])
 
 
-def _note_additions(draft: Draft, uploads: DataFrame) -> DataFrame:
-    """Store what each new upload adds to each hospital, and return the calendar of `_note_new_days`."""
-    staged = draft[STAGING].join(uploads.select(*ARRIVAL_ORDER), "upload_id")
-    calendar = _note_new_days(draft, staged)
-    facts = as_totals(with_stay(with_fact_values(staged), calendar))
+def _note_additions(draft: Draft, staged: DataFrame) -> None:
+    """Store what each new upload adds to each hospital. Where the calendar has a date's id, its day counts."""
+    for field in DATE_FIELDS:
+        days = draft.base[CALENDAR].select("date_id", "full_date")
+        known = staged.withColumn("date_id", date_id(field)).join(days, "date_id", "left")
+        staged = known.withColumn(field, F.coalesce("full_date", field)).drop(*days.columns)
+    facts = as_totals(staged.withColumns({"stay_days": stay_days(), "billing_amount": to_cents("billing_amount")}))
     by_hospital = facts.groupBy(*ARRIVAL_ORDER, F.col("hospital").alias("hospital_name"))
     draft.append(_ADDED, by_hospital.agg(*merged_totals("admissions", "total"), *kpi_totals()))
-    return calendar
+
+
+def _due_reports(new: DataFrame, earlier_reports: DataFrame) -> tuple[Column, bool]:
+    """A filter for the uploads that were received since the first new one, and whether any has a report already."""
+    (since,) = new.select(F.min("received_at").cast("string")).first()
+    is_due = F.col("received_at") >= F.lit(since).cast(MOMENT)
+    return is_due, not earlier_reports.where(is_due).isEmpty()
 
 
 def _newly_dated(totals: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -135,12 +144,17 @@ def _leading_hospitals(changes: DataFrame, uploads: DataFrame) -> DataFrame:
 def add_reports(draft: Draft, log: str) -> None:
     """Report on the uploads that the draft has logged and staged. This can run while their facts are written."""
     new = draft.added(log)
-    first_arrival = new.select(F.min("received_at").cast("string"))
-    before, calendar, (since,) = run_together(
-        draft.spark, [partial(_totals_before, draft), partial(_note_additions, draft, new), first_arrival.first]
+    staged = draft[STAGING].join(new.select(*ARRIVAL_ORDER), "upload_id")
+    before, calendar, (is_due, corrects), _ = run_together(
+        draft.spark,
+        [
+            partial(_totals_before, draft),
+            partial(_note_new_days, draft, staged),
+            partial(_due_reports, new, draft[UPLOAD_REPORTS]),
+            partial(_note_additions, draft, staged),
+        ],
     )
-    is_due = F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
-    uploads, corrects = draft[log].where(is_due), not draft.base[UPLOAD_REPORTS].where(is_due).isEmpty()
+    uploads = draft[log].where(is_due)
     taken_back = draft.base[_ADDED].where(is_due).withColumns({name: -F.col(name) for name in _FIGURES})
     # The opening totals have no time of receipt, and so come first.
     opening = union_all([before, taken_back]).groupBy("hospital_name").agg(*merged_totals(*_FIGURES))

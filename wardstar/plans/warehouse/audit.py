@@ -161,9 +161,9 @@ def verify_additions(draft: Draft) -> None:
         return {"table_no": tables.index(table), "id": F.col(column)}
 
     def members(table: str) -> DataFrame:
-        columns = [column for column, target in FOREIGN_KEYS.items() if target == table]
-        used = new_facts.select(F.explode(F.array(*columns)).alias(ID_COLUMNS[table]))
-        ids = having_keys(draft[table].select(ID_COLUMNS[table]), used)
+        ids = draft[table].select(ID_COLUMNS[table])
+        if any(each.grows for each in DIMENSIONS if each.table == table):
+            ids = having_keys(ids, new_facts.select(ID_COLUMNS[table]))
         return ids.select(*named(entry(table, ID_COLUMNS[table]) | {"rows": 1}))
 
     uses = [entry(table, column) | {"rows": 0} for column, table in FOREIGN_KEYS.items()]

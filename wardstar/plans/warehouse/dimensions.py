@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 from itertools import batched
 
@@ -12,7 +13,7 @@ from wardstar.functions.dates import calendar_fields
 from wardstar.functions.rules import breaks_any, length_limit, required
 from wardstar.operators.frames import as_rows, union_all
 from wardstar.operators.joins import having_keys
-from wardstar.plans.warehouse.tables import with_new_ids
+from wardstar.operators.ordering import number_stored_rows
 from wardstar.schema import CALENDAR, DATE_FIELDS, MAX_LENGTHS, NAME_DIMENSIONS, PATIENT, Dimension
 from wardstar.session import run_together
 from wardstar.sources.scratch import write_scratch_parts
@@ -65,31 +66,32 @@ def match_names(staged: DataFrame, tables: Tables) -> DataFrame:
     return _matched(keys, members, "id")
 
 
-def _add_members(draft: Draft, dimension: Dimension, known: StoredRows, unknown: StoredRows) -> DataFrame:
+def _add_members(draft: Draft, dimension: Dimension, after: int, known: StoredRows, unknown: StoredRows) -> DataFrame:
     """Number the unknown keys and append them. Both parts hold keys followed by their id, and so does the result."""
     ids = known.read(draft.spark).toDF(*dimension.fields, dimension.id_column)
     if not unknown.folders:
         return ids
-    numbered = with_new_ids(draft, dimension.table, unknown.keeping(unknown.schema.names[:-1]))
+    numbered = number_stored_rows(draft.spark, unknown.keeping(unknown.schema.names[:-1]), dimension.id_column, after)
     added = draft.append(dimension.table, numbered.toDF(*dimension.schema.names))
     return ids.unionByName(by_field_names(dimension, added.read(draft.spark)))
 
 
-def merge_patients(draft: Draft, staged: DataFrame) -> DataFrame:
+def merge_patients(draft: Draft, staged: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
     """Add each staged patient that the dimension lacks, unless it has no name or is too long to store.
 
     Returns the id of every staged key: all that the facts need, and often far less than the dimension.
     """
     parts = write_scratch_parts(match_patients(staged, draft), F.isnull(PATIENT.id_column), ("false", "true"))
-    return _add_members(draft, PATIENT, *parts)
+    return _add_members(draft, PATIENT, last_ids[PATIENT.table], *parts)
 
 
-def merge_names(draft: Draft, staged: DataFrame) -> dict[str, DataFrame]:
+def merge_names(draft: Draft, staged: DataFrame, last_ids: Mapping[str, int]) -> dict[str, DataFrame]:
     """Like `merge_patients` for all dimensions that hold just a name; returns their ids by table."""
     label = F.concat_ws("-", "table_name", F.when(F.isnull("id"), "unknown").otherwise("known"))
     labels = [f"{each.table}-{state}" for each in NAME_DIMENSIONS for state in ("known", "unknown")]
     parts = (part.keeping(["name", "id"]) for part in write_scratch_parts(match_names(staged, draft), label, labels))
-    additions = [partial(_add_members, draft, each, *pair) for each, pair in zip(NAME_DIMENSIONS, batched(parts, 2))]
+    pairs = zip(NAME_DIMENSIONS, batched(parts, 2))
+    additions = [partial(_add_members, draft, each, last_ids[each.table], *pair) for each, pair in pairs]
     return {each.table: ids for each, ids in zip(NAME_DIMENSIONS, run_together(draft.spark, additions))}
 
 

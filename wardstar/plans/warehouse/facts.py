@@ -29,7 +29,7 @@ MIN_SKIPPED_DAYS = 7
 MAX_SKIPPED_STRETCHES = 128
 
 
-def with_fact_values(admissions: DataFrame) -> DataFrame:
+def _with_fact_values(admissions: DataFrame) -> DataFrame:
     """Turn both dates into calendar ids and the amount into whole cents."""
     values = {id_column: date_id(field) for field, id_column in DATE_IDS.items()}
     return admissions.withColumns(values | {"billing_amount": to_cents("billing_amount")}).drop(*DATE_IDS)
@@ -43,7 +43,7 @@ def to_facts(admissions: DataFrame, ids: Mapping[str, DataFrame]) -> DataFrame:
         return Lookup(ids[dimension.table], dimension.fields, nulls_match=composite, salted=dimension.grows)
 
     # Patients come last: theirs is the lookup most likely to shuffle, and by then the other names are gone.
-    keyed = lookup_all(with_fact_values(admissions), [key_lookup(dimension) for dimension in reversed(DIMENSIONS)])
+    keyed = lookup_all(_with_fact_values(admissions), [key_lookup(dimension) for dimension in reversed(DIMENSIONS)])
     own_id = [name for name in admissions.columns if name == "admission_id"]
     return keyed.select(*own_id, *FOREIGN_KEYS, *FACT_FIELDS)
 
@@ -110,7 +110,7 @@ def _may_be_admitted_on(days: DataFrame, calendar: DataFrame) -> Column:
 
 
 def possible_matches(offered: DataFrame, tables: Tables) -> DataFrame:
-    """The facts that agree with some admission in both dates and in the columns that they hold themselves."""
+    """The facts that seem to agree with some admission in both dates and in the columns that they hold themselves."""
     facts, calendar = tables[FACTS], tables[CALENDAR]
     scanned = facts.where(_may_be_admitted_on(offered.select("date_of_admission"), calendar))
     return having_keys(with_stay(scanned, calendar), offered.select(*DATE_IDS, *FACT_FIELDS)).select(*facts.columns)

@@ -24,7 +24,7 @@ from wardstar.plans.warehouse.dimensions import ids_by_key, merge_days, merge_na
 from wardstar.plans.warehouse.facts import to_admissions, to_facts
 from wardstar.plans.warehouse.load import LoadMode, load_raw, load_staging, load_upload_table
 from wardstar.plans.warehouse.preview import expected_growth
-from wardstar.plans.warehouse.tables import open_warehouse
+from wardstar.plans.warehouse.tables import last_ids, open_warehouse
 from wardstar.schema import (
     BRANCH_TABLES,
     CALENDAR,
@@ -155,7 +155,7 @@ def _flag_new(draft: Draft, table: str) -> DataFrame:
 def dim_patient_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the staged patients that are not known yet; returns the whole dimension, new rows flagged."""
     draft = open_warehouse(spark, data_dir, output_dir).draft()
-    merge_patients(draft, TableFolder(spark, data_dir)[STAGING])
+    merge_patients(draft, TableFolder(spark, data_dir)[STAGING], last_ids(draft, PATIENT.table))
     draft.publish()
     return _flag_new(draft, PATIENT.table)
 
@@ -163,7 +163,8 @@ def dim_patient_merge(spark: SparkSession, data_dir: str, output_dir: str | None
 def name_dims_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add new doctors, hospitals, insurers, conditions and medications; returns all their members."""
     draft = open_warehouse(spark, data_dir, output_dir).draft()
-    merge_names(draft, TableFolder(spark, data_dir)[STAGING])
+    last = last_ids(draft, *(dimension.table for dimension in NAME_DIMENSIONS))
+    merge_names(draft, TableFolder(spark, data_dir)[STAGING], last)
     draft.publish()
     return union_all(
         _flag_new(draft, dimension.table).select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.date_formats import AMBIGUOUS, INFERRED
 from wardstar.functions.rules import FILE_RULES, LOAD_RULES, Rule
+from wardstar.operators.ordering import number_stored_rows
 from wardstar.plans.cleaning.staging import Screened, export_csv, screen, stage
 from wardstar.plans.cleaning.steps import clean
 from wardstar.plans.uploads.date_formats import with_inferred_dates
@@ -20,8 +21,8 @@ from wardstar.plans.uploads.intake import Intake
 from wardstar.plans.warehouse.audit import verify_additions
 from wardstar.plans.warehouse.dimensions import merge_days, merge_names, merge_patients
 from wardstar.plans.warehouse.facts import not_yet_loaded, to_facts
-from wardstar.plans.warehouse.tables import create_missing_tables, with_new_ids
-from wardstar.schema import FACTS, PATIENT, STAGING
+from wardstar.plans.warehouse.tables import create_missing_tables, last_ids
+from wardstar.schema import DIMENSIONS, FACTS, PATIENT, STAGING
 from wardstar.session import run_together
 from wardstar.sources.csv_files import RECORD_DETAILS, read_csv_files
 from wardstar.sources.scratch import scratch_scope, write_scratch
@@ -59,13 +60,14 @@ def add_admissions(draft: Draft, accepted: StoredRows, mode: LoadMode = LoadMode
         if mode == LoadMode.NEW_ONLY:
             accepted = write_scratch(not_yet_loaded(accepted.read(draft.spark), draft))
         admissions = accepted.read(draft.spark)
+        last = last_ids(draft, FACTS, *(each.table for each in DIMENSIONS))
         patient_ids, name_ids, _, numbered = run_together(
             draft.spark,
             [
-                partial(merge_patients, draft, admissions),
-                partial(merge_names, draft, admissions),
+                partial(merge_patients, draft, admissions, last),
+                partial(merge_names, draft, admissions, last),
                 partial(merge_days, draft, admissions),
-                partial(with_new_ids, draft, FACTS, accepted),
+                partial(number_stored_rows, draft.spark, accepted, "admission_id", last[FACTS]),
             ],
         )
         # In this order, Parquet's statistics let a reader skip the days that it does not need.

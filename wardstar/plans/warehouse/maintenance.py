@@ -9,6 +9,7 @@ from wardstar.functions.amounts import zero_if_null
 from wardstar.operators.copies import with_original
 from wardstar.operators.joins import lookup
 from wardstar.plans.warehouse.facts import with_month
+from wardstar.plans.warehouse.tables import last_ids
 from wardstar.schema import CALENDAR, FACTS, PATIENT, WAREHOUSE_SCHEMAS
 from wardstar.sources.store import Draft, Snapshot, TableStore
 from wardstar.sources.stored_rows import StoredRows
@@ -18,6 +19,8 @@ MONTH_FOLDERS = "facts_by_month"
 
 def _remove_copies(draft: Draft, table: str) -> DataFrame:
     """Keep the smallest id of rows that are otherwise equal; the rest move to `removed_<table>`."""
+    # Once the last id is noted, that of a removed row is never given out again.
+    last_ids(draft, table)
     id_column, *content = WAREHOUSE_SCHEMAS[table].names
     marked = with_original(draft[table], content, id_column, "kept_id")
     fate = F.when(F.isnull("kept_id"), "kept").otherwise("removed")

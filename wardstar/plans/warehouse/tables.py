@@ -1,11 +1,10 @@
-"""Opening a warehouse and handing out its surrogate ids."""
+"""Opening a warehouse and keeping track of its surrogate ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardstar.operators.ordering import number_stored_rows
+from wardstar.operators.frames import union_all
 from wardstar.schema import FACTS, ID_COLUMNS, WAREHOUSE_SCHEMAS
 from wardstar.sources.store import Draft, TableStore, output_store
 from wardstar.sources.stored_rows import StoredRows
@@ -33,19 +32,20 @@ def create_missing_tables(draft: Draft) -> None:
     for table, schema in WAREHOUSE_SCHEMAS.items():
         if table not in draft:
             draft.replace(table, StoredRows(schema))
-            draft.notes[f"last_id.{table}"] = 0
 
 
-def largest_id(rows: DataFrame, id_column: str) -> int:
-    return rows.agg(F.max(id_column)).first()[0] or 0
+def last_ids(draft: Draft, *tables: str) -> dict[str, int]:
+    """The largest id that each table has held, or 0, from one query.
 
+    The answers are published with the tables, so a later call reads only the rows that were added since.
+    """
 
-def with_new_ids(draft: Draft, table: str, stored: StoredRows) -> DataFrame:
-    """Give stored rows the table's next ids, without gaps.
+    def unseen_ids(table: str) -> DataFrame:
+        stored = draft.stored[table]
+        rows = (stored.since(draft.notes.get(f"bookmark.last_id.{table}")) or stored).read(draft.spark)
+        return rows.selectExpr(f"'{table}' AS table_name", f"{ID_COLUMNS[table]} AS id")
 
-    The last id is published with the tables, so only the first load of a warehouse scans for it.
-    """
-    note, id_column = f"last_id.{table}", ID_COLUMNS[table]
-    after = draft.notes[note] if note in draft.notes else largest_id(draft[table], id_column)
-    numbered, draft.notes[note] = number_stored_rows(draft.spark, stored, id_column, after)
-    return numbered
+    for table, largest in union_all(map(unseen_ids, tables)).groupBy("table_name").max("id").collect():
+        draft.notes[f"last_id.{table}"] = max(largest, draft.notes.get(f"last_id.{table}", largest))
+        draft.notes[f"bookmark.last_id.{table}"] = draft.stored[table].bookmark
+    return {table: draft.notes.get(f"last_id.{table}", 0) for table in tables}

@@ -72,12 +72,10 @@ def typed_records(records: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _refuse_hidden_files(spark: SparkSession, path: str) -> None:
+def _hidden_files(spark: SparkSession, path: str) -> list[str]:
     """Spark passes over files whose names begin with a dot or an underscore, and cannot be told otherwise."""
-    for pattern in (path, f"{path}/[_.]*.csv"):
-        for file in SharedPath(spark, pattern).matches():
-            if file.endswith(".csv") and posixpath.basename(file).startswith(("_", ".")):
-                raise UnreadableFileError(f"rename {file}: Spark reads no file whose name begins like that")
+    files = (file for pattern in (path, f"{path}/[_.]*.csv") for file in SharedPath(spark, pattern).matches())
+    return [file for file in files if file.endswith(".csv") and posixpath.basename(file).startswith(("_", "."))]
 
 
 def _checked_layouts(records: DataFrame, listed: list[str]) -> DataFrame:
@@ -111,7 +109,8 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     it holds. A `.csv` file that cannot be read raises `UnreadableFileError` or `MissingColumnsError`; files of
     other types are left out with a warning.
     """
-    _refuse_hidden_files(spark, path)
+    if hidden := _hidden_files(spark, path):
+        raise UnreadableFileError(f"rename {hidden[0]}: Spark reads no file whose name begins like that")
     text, listed = spark.read.text(path, lineSep="\n"), []
     for file in text.inputFiles():
         if file.endswith(".csv"):
@@ -130,7 +129,8 @@ def stream_files_as_uploads(spark: SparkSession, landing: str) -> DataFrame:
 
     A file that is not UTF-8 has no text, and is later rejected as being of the wrong type.
     """
-    _refuse_hidden_files(spark, landing)
+    for file in _hidden_files(spark, landing):
+        logger.warning("%s counts as still arriving, and is left until it is renamed", file)
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")

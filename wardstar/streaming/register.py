@@ -13,7 +13,6 @@ from wardstar.operators.frames import union_all
 from wardstar.operators.joins import having_keys
 from wardstar.operators.ordering import number_stored_rows
 from wardstar.plans.cleaning.steps import standardise_people
-from wardstar.plans.warehouse.tables import largest_id
 from wardstar.schema import ID, PATIENT_KEY, RAW_TYPES, struct_of
 from wardstar.sources.scratch import write_scratch, write_scratch_parts
 from wardstar.sources.store import Draft, TableStore
@@ -48,8 +47,9 @@ def _with_ids(dimension: DataFrame, draft: Draft, changed: DataFrame) -> DataFra
         .where(F.isnotnull("records"))
     )
     known, unknown = write_scratch_parts(matched, F.isnull("patient_id"), ("false", "true"))
-    after = max(draft.notes.get(LAST_ID, 0), largest_id(dimension, "patient_id"))
-    numbered, draft.notes[LAST_ID] = number_stored_rows(draft.spark, unknown, "new_id", after)
+    after = max(draft.notes.get(LAST_ID, 0), dimension.agg(F.max("patient_id")).first()[0] or 0)
+    draft.notes[LAST_ID] = after + unknown.read(draft.spark).count()
+    numbered = number_stored_rows(draft.spark, unknown, "new_id", after)
     return known.read(draft.spark).unionByName(numbered.withColumn("patient_id", F.col("new_id")).drop("new_id"))
 
 
