@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
@@ -104,7 +105,7 @@ def _after_steps(links: DataFrame, hubs: list[int], nodes: DataFrame) -> DataFra
     return union_all([nodes.withColumnRenamed("inflow", "before"), inflow]).groupBy("node").agg(*figures)
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Add the weighted PageRank `score` to each row of `nodes`, by `node`; edges need a `weight`.
 
     Nodes without outgoing edges pass their score to all nodes alike. That only rescales the solution of
@@ -118,6 +119,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         hubs = hot_keys(links, [["src"]])
         senders = links.groupBy(F.col("src").alias("node"))
         state = senders.agg(F.sum("share").alias("passed"), F.lit(0.0).alias("inflow"))
+        earlier_change = math.inf
         while True:
             with latest.pop_all():
                 cut = latest.enter_context(temporary(_after_steps(links, hubs, state)))
@@ -125,8 +127,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
                 F.try_divide(F.sum(F.abs(F.col("inflow") - F.col("before"))), F.sum(1 + F.col("inflow"))),
                 F.try_divide(F.sum("passed"), F.sum(F.col("inflow") * (1 - F.col("passed")))),
             ).first()
-            if scale is None or change <= tolerance:
+            # Sums over very many edges can be too noisy for the tolerance; then the change stops falling.
+            if scale is None or change <= tolerance or earlier_change <= change <= math.sqrt(tolerance):
                 break
+            earlier_change = change
             state = cut.select("node", "passed", (F.col("inflow") * scale).alias("inflow"))
         scored = nodes.join(cut.select("node", "inflow"), "node", "left")
         unscaled = materialize(scored.withColumn("score", 1 + zero_if_null("inflow")).drop("inflow"))
