@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import io
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, plan_of
@@ -8,6 +11,14 @@ from wardstar.llm.vector_search import Page, Search, build_index, build_page, to
 from wardstar.sources.tables import literal_rows
 
 
+class CountingFile(io.BytesIO):
+    bytes_read = 0
+
+    def read(self, size):
+        self.bytes_read += size
+        return super().read(size)
+
+
 def vector_table(spark, rows):
     return literal_rows(spark, [(*row, 1, 1) for row in rows], "vec_id long, vector array<long>, score int, tile int")
 
@@ -15,15 +26,19 @@ def vector_table(spark, rows):
 def brute_force(vectors, queries, k):
     for query_id, query in queries.items():
         products = ((sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors.items())
-        best = sorted((-max(min(score, 2**63 - 1), -(2**63)), vec_id) for score, vec_id in products if vec_id != query_id)
+        others = [(score, vec_id) for score, vec_id in products if vec_id != query_id]
+        best = sorted((-max(min(score, 2**63 - 1), -(2**63)), vec_id) for score, vec_id in others)
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best[:k], start=1))
 
 
 def test_cells_bound_every_score_and_spare_most_exact_reads():
     vectors = np.random.default_rng(0).normal(0, 32, (4_000, 64)).astype(np.int64)
-    page, queries = Page(**build_page(np.arange(4_000), vectors)), vectors[:50]
+    file, queries = CountingFile(), vectors[:50]
+    page = Page(pa.PythonFile(file, "r"), **build_page(file, np.arange(4_000), vectors))
     least, greatest = page.bounds(queries)
     assert (least <= queries @ vectors.T).all() and (queries @ vectors.T <= greatest).all()
+    Search(np.arange(1), queries[:1], 1).visit(page)
+    assert 0 < file.bytes_read < vectors.nbytes / 2
     Search(np.arange(50), queries, 5).visit(page)
     assert 50 * 5 <= page.reads < 50 * 4_000 / 10
 
@@ -40,7 +55,8 @@ def test_results_equal_brute_force_with_ties_and_a_hot_vector(spark, as_if_large
 
 
 def test_odd_vectors(spark):
-    vectors = {1: [1, 2, 3], 2: [], 3: [5], 4: [2**40 + 1, -(2**40), 1], 5: [2**62, 2**62], 6: [-(2**63)], 7: [2**61] * 3}
+    vectors = {1: [1, 2, 3], 2: [], 3: [5], 4: [2**40 + 1, -(2**40), 1]}
+    vectors |= {5: [2**62, 2**62], 6: [-(2**63)], 7: [2**61] * 3}
     table = vector_table(spark, [*vectors.items(), (1, [1, 2, 3]), (3, [6]), (8, None), (9, [1, None]), (None, [9])])
     index = build_index(table)
     for k in (1, 10):

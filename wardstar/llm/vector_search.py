@@ -1,13 +1,14 @@
 """Exact search for the largest inner products, through vector-approximation files.
 
-The index cuts each dimension into cells and stores, beside the exact vectors, only each component's cell. The
-cells bound every inner product from both sides. Taking the negated product for the distance, exact vectors are
-read in the order of their lower distance bound, until no unread one can displace the k-th best.
+The index cuts each dimension into cells and keeps only each component's cell; the exact vectors stay behind in
+files. The cells bound every inner product from both sides. Taking the negated product for the distance, exact
+vectors are read in the order of their lower distance bound, until no unread one can displace the k-th best.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,16 +18,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.llm.batches import Batches, map_batches, offsets, ranges
-from wardstar.sources.scratch import materialize
+from wardstar.llm.task_files import create_file, open_file
+from wardstar.operators.ordering import number_stored_rows
+from wardstar.sources.scratch import materialize, scratch_folder, write_scratch
 
-CELL_BITS = 4
+CELL_BITS = 6
 PAGE_VECTORS = 4096
 QUERIES_AT_ONCE = 512
 
 # How many exact vectors each open query reads before its k-th best is looked at again.
 READS_PER_STEP = 8
 
-# About how many bytes of exact vectors, and as many of queries, meet in one task.
+# Exact vectors are fetched from their file in runs of this many.
+VECTORS_PER_FETCH = 32
+
+# About how many bytes of queries one task holds, and how many of exact vectors it answers for.
 TILE_BYTES = 64 << 20
 
 _CELLS = 1 << CELL_BITS
@@ -50,8 +56,13 @@ def _exact_scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return scores
 
 
-def build_page(ids: np.ndarray, vectors: np.ndarray) -> dict[str, bytes]:
-    """A page of the index. Its cells hold equally many components, and each is known by its least and greatest."""
+def build_page(file: pa.NativeFile, ids: np.ndarray, vectors: np.ndarray) -> dict:
+    """Append exact vectors to a file, and give their page of the index.
+
+    Its cells hold equally many components, and each is known by its least and its greatest.
+    """
+    offset = file.tell()
+    file.write(vectors.astype("<i8").tobytes())
     ordered = np.sort(vectors, axis=0)
     marks = ordered[np.arange(1, _CELLS) * len(vectors) // _CELLS]
     cells = sum((vectors >= mark).astype(np.uint8) for mark in marks)
@@ -61,21 +72,21 @@ def build_page(ids: np.ndarray, vectors: np.ndarray) -> dict[str, bytes]:
         "ids": ids.astype("<i8").tobytes(),
         "limits": np.vstack([ordered[0], marks, highs, ordered[-1]]).astype("<f8").tobytes(),
         "cells": np.packbits(np.unpackbits(cells).reshape(-1, 8)[:, -CELL_BITS:]).tobytes(),
-        "exact": vectors.astype("<i8").tobytes(),
+        "offset": offset,
     }
 
 
 class Page:
-    """A stored page, opened for searching. `reads` counts the exact vectors that have been read."""
+    """A page, opened for searching. `reads` counts the exact vectors that have been asked for."""
 
-    def __init__(self, ids: bytes, limits: bytes, cells: bytes, exact: bytes):
+    def __init__(self, file: pa.NativeFile, offset: int, ids: bytes, limits: bytes, cells: bytes):
         self.ids, self.reads = np.frombuffer(ids, "<i8"), 0
-        self._exact = np.frombuffer(exact, "<i8").reshape(len(self.ids), -1)
+        sides = np.frombuffer(limits, "<f8").reshape(2, _CELLS, -1)
+        self._file, self._offset, self._fetched = file, offset, set()
+        self._exact = np.empty((len(self.ids), sides.shape[-1]), np.int64)
         bits = np.unpackbits(np.frombuffer(cells, np.uint8), count=self._exact.size * CELL_BITS)
         numbers = (bits.reshape(-1, CELL_BITS) @ (1 << np.arange(CELL_BITS))[::-1]).reshape(self._exact.shape)
-        lows, highs = (
-            np.take_along_axis(side, numbers, axis=0) for side in np.frombuffer(limits, "<f8").reshape(2, _CELLS, -1)
-        )
+        lows, highs = (np.take_along_axis(side, numbers, axis=0) for side in sides)
         self._centres = (lows + highs) / 2
         # The cells are widened by far more than floating-point arithmetic can be off.
         self._radii = (highs - lows) / 2 + 1e-9 * (np.abs(lows) + np.abs(highs))
@@ -83,10 +94,15 @@ class Page:
     def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest score that each query can have with each vector, from the cells alone."""
         middle, margin = queries.astype(float) @ self._centres.T, np.abs(queries, dtype=float) @ self._radii.T
-        return middle - margin, middle + margin
+        return tuple(np.clip(bound, _LONG.min, _LONG.max, out=bound) for bound in (middle - margin, middle + margin))
 
     def read(self, rows: np.ndarray) -> np.ndarray:
         self.reads += len(rows)
+        for start in set(np.unique(rows - rows % VECTORS_PER_FETCH).tolist()) - self._fetched:
+            run = self._exact[start : start + VECTORS_PER_FETCH]
+            stored = self._file.read_at(run.nbytes, self._offset + start * run[0].nbytes)
+            run[:] = np.frombuffer(stored, "<i8").reshape(run.shape)
+            self._fetched.add(start)
         return self._exact[rows]
 
 
@@ -145,12 +161,15 @@ def _searchable(vectors: DataFrame) -> DataFrame:
     return materialize(typed.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
-def _build_pages(dimensions: int, page_vectors: int, batches: Batches) -> Batches:
-    for batch in batches:
-        for start in range(0, len(batch), page_vectors):
-            rows = batch.slice(start, page_vectors)
-            page = build_page(rows["vec_id"].to_numpy(), _matrix(rows["vector"], dimensions))
-            yield pa.RecordBatch.from_pylist([page])
+def _build_pages(folder: str, dimensions: int, page_vectors: int, batches: Batches) -> Batches:
+    """Each attempt writes its own file, so a file never changes once a committed page names it."""
+    path = f"{folder}/{uuid.uuid4().hex}.vectors"
+    with create_file(path) as file:
+        for batch in batches:
+            for start in range(0, len(batch), page_vectors):
+                rows = batch.slice(start, page_vectors)
+                page = build_page(file, rows["vec_id"].to_numpy(), _matrix(rows["vector"], dimensions))
+                yield pa.RecordBatch.from_pylist([page | {"path": path}])
 
 
 def build_index(vectors: DataFrame, page_vectors: int = PAGE_VECTORS) -> ApproximationIndex:
@@ -161,9 +180,10 @@ def build_index(vectors: DataFrame, page_vectors: int = PAGE_VECTORS) -> Approxi
     """
     rows = _searchable(vectors)
     count, dimensions = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-    build = partial(_build_pages, dimensions, page_vectors)
-    pages = map_batches(rows, build, "ids binary, limits binary, cells binary, exact binary")
-    return ApproximationIndex(materialize(pages), count, dimensions)
+    build = partial(_build_pages, scratch_folder(vectors.sparkSession), dimensions, page_vectors)
+    pages = map_batches(rows, build, "ids binary, limits binary, cells binary, offset long, path string")
+    numbered = number_stored_rows(vectors.sparkSession, write_scratch(pages), "page")
+    return ApproximationIndex(materialize(numbered), count, dimensions)
 
 
 def _search_tile(k: int, dimensions: int, pages: pa.Table, queries: pa.Table) -> pa.Table:
@@ -175,9 +195,11 @@ def _search_tile(k: int, dimensions: int, pages: pa.Table, queries: pa.Table) ->
     if not searches:
         return Search(np.empty(0, np.int64), np.empty((0, dimensions)), k).results()
     for number in range(len(pages)):
-        page = Page(**pages.drop_columns("tile").slice(number, 1).to_pylist()[0])
-        for search in searches:
-            search.visit(page)
+        (stored,) = pages.drop_columns("tile").slice(number, 1).to_pylist()
+        with open_file(stored.pop("path")) as file:
+            page = Page(file, **stored)
+            for search in searches:
+                search.visit(page)
     return pa.concat_tables(search.results() for search in searches)
 
 
@@ -186,7 +208,8 @@ def top_k(index: ApproximationIndex, queries: DataFrame, k: int, tile_bytes: int
 
     Queries are rows like those of the index, and a query never finds its own id. Ties go to the smaller id.
     The pages are dealt into stripes and the queries into lanes, both of bounded size, and each task searches
-    one stripe for one lane. So neither side is broadcast, and only `k` rows per query leave a task.
+    one stripe for one lane. So neither side is broadcast, no indexed vector is shuffled, and only `k` rows
+    per query leave a task.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -197,15 +220,15 @@ def top_k(index: ApproximationIndex, queries: DataFrame, k: int, tile_bytes: int
     stripes = max(stripes, queries.sparkSession.sparkContext.defaultParallelism // lanes)
 
     def tiles(first: Column, count: int, step: int) -> Column:
-        return F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step)))
+        return F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step)).cast("array<int>"))
 
     def search(pages, lane):
         return _search_tile(k, dimensions, pages, lane)
 
     dimensions = index.dimensions
-    pages = index.pages.withColumn("tile", tiles(F.pmod(F.xxhash64("ids"), stripes) * lanes, lanes, 1))
+    pages = index.pages.withColumn("tile", tiles(F.col("page") % stripes * lanes, lanes, 1)).drop("page")
     asked = queries.withColumn("tile", tiles(F.pmod(F.xxhash64("vec_id"), lanes), stripes, lanes))
-    pages, asked = (side.repartition(4 * stripes * lanes, "tile").groupBy("tile") for side in (pages, asked))
+    pages, asked = (side.repartitionById(stripes * lanes, "tile").groupBy("tile") for side in (pages, asked))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
         pages.cogroup(asked)
