@@ -51,7 +51,8 @@ def test_removal_equals_brute_force_across_chunks(spark, as_if_large, window, se
     twice = (500, prose(Random(1), 40))
     rows = [*tricky_rows(), twice, twice]
     cut = remove_repeated_passages(documents(spark, rows), window, seed_words, chunk_bytes=3_000).collect()
-    assert_same_rows([(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in cut], brute_force(rows, window))
+    found = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in cut]
+    assert_same_rows(found, brute_force(rows, window))
     for row in cut:
         source = dict(rows)[row.doc_id]
         assert row.n_removed == sum(len(source.encode()[start:end].split()) for start, end in row.spans)

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.llm.batches import Batches, map_batches, runs, sliced, utf8
+from wardstar.llm.batches import Batches, binary_rows, binary_runs, map_batches, offsets, sliced, utf8
 from wardstar.llm.task_files import create_file, open_file
 from wardstar.llm.words import NON_SPACE, SPANS_TYPE, WindowHashes, Words, without_spans
 from wardstar.sources.scratch import materialize, scratch_folder
@@ -41,7 +41,10 @@ WORDS_PER_TASK = 4_000_000
 WINDOWS_PER_BUCKET = 1_000_000
 
 _CHUNK = "chunk long, path string, batch long, n_marked long, marks binary"
-_MESSAGE = "bucket long, chunk long, keys binary, positions binary, doc_ids binary"
+_MESSAGE = "bucket long, chunk long, keys binary, positions binary, doc_ids binary, marks binary"
+_REPLY = "chunk long, positions binary, marks binary"
+_WRITING = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+_READING = pa.ipc.IpcReadOptions(use_threads=False)
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -59,10 +62,6 @@ class _Level:
     decides: bool = False
     spare_first: bool = False
 
-    @property
-    def key_bytes(self) -> int:
-        return 16 if self.decides else 4
-
     def candidates(self, words: Words, marks: np.ndarray) -> np.ndarray:
         possible = words.remaining() >= self.length
         if self.after:
@@ -90,66 +89,77 @@ class _Level:
 
 def _store_chunks(folder: str, chunk_bytes: int, batches: Batches) -> Batches:
     """Each attempt writes its own file, so a stored chunk never changes once a committed row names it."""
-    first = next(batches, None)
-    if first is None:
-        return
-    path, options = f"{folder}/{uuid.uuid4().hex}.arrow", pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with create_file(path) as file, pa.ipc.new_file(file, first.schema, options=options) as writer:
+    path, first = f"{folder}/{uuid.uuid4().hex}.arrow", next(batches)
+    with create_file(path) as file, pa.ipc.new_file(file, first.schema, options=_WRITING) as writer:
         for number, chunk in enumerate(sliced(chain([first], batches), chunk_bytes)):
             writer.write_batch(chunk.sort_by("doc_id"))
             entry = {"chunk": (TaskContext.get().partitionId() << 32) + number, "path": path, "batch": number}
             yield pa.RecordBatch.from_pylist([entry | {"n_marked": len(Words(chunk["text"], NON_SPACE)), "marks": b""}])
 
 
+def _bitmap(positions: np.ndarray) -> bytes:
+    return np.packbits(np.bincount(positions) > 0).tobytes()
+
+
+def _set_bits(bitmap: bytes) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)))
+
+
 def _open_chunks(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch, Words, np.ndarray]]:
     """The id, documents, words and marks of each chunk."""
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with open_file(entry["path"]) as file:
-            documents = pa.ipc.open_file(file).get_batch(entry["batch"])
+            documents = pa.ipc.open_file(file, options=_READING).get_batch(entry["batch"])
         words = Words(documents["text"], NON_SPACE)
         marks = np.zeros(len(words), bool)
-        marks[np.flatnonzero(np.unpackbits(np.frombuffer(entry["marks"], np.uint8)))] = True
+        marks[_set_bits(entry["marks"])] = True
         yield entry["chunk"], documents, words, marks
 
 
 def _announce(level: _Level, buckets: int, batches: Batches) -> Batches:
-    """A chunk's message to each bucket, and one without keys for the repeats that it can see by itself."""
+    """A chunk's message to each bucket, and one to itself that marks the repeats that it can see alone."""
     for chunk, documents, words, marks in _open_chunks(batches):
         starts = level.candidates(words, marks)
         keys = level.keys(words, starts)
         first, marked = level.compare(keys)
-        sent = np.flatnonzero(first)
-        sent = sent[np.argsort((keys[sent, 0] % buckets).astype(np.min_scalar_type(buckets)), kind="stable")]
-        bucket, keys, positions = keys[sent, 0] % buckets, keys[sent, 1:], starts[sent].astype("<u4")
+        owners = (keys[first, 0] % buckets).astype(np.min_scalar_type(buckets))
+        sent = np.flatnonzero(first)[np.argsort(owners, kind="stable")]
+        addressed, counts = np.unique(owners, return_counts=True)
         doc_ids = np.empty(0, "<i8")
         if level.spare_first:
-            doc_ids = np.repeat(documents["doc_id"].fill_null(2**63 - 1).to_numpy(), words.counts)[positions]
-        messages = [(-1 - chunk, chunk, b"", starts[marked].astype("<u4").tobytes(), b"")]
-        for start, stop in runs(bucket):
-            parts = (column[start:stop].tobytes() for column in (keys, positions, doc_ids))
-            messages.append((int(bucket[start]), chunk, *parts))
-        yield pa.record_batch(list(zip(*messages)), ["bucket", "chunk", "keys", "positions", "doc_ids"])
+            doc_ids = np.repeat(documents["doc_id"].fill_null(2**63 - 1).to_numpy(), words.counts)[starts[sent]]
+        messages = pa.record_batch(
+            {
+                "bucket": addressed.astype(np.int64),
+                "chunk": np.full(len(counts), chunk),
+                "keys": binary_rows(keys[sent, 1:].ravel(), counts * (keys.shape[1] - 1)),
+                "positions": binary_rows(starts[sent].astype("<u4"), counts),
+                "doc_ids": binary_rows(doc_ids, counts * level.spare_first),
+                "marks": pa.repeat(b"", len(counts)),
+            }
+        )
+        own = {"bucket": -1 - chunk, "chunk": chunk, "positions": b"", "marks": _bitmap(starts[marked])}
+        yield from (messages, pa.RecordBatch.from_pylist([own], messages.schema))
 
 
 def _match(level: _Level, messages: pa.Table) -> pa.Table:
     """For each chunk, the positions that one bucket marks."""
     if messages["bucket"][0].as_py() < 0:
-        return messages.select(["chunk", "positions"])
+        return messages.select(["chunk", "positions", "marks"])
     messages = messages.sort_by("chunk")
-    keys, positions, doc_ids = (messages[name].to_pylist() for name in ("keys", "positions", "doc_ids"))
-    keys = np.frombuffer(b"".join(keys), "<u4").reshape(-1, level.key_bytes // 4)
-    order = np.argsort(np.frombuffer(b"".join(doc_ids), "<i8"), kind="stable") if level.spare_first else slice(None)
+    positions, counts = binary_runs(messages["positions"], "<u4")
+    keys = binary_runs(messages["keys"], "<u4")[0].reshape(len(positions), -1)
+    order = np.argsort(binary_runs(messages["doc_ids"], "<i8")[0], kind="stable") if level.spare_first else slice(None)
     marked = np.empty(len(keys), bool)
     marked[order] = level.compare(keys[order])[1]
-    verdicts = np.split(marked, np.cumsum([len(sent) // 4 for sent in positions]))
-    replies = [np.frombuffer(sent, "<u4")[verdict].tobytes() for sent, verdict in zip(positions, verdicts)]
-    return pa.table({"chunk": messages["chunk"], "positions": replies})
+    replies = binary_rows(positions[marked], np.diff(offsets(marked)[offsets(counts)]))
+    return pa.table({"chunk": messages["chunk"], "positions": replies, "marks": messages["marks"]})
 
 
 def _apply_replies(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-    marks = np.bincount(np.frombuffer(b"".join(replies["positions"].to_pylist()), "<u4")) > 0
-    changes = {"n_marked": np.count_nonzero(marks), "marks": np.packbits(marks).tobytes()}
-    return pa.Table.from_pylist([chunk.to_pylist()[0] | changes])
+    own = _set_bits(b"".join(replies["marks"].to_pylist()))
+    marks = _bitmap(np.concatenate([own, binary_runs(replies["positions"], "<u4")[0]]))
+    return pa.Table.from_pylist([chunk.to_pylist()[0] | {"n_marked": len(_set_bits(marks)), "marks": marks}])
 
 
 @contextmanager
@@ -180,9 +190,7 @@ class _Corpus:
         partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         buckets = max(math.ceil(self.marked / WINDOWS_PER_BUCKET), 2 * partitions)
         messages = map_batches(self.chunks(), partial(_announce, level, buckets), _MESSAGE)
-        replies = messages.groupBy("bucket").applyInArrow(
-            lambda bucket: _match(level, bucket), "chunk long, positions binary"
-        )
+        replies = messages.groupBy("bucket").applyInArrow(lambda bucket: _match(level, bucket), _REPLY)
         answered = self._chunks.groupBy("chunk").cogroup(replies.groupBy("chunk"))
         with _releasing_shuffles(self._spark):
             self._store(answered.applyInArrow(_apply_replies, _CHUNK))
