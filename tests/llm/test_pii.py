@@ -99,6 +99,11 @@ def test_ordinary_prose_is_left_alone(text):
     assert not detect(text)
 
 
+def test_numbers_that_run_into_each_other_are_all_masked():
+    assert mask("+1 (555) 010-0199 4111111111111111 4111-1111-1111-1111 7") == "<PHONE> <CARD> <CARD> 7"
+    assert mask("4111111111111112 4111111111111113") == "4111111111111112 4111111111111113"
+
+
 def test_long_runs_take_linear_time():
     started = time.process_time()
     for unit in ("a", "1", "1 ", "0.", "@a", "a@b.c_", "+1", " ", "[ ", "one", "one ", " at a", "​"):

@@ -25,6 +25,7 @@ _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+_UNSPACED = re.compile(r"[^ ]+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 
@@ -79,12 +80,18 @@ def detect(text: str, may_be_disguised: bool = True) -> list[Span]:
     return sorted(spans.values(), key=lambda span: (KINDS.index(span.kind), span.start, span.end))
 
 
+def _adjoining_cards(text: str) -> list[Span]:
+    """Card numbers that only a space parts from another number, so that the two fail their check together."""
+    parts = (part for run in _CARD.finditer(text) for part in _UNSPACED.finditer(text, *run.span()))
+    return [Span("card", *part.span()) for part in parts if _is_card(part[0])]
+
+
 def mask(text: str, may_be_disguised: bool = True) -> str:
     """The text with a mark such as `<EMAIL>` for each identifier; overlapping ones share the first one's mark.
 
     Masking one number can set free another that adjoined it, so this goes on until nothing is found.
     """
-    while spans := detect(text, may_be_disguised):
+    while spans := detect(text, may_be_disguised) or _adjoining_cards(text):
         pieces, done = [], 0
         for kind, start, end, _ in sorted(spans, key=lambda span: (span.start, -span.end)):
             if start >= done:
@@ -125,6 +132,9 @@ def find_pii(documents: DataFrame) -> DataFrame:
 
 
 def mask_pii(documents: DataFrame) -> DataFrame:
-    """All documents, with the personal data in their `text` masked. Other texts, and nulls, stay as they are."""
+    """All documents, with the personal data in their `text` masked. Other texts, and nulls, stay as they are.
+
+    That is all that `find_pii` reports, and valid card numbers that it drops for running on into another number.
+    """
     masked = text_function(documents.sparkSession, _mask_all, "string")
     return documents.withColumn("text", F.coalesce(masked(_readable_text()), "text"))
