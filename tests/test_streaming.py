@@ -93,10 +93,10 @@ def test_the_register_counts_once_and_never_changes_an_id(in_waves, tmp_path):
 
 
 def test_uploads_load_once_whatever_their_order_of_arrival(spark, in_waves, store, tmp_path):
-    _, result = in_waves(jobs.upload_to_report, UPLOADS)
+    _, rankings = in_waves(jobs.upload_top_hospitals, UPLOADS)
+    result = jobs.upload_to_report(spark, str(tmp_path), store.location)
     assert_matches_sql(result, tmp_path, sql.UPLOAD_REPORTS)
     assert store.snapshot()[FACTS].count() == len(TABLES[FACTS]) + sum(row.rows_loaded for row in result.collect())
-    rankings = jobs.upload_top_hospitals(spark, str(tmp_path), store.location)
     assert_matches_sql(rankings, tmp_path, sql.TOP_HOSPITALS_AFTER_EACH_UPLOAD)
 
 
@@ -110,9 +110,9 @@ def test_an_old_fact_counts_from_the_upload_that_brings_its_missing_day(spark, s
         add_file(tmp_path, UPLOADS, [upload(number, csv_file([records[number]])) for number in wave])
         reports = jobs.upload_to_report(spark, data_dir, store.location).orderBy("upload_id").collect()
         assert reports[-1][3:] == kpis(store.snapshot()).first()
+        rankings = jobs.upload_top_hospitals(spark, data_dir, store.location)
+        assert_matches_sql(rankings, tmp_path, sql.TOP_HOSPITALS_AFTER_EACH_UPLOAD)
     assert [(row.total_records, row.total_billing) for row in reports] == [(1, 100), (3, 700), (4, 800)]
-    rankings = jobs.upload_top_hospitals(spark, data_dir, store.location)
-    assert_matches_sql(rankings, tmp_path, sql.TOP_HOSPITALS_AFTER_EACH_UPLOAD)
 
 
 def test_a_failed_upload_leaves_only_its_reason_and_reports_follow_other_loads(spark, store, tmp_path):

@@ -6,6 +6,7 @@ order corrects the reports of those received after it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -50,10 +51,10 @@ _TOTALS = (
     "hospital_name string, admissions long, total decimal(22,2), "
     "dated_facts long, dated_billing decimal(22,2), abnormal_facts long, days_stayed long"
 )
+_RANKING = f"{_ARRIVAL}, place int, hospital_name string, total decimal(22,2)"
 _SCHEMAS = {
     UPLOAD_REPORTS: f"{_ARRIVAL}, status string, rows_loaded long, "
     "total_records long, total_billing decimal(22,2), abnormal_rate double, avg_stay double",
-    UPLOAD_RANKINGS: f"{_ARRIVAL}, place int, hospital_name string, total decimal(22,2)",
     _ADDED: f"{_ARRIVAL}, {_TOTALS}",
     _NEW_DAYS: f"date_id long, full_date date, arrival struct<{_ARRIVAL}>",
 }
@@ -141,6 +142,21 @@ def _leading_hospitals(changes: DataFrame, uploads: DataFrame) -> DataFrame:
     return leaders.select(*ARRIVAL_ORDER, "place", *shown)
 
 
+def _changes(draft: Draft, before: DataFrame, is_due: Column) -> DataFrame:
+    """What the due uploads add, and the totals that precede them. Those have no time of receipt, and so come first."""
+    taken_back = draft.base[_ADDED].where(is_due).withColumns({name: -F.col(name) for name in _FIGURES})
+    opening = union_all([before, taken_back]).groupBy("hospital_name").agg(*merged_totals(*_FIGURES))
+    return union_all([opening, draft[_ADDED].where(is_due)])
+
+
+def start_rankings(draft: Draft, log: str) -> None:
+    """Rank the hospitals after each upload so far. From then on, every report comes with its ranking."""
+    if log in draft:
+        draft.replace(UPLOAD_RANKINGS, _leading_hospitals(_changes(draft, draft[_CURRENT], F.lit(True)), draft[log]))
+    else:
+        draft.replace(UPLOAD_RANKINGS, StoredRows(StructType.fromDDL(_RANKING)))
+
+
 def add_reports(draft: Draft, log: str) -> None:
     """Report on the uploads that the draft has logged and staged. This can run while their facts are written."""
     new = draft.added(log)
@@ -154,28 +170,22 @@ def add_reports(draft: Draft, log: str) -> None:
             partial(_note_additions, draft, staged),
         ],
     )
-    uploads = draft[log].where(is_due)
-    taken_back = draft.base[_ADDED].where(is_due).withColumns({name: -F.col(name) for name in _FIGURES})
-    # The opening totals have no time of receipt, and so come first.
-    opening = union_all([before, taken_back]).groupBy("hospital_name").agg(*merged_totals(*_FIGURES))
-    changes = union_all([opening, draft[_ADDED].where(is_due)])
+    uploads, changes = draft[log].where(is_due), _changes(draft, before, is_due)
 
-    def store(name: str, reports: DataFrame) -> None:
+    def store(name: str, report: Callable[[DataFrame, DataFrame], DataFrame], steps: DataFrame) -> None:
         if corrects:
-            draft.replace(name, draft.base[name].where(~is_due).unionByName(reports))
+            draft.replace(name, draft.base[name].where(~is_due).unionByName(report(steps, uploads)))
         else:
-            draft.append(name, reports)
-
-    after = union_all([before, draft.added(_ADDED)]).groupBy(*_CURRENT_KEY)
-    with_dated = union_all([changes, _newly_dated(before, calendar)])
-    run_together(
-        draft.spark,
-        [
-            lambda: store(UPLOAD_REPORTS, _headline_figures(with_dated, uploads)),
-            lambda: store(UPLOAD_RANKINGS, _leading_hospitals(changes, uploads)),
-            partial(draft.replace, _CURRENT, after.agg(*merged_totals(*_FIGURES))),
-        ],
-    )
+            draft.append(name, report(steps, uploads))
+
+    after = union_all([before, draft.added(_ADDED)]).groupBy(*_CURRENT_KEY).agg(*merged_totals(*_FIGURES))
+    writes = [
+        partial(draft.replace, _CURRENT, after),
+        partial(store, UPLOAD_REPORTS, _headline_figures, union_all([changes, _newly_dated(before, calendar)])),
+    ]
+    if UPLOAD_RANKINGS in draft:
+        writes.append(partial(store, UPLOAD_RANKINGS, _leading_hospitals, changes))
+    run_together(draft.spark, writes)
 
 
 def mark_facts_reported(draft: Draft) -> None:

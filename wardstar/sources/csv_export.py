@@ -2,55 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.schema import EXTRAS, HEADERS
 from wardstar.session import run_together
 from wardstar.sources.csv_files import with_csv_headers
-from wardstar.sources.shipping import ship_library
 from wardstar.sources.stored_rows import FORMAT_OPTIONS, StoredRows, write_rows
 
 
-def _add_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass on the rows of a task, and a row of names for each layout among them."""
-    seen = set()
-    for batch in batches:
-        rows = batch.drop_columns("names")
-        yield rows
-        samples = dict(zip(batch["layout"].to_pylist(), range(len(batch))))
-        headers = [
-            {"layout": layout, "is_record": False, "cells": [*HEADERS.values(), *batch["names"][row].as_py()]}
-            for layout, row in samples.items()
-            if layout not in seen
-        ]
-        seen.update(samples)
-        yield pa.RecordBatch.from_pylist(headers, rows.schema)
-
-
 def _write_layouts(admissions: DataFrame, extras: int, folder: str) -> None:
-    """Write the admissions that have so many extra columns, in one subfolder for each set of names.
+    """Write the admissions that have so many extra columns, in one file for each set of names and input partition.
 
     Spark would give all files one header, and refuses names that differ only in case. So headers go in as rows.
     """
-    entries = F.sort_array(F.map_entries(EXTRAS))
-    fields = F.array(*(F.col(header).cast("string") for header in HEADERS.values()))
-    rows = with_csv_headers(admissions.where(F.size(EXTRAS) == extras), EXTRAS).select(
-        F.sha2(F.to_json(entries["key"]), 256).alias("layout"),
-        F.lit(True).alias("is_record"),
-        F.concat(fields, entries["value"]).alias("cells"),
-        entries["key"].alias("names"),
-    )
+    entries, file = F.sort_array(F.map_entries(EXTRAS)), ["layout", "part"]
+    header = F.concat(F.lit(list(HEADERS.values())), entries["key"])
+    record = F.concat(F.array(*(F.col(name).cast("string") for name in HEADERS.values())), entries["value"])
+    opens_file = F.row_number().over(Window.partitionBy(*file).orderBy(*file)) == 1
     (
-        rows.hint("rebalance", "layout")
-        .mapInArrow(_add_headers, "layout string, is_record boolean, cells array<string>")
-        .sortWithinPartitions("layout", "is_record")
-        .select("layout", *(F.col("cells")[position] for position in range(len(HEADERS) + extras)))
-        .write.partitionBy("layout")
+        with_csv_headers(admissions.where(F.size(EXTRAS) == extras), EXTRAS)
+        .withColumns({"layout": F.sha2(F.to_json(entries["key"]), 256), "part": F.spark_partition_id()})
+        .withColumn("header", F.when(opens_file, header))
+        .select(*file, F.posexplode(F.array("header", record)).alias("kind", "cells"))
+        .dropna(subset="cells")
+        .sortWithinPartitions(*file, "kind")
+        .select(*file, *(F.col("cells")[position] for position in range(len(HEADERS) + extras)))
+        .write.partitionBy(*file)
         .options(**FORMAT_OPTIONS["csv"] | {"header": False, "maxRecordsPerFile": 0})
         .csv(f"{folder}/with-{extras}-extra")
     )
@@ -65,6 +45,5 @@ def write_csv_files(admissions: DataFrame, folder: str) -> StoredRows:
         return write_rows(with_csv_headers(admissions), folder, "csv")
     written = write_rows(with_csv_headers(admissions.where(F.isnull(EXTRAS))), folder, "csv")
     widths = admissions.dropna(subset=EXTRAS).agg(F.collect_set(F.size(EXTRAS))).first()[0]
-    ship_library(admissions.sparkSession)
     run_together(admissions.sparkSession, [partial(_write_layouts, admissions, width, folder) for width in widths])
     return written

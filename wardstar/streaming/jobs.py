@@ -17,19 +17,19 @@ from wardstar.sources.tables import TableFolder
 from wardstar.streaming import monitors, records, register, uploads
 
 
-def _load_uploads(spark: SparkSession, data_dir: str, output_dir: str | None) -> Snapshot:
+def _load_uploads(spark: SparkSession, data_dir: str, output_dir: str | None, rankings: bool) -> Snapshot:
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    return uploads.load_uploads(TableFolder(spark, data_dir).stream(UPLOADS), warehouse, UPLOADS)
+    return uploads.load_uploads(TableFolder(spark, data_dir).stream(UPLOADS), warehouse, UPLOADS, rankings=rankings)
 
 
 def upload_to_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check, clean and load each uploaded file; returns its outcome and the headline figures after it."""
-    return _load_uploads(spark, data_dir, output_dir)[UPLOAD_REPORTS].drop("received_at")
+    return _load_uploads(spark, data_dir, output_dir, rankings=False)[UPLOAD_REPORTS].drop("received_at")
 
 
 def upload_top_hospitals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The same load; returns the other half of each report, the five hospitals that bill most after the upload."""
-    return _load_uploads(spark, data_dir, output_dir)[UPLOAD_RANKINGS].drop("received_at")
+    return _load_uploads(spark, data_dir, output_dir, rankings=True)[UPLOAD_RANKINGS].drop("received_at")
 
 
 def stream_clean_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -23,18 +23,23 @@ from wardstar.streaming.running import catch_up
 
 
 def load_uploads(
-    uploads: DataFrame, warehouse: TableStore, source_name: str, date_format: str | None = None
+    uploads: DataFrame, warehouse: TableStore, source_name: str, date_format: str | None = None, rankings: bool = True
 ) -> Snapshot:
     """Handle every upload that is new on the stream, and return the warehouse with its log and reports.
 
     The warehouse remembers how far it has read under `source_name`, so several streams can feed it in turn.
+    Once it has been asked for hospital `rankings`, it keeps them for all uploads.
     """
-    draft = warehouse.draft()
+    draft, intake = warehouse.draft(), Intake(date_format=date_format)
     if after_uploads.UPLOAD_REPORTS not in draft:
         create_missing_tables(draft)
         after_uploads.create_report_tables(draft)
+    if rankings and after_uploads.UPLOAD_RANKINGS not in draft:
+        with scratch_scope():
+            after_uploads.start_rankings(draft, intake.log)
+    if draft.stored != draft.base.stored:
         draft.publish()
-    writer = uploads.writeStream.foreachBatch(partial(_load_batch, warehouse, Intake(date_format=date_format)))
+    writer = uploads.writeStream.foreachBatch(partial(_load_batch, warehouse, intake))
     catch_up(warehouse.spark, writer, f"{warehouse.location}/checkpoints/{source_name}")
     return warehouse.snapshot()
 
