@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, plan_of, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, sql_rows, write_tables
 from wardstar.errors import NoDataError, UnknownReportError
 from wardstar.plans.reports import jobs, sql
 from wardstar.plans.reports.catalog import run_report
 from wardstar.plans.warehouse.tables import open_warehouse
-from wardstar.schema import CALENDAR, FACTS
+from wardstar.schema import CALENDAR, FACTS, HOSPITAL
 from wardstar.sources.tables import TableFolder
 from wardstar.streaming.jobs import stream_hospital_kpis
 from wardstar.streaming.sql import HOSPITAL_FIGURES
@@ -33,6 +34,17 @@ def test_a_ranking_reads_two_columns_and_neither_broadcasts_nor_sorts_a_large_ta
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan and "Broadcast" not in plan
 
 
+def test_the_scorecard_counts_a_person_once_across_members_that_share_a_name(spark, tmp_path):
+    columns = ("hospital_id", "patient_id", "doctor_id", "billing_amount")
+    facts = [(1, 5, None, Decimal(10)), (2, 5, 8, Decimal(15)), (3, 6, 9, Decimal(99))]
+    tables = {
+        HOSPITAL.table: [{"hospital_id": number, "hospital_name": "Kelwick Clinic"} for number in (0, 1, 2)],
+        FACTS: [dict(zip(columns, fact)) for fact in facts],
+    }
+    scorecard = jobs.hospital_scorecard(spark, write_tables(tmp_path, tables))
+    assert_same_rows(scorecard, [("Kelwick Clinic", 2, 1, 1, Decimal(25), 12.5, 0.0, None, 1)])
+
+
 def test_a_dashboard_refresh_replaces_the_one_before(spark, awkward_dir, empty_dir, store):
     jobs.dashboard_refresh(spark, awkward_dir, store.location)
     assert_matches_sql(jobs.dashboard_refresh(spark, empty_dir, store.location), empty_dir, sql.DASHBOARD_ENTRIES)

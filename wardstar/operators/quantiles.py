@@ -33,12 +33,17 @@ def _covers(position: Column) -> Column:
     return (F.col("_below") <= position) & (position < F.col("_below") + F.col("_count"))
 
 
+def with_bin(rows: DataFrame, column: str) -> DataFrame:
+    """Add `_bin`, the bin of the `histogram` that holds the row's value; null has none."""
+    return rows.withColumn("_bin", _bin(F.col(column).cast("double")))
+
+
 def _binned(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(F.isnotnull(column)).withColumn("_bin", _bin(F.col(column).cast("double")))
+    return with_bin(rows.where(F.isnotnull(column)), column)
 
 
 def histogram(rows: DataFrame, groups: Sequence[str], column: str, *figures: Column) -> DataFrame:
-    """The first pass of `exact_quantiles`: one row per group and bin, which can carry further aggregates."""
+    """The first pass of `exact_quantiles`: the `_count` of each group and `_bin`, and any further aggregates."""
     return _binned(rows, column).groupBy(*groups, "_bin").agg(F.count("*").alias("_count"), *figures)
 
 

@@ -25,11 +25,6 @@ def is_abnormal() -> Column:
     return F.col("test_results") == ABNORMAL
 
 
-def abnormal_percent() -> Column:
-    """An aggregate: the percentage of a group's facts that have an abnormal result."""
-    return percent(F.count_if(is_abnormal()), F.count("*"))
-
-
 def as_totals(facts: DataFrame) -> DataFrame:
     """Give each fact the columns of a group of facts: `admissions`, their `total` billing and the `abnormal` ones."""
     abnormal = F.when(is_abnormal(), 1).otherwise(0)

@@ -5,40 +5,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from wardstar.functions.amounts import money_sum, percent
-from wardstar.operators.joins import join_on
-from wardstar.operators.quantiles import exact_quantiles
-from wardstar.plans.reports.headline import abnormal_percent
+from wardstar.functions.amounts import money_sum, percent, ratio
+from wardstar.operators.frames import named
+from wardstar.operators.joins import join_on, with_group_figures
+from wardstar.operators.quantiles import exact_quantiles, with_bin
+from wardstar.plans.reports.headline import is_abnormal
 from wardstar.plans.reports.rankings import billing_by_id, billing_by_names
-from wardstar.plans.warehouse.facts import with_members, with_month, with_stay
+from wardstar.plans.warehouse.facts import with_month, with_stay
 from wardstar.schema import CALENDAR, DOCTOR, FACTS, HOSPITAL, PATIENT, Dimension
 from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import Tables
 
 
+def _bill_histogram(facts: DataFrame) -> DataFrame:
+    """Each `hospital`'s histogram of bills with the totals of each bin, and its distinct people under no bin."""
+    details = ["patient_id", "doctor_id", "_bin"]
+    totals = {
+        "_count": F.count("*"),
+        "total": F.sum("billing_amount"),
+        "abnormal": F.count_if(is_abnormal()),
+        "stays": F.count("stay_days"),
+        "days": F.sum("stay_days"),
+    }
+    people = {"patients": F.count("patient_id"), "doctors": F.count("doctor_id")}
+    return (
+        with_bin(facts, "billing_amount")
+        .groupingSets([["hospital", detail] for detail in details], "hospital", *details)
+        .agg(*named({name: F.when(F.grouping("_bin") == 0, total) for name, total in totals.items()}))
+        .groupBy("hospital", "_bin")
+        .agg(*named(people | {name: F.sum(name) for name in totals}))
+    )
+
+
 def scorecard(tables: Tables) -> DataFrame:
-    """Every hospital's headline figures, its distinct patients and doctors, its median bill and its rank."""
-    facts = with_members(tables[FACTS], tables, HOSPITAL, how="inner")
-    figures = (
-        with_stay(facts, tables[CALENDAR])
-        .groupBy("hospital_name")
-        .agg(
-            F.count("*").alias("admissions"),
-            F.count_distinct("patient_id").alias("patients"),
-            F.count_distinct("doctor_id").alias("doctors"),
-            money_sum("billing_amount").alias("total_billing"),
-            abnormal_percent().alias("abnormal_pct"),
-            F.avg("stay_days").alias("avg_stay"),
-        )
+    """Every hospital's headline figures, its distinct patients and doctors, its median bill and its rank.
+
+    One scan of the facts gives all figures and locates the medians, and a second one reads those. Members that
+    share a name count under the smallest of their ids, so no name is shuffled with the facts.
+    """
+    hospitals = with_group_figures(tables[HOSPITAL.table], ["hospital_name"], F.min("hospital_id").alias("hospital"))
+    facts = tables[FACTS].join(hospitals.drop("hospital_name"), "hospital_id")
+    bins = materialize(_bill_histogram(with_stay(facts, tables[CALENDAR])))
+    figures = bins.groupBy("hospital").agg(
+        F.sum("_count").alias("admissions"),
+        F.sum("patients").alias("patients"),
+        F.sum("doctors").alias("doctors"),
+        money_sum("total").alias("total_billing"),
+        percent(F.sum("abnormal"), F.sum("_count")).alias("abnormal_pct"),
+        ratio(F.sum("days"), F.sum("stays")).alias("avg_stay"),
     )
-    medians = exact_quantiles(facts, ["hospital_name"], "billing_amount", {"median_billing": 0.5})
-    return figures.join(medians, "hospital_name").select(
+    medians = exact_quantiles(facts, ["hospital"], "billing_amount", {"median": 0.5}, bins.dropna(subset="_bin"))
+    names = tables[HOSPITAL.table].withColumnRenamed("hospital_id", "hospital")
+    return figures.join(medians, "hospital").join(names, "hospital").select(
         "hospital_name",
         "admissions",
         "patients",
         "doctors",
         "total_billing",
-        F.col("median_billing").cast("double"),
+        F.col("median").cast("double").alias("median_billing"),
         "abnormal_pct",
         "avg_stay",
         F.rank().over(Window.orderBy(F.desc("total_billing"))).alias("billing_rank"),
