@@ -72,6 +72,15 @@ def test_a_flood_of_copies_of_just_over_half_a_sequence_leaves_no_padding(spark,
     assert list(filled_sequences(pieces).values()) == [16] * 18
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_flood_of_one_repeated_row_is_dealt_into_all_groups(spark, tokenization, doc_id):
+    rows = [*[(doc_id, "the same")] * 5_000, *((number, "the rest") for number in range(100, 1_100))]
+    pieces = pack_documents(documents(spark, rows), tokenization, capacity=64, group_bytes=24_000).collect()
+    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(row[0] for row in rows)
+    assert sum(filled_sequences(pieces).values()) == 3 * len(rows)
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < len(rows) / 5
+
+
 @pytest.mark.parametrize(("texts", "padding"), [(["a b c", "d"], 10), (["a b c d e", "f"], 0)])
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, tokenization, texts, padding):
     pieces = pack_documents(documents(spark, enumerate(texts)), tokenization, capacity=16)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardstar.llm.batches import Batches, binary_rows, binary_runs, map_batches, offsets, ranges, sliced, utf8
 from wardstar.llm.tokenization import ID_TYPE, Tokenization
+from wardstar.operators.joins import hot_keys
 
 CAPACITY = 4096
 
@@ -59,6 +60,20 @@ def _cut_pieces(tokenization: Tokenization, capacity: int, batches: Batches) ->
         yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "token_ids"])
 
 
+def _deal_pieces(texts: DataFrame, tokenization: Tokenization, capacity: int, groups: int, seed: int) -> DataFrame:
+    """The pieces of all texts, each with the `group` that a hash of it chooses.
+
+    Rows that are equal in id and text would all choose the same one. So where an id is much repeated, a piece's
+    position is hashed too, and the partitions are sorted first, so that a repeated task deals in the same way.
+    """
+    identity = [F.lit(seed), "doc_id", "start", "token_ids"]
+    if hot_keys(texts, [["doc_id"]]):
+        texts = texts.sortWithinPartitions("doc_id", "text")
+        identity.append(F.monotonically_increasing_id())
+    pieces = map_batches(texts, partial(_cut_pieces, tokenization, capacity), _PIECE)
+    return pieces.withColumn("group", F.pmod(F.xxhash64(*identity), groups).cast("int"))
+
+
 def _first_fit_decreasing(pieces: pa.Table, capacity: int) -> pa.Table:
     # The order leaves no ties, so a repeated task packs its group in the same way.
     ordered = pieces.sort_by([("length", "descending"), *((name, "ascending") for name in pieces.column_names)])
@@ -107,7 +122,8 @@ def pack_documents(
 
     A document that exceeds a sequence is cut into whole sequences and a remainder. A seeded hash deals the
     pieces into groups of about `group_bytes` of text, which mixes sources and splits long documents and floods
-    of copies alike. Each group is packed by first-fit decreasing. Sequence ids are unique, but have gaps.
+    of copies alike, whatever their ids. Each group is packed by first-fit decreasing. Sequence ids are unique,
+    but have gaps.
 
     No packing can fill sequences with many pieces of just over half their length. Where a group stays below
     `min_fill`, a few of its pieces are therefore cut further; with 0, none is.
@@ -117,9 +133,7 @@ def pack_documents(
     """
     texts = documents.select(F.col("doc_id").cast("long"), utf8())
     total = texts.agg(F.sum(F.octet_length("text").cast("long") + PIECE_OVERHEAD)).first()[0] or 1
-    pieces = map_batches(texts, partial(_cut_pieces, tokenization, capacity), _PIECE)
     groups = math.ceil(total / group_bytes)
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "token_ids"), groups).cast("int")
     tasks = min(groups, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def pack(key, table):
@@ -127,7 +141,7 @@ def pack_documents(
         sequence_ids = (key[0].as_py() << 32) + packed["bin"].to_numpy()
         return packed.set_column(packed.column_names.index("bin"), "sequence_id", [sequence_ids])
 
-    grouped = pieces.withColumn("group", group).repartitionById(tasks, "group").groupBy("group")
+    grouped = _deal_pieces(texts, tokenization, capacity, groups, seed).repartitionById(tasks, "group").groupBy("group")
     return grouped.applyInArrow(pack, f"{_PIECE}, sequence_id long, offset long")
 
 
