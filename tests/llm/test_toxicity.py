@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 from wardstar.llm import text_cnn
 from wardstar.llm.text_cnn import Features
 from wardstar.llm.toxicity import calibrate_thresholds, drop_toxic, judge_toxicity, train_classifier
@@ -85,6 +85,13 @@ def test_thresholds_follow_each_language_only_where_there_is_evidence(spark):
     assert_same_rows(thresholds, [("high", 0.71), (None, 0.3), ("plain", 0.5), ("rare", 0.5)])
 
 
+def test_every_row_of_a_much_repeated_id_counts_but_not_in_one_task(spark, as_if_large):
+    scored = spark.range(6_000).selectExpr("int(least(id, 7)) AS doc_id", "'en' AS lang", "0.705D AS score")
+    thresholds = calibrate_thresholds(scored, label_table(spark, [(6, 1), (7, 0)]))
+    assert "_salt" in plan_of(thresholds)
+    assert_same_rows(thresholds, [("en", 0.71)])
+
+
 def test_odd_rows_are_judged_and_clean_ones_stay_unchanged(spark, model, as_if_large):
     rows = [*enumerate(ODD_TEXTS), (50, "you grubble"), (50, "you grubble"), (None, "snarfwit"), (None, "w1 w2")]
     table = documents(spark, rows).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "de"))
@@ -109,3 +116,4 @@ def test_the_training_sample_keeps_to_its_bounds(spark, monkeypatch):
     labels = label_table(spark, [(number, number % 2) for number in range(1_000)])
     assert train_classifier(table, labels, max_documents=50) == 50
     assert train_classifier(table, labels, max_bytes=300) == 30
+    assert train_classifier(table.withColumn("doc_id", F.lit(7)), labels, max_documents=50) == 50

@@ -27,10 +27,14 @@ THRESHOLD_STEPS = 100
 ERRORS_PER_MOVE = 10
 
 
+def _long_id() -> Column:
+    return F.col("doc_id").cast("long").alias("doc_id")
+
+
 def _usable(labels: DataFrame) -> DataFrame:
     """One label for each id that has any; where labels disagree, the document is toxic."""
     known = labels.dropna(subset=["doc_id", "toxic"])
-    return known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    return known.groupBy(_long_id()).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
 
 
 def train_classifier(
@@ -38,17 +42,19 @@ def train_classifier(
 ) -> TextCnn:
     """Fit the network on whole texts that `labels` (`doc_id`, `toxic`) marks; copies of a text count once.
 
-    The sample is drawn by hash and has at most `max_documents` texts and `max_bytes` bytes, of which no one
-    text takes over an eighth. Without examples of both labels, every text gets the same score; without any,
-    that score is below the default threshold.
+    The sample is drawn by hash and has at most `max_documents` texts and `max_bytes` bytes, however many
+    texts share an id; no one text takes over an eighth of the bytes. Without examples of both labels, every
+    text gets the same score; without any, that score is below the default threshold.
     """
     drawn = _usable(labels).join(documents, "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(max_documents)
     texts = documents.select("doc_id", utf8()).join(F.broadcast(drawn), "doc_id").select("text", "toxic")
-    size, in_order = F.octet_length("text"), Window.orderBy(F.xxhash64("text"), "toxic")
+    size, order = F.octet_length("text"), [F.xxhash64("text"), "toxic"]
     sample = (
         texts.where(size <= max_bytes // 8)
         .distinct()
-        .withColumn("bytes_so_far", F.sum(size + 1).over(in_order))
+        .orderBy(*order)
+        .limit(max_documents)
+        .withColumn("bytes_so_far", F.sum(size + 1).over(Window.orderBy(*order)))
         .where(F.col("bytes_so_far") <= max_bytes)
         .toArrow()
     )
@@ -73,7 +79,7 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame) -> DataFrame:
     the default only as far as the errors that it saves justify, which protects languages with few labels.
     """
     step = F.least(F.floor(F.col("score") * THRESHOLD_STEPS), F.lit(THRESHOLD_STEPS - 1)).alias("step")
-    labelled = scored.select("doc_id", "lang", step).join(_usable(labels), "doc_id")
+    labelled = lookup(scored.select(_long_id(), "lang", step), _usable(labels), ["doc_id"], "inner", salted=True)
     wrong = (F.col("step") >= F.col("cut")) != (F.col("toxic") == 1)
     threshold = F.col("cut") / THRESHOLD_STEPS
     cost = F.col("errors") + 2 * ERRORS_PER_MOVE * F.abs(threshold - DEFAULT_THRESHOLD)
