@@ -148,3 +148,12 @@ def test_the_command_line_exports_files_and_saves_a_report(spark, tmp_path):
     shards, report = (spark.read.parquet(str(tmp_path / name))["doc_id", "shard"] for name in ("shards", "report"))
     assert_same_rows(shards, report)
     assert report.count() == 2
+
+
+def test_the_command_line_counts_the_tokens_of_flat_files(spark, tmp_path):
+    (tmp_path / "tokens").mkdir()
+    (tmp_path / "tokens" / "ids.bin").write_bytes(bytes([5, 6, 9, 9, 7]))
+    report = str(tmp_path / "report")
+    main(["count_tokens", str(tmp_path / "tokens"), "--end-id", "9", "--id-type", "uint8", "--save", report])
+    counts = spark.read.parquet(report).select("ordinal", "n_tokens", "terminated")
+    assert_same_rows(counts, [(0, 3, True), (1, 1, True), (2, 1, False)])

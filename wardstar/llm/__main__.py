@@ -1,11 +1,12 @@
-"""The command line for corpus jobs: `python -m wardstar.llm JOB TABLES [--save FOLDER]`."""
+"""The command line for corpus jobs: `python -m wardstar.llm JOB INPUT [--save FOLDER]`."""
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from wardstar.llm import jobs
+from wardstar.llm.token_counts import count_tokens
 from wardstar.session import build_session
 from wardstar.sources.stored_rows import write_rows
 
@@ -21,17 +22,30 @@ REPORTS = (
 EXPORTS = (jobs.balanced_shards, jobs.token_store_export)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m wardstar.llm", description="Prepare a text corpus on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (*REPORTS, *EXPORTS):
+
+    def add_command(job: Callable) -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", metavar="tables", help="the folder that holds documents.parquet")
         command.add_argument("--save", help="a new folder to write the whole report to, as Parquet")
+        return command
+
+    for job in (*REPORTS, *EXPORTS):
+        command = add_command(job)
+        command.add_argument("data_dir", metavar="tables", help="the folder that holds documents.parquet")
         if job in EXPORTS:
             command.add_argument("--output", dest="output_dir", required=True, help="a new folder for the files")
-    options = vars(parser.parse_args(arguments))
+    command = add_command(count_tokens)
+    command.add_argument("folder", help="a folder of flat token files")
+    command.add_argument("--end-id", type=int, required=True, help="the id that ends each document")
+    command.add_argument("--id-type", default="<u2", help="the numpy type of an id (default: %(default)s)")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = vars(_parser().parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     spark = build_session()
     report = job(spark, **options)
