@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.fingerprints import row_hash
 from wardstar.operators.joins import Lookup, hot_among, lookup_all
+from wardstar.session import broadcast_limit
 from wardstar.sources.scratch import materialize
 
+# The size in Spark of a row of two long numbers: a word's position and its 64 marks.
+_WORD_BYTES = 24
+
 
 def _with_repeated_groups(rows: DataFrame, columns: Sequence[str], how: str, *figures: Column) -> DataFrame:
     """Join rows to the figures of their group, where that has more than one row. Large groups are salted."""
@@ -30,6 +34,26 @@ def possible_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _with_repeated_groups(rows.withColumn("_hash", row_hash(columns)), ["_hash"], "inner").drop("_hash")
 
 
+def split_off_copies(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that equal no other in `columns`, and the rest: all that do, and some that only seem to.
+
+    Only a hash of each row is shuffled. Each repeated hash sets two bits in a table that never outgrows the
+    session's broadcast limit; the less room that leaves, the more rows are among the rest. The rows are read three
+    times, and must be the same each time.
+    """
+    words = broadcast_limit(rows.sparkSession) // _WORD_BYTES
+    if words < 1:
+        return rows.where(F.lit(False)), rows
+    hashed = rows.withColumn("_hash", row_hash(columns))
+    word = F.pmod(F.shiftright("_hash", 12), F.lit(words))
+    bits = F.expr("shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int(shiftright(_hash, 6) & 63))")
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    marks = materialize(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marks")))
+    marked = hashed.join(F.broadcast(marks), word == F.col("_word"), "left")
+    is_suspect = F.col("_marks").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(~is_suspect).select(*rows.columns), marked.where(is_suspect).select(*rows.columns)
+
+
 def with_original(
     rows: DataFrame, columns: Sequence[str], id_column: str, name: str, copies_only: bool = False
 ) -> DataFrame:

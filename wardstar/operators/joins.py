@@ -1,4 +1,4 @@
-"""Many-to-one joins. Spark chooses how each one runs; this module only adds salt where a key can be hot.
+"""Many-to-one joins. Unless told otherwise, Spark chooses how each one runs; salt is added where a key can be hot.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing after
 the join relies on its partitioning. Lookups in an aggregate, or followed by one, meet neither condition.
@@ -44,6 +44,14 @@ def join_on(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """For a table that grows with the data: its join runs the same way at every size.
+
+    Spark judges a table by its compressed files, so it would hold millions of narrow rows on every executor.
+    """
+    return table.hint("merge")
+
+
 def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `table` that equal a row of `keys`, nulls being equal, and rarely one that only shares its hash.
 
@@ -102,16 +110,14 @@ def hot_among(counted: DataFrame, keys: Sequence[str], count: str) -> list[int]:
 def _salted_join(rows: DataFrame, each: Lookup, is_hot: Column) -> DataFrame:
     """Deal the rows of each hot key out to all tasks, and give each task a copy of that key's table row.
 
-    The salt is mixed into a hash of the key and joined on first, so the join sorts by one number.
+    The salt is zero for all other keys, so it adds next to nothing to a compressed shuffle.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = F.xxhash64(*each.keys, "_salt")
     # The input partition is a salt that also spreads exact copies, and that a retried task reproduces.
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
-    spread = rows.withColumn("_salt", own_salt).withColumn("_salt", salted)
-    copied = each.table.withColumn("_salt", every_salt).withColumn("_salt", salted)
-    return join_on(spread, copied, ["_salt", *each.keys], each.how, each.nulls_match).drop("_salt")
+    spread, copied = rows.withColumn("_salt", own_salt), each.table.withColumn("_salt", every_salt)
+    return join_on(spread, copied, [*each.keys, "_salt"], each.how, each.nulls_match).drop("_salt")
 
 
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from wardstar.functions.amounts import nan_to_null
 from wardstar.functions.date_formats import INFERRED, STRAY
 from wardstar.functions.dates import iso_date, stay_days
 from wardstar.functions.names import clean_hospital_name, clean_person_name
+from wardstar.operators.copies import split_off_copies
 from wardstar.schema import DATE_FIELDS, FIELD_NAMES, PERSON_FIELDS
 
 
@@ -30,10 +32,14 @@ def nan_as_missing(rows: DataFrame) -> DataFrame:
 def drop_repeats(rows: DataFrame, position: str | None = "row_no", within: Sequence[str] = ()) -> DataFrame:
     """One row for each set that is equal in the 15 fields and the `within` columns.
 
-    It keeps the set's first `position`, if the rows have one, and counts the set in `copies`.
+    It keeps the set's first `position`, if the rows have one, and counts the set in `copies`. Only rows that
+    may have a repeat are shuffled and compared. Finding them reads `rows` more than once, so store costly ones first.
     """
-    first = [F.min(position).alias(position)] if position else []
-    return nan_as_missing(rows).groupBy(*within, *FIELD_NAMES).agg(*first, F.count("*").alias("copies"))
+    keys, positions = [*within, *FIELD_NAMES], [position] if position else []
+    hashable = [name for name in keys if not isinstance(rows.schema[name].dataType, MapType)]
+    single, suspects = split_off_copies(nan_as_missing(rows).select(*keys, *positions), hashable)
+    sets = suspects.groupBy(*keys).agg(*(F.min(name).alias(name) for name in positions), F.count("*").alias("copies"))
+    return single.withColumn("copies", F.lit(1).cast("long")).unionByName(sets)
 
 
 def correct_negative_billing(rows: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ def convert_dates(rows: DataFrame, date_format: str | None = None) -> DataFrame:
 def clean(
     raw: DataFrame, position: str | None = "row_no", within: Sequence[str] = (), date_format: str | None = None
 ) -> DataFrame:
-    """All steps, with a single shuffle.
+    """All steps. Only dropping the repeats shuffles anything.
 
     The order is part of the meaning: repeats are dropped after names are standardised but before amounts
     and hospitals are, so rows that differ only in a sign or a comma remain separate admissions.

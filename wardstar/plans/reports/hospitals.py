@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.amounts import money_sum, percent, ratio
-from wardstar.operators.frames import named
-from wardstar.operators.joins import join_on, with_group_figures
+from wardstar.operators.frames import named, union_all
+from wardstar.operators.joins import Lookup, hot_keys, lookup, lookup_all, never_broadcast, with_group_figures
 from wardstar.operators.quantiles import exact_quantiles, with_bin
 from wardstar.plans.reports.headline import is_abnormal
-from wardstar.plans.reports.rankings import billing_by_id, billing_by_names
+from wardstar.plans.reports.rankings import billing_by_names
 from wardstar.plans.warehouse.facts import with_month, with_stay
 from wardstar.schema import CALENDAR, DOCTOR, FACTS, HOSPITAL, PATIENT, Dimension
 from wardstar.sources.scratch import materialize
@@ -86,24 +86,33 @@ def leading_doctors(tables: Tables, limit: int = 3) -> DataFrame:
     )
 
 
+def _name_ids(tables: Tables, dimension: Dimension, name_id: str) -> DataFrame:
+    """The members that have a name, each with the smallest id of that name, which stands for it exactly."""
+    smallest = F.min(dimension.id_column).over(Window.partitionBy(dimension.name_column))
+    return tables[dimension.table].dropna(subset=dimension.name_column).withColumn(name_id, smallest)
+
+
 def hospital_months(tables: Tables) -> DataFrame:
     """All facts by hospital and month of admission; those that lack either form groups of their own.
 
-    Facts are reduced by id before any name is joined on, which leaves even the busiest patient or doctor
-    with one row per hospital and month.
+    Members that share a name count under the smallest of their ids, so no name is shuffled with the facts.
+    Bills are summed where they are read, and the facts of the busiest patients and doctors are salted.
     """
-    facts, keys = with_month(tables[FACTS], tables[CALENDAR]), ["hospital_name", "year_month"]
+    hospitals, keys = _name_ids(tables, HOSPITAL, "hospital"), ["hospital", "year_month"]
+    facts = lookup(with_month(tables[FACTS], tables[CALENDAR]), hospitals, [HOSPITAL.id_column])
+    hot = hot_keys(tables[FACTS], [[PATIENT.id_column], [DOCTOR.id_column]])
 
-    def with_names(by_id: DataFrame, people: Dimension) -> GroupedData:
-        named = by_id.join(tables[people.table], people.id_column, "left")
-        return named.join(tables[HOSPITAL.table], "hospital_id", "left").groupBy(*keys)
+    def distinct_names(people: Dimension, name_id: str) -> DataFrame:
+        members = Lookup(never_broadcast(_name_ids(tables, people, name_id)), [people.id_column], "inner", salted=True)
+        return lookup_all(facts, [members], hot).select(*keys, name_id).distinct()
 
-    patients = with_names(billing_by_id(facts, "hospital_id", "year_month", "patient_id"), PATIENT).agg(
-        F.sum("admissions").alias("admissions"),
-        F.count_distinct("patient_name").alias("patient_names"),
-        money_sum("total").alias("total_billing"),
-    )
-    doctors = with_names(facts.select("hospital_id", "year_month", "doctor_id").distinct(), DOCTOR).agg(
-        F.count_distinct("doctor_name").alias("doctors")
-    )
-    return join_on(patients, doctors, keys).select(*keys, "admissions", "patient_names", "doctors", "total_billing")
+    bills = facts.select(*keys, F.lit(True).alias("is_fact"), "billing_amount")
+    entries = union_all([bills, distinct_names(PATIENT, "patient"), distinct_names(DOCTOR, "doctor")])
+    figures = {
+        "admissions": F.count("is_fact"),
+        "patient_names": F.count("patient"),
+        "doctors": F.count("doctor"),
+        "total_billing": money_sum("billing_amount"),
+    }
+    months, names = entries.groupBy(*keys).agg(*named(figures)), hospitals.select("hospital", "hospital_name")
+    return lookup(months, names.distinct(), ["hospital"]).select("hospital_name", "year_month", *figures)

@@ -65,7 +65,7 @@ class Intake:
         if inferring:
             parsed = with_inferred_dates(parsed, "upload_id")
         date_status = F.col("inferred.status") if inferring else F.lit(None)
-        cleaned = clean(parsed, "record_no", ["upload_id", *RECORD_DETAILS], self.date_format)
+        cleaned = clean(materialize(parsed), "record_no", ["upload_id", *RECORD_DETAILS], self.date_format)
         findings = {"fault": fault(self.rules, date_status), "ambiguous": date_status == AMBIGUOUS}
         return cleaned.withColumns(findings).drop("inferred")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.amounts import to_cents
 from wardstar.functions.dates import date_id, month_label, stay_days
-from wardstar.operators.joins import Lookup, having_keys, lookup, lookup_all
+from wardstar.operators.joins import Lookup, having_keys, hot_keys, lookup, lookup_all, never_broadcast
 from wardstar.plans.warehouse.dimensions import by_field_names
 from wardstar.schema import (
     CALENDAR,
@@ -36,15 +36,25 @@ def _with_fact_values(admissions: DataFrame) -> DataFrame:
 
 
 def to_facts(admissions: DataFrame, ids: Mapping[str, DataFrame]) -> DataFrame:
-    """Replace names and dates by ids, given each dimension's id per key. An unknown key gives a null id."""
+    """Replace names and dates by ids, given each dimension's id per key. An unknown key gives a null id.
 
-    def key_lookup(dimension: Dimension) -> Lookup:
+    An `admission_id` is kept, and must be unique and the same on every read. With it, only the keys of patients and
+    doctors go to their dimensions and only the ids come back. The rest of a row is shuffled once, without its names.
+    """
+
+    def key_lookup(dimension: Dimension, members: DataFrame) -> Lookup:
         composite = len(dimension.fields) > 1
-        return Lookup(ids[dimension.table], dimension.fields, nulls_match=composite, salted=dimension.grows)
+        return Lookup(members, dimension.fields, nulls_match=composite, salted=dimension.grows)
 
-    # Patients come last: theirs is the lookup most likely to shuffle, and by then the other names are gone.
-    keyed = lookup_all(_with_fact_values(admissions), [key_lookup(dimension) for dimension in reversed(DIMENSIONS)])
     own_id = [name for name in admissions.columns if name == "admission_id"]
+    apart = [dimension for dimension in DIMENSIONS if dimension.grows and own_id]
+    # Patients come last: theirs is the lookup most likely to shuffle, and by then the other names are gone.
+    in_turn = [key_lookup(each, ids[each.table]) for each in reversed(DIMENSIONS) if each not in apart]
+    keyed = lookup_all(_with_fact_values(admissions), in_turn)
+    hot = hot_keys(admissions, [each.fields for each in apart])
+    for each in apart:
+        found = lookup_all(admissions, [key_lookup(each, never_broadcast(ids[each.table]))], hot)
+        keyed = keyed.join(never_broadcast(found.select(*own_id, each.id_column)), own_id, "left")
     return keyed.select(*own_id, *FOREIGN_KEYS, *FACT_FIELDS)
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import contextvars
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a table; negative if it broadcasts none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+@contextmanager
+def concurrent_writers(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Within the block a task may write to so many folders at once, instead of sorting and spilling its rows first."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = int(spark.conf.get(key))
+    # Spark falls back on the sort as soon as the limit is reached.
+    spark.conf.set(key, max(before, folders + 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The library's working folder under `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardstar.errors import ConfigurationError, PublishConflictError
-from wardstar.session import output_folder, run_together
+from wardstar.session import concurrent_writers, output_folder, run_together
 from wardstar.sources.filesystem import SharedPath
 from wardstar.sources.stored_rows import StoredRows, write_parts, write_rows
 
@@ -79,7 +79,8 @@ class Draft(Snapshot):
 
     def split(self, name: str, rows: DataFrame, label: Column, labels: Sequence[str]) -> list[StoredRows]:
         """Like `write`, with the rows of each label apart, so that they can go to different tables."""
-        return write_parts(rows, self.store.new_folder(name), label, labels)
+        with concurrent_writers(rows.sparkSession, len(labels)):
+            return write_parts(rows, self.store.new_folder(name), label, labels)
 
     def attach(self, name: str) -> str:
         """A new folder to write an attachment to."""

@@ -22,6 +22,9 @@ CSV_OPTIONS = {
 }
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS | {"lineSep": "\n"}}
 
+# For Parquet files that hold mostly text, which this packs far tighter than Spark's default does.
+DENSE_CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class StoredRows:
@@ -67,7 +70,7 @@ def write_rows(rows: DataFrame, folder: str, file_format: str = "parquet") -> St
 
 def write_parts(rows: DataFrame, folder: str, label: Column, labels: Sequence[str]) -> list[StoredRows]:
     """Write `rows` in one pass, with a subfolder for each of the `labels` that `label` can take."""
-    rows.withColumn("part", label).write.partitionBy("part").parquet(folder)
+    rows.withColumn("part", label).write.partitionBy("part").parquet(folder, compression=DENSE_CODEC)
     written = SharedPath(rows.sparkSession, folder).child_names()
     parts = [f"part={value}" for value in labels]
     return [StoredRows(rows.schema, (f"{folder}/{part}",) if part in written else ()) for part in parts]
