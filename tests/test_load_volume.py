@@ -5,17 +5,22 @@ from __future__ import annotations
 import re
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from random import Random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, plan_of, raw, settings, staged, write_tables
+from tests.support import assert_same_rows, csv_file, frame, plan_of, raw, settings, staged, write_tables
 from wardstar.operators.copies import split_off_copies
 from wardstar.plans.cleaning.steps import drop_repeats
 from wardstar.plans.reports.hospitals import hospital_months
+from wardstar.plans.warehouse import load
 from wardstar.plans.warehouse.dimensions import ids_by_key
 from wardstar.plans.warehouse.facts import to_facts
 from wardstar.schema import CALENDAR, DIMENSIONS, DOCTOR, FACTS, HOSPITAL, PATIENT, RAW, STAGING
+from wardstar.sources.csv_files import read_csv_files
 from wardstar.sources.tables import TableFolder
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -90,3 +95,19 @@ def test_rows_are_split_into_folders_with_a_writer_for_each(spark, store, monkey
     with settings(spark, {OPEN_WRITERS: 0}):
         assert store.draft().split("numbers", spark.range(9), F.col("id") % 3, ("0", "1", "2")) > 3
         assert spark.conf.get(OPEN_WRITERS) == "0"
+
+
+def test_the_working_copy_of_a_csv_file_is_a_fraction_of_it(spark, tmp_path):
+    random = Random(0)
+    text = csv_file(staged(room_number=room, billing_amount=random.random()) for room in range(20_000))
+    (tmp_path / "ward.csv").write_text(text)
+    copies = read_csv_files(spark, str(tmp_path)).inputFiles()
+    assert sum(Path(urlparse(file).path).stat().st_size for file in copies) < len(text) / 6
+
+
+def test_csv_files_are_parsed_before_cleaning_reads_them_again_and_again(spark, store, tmp_path, monkeypatch):
+    (tmp_path / "ward.csv").write_text(csv_file([staged(), staged(), staged(age=41)]))
+    monkeypatch.setattr(load, "load_raw", lambda rows, *_: (plan_of(rows), rows.select("age").collect()))
+    plan, ages = load.load_csv_files(spark, str(tmp_path / "ward.csv"), store.location)
+    assert "split(" not in plan
+    assert_same_rows(ages, [(40,), (40,), (41,)])

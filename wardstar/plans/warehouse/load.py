@@ -25,7 +25,7 @@ from wardstar.plans.warehouse.tables import create_missing_tables, last_ids
 from wardstar.schema import DIMENSIONS, FACTS, PATIENT, STAGING
 from wardstar.session import run_together
 from wardstar.sources.csv_files import RECORD_DETAILS, read_csv_files
-from wardstar.sources.scratch import scratch_scope, write_scratch
+from wardstar.sources.scratch import materialize_text, scratch_scope, write_scratch
 from wardstar.sources.store import Draft, TableStore
 from wardstar.sources.stored_rows import StoredRows
 
@@ -140,7 +140,9 @@ def load_csv_files(
             doubtful = raw.where(F.col("inferred.status") == AMBIGUOUS).groupBy("source_file").count()
             for file, records in doubtful.toLocalIterator():
                 logger.warning("%s has %d records with ambiguous dates", file, records)
-        return load_raw(raw, location, mode, strict, cleaning, FILE_RULES)
+        # Cleaning reads the records several times, and they should be parsed only once.
+        parsed = materialize_text(raw.drop("source_file", "record_no"))
+        return load_raw(parsed, location, mode, strict, cleaning, FILE_RULES)
 
 
 def load_upload_table(warehouse: TableStore, deliveries: DataFrame, intake: Intake) -> DataFrame:

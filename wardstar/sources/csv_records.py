@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardstar.errors import UnreadableFileError
 from wardstar.functions.csv_text import has_open_quote
-from wardstar.sources.scratch import materialize
+from wardstar.sources.scratch import materialize, materialize_text
 from wardstar.sources.shipping import ship_library
 
 # A record has to fit one row. A longer one comes from a stray quote, and its file is refused.
@@ -74,7 +74,7 @@ def _traced_lines(text: DataFrame) -> DataFrame:
         line.isin("", "\r").alias("blank"),
     )
     schema = f"source_file string, block long, line_no long, line binary, if_outside {_CASE}, if_inside {_CASE}"
-    return materialize(lines.mapInArrow(_trace_blocks, schema))
+    return materialize_text(lines.mapInArrow(_trace_blocks, schema))
 
 
 def _true_case() -> Column:
@@ -119,7 +119,7 @@ def split_files(text: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> Da
         .select(*_BLOCK, "line_no", F.col("line").cast("string"), "records_before", "case.*")
         .withColumn("record_no", F.col("records_before") + F.col("ended"))
     )
-    spanning = _joined(materialize(lines.where(F.col("continues") | F.col("open"))), max_record_bytes)
+    spanning = _joined(materialize_text(lines.where(F.col("continues") | F.col("open"))), max_record_bytes)
     records = lines.where(F.col("ends") & ~F.col("continues")).select(*spanning.columns).union(spanning)
     line = F.col("line")
     record_text = F.when(line.endswith("\r") & ~F.col("open"), F.left(line, F.length(line) - 1)).otherwise(line)

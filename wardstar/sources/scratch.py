@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardstar.session import shared_root
 from wardstar.sources.filesystem import OwnFolder
-from wardstar.sources.stored_rows import StoredRows, write_parts, write_rows
+from wardstar.sources.stored_rows import DENSE_CODEC, StoredRows, write_parts, write_rows
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -40,6 +40,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_scratch(rows).read(rows.sparkSession)
 
 
+def materialize_text(rows: DataFrame) -> DataFrame:
+    """`materialize` for many rows that are mostly text, in files of about half the size."""
+    return write_rows(rows, scratch_folder(rows.sparkSession), compression=DENSE_CODEC).read(rows.sparkSession)
+
+
 @contextmanager
 def temporary(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a loop can let go of each step's result."""

@@ -63,8 +63,8 @@ class StoredRows:
         return replace(self, schema=StructType([*self.schema, *added]), folders=self.folders + later.folders)
 
 
-def write_rows(rows: DataFrame, folder: str, file_format: str = "parquet") -> StoredRows:
-    rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).save(folder)
+def write_rows(rows: DataFrame, folder: str, file_format: str = "parquet", **options: str) -> StoredRows:
+    rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format] | options).save(folder)
     return StoredRows(rows.schema, (folder,), file_format)
 
 
